@@ -1,0 +1,29 @@
+"""Conversions between Arrow columns and numpy arrays, for code that runs inside tasks."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def to_matrix(lists: pa.Array) -> np.ndarray:
+    """A non-empty column of equally long lists as a matrix with one row per list. Null elements become NaN."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
+def to_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of lists."""
+    rows, width = matrix.shape
+    return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * width, pa.int32()), pa.array(matrix.ravel()))
+
+
+def list_lengths(lists: pa.Array) -> np.ndarray:
+    """The length of each list; 0 for null."""
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
+
+
+def regroup(values: pa.Array, like: pa.Array) -> pa.ListArray:
+    """Cut flat ``values`` into lists with the lengths and nulls of the column ``like``."""
+    offsets = pa.array(np.concatenate([[0], np.cumsum(list_lengths(like))]), pa.int32())
+    return pa.ListArray.from_arrays(offsets, values, mask=like.is_null())
