@@ -2,10 +2,13 @@
 
 from siftmill.plans.photos.sql import DISH_CODES
 
-_BINARY_CASES = """
+# Parquet statistics ignore NaN, so DuckDB may skip a range test that only NaN would fail.
+_IS_PROBABILITY = "score BETWEEN 0 AND 1 AND NOT isnan(score)"
+
+_BINARY_CASES = f"""
 cases AS (
     SELECT run_id, label, score, (score > 0.5)::INT AS prediction
-    FROM scored_cases WHERE label IN (0, 1) AND score BETWEEN 0 AND 1
+    FROM scored_cases WHERE label IN (0, 1) AND {_IS_PROBABILITY}
 )"""
 
 _ARGMAX = """
@@ -76,7 +79,7 @@ CLASSIFICATION_REPORT = f"""
 WITH {_ARGMAX},
 cases AS (
     SELECT run_id, label,
-           CASE WHEN usable THEN class_code WHEN score BETWEEN 0 AND 1 THEN (score > 0.5)::INT END AS prediction
+           CASE WHEN usable THEN class_code WHEN {_IS_PROBABILITY} THEN (score > 0.5)::INT END AS prediction
     FROM judged WHERE label >= 0 AND prediction IS NOT NULL
 ),
 actual AS (SELECT run_id, label AS code, count(*) AS n, avg((label = prediction)::INT) AS r FROM cases GROUP BY ALL),

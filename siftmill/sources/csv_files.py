@@ -14,10 +14,17 @@ from siftmill.functions.literals import quoted
 from siftmill.operators.columns import rewrite_columns
 from siftmill.sources.outputs import JobOutput
 
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+DIALECT = {
+    "escape": '"',
+    # Left at its default, this would give NUL characters in a text a special meaning.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 # A record runs up to the first line break outside quotes. Possessive repeats keep the match linear and flat.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _FIRST_LINE = r"\A[^\n]*+"
 
 
@@ -75,6 +82,11 @@ def whole_files(scan: DataFrame) -> DataFrame:
     )
 
 
+def _field_value(field: Column) -> Column:
+    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+
+
 def parse_records(files: DataFrame, schema: StructType, formats: Mapping[str, str]) -> DataFrame:
     """Split the CSV file in each row's ``content`` into validated records. ``files`` may be a stream.
 
@@ -85,15 +97,17 @@ def parse_records(files: DataFrame, schema: StructType, formats: Mapping[str, st
     """
     kept = [name for name in files.columns if name != "content"]
     raw_records = F.regexp_extract_all(F.regexp_replace("content", _FIRST_LINE, ""), F.lit(_RECORD), 0)
-    as_text = ", ".join(f"{quoted(name)} string" for name in [*schema.names, "_malformed"])
-    fields = F.from_csv("raw", F.lit(as_text), {**DIALECT, "columnNameOfCorruptRecord": "_malformed"})
-    records = files.select(*kept, F.posexplode(raw_records).alias("record_no", "raw")).withColumn("fields", fields)
+    # Fields are cut by pattern because from_csv loses NUL and U+FFFF characters.
+    fields = F.transform(F.regexp_extract_all(F.concat("raw", F.lit(",")), F.lit(f"({_FIELD}),")), _field_value)
+    is_well_formed = F.col("raw").rlike(rf"\A{','.join([_FIELD] * len(schema))}\z")
+    records = files.select(*kept, F.posexplode(raw_records).alias("record_no", "raw"))
+    records = records.withColumn("fields", F.when(is_well_formed, fields))
 
-    texts = {name: F.col("fields").getField(name) for name in schema.names}
+    texts = {name: F.get("fields", index) for index, name in enumerate(schema.names)}
     typed = {field.name: texts[field.name].try_cast(field.dataType) for field in schema}
     checks = [texts[name].isNull() | typed[name].isNotNull() for name in schema.names]
     checks += [F.coalesce(texts[name], F.lit("")).rlike(rf"\A(?:{pattern})\z") for name, pattern in formats.items()]
-    is_good = reduce(and_, checks, F.col("fields._malformed").isNull())
+    is_good = reduce(and_, checks, F.col("fields").isNotNull())
     checked = records.withColumn("status", F.when(is_good, "good").otherwise("bad"))
     values = (F.when(F.col("status") == "good", value).alias(name) for name, value in typed.items())
     raw = F.when(F.col("status") == "bad", F.col("raw")).alias("raw")

@@ -6,8 +6,9 @@ import json
 from collections.abc import Sequence
 from contextlib import closing
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _COPY_BUFFER_BYTES = 2**20
 
@@ -41,6 +42,12 @@ def list_folder(spark: SparkSession, folder: str) -> dict[str, int]:
     return dict(sorted((entry.getPath().getName(), entry.getLen()) for entry in entries))
 
 
+def scanned_names(scan: DataFrame) -> list[str]:
+    """The names of the files that Spark has listed for a scan, fetched in one call rather than one per file."""
+    listing = scan.sparkSession._jvm.java.util.Arrays.toString(scan._jdf.inputFiles())
+    return [unquote(uri.rpartition("/")[2]) for uri in listing[1:-1].split(", ") if uri]
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of one small file."""
     system, target = _resolve(spark, path)

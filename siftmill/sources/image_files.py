@@ -9,6 +9,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftmill.session import local_table
+from siftmill.sources import files
+
 MAX_PIXELS = 2**27
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Samples per pixel of the PNG colour types: grey, RGB, palette, grey with alpha, RGB with alpha.
@@ -18,9 +21,14 @@ _NO_FILTER, _SUB, _UP, _AVERAGE, _PAETH = range(5)
 
 
 def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file in ``folder``: ``file_name`` and the undecoded ``content``."""
+    """One row per file in ``folder``: ``file_name`` and the undecoded ``content``.
+
+    Spark's scan passes over empty files. They are added from its listing, so that they get reported too.
+    """
     scan = spark.read.format("binaryFile").load(folder)
-    return scan.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+    read = scan.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+    listed = local_table(spark, zip(files.scanned_names(scan)), "file_name string")
+    return read.union(listed.join(read, "file_name", "anti").withColumn("content", F.lit(b"")))
 
 
 def decode_rgb(content: bytes | None) -> np.ndarray | None:

@@ -25,7 +25,7 @@ def open_stream(spark: SparkSession, data: Data, source: Input, output: JobOutpu
     is_folder = not location.startswith(CATALOG_PREFIX) and files.is_folder(spark, location)
 
     def paced(backlog: DataFrame):
-        per_batch = min(max(-(-len(backlog.inputFiles()) // batches), 1), MAX_FILES_PER_BATCH)
+        per_batch = min(max(-(-len(files.scanned_names(backlog)) // batches), 1), MAX_FILES_PER_BATCH)
         # By default Spark would skip a file that is a week older than the newest one.
         return spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
 
