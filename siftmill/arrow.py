@@ -23,6 +23,12 @@ def list_lengths(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
+def find_elements(lists: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each list element that occurs in ``known``: the row it belongs to, and its index in ``known``."""
+    index = pc.index_in(lists.flatten(), known).fill_null(-1).to_numpy().astype(np.intp)
+    return np.repeat(np.arange(len(lists)), list_lengths(lists))[index >= 0], index[index >= 0]
+
+
 def regroup(values: pa.Array, like: pa.Array) -> pa.ListArray:
     """Cut flat ``values`` into lists with the lengths and nulls of the column ``like``."""
     offsets = pa.array(np.concatenate([[0], np.cumsum(list_lengths(like))]), pa.int32())

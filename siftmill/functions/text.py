@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from siftmill.functions.literals import sql_string
 
 # Character classes and patterns that define mentions, punctuation, white space and token boundaries.
-MENTION = r"@[\p{L}\p{N}_]*"
+USER_NAME = r"[\p{L}\p{N}_]*"
 AMPERSAND_ENTITY = "&amp;"
 PUNCTUATION = r"?!.;:,#@\-"
 NON_ASCII = r"\x{80}-\x{10FFFF}"
@@ -19,9 +20,15 @@ ASCII_SPACE = r"\t\n\x0B\f\r\x1C\x1D\x1E\x1F "
 UNICODE_SPACE = ASCII_SPACE + r"\x85\p{Z}"
 STANDALONE_MARKS = r'()\[\]{}<>"$%&*'
 CONTRACTIONS = "n't|'ll|'re|'ve|'s|'m|'d|'"
-MARKS_EXCEPT_APOSTROPHE = r"!-&(-/:-@\[-`{-~"
+MARKS_EXCEPT_APOSTROPHE = r'!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~'
+
+# The four strip functions below in one scan of the text: find a suspect character, then see what goes with it.
+# Deleting a mention can complete an "&amp;", but only directly before its semicolon.
+_NOISE = f"[&{PUNCTUATION}{NON_ASCII}](?:(?<=@){USER_NAME}|(?<=&)amp(?:@{USER_NAME})*+;|(?<!&))"
 
 Text = Column | str
+# Turns a text into an array of words and treats the chunks between spaces independently, as all here do.
+Splitter = Callable[[Text], Column]
 
 
 def _matches(text: Text, pattern: str) -> Column:
@@ -30,7 +37,7 @@ def _matches(text: Text, pattern: str) -> Column:
 
 def strip_mentions(text: Text) -> Column:
     """Delete each ``@`` with the name that follows it, also inside e-mail addresses."""
-    return F.regexp_replace(text, MENTION, "")
+    return F.regexp_replace(text, f"@{USER_NAME}", "")
 
 
 def strip_ampersand_entity(text: Text) -> Column:
@@ -98,9 +105,9 @@ class Cleaner:
 
     def words(self, text: Text) -> Column:
         """The cleaned words, in order and with repeats."""
-        plain = strip_ampersand_entity(strip_mentions(text))
-        unwanted = f"[^A-Za-z{ASCII_SPACE}]" if self.letters_only else f"[{PUNCTUATION}{NON_ASCII}]"
-        plain = F.lower(F.regexp_replace(plain, unwanted, ""))
+        plain = F.lower(F.regexp_replace(text, _NOISE, ""))
+        if self.letters_only:
+            plain = F.regexp_replace(plain, f"[^{ascii_lowercase}{ASCII_SPACE}]", "")
         long_enough = _matches(plain, f"[^{ASCII_SPACE}]{{{max(self.min_length, 1)},}}")
         return remove_stop_words(long_enough, [word for word in self.stop_words if len(word) >= self.min_length])
 

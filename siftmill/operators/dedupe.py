@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftmill.operators.ordering import top_rows
+
 
 def keep_first(df: DataFrame, key: str, compared: Sequence[str] | None = None) -> DataFrame:
     """Keep the row with the smallest ``key`` among rows equal in ``compared``, and add their number as ``n_copies``.
@@ -18,3 +20,12 @@ def keep_first(df: DataFrame, key: str, compared: Sequence[str] | None = None) -
     carried = [F.min_by(name, key).alias(name) for name in df.columns if name != key and name not in compared]
     firsts = df.groupBy(*compared).agg(F.min(key).alias(key), F.count("*").alias("n_copies"), *carried)
     return firsts.select(*df.columns, "n_copies")
+
+
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """Keep one row per ``key`` of a table in which rows with the same key are identical.
+
+    Only the key is compared, which is much cheaper on a wide table than ``distinct``, and lets unused columns be
+    pruned. Each task drops its own copies before the shuffle.
+    """
+    return top_rows(df, [key], 1, by=[key], name="_copy").drop("_copy")

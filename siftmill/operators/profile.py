@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.functions.literals import array_literal, quoted
@@ -147,9 +147,9 @@ def histograms(values: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     )
 
 
-def length_stats(df: DataFrame, units: Mapping[str, Column]) -> DataFrame:
-    """For each named array column, the ``unit``: ``n_rows``, ``total_length``, ``max_length`` and ``mean_length``."""
-    lengths = df.select(*(F.array_size(array).alias(unit) for unit, array in units.items()))
+def length_stats(df: DataFrame, units: Sequence[str]) -> DataFrame:
+    """For each of the array columns, the ``unit``: ``n_rows``, ``total_length``, ``max_length``, ``mean_length``."""
+    lengths = df.select(*(F.array_size(unit).alias(unit) for unit in units))
     lines = (
         F.struct(
             F.lit(unit).alias("unit"),
@@ -163,11 +163,11 @@ def length_stats(df: DataFrame, units: Mapping[str, Column]) -> DataFrame:
     return lengths.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
-def length_histograms(df: DataFrame, units: Mapping[str, Column], bins: Mapping[str, int]) -> DataFrame:
-    """``histograms`` of the lengths of each named array column, by ``unit``. The arrays are computed only once."""
-    lengths = df.select(F.posexplode(F.array(*map(F.array_size, units.values()))).alias("position", "value"))
+def length_histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
+    """``histograms`` of the lengths of the array columns that ``bins`` names, by ``unit``. ``df`` is read once."""
+    lengths = df.select(F.posexplode(F.array(*map(F.array_size, bins))).alias("position", "value"))
     counts = materialize(lengths.groupBy("position", "value").agg(F.count("*").alias("n")))
-    return histograms(counts, {unit: bins[unit] for unit in units}).withColumnRenamed("name", "unit")
+    return histograms(counts, bins).withColumnRenamed("name", "unit")
 
 
 def inferred_types(fields: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType
 
-from siftmill.arrow import list_lengths, regroup, to_lists
+from siftmill.arrow import find_elements, list_lengths, regroup, to_lists
 from siftmill.operators.joins import fits_broadcast, salted_join
 
 
@@ -105,14 +105,11 @@ def _pooled_by_broadcast(
     @F.arrow_udf("n_known int, vector array<double>")
     def pool(rows: pa.Array) -> pa.Array:
         known_tokens, by_dimension = shared.value
-        lengths = list_lengths(rows)
-        index = pc.index_in(rows.flatten(), known_tokens).fill_null(-1).to_numpy().astype(np.intp)
-        owner = np.repeat(np.arange(len(rows)), lengths)[index >= 0]
-        index = index[index >= 0]
+        owner, index = find_elements(rows, known_tokens)
         n_known = np.bincount(owner, minlength=len(rows))
         # One dimension at a time keeps memory proportional to the tokens, however long the texts are.
         sums = np.stack([np.bincount(owner, values[index], len(rows)) for values in by_dimension])
-        means = (sums / np.maximum(lengths if count_unknown else n_known, 1)).T
+        means = (sums / np.maximum(list_lengths(rows) if count_unknown else n_known, 1)).T
         return pa.StructArray.from_arrays([pa.array(n_known, pa.int32()), to_lists(means)], ["n_known", "vector"])
 
     return pool(tokens)

@@ -23,23 +23,28 @@ UNKNOWN_ID = 1
 VOCABULARY_SIZE = 1000
 
 
-def _token_counts(df: DataFrame, key: str, tokens: Column | str) -> tuple[DataFrame, list[Column]]:
-    """Each token's count and first appearance, and the order that ranks them."""
+def _token_counts(df: DataFrame, key: str, text: str, splitter: Splitter) -> tuple[DataFrame, list[Column]]:
+    """Each token's count and first appearance, and the order that ranks them.
+
+    The raw chunks between spaces are aggregated first, so that each distinct one is cleaned only once.
+    """
     # Key and position are packed into one decimal: its minimum is a hash aggregate, that of a struct needs a sort.
-    start = (F.col(key).cast("decimal(19,0)") * (1 << 31)).alias("start")
-    occurrences = df.select(start, F.posexplode(tokens).alias("position", "token"))
-    counts = occurrences.groupBy("token").agg(
+    texts = df.select(text, (F.col(key).cast("decimal(19,0)") * (1 << 31)).alias("start"))
+    occurrences = texts.select("start", F.posexplode(F.split(text, " ")).alias("position", "chunk"))
+    chunks = occurrences.groupBy("chunk").agg(
         F.count("*").alias("n"), F.min(F.col("start") + F.col("position")).alias("first_seen")
     )
-    return counts, [F.desc("n"), F.asc("first_seen")]
+    tokens = chunks.select("n", "first_seen", F.posexplode(splitter("chunk")).alias("position", "token"))
+    counts = tokens.groupBy("token").agg(F.sum("n").alias("n"), F.min(F.struct("first_seen", "position")).alias("first"))
+    return counts, [F.desc("n"), F.asc("first")]
 
 
-def word_index(df: DataFrame, key: str, tokens: Column | str, size: int = VOCABULARY_SIZE) -> DataFrame:
+def word_index(df: DataFrame, key: str, text: str, splitter: Splitter, size: int = VOCABULARY_SIZE) -> DataFrame:
     """Every distinct token with its ``token_id`` and count ``n``. ``in_use`` marks the ids below ``size``.
 
     The integer ``key`` gives the order of the rows.
     """
-    counts, order = _token_counts(df, key, tokens)
+    counts, order = _token_counts(df, key, text, splitter)
     words = number_rows(counts, order, "rank").select("token", (F.col("rank") + UNKNOWN_ID).alias("token_id"), "n")
     unknown = local_table(df.sparkSession, [(UNKNOWN_TOKEN, UNKNOWN_ID, 0)], "token string, token_id bigint, n bigint")
     return unknown.union(words).withColumn("in_use", F.col("token_id") < size)
@@ -52,11 +57,11 @@ class Vocabulary:
     tokens: Sequence[str]
 
     @classmethod
-    def fit(cls, df: DataFrame, key: str, tokens: Column | str, size: int = VOCABULARY_SIZE) -> Vocabulary:
+    def fit(cls, df: DataFrame, key: str, text: str, splitter: Splitter, size: int = VOCABULARY_SIZE) -> Vocabulary:
         """Learn the ids below ``size`` by a top-k search, without ranking the rare words."""
         if size <= UNKNOWN_ID:
             raise ValueError("a vocabulary needs room for the padding id and the unknown id")
-        counts, order = _token_counts(df, key, tokens)
+        counts, order = _token_counts(df, key, text, splitter)
         top = counts.sort(*order).limit(size - UNKNOWN_ID - 1).collect()
         return cls([UNKNOWN_TOKEN, *(row.token for row in top)])
 

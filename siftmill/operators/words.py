@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from siftmill.functions.text import Splitter
 from siftmill.operators.joins import lookup_join
 from siftmill.operators.ordering import top_rows
 from siftmill.session import materialize
@@ -22,21 +23,37 @@ def word_counts(df: DataFrame, words: Column | str, by: Sequence[str] = ()) -> D
     return df.select(*by, F.explode(words).alias("word")).groupBy(*by, "word").agg(F.count("*").alias("n"))
 
 
-def top_words(df: DataFrame, words: Column | str, k: int, by: Sequence[str] = ()) -> DataFrame:
-    """The ``k`` most frequent words with ``place``, ``n`` and ``weight``, which is ``n`` over the largest count."""
-    top = top_rows(word_counts(df, words, by), [F.desc("n"), "word"], k, by)
+def cleaned_word_counts(df: DataFrame, text: str, splitter: Splitter, by: Sequence[str] = ()) -> DataFrame:
+    """``word_counts`` of ``splitter(text)``, for a splitter that is costly.
+
+    The raw chunks between spaces are counted first, so that each distinct one is cleaned only once.
+    """
+    chunks = word_counts(df, F.split(text, " "), by)
+    words = chunks.select(*by, "n", F.explode(splitter("word")).alias("word"))
+    return words.groupBy(*by, "word").agg(F.sum("n").alias("n"))
+
+
+def top_words(counts: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
+    """The ``k`` highest word counts with their ``place`` and ``weight``, which is ``n`` over the largest count."""
+    top = top_rows(counts, [F.desc("n"), "word"], k, by)
     weight = F.col("n") / F.max("n").over(Window.partitionBy(*by))
     return top.select(*by, "word", "place", "n", weight.alias("weight"))
 
 
-def estimate_vocabulary_size(df: DataFrame, words: Column | str) -> DataFrame:
-    """One row: the exact ``n_words`` and a HyperLogLog ``distinct_estimate`` with a standard error below 1%.
+def estimate_vocabulary_sizes(df: DataFrame, stages: Mapping[str, Column]) -> DataFrame:
+    """For each named array of words, the ``stage``: the exact ``n_words`` and a ``distinct_estimate``.
 
-    No word is shuffled; each task hands on one small sketch.
+    The estimate comes from a HyperLogLog sketch with a standard error below 1%. The table is read once and no
+    word is shuffled; each task hands on one small sketch per stage.
     """
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("word"), _SKETCH_BITS))
-    occurrences = df.select(F.explode(words).alias("word"))
-    return occurrences.agg(F.count("*").alias("n_words"), estimate.alias("distinct_estimate"))
+    arrays = df.select(F.posexplode(F.array(*stages.values())).alias("position", "words"))
+    occurrences = arrays.select("position", F.explode("words").alias("word"))
+    lines = []
+    for position, stage in enumerate(stages):
+        word = F.when(F.col("position") == position, F.xxhash64("word"))
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(word, _SKETCH_BITS)).alias("distinct_estimate")
+        lines.append(F.struct(F.lit(stage).alias("stage"), F.count(word).alias("n_words"), estimate))
+    return occurrences.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
 def frequent_words(df: DataFrame, words: Column | str, one_in: int = 1000) -> DataFrame:

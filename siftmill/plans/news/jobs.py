@@ -16,7 +16,7 @@ from siftmill.operators.profile import null_profile, value_shares
 from siftmill.operators.tokens import mean_vectors
 from siftmill.operators.vocabulary import Vocabulary
 from siftmill.operators.words import frequent_words
-from siftmill.session import in_parallel, materialize, spread
+from siftmill.session import in_parallel, spread
 from siftmill.sources.csv_files import write_csv
 from siftmill.sources.exports import join_pieces, write_label_files
 from siftmill.sources.inputs import NEWS_FILES, Data, read_cleaner, read_file_set, read_input
@@ -111,15 +111,16 @@ def news_encoded_dataset(spark: SparkSession, data: Data, output: str | None = N
     other files. The job stores ``articles``, a folder per file, and the ``vocabulary``.
     """
     out = JobOutput(spark, "news_encoded_dataset", output)
-    terms = read_cleaner(spark, data, min_length=1).terms(F.coalesce("text", F.lit("")))
-    derived = {"tokens": terms, "label_code": _label_code(), "training": _is_training()}
-    articles = materialize(_articles(spark, data).withColumns(derived).drop("text", "label"))
-    training = articles.where("training")
+    cleaner = read_cleaner(spark, data, min_length=1)
+    articles = _articles(spark, data).withColumn("label_code", _label_code())
+    training = articles.where(_is_training())
     vocabulary, counts = in_parallel(
-        spark, lambda: Vocabulary.fit(training, "article_id", "tokens"), lambda: ClassCounts.of(training, "label_code")
+        spark,
+        lambda: Vocabulary.fit(training, "article_id", "text", cleaner.terms),
+        lambda: ClassCounts.of(training, "label_code"),
     )
-    weight = F.when(F.col("training"), counts.weight_of(F.col("label_code")))
-    ids = vocabulary.encode(spark, "tokens")
+    weight = F.when(_is_training(), counts.weight_of(F.col("label_code")))
+    ids = vocabulary.encode(spark, cleaner.terms(F.coalesce("text", F.lit(""))))
     encoded = articles.select("article_id", "source_file", ids.alias("ids"), "label_code", weight.alias("weight"))
     out.table("vocabulary", vocabulary.table(spark))
     return out.table("articles", encoded, partition_by=["source_file"])

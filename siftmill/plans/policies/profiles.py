@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from siftmill.operators.columns import cells, code_columns, numeric_columns, role_of
 from siftmill.operators.correlation import correlation_matrix
+from siftmill.operators.dedupe import drop_copies
 from siftmill.operators.profile import code_shares, histograms, inferred_types, missing_profile
 from siftmill.operators.selection import MAX_MISSING_PCT
 from siftmill.plans.policies.table import features_of, read_policies
@@ -29,7 +30,7 @@ def policy_csv_inferred_types(spark: SparkSession, data: Data, output: str | Non
 
 def policy_missing_profile(spark: SparkSession, data: Data, *, max_missing_pct: float = MAX_MISSING_PCT) -> DataFrame:
     """Tell each column's role and how much of it is missing. ``sparse`` columns are not worth keeping."""
-    policies = read_input(spark, data, POLICIES).distinct()
+    policies = drop_copies(read_input(spark, data, POLICIES), "id")
     roles = {"target": "target"} | {name: role_of(name) for name in features_of(policies)}
     named = local_table(spark, roles.items(), "column_name string, role string")
     profile = named.join(missing_profile(policies, list(roles)), "column_name")

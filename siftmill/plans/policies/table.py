@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from siftmill.functions.labels import is_binary
 from siftmill.functions.literals import quoted
 from siftmill.operators.columns import sentinel_to_null
+from siftmill.operators.dedupe import drop_copies
 from siftmill.operators.selection import FeatureFilters, FilterResult
 from siftmill.operators.splits import stratified_split
 from siftmill.session import materialize
@@ -41,8 +42,8 @@ def read_policies(
     """
     raw = read_input(spark, data, POLICIES)
     features = choose(features_of(raw))
-    distinct = raw.selectExpr("id", "target", *map(quoted, features)).distinct()
-    policies = sentinel_to_null(distinct, ["target", *features])
+    chosen = raw.selectExpr("id", "target", *map(quoted, features))
+    policies = drop_copies(sentinel_to_null(chosen, ["target", *features]), "id")
     return materialize(policies) if reused else policies, features
 
 

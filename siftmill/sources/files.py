@@ -44,8 +44,8 @@ def list_folder(spark: SparkSession, folder: str) -> dict[str, int]:
 
 def scanned_names(scan: DataFrame) -> list[str]:
     """The names of the files that Spark has listed for a scan, fetched in one call rather than one per file."""
-    listing = scan.sparkSession._jvm.java.util.Arrays.toString(scan._jdf.inputFiles())
-    return [unquote(uri.rpartition("/")[2]) for uri in listing[1:-1].split(", ") if uri]
+    listing = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString(" ")
+    return [unquote(uri.rpartition("/")[2]) for uri in listing.split(" ") if uri]
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

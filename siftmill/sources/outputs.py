@@ -44,9 +44,9 @@ class JobOutput:
         """Where the result with this name goes."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def table(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), **options: Any) -> DataFrame:
         """Write ``df`` and return the stored table, so that later steps do not compute it again."""
-        df.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+        df.write.options(**options).parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
         stored = self.spark.read.schema(df.schema).parquet(self.path(name))
         return stored.select(*map(quoted, df.columns)) if partition_by else stored
 

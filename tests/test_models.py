@@ -148,7 +148,7 @@ def test_boosting_grows_the_trees_asked_for_and_learns_an_interaction(spark):
     x = np.random.default_rng(0).normal(size=(1500, 3)) * [1, 1000, 0]
     y = ((x[:, 0] > 0.5) & (x[:, 1] < 0)).astype(int)
     table = local_table(spark, zip(range(1500), y.tolist(), x.tolist()), "id int, label int, x array<double>")
-    model = Boosting(trees=10, depth=3, rate=0.25, feature_share=1.0).fit(table.where("id < 1000"), "id", "x")
+    model = Boosting(trees=10, depth=3, rate=0.25, feature_share=1.0).fit(table.where("id < 1000"), "x")
     assert [forest.getNumTrees for forest, _ in model.stages] == [4, 4, 2]
     assert max(tree.depth for forest, _ in model.stages for tree in forest.trees) <= 3
     assert pairwise_auc(y[1000:], [score for *_, score in rows_of(model.transform(table, "x"))][1000:]) > 0.98
@@ -156,7 +156,7 @@ def test_boosting_grows_the_trees_asked_for_and_learns_an_interaction(spark):
 
 def test_boosting_balances_the_labels(spark):
     table = spark.range(400).selectExpr("id", "INT(id < 20) AS label", "array(1D) AS x")
-    assert Boosting(trees=4, depth=2, rate=0.5).fit(table, "id", "x").transform(table, "x").first().score == 0.5
+    assert Boosting(trees=4, depth=2, rate=0.5).fit(table, "x").transform(table, "x").first().score == 0.5
 
 
 @pytest.mark.parametrize("max_trained_words", [1000, 8])

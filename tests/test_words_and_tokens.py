@@ -3,11 +3,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from siftmill.functions.text import split_at_marks
 from siftmill.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_KEY_SETTING
 from siftmill.operators.subwords import Subwords
 from siftmill.operators.tokens import lemmatize, mean_vectors
 from siftmill.operators.vocabulary import Vocabulary, word_index
-from siftmill.operators.words import estimate_vocabulary_size, frequent_words, word_presence
+from siftmill.operators.words import estimate_vocabulary_sizes, frequent_words, word_counts, word_presence
 from siftmill.plans.news.jobs import approx_frequent_words
 from siftmill.plans.tweets import sql
 from siftmill.plans.tweets.encoding import tweet_subword_refinement, tweet_subword_sequences
@@ -63,23 +64,23 @@ def test_presence_ignores_words_outside_the_training_rows(spark, either_way):
 
 
 def test_word_ids_break_ties_by_first_appearance(spark):
-    texts = local_table(spark, [(2**62, ["d", "b"]), (-(2**62), ["b", "c", "a"])], "id bigint, tokens array<string>")
-    index = word_index(texts, "id", "tokens", size=4).select("token_id", "token", "in_use")
+    texts = local_table(spark, [(2**62, "d b"), (-(2**62), "b c/a")], "id bigint, text string")
+    index = word_index(texts, "id", "text", split_at_marks, size=4).select("token_id", "token", "in_use")
     assert rows_of(index) == [(1, "<OOV>", True), (2, "b", True), (3, "c", True), (4, "a", False), (5, "d", False)]
-    vocabulary = Vocabulary.fit(texts, "id", "tokens", size=4)
+    vocabulary = Vocabulary.fit(texts, "id", "text", split_at_marks, size=4)
     encoded = documents(spark, ["a", "b", "c", "z"]).select(vocabulary.encode(spark, "tokens", 5))
     assert encoded.first()[0] == [1, 2, 3, 1, 0]
 
 
 def test_subwords_count_overlaps_and_match_greedily(spark):
-    subwords = Subwords.fit(documents(spark, ["aaa", "a.b"], ["aaa"]), "tokens")
+    subwords = Subwords.fit(word_counts(documents(spark, ["aaa", "a.b"], ["aaa"]), "tokens"))
     assert dict(zip(subwords.pieces, subwords.counts)) == {"aa": 4, "aaa": 2, ".b": 1, "a.": 1, "a.b": 1}
     segments = spark.range(1).select(subwords.segment(F.lit("aaaaa axb"))).first()[0]
     assert segments == ["aaa", "aa", " ", "a", "x", "b"]
 
 
 def test_an_empty_corpus_is_spelled_in_bytes(spark):
-    subwords = Subwords.fit(documents(spark, [], None), "tokens")
+    subwords = Subwords.fit(word_counts(documents(spark, [], None), "tokens"))
     assert spark.range(1).select(subwords.encode(spark, subwords.segment(F.lit("a b")), 4)).first()[0] == [98, 33, 99, 0]
 
 
@@ -120,4 +121,4 @@ def test_frequent_words_keep_their_error_bound(spark, untidy_data, configure):
 def test_sketches_of_nothing(spark):
     nothing = documents(spark, [], None)
     assert frequent_words(nothing, "tokens").count() == 0
-    assert tuple(estimate_vocabulary_size(nothing, "tokens").first()) == (0, 0)
+    assert rows_of(estimate_vocabulary_sizes(nothing, {"raw": F.col("tokens")})) == [("raw", 0, 0)]
