@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.arrow import to_matrix
+from siftmill.arrays import to_matrix
 from siftmill.models.shards import Shards
 
 SPLITS = ("train", "val")
@@ -45,9 +45,10 @@ class Epoch(NamedTuple):
 
 
 def examples(df: DataFrame, key: str, x: Column, y: Column) -> DataFrame:
-    """The rows whose ``split`` is ``train`` or ``val``, laid out for ``train_epochs``."""
+    """The rows whose ``split`` is ``train`` or ``val``, as ``x``, ``y`` and the split's index in ``SPLITS``."""
     split = F.col("split")
-    return df.where(split.isin(*SPLITS)).select(key, x.alias("x"), y.alias("y"), (split == "val").cast("int").alias("s"))
+    index = (split == SPLITS[1]).cast("int")
+    return df.where(split.isin(*SPLITS)).select(key, x.alias("x"), y.alias("y"), index.alias("split"))
 
 
 def layers(weights: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> list[np.ndarray]:
@@ -90,7 +91,7 @@ def _visit(
     tally, trained = np.zeros(()), 0
     with np.errstate(over="ignore", invalid="ignore"):
         for batch in batches:
-            x, y, split = to_matrix(batch["x"]), batch["y"].to_numpy(), batch["s"].to_numpy()
+            x, y, split = to_matrix(batch["x"]), batch["y"].to_numpy(), batch["split"].to_numpy()
             tally = tally + network.tally(weights, x, y, split)
             order = random.permutation(np.flatnonzero(split == 0)) if rate is not None else []
             for start in range(0, len(order), batch_size):

@@ -16,6 +16,7 @@ ROWS_PER_KEY_SETTING = "spark.siftmill.joinRowsPerKey"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 DEFAULT_ROWS_PER_KEY = 100_000
 MAX_HOT_KEYS = 100_000
+_PARTS_PER_PARTITION = 8
 
 
 def _bytes_of(field: StructField) -> str:
@@ -47,8 +48,11 @@ def salted_join(facts: DataFrame, table: DataFrame, key: str, row_key: Sequence[
     """
     spark = facts.sparkSession
     rows_per_key = int(spark.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
-    parts = facts.groupBy(F.col(key).alias("_hot_key")).agg(F.ceil(F.count("*") / rows_per_key).alias("_parts"))
-    hot_keys = parts.where(F.col("_parts") > 1).sort(F.desc("_parts")).limit(MAX_HOT_KEYS).collect()
+    most_parts = _PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = facts.groupBy(F.col(key).alias("_hot_key")).count()
+    largest = sizes.where(F.col("count") > rows_per_key).sort(F.desc("count")).limit(MAX_HOT_KEYS)
+    parts = largest.selectExpr("_hot_key", f"least(ceil(count / {rows_per_key}), {most_parts}) AS _parts")
+    hot_keys = parts.collect()
     if not hot_keys:
         return facts.join(table, key, how)
 

@@ -55,6 +55,12 @@ def confusion_metrics(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.select("*", *_accuracy_and_f1())
 
 
+def confusion_matrix(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``n``, the cases with each ``label`` and ``prediction``, and ``share``, their part of that label's cases."""
+    counts = cases.groupBy(*by, "label", "prediction").agg(F.count("*").alias("n"))
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(*by, "label")))
+
+
 def classification_report(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall, F1 and support of every class, then the entries ``accuracy``, ``macro avg``, ``weighted avg``.
 
@@ -121,6 +127,22 @@ def roc_curve(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return steps.where((F.col("pos_total") > 0) & (F.col("neg_total") > 0)).select(*by, F.inline(points))
 
 
+def precision_recall_curve(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """For each distinct score as ``threshold``: precision, recall and F1 of flagging the cases that reach it.
+
+    Groups without a positive have no curve.
+    """
+    steps = running_totals(_label_counts(cases, by, F.col("score")), by, [F.desc("score")], ["pos", "neg"])
+    found, flagged, positives = F.col("pos_running"), F.col("pos_running") + F.col("neg_running"), F.col("pos_total")
+    return steps.where(positives > 0).select(
+        *by,
+        F.col("score").alias("threshold"),
+        (found / flagged).alias("precision_value"),
+        (found / positives).alias("recall_value"),
+        (2 * found / (flagged + positives)).alias("f1"),
+    )
+
+
 def score_metrics(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Confusion counts, accuracy, F1, and exact ROC AUC and average precision of scores and of 0/1 predictions.
 

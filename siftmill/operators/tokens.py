@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType
 
-from siftmill.arrow import find_elements, list_lengths, regroup, to_lists
+from siftmill.arrays import find_elements, list_lengths, regroup, to_lists
 from siftmill.operators.joins import fits_broadcast, salted_join
 
 

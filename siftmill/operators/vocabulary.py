@@ -35,8 +35,8 @@ def _token_counts(df: DataFrame, key: str, text: str, splitter: Splitter) -> tup
         F.count("*").alias("n"), F.min(F.col("start") + F.col("position")).alias("first_seen")
     )
     tokens = chunks.select("n", "first_seen", F.posexplode(splitter("chunk")).alias("position", "token"))
-    counts = tokens.groupBy("token").agg(F.sum("n").alias("n"), F.min(F.struct("first_seen", "position")).alias("first"))
-    return counts, [F.desc("n"), F.asc("first")]
+    first_seen = F.min(F.struct("first_seen", "position")).alias("first_seen")
+    return tokens.groupBy("token").agg(F.sum("n").alias("n"), first_seen), [F.desc("n"), F.asc("first_seen")]
 
 
 def word_index(df: DataFrame, key: str, text: str, splitter: Splitter, size: int = VOCABULARY_SIZE) -> DataFrame:

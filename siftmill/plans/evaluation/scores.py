@@ -29,6 +29,13 @@ def _binary_cases(spark: SparkSession, data: Data) -> DataFrame:
     return metrics.binary_cases(read_input(spark, data, SCORED_CASES))
 
 
+def _predicted_cases(spark: SparkSession, data: Data) -> DataFrame:
+    scores, score = F.col("class_scores"), F.col("score")
+    prediction = F.when(are_usable(scores), argmax_class(scores)).when(is_probability(score), threshold_class(score))
+    cases = read_input(spark, data, SCORED_CASES).where(F.col("label") >= 0).withColumn("prediction", prediction)
+    return cases.where(F.isnotnull("prediction"))
+
+
 def score_binary_metrics(spark: SparkSession, data: Data) -> DataFrame:
     """Call a case positive if its score exceeds 0.5, and give each run's confusion counts, accuracy and F1."""
     return metrics.confusion_metrics(_binary_cases(spark, data), BY_RUN)
@@ -44,6 +51,11 @@ def score_roc_curve(spark: SparkSession, data: Data) -> DataFrame:
     return metrics.roc_curve(_binary_cases(spark, data), BY_RUN)
 
 
+def score_precision_recall_curve(spark: SparkSession, data: Data) -> DataFrame:
+    """Trace each run's precision, recall and F1 over every distinct score, to see what another threshold would give."""
+    return metrics.precision_recall_curve(_binary_cases(spark, data), BY_RUN)
+
+
 def score_roc_auc(spark: SparkSession, data: Data) -> DataFrame:
     """Give each run's exact ROC AUC, of its scores and of its 0/1 predictions; the gap is what thresholding loses."""
     scores = metrics.score_metrics(_binary_cases(spark, data), BY_RUN)
@@ -71,10 +83,12 @@ def score_classification_report(spark: SparkSession, data: Data) -> DataFrame:
 
     A case is predicted from its class scores if they are usable, and otherwise from its single score.
     """
-    scores, score = F.col("class_scores"), F.col("score")
-    prediction = F.when(are_usable(scores), argmax_class(scores)).when(is_probability(score), threshold_class(score))
-    cases = read_input(spark, data, SCORED_CASES).where(F.col("label") >= 0).withColumn("prediction", prediction)
-    return metrics.classification_report(cases.where(F.isnotnull("prediction")), BY_RUN)
+    return metrics.classification_report(_predicted_cases(spark, data), BY_RUN)
+
+
+def score_confusion_matrix(spark: SparkSession, data: Data) -> DataFrame:
+    """Count each run's cases by true and predicted class, to see which classes it mistakes for which."""
+    return metrics.confusion_matrix(_predicted_cases(spark, data), BY_RUN)
 
 
 def score_argmax_decode(spark: SparkSession, data: Data) -> DataFrame:

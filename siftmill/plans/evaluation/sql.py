@@ -19,8 +19,9 @@ judged AS (
 )"""
 
 _LATEST_EPOCHS = """
-epochs AS (SELECT * FROM epoch_logs QUALIFY row_number() OVER (PARTITION BY trial_id, epoch ORDER BY logged_at DESC) = 1)
-"""
+epochs AS (
+    SELECT * FROM epoch_logs QUALIFY row_number() OVER (PARTITION BY trial_id, epoch ORDER BY logged_at DESC) = 1
+)"""
 
 BINARY_METRICS = f"""
 WITH {_BINARY_CASES}
@@ -47,6 +48,17 @@ points AS (
 )
 SELECT * FROM points UNION ALL SELECT DISTINCT run_id, 0, NULL, 0, 0 FROM points"""
 
+PRECISION_RECALL_CURVES = f"""
+WITH {_BINARY_CASES},
+points AS (
+    SELECT DISTINCT run_id, score AS threshold, avg(label) OVER downward AS precision_value,
+           sum(label) OVER downward / sum(label) OVER run AS recall_value
+    FROM cases
+    WINDOW run AS (PARTITION BY run_id), downward AS (PARTITION BY run_id ORDER BY score DESC)
+    QUALIFY max(label) OVER run = 1
+)
+SELECT *, IF(recall_value = 0, 0, 2 / (1 / precision_value + 1 / recall_value)) AS f1 FROM points"""
+
 ROC_AUC = f"""
 WITH {_BINARY_CASES},
 ranked AS (
@@ -75,13 +87,21 @@ SELECT run_id, count(*) AS n_cases, avg((class_code = label)::INT) AS accuracy,
        avg(-ln(least(greatest(class_scores[label + 1], 1e-7), 1 - 1e-7))) AS log_loss
 FROM judged WHERE usable AND label >= 0 AND label < len(class_scores) GROUP BY run_id"""
 
-CLASSIFICATION_REPORT = f"""
-WITH {_ARGMAX},
+_PREDICTED_CASES = f"""{_ARGMAX},
 cases AS (
     SELECT run_id, label,
            CASE WHEN usable THEN class_code WHEN {_IS_PROBABILITY} THEN (score > 0.5)::INT END AS prediction
     FROM judged WHERE label >= 0 AND prediction IS NOT NULL
-),
+)"""
+
+CONFUSION_MATRIX = f"""
+WITH {_PREDICTED_CASES}
+SELECT DISTINCT run_id, label, prediction, count(*) OVER (PARTITION BY run_id, label, prediction) AS n,
+       n / count(*) OVER (PARTITION BY run_id, label) AS share
+FROM cases"""
+
+CLASSIFICATION_REPORT = f"""
+WITH {_PREDICTED_CASES},
 actual AS (SELECT run_id, label AS code, count(*) AS n, avg((label = prediction)::INT) AS r FROM cases GROUP BY ALL),
 predicted AS (SELECT run_id, prediction AS code, avg((label = prediction)::INT) AS p FROM cases GROUP BY ALL),
 classes AS (

@@ -16,4 +16,5 @@ VALIDATED_RECORDS = f"""
 WITH {RECORDS}
 SELECT file_name, IF(id IS NULL, 'bad', 'good') AS status, id, label, tweet FROM records"""
 
-LABELLED_DOCUMENTS = "SELECT doc_id, text, toxic AS label FROM documents JOIN labels USING (doc_id) WHERE toxic IN (0, 1)"
+LABELLED_DOCUMENTS = """
+SELECT doc_id, text, toxic AS label FROM documents JOIN labels USING (doc_id) WHERE toxic IN (0, 1)"""

@@ -11,6 +11,7 @@ from siftmill.functions.labels import binarize_label, category_flags, class_name
 from siftmill.functions.text import split_words
 from siftmill.models.categorizer import Categorizer
 from siftmill.operators.classes import ClassCounts
+from siftmill.operators.dedupe import keep_first
 from siftmill.operators.metrics import roc_curve, score_metrics
 from siftmill.operators.profile import null_profile, value_shares
 from siftmill.operators.tokens import mean_vectors
@@ -71,6 +72,11 @@ def news_csv_load(spark: SparkSession, data: Data, output: str | None = None) ->
     return read_file_set(spark, out.folder, NEWS, NEWS_FILES)
 
 
+def news_dedupe(spark: SparkSession, data: Data) -> DataFrame:
+    """Collapse the articles of a file that have exactly the same text and label into the first, with ``n_copies``."""
+    return keep_first(read_input(spark, data, NEWS), "article_id")
+
+
 def news_label_shares(spark: SparkSession, data: Data) -> DataFrame:
     """Count each spelling of a label in each file. Imbalance and typing errors both show up here."""
     return value_shares(read_input(spark, data, NEWS), "source_file", "label")

@@ -6,6 +6,9 @@ LOADED_ARTICLES = """
 SELECT article_id, source_file, nullif(text, '') AS text, IF(source_file = 'test', NULL, nullif(label, '')) AS label
 FROM news"""
 
+DISTINCT_ARTICLES = """
+SELECT min(article_id) AS article_id, source_file, text, label, count(*) AS n_copies FROM news GROUP BY ALL"""
+
 LABEL_SHARES = """
 SELECT source_file, label, count(*) AS n, 100 * count(*) / sum(count(*)) OVER (PARTITION BY source_file) AS pct
 FROM news WHERE label IS NOT NULL GROUP BY source_file, label"""
@@ -54,5 +57,6 @@ encoded AS (
 SELECT article_id, source_file, list_resize(coalesce(found, []), 25, 0)::INT[] AS ids,
        CASE WHEN source_file <> 'test' THEN (label IS DISTINCT FROM 'real')::INT END AS label_code,
        CASE WHEN training
-            THEN count(*) OVER (PARTITION BY training) / (2 * count(*) OVER (PARTITION BY training, label)) END AS weight
+            THEN count(*) OVER (PARTITION BY training) / (2 * count(*) OVER (PARTITION BY training, label))
+       END AS weight
 FROM articles LEFT JOIN encoded USING (article_id)"""

@@ -1,6 +1,6 @@
 """Fill, scale and split policies for modelling.
 
-Jobs that learn something store it as ``preparation.json``; ``Preparation.load`` applies it to other tables.
+Jobs that learn something store it as ``preparation.json``; ``prepare_with_saved_steps`` applies it to other tables.
 """
 
 from __future__ import annotations
@@ -71,6 +71,12 @@ def policy_model_matrix(
     return matrix.select("id", "target", "split", feature_array(result.kept).alias("features"))
 
 
+def prepare_with_saved_steps(spark: SparkSession, data: Data, *, preparation: str) -> DataFrame:
+    """Fill, scale and narrow new policies exactly as the file ``preparation``, stored by an earlier job, says."""
+    policies, _ = read_policies(spark, data, reused=False)
+    return Preparation.load(spark, preparation).transform(policies)
+
+
 def approx_policy_split(
     spark: SparkSession, data: Data, *, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:

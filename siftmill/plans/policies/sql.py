@@ -57,7 +57,8 @@ FROM table_columns LEFT JOIN fields USING (feature) GROUP BY feature, place"""
 MISSING_PROFILE = f"""
 WITH {_CELLS}
 SELECT feature AS column_name, role, count(*) AS n_rows, count(*) FILTER (raw = -1) AS n_sentinel,
-       count(*) - count(x) AS n_missing, 100 * n_missing / n_rows AS missing_pct, 100 * n_missing > 60 * n_rows AS sparse
+       count(*) - count(x) AS n_missing, 100 * n_missing / n_rows AS missing_pct,
+       100 * n_missing > 60 * n_rows AS sparse
 FROM cells GROUP BY feature, role"""
 
 VALUE_SHARES = f"""

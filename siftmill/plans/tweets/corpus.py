@@ -13,6 +13,8 @@ from siftmill.sources.csv_files import parse_records
 from siftmill.sources.inputs import Data, read_input
 from siftmill.sources.schemas import LEMMAS, TWEETS
 
+# The category names of labels 0 and 1, in the spelling that consumers of the predictions expect.
+CATEGORIES = ("POSITIVE", "NEGETIVE")
 FIELD_FORMATS = {"id": "[0-9]+", "label": "[01]?"}
 
 
@@ -38,5 +40,5 @@ def with_lemmas(tweets: DataFrame, data: Data, cleaner: Cleaner) -> DataFrame:
 
 
 def parse_tweet_files(files: DataFrame) -> DataFrame:
-    """The records of tweet exports. A good one has an unsigned 64-bit id and the label 0, 1 or none."""
+    """The records of tweet exports. A good one has an id of digits that fits 64 bits, and the label 0, 1 or none."""
     return parse_records(files, TWEETS.schema, FIELD_FORMATS)

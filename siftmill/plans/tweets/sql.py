@@ -58,7 +58,7 @@ word_index AS (
 _SUBWORDS = f"""{_CLEANED},
 word_counts AS (SELECT word, count(*) AS n FROM (SELECT unnest(all_words) AS word FROM cleaned) GROUP BY word),
 substrings AS (
-    SELECT n, unnest(flatten([[word[i:i + k - 1] FOR i IN range(1, length(word) - k + 2)] FOR k IN range(2, 6)])) AS piece
+    SELECT n, unnest(flatten([[word[i:i + k] FOR i IN range(1, length(word) - k + 1)] FOR k IN range(1, 5)])) AS piece
     FROM word_counts
 ),
 pieces AS (
@@ -122,6 +122,11 @@ TOP_WORDS = f"""
 SELECT word, row_number() OVER (ORDER BY n DESC, word)::INT AS place, n, n / max(n) OVER () AS weight
 FROM ({WORD_FREQUENCIES}) QUALIFY place <= 100"""
 
+CORPUS_WORD_WEIGHTS = f"""
+WITH {_CLEANED}
+SELECT word, row_number() OVER (ORDER BY count(*) DESC, word)::INT AS place, count(*) AS n, n / max(n) OVER () AS weight
+FROM (SELECT unnest(all_words) AS word FROM cleaned) GROUP BY word QUALIFY place <= 200"""
+
 CLASS_WORD_COUNTS = f"""
 WITH {_CLEANED}
 SELECT label, word, count(*) AS n FROM (SELECT label, unnest(words) AS word FROM cleaned WHERE label IN (0, 1))

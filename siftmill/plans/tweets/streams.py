@@ -54,7 +54,9 @@ def stream_tweet_file_upsert(
     unversioned = {name: F.lit(None).cast(kind) for name, kind in VERSION.items()}
     original = read_input(spark, data, TWEETS).withColumns(unversioned)
     table = KeyedTable(out, "tweets", original.schema, ["id"], list(VERSION))
-    exports, _ = in_parallel(spark, lambda: open_stream(spark, data, TWEET_FILES, out), lambda: table.start_from(original))
+    exports, _ = in_parallel(
+        spark, lambda: open_stream(spark, data, TWEET_FILES, out), lambda: table.start_from(original)
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as records:

@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, Struc
 
 from siftmill.functions.literals import quoted
 from siftmill.operators.columns import rewrite_columns
+from siftmill.sources.files import file_name
 from siftmill.sources.outputs import JobOutput
 
 DIALECT = {
@@ -75,11 +76,8 @@ def position_in_files() -> Column:
 
 def whole_files(scan: DataFrame) -> DataFrame:
     """Turn a ``wholetext`` scan, batch or stream, into ``file_name``, ``exported_at`` and ``content``."""
-    return scan.select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("exported_at"),
-        F.col("value").alias("content"),
-    )
+    modified = F.col("_metadata.file_modification_time")
+    return scan.select(file_name(), modified.alias("exported_at"), F.col("value").alias("content"))
 
 
 def _field_value(field: Column) -> Column:
@@ -93,7 +91,8 @@ def parse_records(files: DataFrame, schema: StructType, formats: Mapping[str, st
     The header and empty lines are skipped. Every record keeps the other columns of its file and gets
     ``record_no``, a ``status`` and the fields of ``schema``. It is ``good`` if it has exactly those fields, each
     converts to its type, and each named in ``formats`` matches that regular expression. Otherwise it is ``bad``,
-    its fields are null and ``raw`` holds its text.
+    its fields are null and ``raw`` holds its text. Records are dealt out anew before they are parsed, so that one
+    very large file does not hold up the job.
     """
     kept = [name for name in files.columns if name != "content"]
     raw_records = F.regexp_extract_all(F.regexp_replace("content", _FIRST_LINE, ""), F.lit(_RECORD), 0)
@@ -101,7 +100,7 @@ def parse_records(files: DataFrame, schema: StructType, formats: Mapping[str, st
     fields = F.transform(F.regexp_extract_all(F.concat("raw", F.lit(",")), F.lit(f"({_FIELD}),")), _field_value)
     is_well_formed = F.col("raw").rlike(rf"\A{','.join([_FIELD] * len(schema))}\z")
     records = files.select(*kept, F.posexplode(raw_records).alias("record_no", "raw"))
-    records = records.withColumn("fields", F.when(is_well_formed, fields))
+    records = records.repartition(*kept, "record_no").withColumn("fields", F.when(is_well_formed, fields))
 
     texts = {name: F.get("fields", index) for index, name in enumerate(schema.names)}
     typed = {field.name: texts[field.name].try_cast(field.dataType) for field in schema}

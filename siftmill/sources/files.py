@@ -8,7 +8,8 @@ from contextlib import closing
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _COPY_BUFFER_BYTES = 2**20
 
@@ -42,6 +43,11 @@ def list_folder(spark: SparkSession, folder: str) -> dict[str, int]:
     return dict(sorted((entry.getPath().getName(), entry.getLen()) for entry in entries))
 
 
+def file_name() -> Column:
+    """For a row of a file scan, the name of its file. Spark gives it escaped as in a URI."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def scanned_names(scan: DataFrame) -> list[str]:
     """The names of the files that Spark has listed for a scan, fetched in one call rather than one per file."""
     listing = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString(" ")

@@ -1,4 +1,8 @@
-"""Image files: reading a folder of them, and turning the bytes of a PNG or BMP file into RGB pixels."""
+"""Image files: reading a folder of them, and turning the bytes of a file into RGB pixels.
+
+Spark can decode images only while it reads them from a folder, not from a table column. PNG and BMP are
+simple enough to unpack here; JPEG is left to Spark and is therefore available from folders.
+"""
 
 from __future__ import annotations
 
@@ -10,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftmill.session import local_table
-from siftmill.sources import files
+from siftmill.sources.files import file_name, scanned_names
 
 MAX_PIXELS = 2**27
+_JPEG_NAMES = "*.[jJ][pP]{,[eE]}[gG]"
+# Marks pixels that Spark has decoded. Height and width follow as text, and on the next line the samples, blue first.
+_DECODED = b"decoded pixels "
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Samples per pixel of the PNG colour types: grey, RGB, palette, grey with alpha, RGB with alpha.
 _PNG_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
@@ -20,15 +27,22 @@ _PNG_PALETTE = 3
 _NO_FILTER, _SUB, _UP, _AVERAGE, _PAETH = range(5)
 
 
-def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file in ``folder``: ``file_name`` and the undecoded ``content``.
+def read_image_folder(spark: SparkSession, folder: str, decode_jpeg: bool = False) -> DataFrame:
+    """One row per file in ``folder``: ``file_name`` and its ``content``.
 
-    Spark's scan passes over empty files. They are added from its listing, so that they get reported too.
+    With ``decode_jpeg``, the content of a JPEG file is replaced by its pixels, in a form that ``decode_rgb`` reads.
+    Spark's scans pass over empty files. They are added from its listing, so that they get reported too.
     """
     scan = spark.read.format("binaryFile").load(folder)
-    read = scan.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
-    listed = local_table(spark, zip(files.scanned_names(scan)), "file_name string")
-    return read.union(listed.join(read, "file_name", "anti").withColumn("content", F.lit(b"")))
+    read = scan.select(file_name(), "content")
+    if decode_jpeg:
+        image = F.col("image")
+        header = F.format_string("%d %d\n", image.height, image.width).cast("binary")
+        jpegs = spark.read.format("image").load(folder, pathGlobFilter=_JPEG_NAMES)
+        others = read.where(~F.col("file_name").rlike(r"(?i)\.jpe?g\z"))
+        read = others.union(jpegs.select(file_name(), F.concat(F.lit(_DECODED), header, image.data)))
+    listed = local_table(spark, zip(scanned_names(scan)), "file_name string")
+    return read.union(listed.join(scan.select(file_name()), "file_name", "anti").withColumn("content", F.lit(b"")))
 
 
 def decode_rgb(content: bytes | None) -> np.ndarray | None:
@@ -42,14 +56,23 @@ def decode_rgb(content: bytes | None) -> np.ndarray | None:
             return _decode_png(content)
         if content and content.startswith(b"BM"):
             return _decode_bmp(content)
+        if content and content.startswith(_DECODED):
+            return _unpack_decoded(content)
     except (ValueError, LookupError, struct.error, zlib.error):
         pass
     return None
 
 
+def _unpack_decoded(content: bytes) -> np.ndarray:
+    header, _, samples = content.partition(b"\n")
+    height, width = map(int, header.removeprefix(_DECODED).split())
+    pixels = np.frombuffer(samples, np.uint8).reshape(height, width, -1)
+    return pixels[..., 2::-1] if pixels.shape[2] >= 3 else pixels.repeat(3, axis=2)
+
+
 def _decode_bmp(content: bytes) -> np.ndarray:
     offset, header_size, width, height, _, bits, compression = struct.unpack_from("<IIiiHHI", content, 10)
-    if header_size < 40 or bits not in (24, 32) or compression or width <= 0 or not 0 < width * abs(height) <= MAX_PIXELS:
+    if header_size < 40 or bits not in (24, 32) or compression or not 0 < width * abs(height) <= MAX_PIXELS:
         raise ValueError("unsupported BMP layout")
     row_bytes = width * bits // 8
     padded = -(-row_bytes // 4) * 4

@@ -76,6 +76,14 @@ def read_input(spark: SparkSession, data: Data, source: Input) -> DataFrame:
     return source.conform(df)
 
 
+def read_photos(spark: SparkSession, data: Data) -> DataFrame:
+    """The ``food_images`` input for jobs that need pixels. If it is a folder of files, it may hold JPEGs too."""
+    location = locate(spark, data, FOOD_IMAGES)
+    if location.startswith(CATALOG_PREFIX) or location.endswith(".parquet"):
+        return read_input(spark, data, FOOD_IMAGES)
+    return read_image_folder(spark, location, decode_jpeg=True)
+
+
 def read_file_set(
     spark: SparkSession, folder: str, source: Input, parts: Sequence[str], renamed: Mapping[str, str] | None = None
 ) -> DataFrame:

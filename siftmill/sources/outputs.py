@@ -59,7 +59,7 @@ class JobOutput:
         files.write_json(self.spark, self.path(f"{name}.json"), content)
 
     def model(self, name: str, model: Saveable) -> str:
-        """Save ``model`` into a new folder, record that folder in ``<name>.json`` once it is complete, and return it."""
+        """Save ``model`` into a new folder and return that. Once it is complete, ``<name>.json`` points to it."""
         version = f"{name}-{uuid.uuid4().hex}"
         model.save(self.spark, self.path(version))
         self.document(name, {"folder": version})

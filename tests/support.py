@@ -45,9 +45,13 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert list(map(_type_name, actual.schema.types)) == types
     assert actual.num_rows == expected.num_rows
     exact = [index for index, name in enumerate(types) if "double" not in name]
+    doubles = [index for index, name in enumerate(types) if name == "double"]
+
+    def sort_key(row: tuple) -> tuple:
+        return repr([row[index] for index in exact]), [row[index] or 0.0 for index in doubles]
 
     def ordered(table: pa.Table) -> list[tuple]:
-        return sorted(zip(*table.to_pydict().values()), key=lambda row: repr([row[index] for index in exact]))
+        return sorted(zip(*table.to_pydict().values()), key=sort_key)
 
     differing = [pair for pair in zip(ordered(actual), ordered(expected)) if not _close(*pair)]
     assert not differing, f"{len(differing)} rows differ, such as {differing[0]}"

@@ -166,7 +166,8 @@ def test_skipgram_gives_every_repeated_word_a_vector_near_its_topic(spark, max_t
     sentences += [["a0", "a1", "rare", "a2"]] * 30 + [["alone"], ["alone"], ["once", "b0"], [], None]
     table = local_table(spark, enumerate(sentences), "id int, tokens array<string>")
     settings = SkipGram(dimensions=16, max_trained_words=max_trained_words)
-    vectors = {token: np.array(vector) / math.hypot(*vector) for token, _, vector in settings.fit(table, "id", "tokens").collect()}
+    learned = settings.fit(table, "id", "tokens").collect()
+    vectors = {token: np.array(vector) / math.hypot(*vector) for token, _, vector in learned}
     assert vectors.keys() == {f"{topic}{n}" for topic in "ab" for n in range(4)} | {"rare", "alone"}
     assert np.isfinite(list(vectors.values())).all()
     assert vectors["rare"] @ vectors["a3"] > vectors["rare"] @ vectors["b3"] + 0.3

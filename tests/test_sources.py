@@ -16,7 +16,7 @@ from siftmill.sources.outputs import JobOutput
 from tests.support import read_rows, rows_of, run_sql
 
 # Fragments of deliberately awkward text, made up for the tests.
-AWKWARD = ['"', '""', ",", "\n", "\\", " ", "\t", "a", "é", "😀", "\x00", "#", "﻿", "￿", "\x85", " ", "null"]
+AWKWARD = ['"', '""', ",", "\n", "\\", " ", "\t", "a", "é", "😀", "\x00", "#", "\ufeff", "\uffff", "\x85", "\u2028", "null"]
 
 
 def awkward_texts(count):
@@ -41,7 +41,7 @@ def test_record_validation(spark):
     good = {'007,,""': (7, None, None), '"9223372036854775807","1", x ': (2**63 - 1, 1, " x "), "1,0,": (1, 0, None)}
     bad = ["id,label,tweet", "1,0", "1,0,a,b", "1,0,a,", "-1,0,a", " 1,0,a", "9223372036854775808,0,a", "١,0,a"]
     bad += [",0,a", "1,2,a", "1,01,a", "1,1 ,a", '"1\n",0,a', "1.0,0,a", " ", '""', ",,"]
-    content = "﻿id,label,tweet\r\n" + "\r\n\n".join([*good, *bad])
+    content = "\ufeffid,label,tweet\r\n" + "\r\n\n".join([*good, *bad])
     expected = [("good", *fields) for fields in good.values()] + [("bad", None, None, None)] * len(bad)
     assert records_of(spark, content) == expected
     assert records_of(spark, "id,label,tweet") == []

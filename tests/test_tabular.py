@@ -10,8 +10,7 @@ from siftmill.operators.correlation import correlated_pairs, correlation_matrix
 from siftmill.operators.preparation import Preparation, fill_values, normalize_rows
 from siftmill.operators.profile import ColumnSummary, Spread, histograms, inferred_types, null_profile, summarize
 from siftmill.plans.policies.filters import policy_clean_table, policy_filter_audit
-from siftmill.plans.policies.matrices import policy_model_matrix
-from siftmill.plans.policies.table import read_policies
+from siftmill.plans.policies.matrices import policy_model_matrix, prepare_with_saved_steps
 from siftmill.session import local_table
 from tests.support import rows_of
 
@@ -87,7 +86,8 @@ def test_histograms_keep_empty_bins_and_widen_constants(spark):
 
 
 def test_one_value_decides_a_type(spark):
-    fields = local_table(spark, [("1", "1", "1", None), ("2", "2.5", "x", None)], "a string, b string, c string, d string")
+    rows = [("1", "1", "1", None), ("2", "2.5", "x", None)]
+    fields = local_table(spark, rows, "a string, b string, c string, d string")
     assert [row[2] for row in rows_of(inferred_types(fields))] == ["integer", "float", "text", "empty"]
 
 
@@ -129,6 +129,6 @@ def test_model_matrix_equals_the_same_steps_in_pandas(spark, untidy_data, tmp_pa
     table = table.drop(columns=list(set(numeric) - set(kept)))
     np.testing.assert_allclose(np.stack(matrix.features), table, atol=1e-9)
 
-    reloaded = Preparation.load(spark, str(tmp_path / "preparation.json"))
-    again = reloaded.transform(read_policies(spark, untidy_data)[0]).where(F.isnotnull("target")).sort("id")
+    again = prepare_with_saved_steps(spark, untidy_data, preparation=str(tmp_path / "preparation.json"))
+    again = again.where(F.isnotnull("target")).sort("id")
     np.testing.assert_allclose(again.drop("id", "target").toPandas(), table, atol=1e-9)

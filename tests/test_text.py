@@ -22,7 +22,7 @@ CLEANING = [
     ("rock&amp;roll &AMP; &lt;3", "rockroll &amp &lt3", "rockroll &amp &lt3"),
     ("&amp@someone;joined", "joined", "joined"),
     ("isn't back\\slash Upper", "upper", "upper"),
-    ("non breaking\x1cunit\x00sep", "nonbreaking unit\x00sep", "nonbreaking unit\x00sep"),
+    ("non\u00a0breaking\x1cunit\x00sep", "nonbreaking unit\x00sep", "nonbreaking unit\x00sep"),
     ("@user ?!", "", ""),
     (None, None, None),
 ]
@@ -50,7 +50,7 @@ def test_cleaner_equals_its_steps_in_order(spark):
         plain = text.strip_non_ascii(text.strip_punctuation(text.strip_ampersand_entity(text.strip_mentions(column))))
         return text.remove_stop_words(text.drop_short_words(text.split_words(F.lower(plain))), STOP_WORDS)
 
-    texts = random_texts(["@", "&amp", ";", "This", "ab", "é", " ", "\n", " ", "-", "_", "İ", "7", "("], 2000)
+    texts = random_texts(["@", "&amp", ";", "This", "ab", "é", " ", "\n", "\u2003", "-", "_", "İ", "7", "("], 2000)
     assert apply(spark, Cleaner(STOP_WORDS).words, texts) == apply(spark, stepwise, texts)
 
 
@@ -64,7 +64,7 @@ def test_no_stop_words(spark):
 
 
 def test_split_words_follows_unicode_white_space(spark):
-    texts = ["", " \t", "a b\x85c d\x1fe", "zero​width"]
+    texts = ["", " \t", "a\u00a0b\x85c\u2028d\x1fe", "zero\u200bwidth"]
     assert apply(spark, text.split_words, texts) == [value.split() for value in texts]
 
 

@@ -81,7 +81,8 @@ def test_subwords_count_overlaps_and_match_greedily(spark):
 
 def test_an_empty_corpus_is_spelled_in_bytes(spark):
     subwords = Subwords.fit(word_counts(documents(spark, [], None), "tokens"))
-    assert spark.range(1).select(subwords.encode(spark, subwords.segment(F.lit("a b")), 4)).first()[0] == [98, 33, 99, 0]
+    ids = subwords.encode(spark, subwords.segment(F.lit("a b")), 4)
+    assert spark.range(1).select(ids).first()[0] == [98, 33, 99, 0]
 
 
 def test_refined_subwords_are_shorter_and_still_decode(spark, untidy_data, tmp_path):
