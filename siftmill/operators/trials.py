@@ -1,26 +1,67 @@
 """Decisions read off training logs: when to stop, which checkpoint to keep, which learning rate to use.
 
-Logs are first reduced to one row per trial and epoch by an aggregation, so a trial that was logged over and
-over costs no more than any other. The windows that follow hold one row per epoch of a single trial.
+Logs are first reduced to one row per trial and epoch by an aggregation, so a trial that was logged over and over
+costs no more than any other. A window then holds at most 65,536 rows, however long a trial ran.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_BLOCK_BITS = 16
+
+
+@dataclass(frozen=True)
+class _History:
+    """Looks back over the earlier epochs of a trial.
+
+    Epoch numbers fall into blocks. If the logs span several, each block is handled on its own, and a window over
+    one summary per block supplies what came before it.
+    """
+
+    in_blocks: bool
+
+    @classmethod
+    def of(cls, logs: DataFrame) -> _History:
+        first, last = logs.agg(F.min("epoch"), F.max("epoch")).fillna(0).first()
+        return cls(last - first >= 1 << _BLOCK_BITS)
+
+    def look_back(self, epochs: DataFrame, maxima: Mapping[str, Column], sums: Mapping[str, Column]) -> DataFrame:
+        """Add the named maxima and sums over each row's earlier epochs; null where there are none."""
+
+        def over_earlier(rows: DataFrame, values: Mapping[str, Column], group: list[str], order: str) -> DataFrame:
+            earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+            return rows.withColumns({name: fold(name, value).over(earlier) for name, value in values.items()})
+
+        def fold(name: str, value: Column) -> Column:
+            return F.max(value) if name in maxima else F.sum(value)
+
+        values = {**maxima, **sums}
+        if not self.in_blocks:
+            return over_earlier(epochs, values, ["trial_id"], "epoch")
+
+        blocked, block = epochs.withColumn("_block", F.shiftright("epoch", _BLOCK_BITS)), ["trial_id", "_block"]
+        summaries = blocked.groupBy(*block).agg(*(fold(name, value).alias(name) for name, value in values.items()))
+        carried = over_earlier(summaries, {name: F.col(name) for name in values}, ["trial_id"], "_block")
+        rows = over_earlier(blocked, values, block, "epoch")
+        rows = rows.join(carried.select(*block, F.struct(*values).alias("_carried")), block)
+        combined = {}
+        for name in values:
+            own, before = F.col(name), F.col("_carried")[name]
+            combined[name] = F.greatest(own, before) if name in maxima else F.coalesce(own + before, own, before)
+        return rows.withColumns(combined).drop("_block", "_carried")
+
 
 def _is_finite(name: str) -> Column:
     return F.abs(F.col(name)) < float("inf")
 
 
-def _improves(value: Column, maximize: bool) -> Column:
-    """Whether ``value`` beats that of every earlier epoch of its trial. Null never does."""
-    gain = value if maximize else -value
-    earlier = Window.partitionBy("trial_id").orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
-    return gain.isNotNull() & F.coalesce(gain > F.max(gain).over(earlier), F.lit(True))
+def _beats(gain: Column, record: str) -> Column:
+    return gain.isNotNull() & F.coalesce(gain > F.col(record), F.lit(True))
 
 
 def latest_epochs(logs: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -34,32 +75,33 @@ def early_stopping(logs: DataFrame, measure: str = "val_auc", patience: int = 10
     Epochs without a value are skipped. NaN counts as an epoch that failed to improve. Whatever follows the
     stop is ignored, and ``stop_epoch`` is null for a trial that never stops.
     """
-    value, epoch = F.col(measure), F.col("epoch")
-    trial = Window.partitionBy("trial_id").orderBy("epoch")
-    so_far = trial.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = trial.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    improves, step = F.col("improves"), F.col("step")
-    epochs = (
-        latest_epochs(logs, [measure])
-        .withColumn("improves", _improves(F.when(~F.isnan(value), value), maximize))
-        .withColumn("step", F.count(value).over(so_far))
-        .withColumn("waited", step - F.coalesce(F.max(F.when(improves, step)).over(so_far), F.lit(0)))
-        .withColumn("stop_epoch", F.min(F.when(F.col("waited") >= patience, epoch)).over(whole))
+    history, value, step = _History.of(logs), F.col(measure), F.col("step")
+    gain, counts = F.when(~F.isnan(value), value if maximize else -value), value.isNotNull().cast("int")
+    epochs = history.look_back(latest_epochs(logs, [measure]), {"record": gain}, {"step": counts})
+    epochs = epochs.withColumn("step", F.coalesce(step, F.lit(0)) + counts)
+
+    improvement = F.when(_beats(gain, "record"), F.struct("epoch", step, value))
+    epochs = history.look_back(epochs, {"best": improvement}, {})
+    has_stalled = improvement.isNull() & (step - F.coalesce("best.step", F.lit(0)) >= patience)
+    trials = epochs.groupBy("trial_id").agg(
+        F.min(F.when(has_stalled, F.struct("epoch", "best"))).alias("stop"), F.max(improvement).alias("overall")
     )
-    improving_epoch = F.when(improves & (epoch <= F.coalesce("stop_epoch", epoch)), epoch)
-    return epochs.groupBy("trial_id").agg(
-        F.min("stop_epoch").alias("stop_epoch"),
-        F.max(improving_epoch).alias("best_epoch"),
-        F.max_by(value, improving_epoch).alias(f"best_{measure}"),
+    best = F.when(F.isnull("stop"), F.col("overall")).otherwise(F.col("stop.best"))
+    return trials.select(
+        "trial_id",
+        F.col("stop.epoch").alias("stop_epoch"),
+        best["epoch"].alias("best_epoch"),
+        best[measure].alias(f"best_{measure}"),
     )
 
 
 def saved_checkpoints(logs: DataFrame, measure: str = "val_loss", maximize: bool = False) -> DataFrame:
     """The epochs whose finite ``measure`` beats all earlier ones. ``kept`` marks the last of each trial."""
+    gain = F.col(measure) if maximize else -F.col(measure)
     epochs = latest_epochs(logs, [measure]).where(_is_finite(measure))
-    saving = epochs.withColumn("saves", _improves(F.col(measure), maximize)).where("saves")
-    kept = F.col("epoch") == F.max("epoch").over(Window.partitionBy("trial_id"))
-    return saving.select("trial_id", "epoch", measure, kept.alias("kept"))
+    saving = _History.of(logs).look_back(epochs, {"record": gain}, {}).where(_beats(gain, "record"))
+    final = epochs.groupBy("trial_id").agg(F.max(gain).alias("final"))
+    return saving.join(final, "trial_id").select("trial_id", "epoch", measure, (gain == F.col("final")).alias("kept"))
 
 
 def best_learning_rates(logs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from siftmill.operators.dedupe import drop_copies
 from siftmill.operators.profile import code_shares, histograms, inferred_types, missing_profile
 from siftmill.operators.selection import MAX_MISSING_PCT
 from siftmill.plans.policies.table import features_of, read_policies
-from siftmill.session import local_table
+from siftmill.session import local_table, spread
 from siftmill.sources.csv_files import plain_numbers, read_csv, write_csv
 from siftmill.sources.inputs import Data, read_input
 from siftmill.sources.outputs import JobOutput
@@ -24,7 +24,7 @@ def policy_csv_inferred_types(spark: SparkSession, data: Data, output: str | Non
     This is what a consumer without the schema would see. Every row counts, and -1 is an ordinary number here.
     """
     out = JobOutput(spark, "policy_csv_inferred_types", output)
-    write_csv(out, "policies.csv", plain_numbers(read_input(spark, data, POLICIES)))
+    write_csv(out, "policies.csv", plain_numbers(spread(read_input(spark, data, POLICIES))))
     return inferred_types(read_csv(spark, out.path("policies.csv"), multi_line=False))
 
 

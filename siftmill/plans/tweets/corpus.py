@@ -29,8 +29,8 @@ def read_texts(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def is_trainable() -> Column:
-    """Whether a tweet has both a text and a 0/1 label."""
-    return is_binary(F.col("label")) & F.col("tweet").isNotNull()
+    """Whether a tweet has an id, a text and a 0/1 label."""
+    return F.isnotnull("id") & F.isnotnull("tweet") & is_binary(F.col("label"))
 
 
 def with_lemmas(tweets: DataFrame, data: Data, cleaner: Cleaner) -> DataFrame:

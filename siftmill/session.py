@@ -70,13 +70,13 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan with fewer splits than cores out by its unique ``key``, ahead of costly per-row work.
+def spread(scan: DataFrame, *key: str) -> DataFrame:
+    """Deal a scan with far fewer splits than cores out evenly, ahead of costly per-row work.
 
-    Large inputs already have enough splits and are returned untouched.
+    Large inputs already have enough splits and are returned untouched. A unique ``key`` saves Spark a sort.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:

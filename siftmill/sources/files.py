@@ -43,6 +43,18 @@ def list_folder(spark: SparkSession, folder: str) -> dict[str, int]:
     return dict(sorted((entry.getPath().getName(), entry.getLen()) for entry in entries))
 
 
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """The name of some file at or below ``path`` that Spark would read, without listing all of them."""
+    system, target = _resolve(spark, path)
+    entries = system.listStatusIterator(target) if system.exists(target) else None
+    while entries is not None and entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().getName()
+        if name[0] not in "._" and (found := first_data_file(spark, f"{path}/{name}") if entry.isDirectory() else name):
+            return found
+    return None
+
+
 def file_name() -> Column:
     """For a row of a file scan, the name of its file. Spark gives it escaped as in a URI."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,13 +54,21 @@ def locate(spark: SparkSession, data: Data, source: Input) -> str:
     return (data if isinstance(data, Locations) else Locations(str(data))).find(spark, source.name)
 
 
+def form_of(spark: SparkSession, location: str) -> Literal["catalog", "parquet", "raw"]:
+    """How an input is stored. A folder needs no suffix, so that any table a job writes can be another's input."""
+    if location.startswith(CATALOG_PREFIX):
+        return "catalog"
+    is_parquet = location.endswith(".parquet") or (files.first_data_file(spark, location) or "").endswith(".parquet")
+    return "parquet" if is_parquet else "raw"
+
+
 def read_input(spark: SparkSession, data: Data, source: Input) -> DataFrame:
     """Read an input with its declared columns, or raise ``SchemaError``."""
     location = locate(spark, data, source)
-    types = {column.name: column.dataType for column in source.schema}
-    if location.startswith(CATALOG_PREFIX):
+    form = form_of(spark, location)
+    if form == "catalog":
         df = spark.table(location.removeprefix(CATALOG_PREFIX))
-    elif location.endswith(".parquet"):
+    elif form == "parquet":
         df = spark.read.parquet(location)
     elif source == FOOD_IMAGES:
         df = read_image_folder(spark, location)
@@ -70,18 +79,18 @@ def read_input(spark: SparkSession, data: Data, source: Input) -> DataFrame:
     elif source == FOOD_MANIFEST and not location.endswith(".csv"):
         df = read_file_set(spark, location, FOOD_MANIFEST, MANIFEST_FILES, MANIFEST_HEADERS)
     elif source.has_features:
-        df = read_csv(spark, location, types, DoubleType(), multi_line=False)
+        df = read_csv(spark, location, source.types, DoubleType(), multi_line=False)
     else:
-        df = read_csv(spark, location, types)
+        df = read_csv(spark, location, source.types)
     return source.conform(df)
 
 
 def read_photos(spark: SparkSession, data: Data) -> DataFrame:
     """The ``food_images`` input for jobs that need pixels. If it is a folder of files, it may hold JPEGs too."""
     location = locate(spark, data, FOOD_IMAGES)
-    if location.startswith(CATALOG_PREFIX) or location.endswith(".parquet"):
-        return read_input(spark, data, FOOD_IMAGES)
-    return read_image_folder(spark, location, decode_jpeg=True)
+    if form_of(spark, location) == "raw":
+        return read_image_folder(spark, location, decode_jpeg=True)
+    return read_input(spark, data, FOOD_IMAGES)
 
 
 def read_file_set(
@@ -93,11 +102,10 @@ def read_file_set(
     have no key, rows are numbered in file order.
     """
     key, _, *content, label = source.schema.names
-    types = {column.name: column.dataType for column in source.schema}
     tables = []
     for index, part in enumerate(parts):
         position = F.struct(F.lit(index).alias("part"), position_in_files().alias("place"))
-        table = read_csv(spark, f"{folder}/{part}.csv", types).withColumn("_position", position)
+        table = read_csv(spark, f"{folder}/{part}.csv", source.types).withColumn("_position", position)
         table = table.withColumnsRenamed(dict(renamed or {})).withColumn("source_file", F.lit(part))
         if missing := {*content, *([] if part == "test" else [label])} - set(table.columns):
             raise SchemaError(f"{source.name}: {part}.csv lacks {', '.join(sorted(missing))}")

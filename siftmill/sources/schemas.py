@@ -36,6 +36,10 @@ class Input:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    @property
+    def types(self) -> dict[str, DataType]:
+        return {field.name: field.dataType for field in self.schema}
+
     def conform(self, df: DataFrame) -> DataFrame:
         """Return the declared columns in their declared types, then any features. Report all problems at once."""
         schema, found = self.schema, {field.name: field.dataType for field in df.schema}

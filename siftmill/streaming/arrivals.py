@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from siftmill.sources import files
 from siftmill.sources.csv_files import whole_files
-from siftmill.sources.inputs import CATALOG_PREFIX, Data, locate, read_input
+from siftmill.sources.inputs import Data, form_of, locate, read_input
 from siftmill.sources.outputs import JobOutput
 from siftmill.sources.schemas import TWEET_FILES, Input
 
@@ -22,14 +23,15 @@ def open_stream(spark: SparkSession, data: Data, source: Input, output: JobOutpu
     Any other input is a snapshot, which is cut into files once and replayed from the job's output folder.
     """
     location, table = locate(spark, data, source), read_input(spark, data, source)
-    is_folder = not location.startswith(CATALOG_PREFIX) and files.is_folder(spark, location)
+    form = form_of(spark, location)
+    is_folder = form != "catalog" and files.is_folder(spark, location)
 
-    def paced(backlog: DataFrame):
+    def paced(backlog: DataFrame) -> DataStreamReader:
         per_batch = min(max(-(-len(files.scanned_names(backlog)) // batches), 1), MAX_FILES_PER_BATCH)
         # By default Spark would skip a file that is a week older than the newest one.
         return spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
 
-    if is_folder and location.endswith(".parquet"):
+    if is_folder and form == "parquet":
         return source.conform(paced(table).schema(spark.read.parquet(location).schema).parquet(location))
     if is_folder and source == TWEET_FILES:
         return whole_files(paced(table).text(location, wholetext=True))

@@ -38,6 +38,7 @@ def test_exports_of_any_text_parse_unchanged(spark, quoting):
 
 
 def test_record_validation(spark):
+    # The records are made up, and the bad ones are malformed on purpose.
     good = {'007,,""': (7, None, None), '"9223372036854775807","1", x ': (2**63 - 1, 1, " x "), "1,0,": (1, 0, None)}
     bad = ["id,label,tweet", "1,0", "1,0,a,b", "1,0,a,", "-1,0,a", " 1,0,a", "9223372036854775808,0,a", "١,0,a"]
     bad += [",0,a", "1,2,a", "1,01,a", "1,1 ,a", '"1\n",0,a', "1.0,0,a", " ", '""', ",,"]
@@ -57,6 +58,7 @@ def test_ingest_from_a_folder_quarantines_raw_text(spark, tmp_path):
     tweet_csv_ingest(spark, tmp_path, tmp_path / "out")
     assert [row["tweet"] for row in read_rows(tmp_path / "out/tweets")] == ["two\nlines"]
     assert read_rows(tmp_path / "out/quarantine") == [{"file_name": "may 1+2.csv", "record_no": 2, "raw": "x,0,broken"}]
+    assert rows_of(read_input(spark, tmp_path / "out", schemas.TWEETS)) == [(1, 0, "two\nlines")]
 
 
 def test_articles_of_any_text_survive_csv_files(spark):
