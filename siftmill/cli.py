@@ -21,6 +21,7 @@ from siftmill.plans.tweets import classifiers, encoding, rows, scoring, streams,
 from siftmill.session import build_session
 from siftmill.sources.inputs import Locations
 from siftmill.sources.outputs import JobOutput
+from siftmill.sources.schemas import SchemaError
 
 Job = Callable[..., DataFrame]
 
@@ -91,6 +92,16 @@ def parse_settings(job: Job, assignments: Sequence[tuple[str, str]]) -> dict[str
     return settings
 
 
+def _run(arguments: argparse.Namespace, settings: dict[str, Any]) -> DataFrame:
+    spark, job = build_session(), JOBS[arguments.job]
+    data = Locations(arguments.data, dict(arguments.input))
+    if "output" in inspect.signature(job).parameters:
+        return job(spark, data, arguments.output, **settings)
+    if arguments.output:
+        return JobOutput(spark, arguments.job, arguments.output).table("result", job(spark, data, **settings))
+    return job(spark, data, **settings)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments, run the job and print the start of its result."""
     parser = _parser()
@@ -103,13 +114,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("siftmill").setLevel(logging.INFO)
-    spark = build_session()
-    data = Locations(arguments.data, dict(arguments.input))
-    if "output" in inspect.signature(job).parameters:
-        result = job(spark, data, arguments.output, **settings)
-    else:
-        result = job(spark, data, **settings)
-        if arguments.output:
-            result = JobOutput(spark, arguments.job, arguments.output).table("result", result)
+    try:
+        result = _run(arguments, settings)
+    except (FileExistsError, FileNotFoundError, SchemaError) as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")
     if arguments.show:
         result.show(arguments.show)

@@ -8,7 +8,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StringType, StructField, StructType
 
 from siftmill.functions.literals import quoted
 from siftmill.operators.columns import rewrite_columns
@@ -38,16 +38,20 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file or folder, giving each header name its declared type and the others ``other_type``.
 
-    A file with another header, or a record that does not fit, fails the read. Empty fields are null. Turn
-    ``multi_line`` off when no field holds a line break: Spark can then split large files among tasks.
+    A file with another header, or a record that does not fit, fails the read. Empty fields are null. An integer
+    may be spelled ``1.0``, as many tools export a column with gaps. Turn ``multi_line`` off when no field holds
+    a line break: Spark can then split large files among tasks.
     """
-
-    def reader():
-        return spark.read.options(**DIALECT, header=True, multiLine=multi_line)
-
-    header = reader().csv(path).columns
-    schema = StructType([StructField(name, (types or {}).get(name, other_type)) for name in header])
-    return reader().csv(path, schema=schema, enforceSchema=False, mode="FAILFAST")
+    options = {**DIALECT, "header": True, "multiLine": multi_line}
+    declared = {name: (types or {}).get(name, other_type) for name in spark.read.options(**options).csv(path).columns}
+    integers = {
+        name: f"CAST(regexp_replace({quoted(name)}, '[.]0+$', '') AS {kind.simpleString()})"
+        for name, kind in declared.items()
+        if isinstance(kind, IntegralType)
+    }
+    fields = [StructField(name, StringType() if name in integers else kind) for name, kind in declared.items()]
+    scan = spark.read.options(**options).csv(path, schema=StructType(fields), enforceSchema=False, mode="FAILFAST")
+    return rewrite_columns(scan, integers)
 
 
 def write_csv(output: JobOutput, name: str, df: DataFrame) -> None:

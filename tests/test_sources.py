@@ -78,7 +78,7 @@ def test_files_without_keys_are_numbered_in_file_order(spark, tmp_path):
 
 
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
-    (tmp_path / "tweets.csv").write_text("tweet,extra,id,label\nhello,x,5,1\n")
+    (tmp_path / "tweets.csv").write_text("tweet,extra,id,label\nhello,x,5,1.0\n")
     (tmp_path / "policies.csv").write_text("id,target,age,kind_cat\n1,0,2.5,3\n")
     assert rows_of(read_input(spark, tmp_path, schemas.TWEETS)) == [(5, 1, "hello")]
     assert rows_of(read_input(spark, tmp_path, schemas.POLICIES)) == [(1, 0, 2.5, 3)]
