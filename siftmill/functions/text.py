@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase
 
@@ -99,7 +99,7 @@ class Cleaner:
     With ``letters_only``, digits and the remaining symbols are deleted too.
     """
 
-    stop_words: Collection[str] = ()
+    stop_words: Sequence[str] = ()
     min_length: int = 4
     letters_only: bool = False
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftmill.session import cached
@@ -59,14 +59,22 @@ class Shards:
         return _add_up(messages.toArrow())
 
 
-@contextmanager
-def sharded(df: DataFrame, key: str, n_rows: int, min_rows: int, max_rows: int) -> Iterator[Shards]:
-    """Deal ``df`` into evenly sized, well mixed shards by its unique ``key``, and cache them for a fit.
+def shard_count(spark: SparkSession, size: int, min_size: int, max_size: int) -> int:
+    """A shard for each core as long as it gets ``min_size`` of the work; more where one would exceed ``max_size``."""
+    return max(2, min(spark.sparkContext.defaultParallelism, size // min_size), -(-size // max_size))
+
+
+def deal(df: DataFrame, count: int, *key: str) -> DataFrame:
+    """Deal ``df`` into ``count`` evenly sized, well mixed partitions by its unique ``key``.
 
-    There is a shard for each core as long as it gets ``min_rows`` of the ``n_rows``, and more where one would
-    exceed ``max_rows``. Content and order depend on the key alone, so a lost shard is rebuilt identically.
+    Content and order depend on the key alone, so a lost partition is rebuilt identically.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    count = max(2, min(cores, n_rows // min_rows), -(-n_rows // max_rows))
-    with cached(df.repartition(count, key).sortWithinPartitions(F.xxhash64(key), key).drop(key)) as rows:
+    return df.repartition(count, *key).sortWithinPartitions(F.xxhash64(*key), *key)
+
+
+@contextmanager
+def sharded(df: DataFrame, key: str, n_rows: int, min_rows: int, max_rows: int) -> Iterator[Shards]:
+    """Deal ``df``, which has ``n_rows``, into shards without the ``key``, and cache them for the time of a fit."""
+    count = shard_count(df.sparkSession, n_rows, min_rows, max_rows)
+    with cached(deal(df, count, key).drop(key)) as rows:
         yield Shards(rows, count)

@@ -38,6 +38,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Order, counts: Seque
     table of amounts carried between slices has at most two rows per slice and is safe to broadcast.
     """
     sliced = materialize(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    n_slices = max(sliced.rdd.getNumPartitions(), 1)
     sliced = sliced.withColumn("_group", F.struct(*by) if by else F.lit(0))
 
     group = Window.partitionBy("_group")
@@ -62,7 +63,8 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Order, counts: Seque
     for name in counts:
         added[f"{name}_running"] = F.sum(name).over(so_far) + F.coalesce(f"_{name}_before", F.lit(0))
         added[f"{name}_total"] = F.coalesce(f"_{name}_overall", F.sum(name).over(whole))
-    joined = sliced.join(F.broadcast(carried), ["_slice", "_group"], "left")
+    # Left to hashing, several slices would land in the same task.
+    joined = sliced.join(F.broadcast(carried), ["_slice", "_group"], "left").repartitionById(n_slices, "_slice")
     return joined.withColumns(added).select(*df.columns, *added)
 
 

@@ -137,7 +137,8 @@ def news_submission(spark: SparkSession, data: Data, output: str | None = None)
 
     ``submission.csv`` has one label per test article in file order; the folder ``submission`` holds the same
     lines in pieces. Validation gives ``metrics`` and ``roc_curve``. The job also writes ``predictions``,
-    ``null_profile``, ``label_shares``, ``training.json`` and the ``unusable`` training rows.
+    ``null_profile``, ``label_shares``, ``training.json`` and the ``unusable`` training rows. ``model.json``
+    names the folder of the saved categorizer, which ``stream_news_scoring`` can take over.
     """
     out = JobOutput(spark, "news_submission", output)
     articles = _articles(spark, data)
@@ -162,6 +163,7 @@ def news_submission(spark: SparkSession, data: Data, output: str | None = None)
         lambda: out.table("metrics", score_metrics(validation)),
         lambda: out.table("roc_curve", roc_curve(validation)),
         lambda: write_label_files(out, "submission", labels, "article_id"),
+        lambda: out.model("model", categorizer),
     )
     join_pieces(out, "submission", "submission.csv")
     return predictions

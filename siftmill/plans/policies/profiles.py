@@ -24,7 +24,7 @@ def policy_csv_inferred_types(spark: SparkSession, data: Data, output: str | Non
     This is what a consumer without the schema would see. Every row counts, and -1 is an ordinary number here.
     """
     out = JobOutput(spark, "policy_csv_inferred_types", output)
-    write_csv(out, "policies.csv", plain_numbers(spread(read_input(spark, data, POLICIES))))
+    write_csv(out, "policies.csv", plain_numbers(spread(read_input(spark, data, POLICIES))), quote_all=False)
     return inferred_types(read_csv(spark, out.path("policies.csv"), multi_line=False))
 
 

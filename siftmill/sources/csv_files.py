@@ -54,10 +54,12 @@ def read_csv(
     return rewrite_columns(scan, integers)
 
 
-def write_csv(output: JobOutput, name: str, df: DataFrame) -> None:
-    """Write ``df`` so that ``read_csv`` gets every value back; only the empty string turns into null."""
-    has_text = any(isinstance(field.dataType, StringType) for field in df.schema)
-    df.write.options(**DIALECT).csv(output.path(name), mode="overwrite", header=True, quoteAll=has_text)
+def write_csv(output: JobOutput, name: str, df: DataFrame, quote_all: bool = True) -> None:
+    """Write ``df`` so that ``read_csv`` gets every value back; only the empty string turns into null.
+
+    A table of numbers can do without ``quote_all``.
+    """
+    df.write.options(**DIALECT).csv(output.path(name), mode="overwrite", header=True, quoteAll=quote_all)
 
 
 def plain_numbers(df: DataFrame) -> DataFrame:

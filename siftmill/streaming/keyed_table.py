@@ -18,7 +18,7 @@ _BEFORE_FIRST_BATCH = -1
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Holds one row per ``keys``: that with the greatest ``precedence`` columns, and among those the latest.
+    """Holds one row per non-null ``keys``: that with the greatest ``precedence`` columns, and among those the latest.
 
     A batch writes only its own rows, to a folder named by its id, so its cost does not grow with the table and
     a replay changes nothing. Readers merge the changes into the newest snapshot, and every ``compact_every``
@@ -66,7 +66,7 @@ class KeyedTable:
     def _batches(self, kind: str, first: int) -> list[int]:
         """The ids from ``first`` on whose folder of this kind is committed."""
         spark, folder = self.output.spark, self.output.path(f"{self.name}/{kind}")
-        ids = sorted(int(name) for name in files.list_folder(spark, folder))
+        ids = sorted(int(name) for name in files.list_folder(spark, folder) if name.lstrip("-").isdigit())
         return [batch_id for batch_id in ids if batch_id >= first and files.is_complete(spark, f"{folder}/{batch_id}")]
 
     def _write(self, kind: str, batch_id: int, rows: DataFrame) -> None:

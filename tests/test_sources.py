@@ -16,7 +16,8 @@ from siftmill.sources.outputs import JobOutput
 from tests.support import read_rows, rows_of, run_sql
 
 # Fragments of deliberately awkward text, made up for the tests.
-AWKWARD = ['"', '""', ",", "\n", "\\", " ", "\t", "a", "é", "😀", "\x00", "#", "\ufeff", "\uffff", "\x85", "\u2028", "null"]
+AWKWARD = ['"', '""', ",", "\n", "\\", " ", "\t", "a", "é", "😀", "\x00", "#"]
+AWKWARD += ["\ufeff", "\uffff", "\x85", "\u2028", "null"]
 
 
 def awkward_texts(count):
