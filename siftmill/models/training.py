@@ -7,6 +7,7 @@ started from on all rows, so the learning curves cost one extra pass in total.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from siftmill.arrays import to_matrix
 from siftmill.models.shards import Shards
 
+log = logging.getLogger(__name__)
+
 SPLITS = ("train", "val")
 
 
@@ -109,6 +112,7 @@ def train_epochs(
     for number, rate in enumerate([*learning_rates, None]):
         tally, rows, weighted = shards.total(partial(_visit, network, weights, rate, batch_size, (seed, number)))
         if number:
+            log.info("finished epoch %d of %d", number, len(learning_rates))
             yield Epoch(number - 1, weights, tally)
         if rate is not None:
             if not rows:

@@ -47,6 +47,7 @@ class JobOutput:
     def table(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), **options: Any) -> DataFrame:
         """Write ``df`` and return the stored table, so that later steps do not compute it again."""
         df.write.options(**options).parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+        log.info("wrote %s", self.path(name))
         stored = self.spark.read.schema(df.schema).parquet(self.path(name))
         return stored.select(*map(quoted, df.columns)) if partition_by else stored
 
@@ -55,8 +56,9 @@ class JobOutput:
         in_parallel(self.spark, *(partial(self.table, name, df) for name, df in named.items()))
 
     def document(self, name: str, content: Any) -> None:
-        """Write ``content`` as ``<name>.json``."""
+        """Write ``content`` as ``<name>.json``, and log it."""
         files.write_json(self.spark, self.path(f"{name}.json"), content)
+        log.info("%s: %s", name, content)
 
     def model(self, name: str, model: Saveable) -> str:
         """Save ``model`` into a new folder and return that. Once it is complete, ``<name>.json`` points to it."""
