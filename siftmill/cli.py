@@ -7,7 +7,8 @@ import dataclasses
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -25,16 +26,21 @@ from siftmill.sources.schemas import SchemaError
 
 Job = Callable[..., DataFrame]
 
-JOB_MODULES = (
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(
     *(intake, rows, text, encoding, classifiers, scoring, streams, news),
     *(profiles, filters, matrices, models, photos, scores, trials),
 )
-JOBS: dict[str, Job] = {
-    name: function
-    for module in JOB_MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
 
 
 def _assignment(argument: str) -> tuple[str, str]:
@@ -49,10 +55,10 @@ def _settings_of(job: Job) -> dict[str, Any]:
     return {parameter.name: parameter.default for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY}
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="siftmill", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         defaults = [
             f"  {setting} (required)" if default is inspect.Parameter.empty else f"  {setting}={default!r}"
@@ -92,8 +98,8 @@ def parse_settings(job: Job, assignments: Sequence[tuple[str, str]]) -> dict[str
     return settings
 
 
-def _run(arguments: argparse.Namespace, settings: dict[str, Any]) -> DataFrame:
-    spark, job = build_session(), JOBS[arguments.job]
+def _run(job: Job, arguments: argparse.Namespace, settings: dict[str, Any]) -> DataFrame:
+    spark = build_session()
     data = Locations(arguments.data, dict(arguments.input))
     if "output" in inspect.signature(job).parameters:
         return job(spark, data, arguments.output, **settings)
@@ -102,11 +108,11 @@ def _run(arguments: argparse.Namespace, settings: dict[str, Any]) -> DataFrame:
     return job(spark, data, **settings)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Parse the arguments, run the job and print the start of its result."""
-    parser = _parser()
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     try:
         settings = parse_settings(job, arguments.set)
     except (TypeError, ValueError) as error:
@@ -115,7 +121,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("siftmill").setLevel(logging.INFO)
     try:
-        result = _run(arguments, settings)
+        result = _run(job, arguments, settings)
     except (FileExistsError, FileNotFoundError, SchemaError) as error:
         parser.exit(1, f"{parser.prog}: error: {error}\n")
     if arguments.show:

@@ -8,6 +8,7 @@ from contextlib import closing
 from typing import Any
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,6 +91,22 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     write_bytes(spark, path, json.dumps(document, indent=2).encode())
 
 
+def claim(spark: SparkSession, finished: str, path: str) -> bool:
+    """Rename the file ``finished`` to ``path`` unless that is taken, and tell whether it was free."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    system, target = _resolve(spark, path)
+    system.mkdirs(target.getParent())
+    context = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+    no_overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+    try:
+        context.rename(system.makeQualified(hadoop.Path(finished)), system.makeQualified(target), no_overwrite)
+    except Py4JJavaError:
+        if system.exists(target):
+            return False
+        raise
+    return True
+
+
 def concatenate(spark: SparkSession, pieces: Sequence[str], path: str) -> None:
     """Create or replace the file ``path`` with the bytes of ``pieces``, streamed one after the other."""
     system, target = _resolve(spark, path)
