@@ -2,15 +2,65 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftmill.llm.backoff import backoff_scores
+from siftmill.llm.decontamination import SpacedSeeds, flag_contaminated
+from siftmill.llm.domains import DomainClassifier
+from siftmill.llm.mixing import Mixture
+from siftmill.llm.neighbours import CollisionSearch, nearest_neighbours
+from siftmill.llm.quality import QualityModel
 from siftmill.llm.repeats import remove_repeats
 from siftmill.llm.simhash import near_duplicate_groups
-from siftmill.llm.tables import TEXTS
+from siftmill.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES, TEXTS, is_held_out, training_labels
+from siftmill.llm.token_counts import Tokenizer
+from siftmill.llm.token_ledger import TokenLedger, count_documents
+from siftmill.llm.toxicity import ToxicityModel
+from siftmill.llm.url_rules import filter_urls, mine_rules, path_of
+from siftmill.operators.joins import salted_join
 from siftmill.session import spread
 from siftmill.sources.inputs import Data, read_input
+from siftmill.sources.outputs import JobOutput
+
+LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+VOCABULARIES = ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")
+# Hosts with the start of a path, whose verdicts overrule the mined rules.
+FIXED_URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+
+def _texts(spark: SparkSession, data: Data) -> DataFrame:
+    return spread(read_input(spark, data, TEXTS), "doc_id")
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def benchmark_contamination(spark: SparkSession, data: Data, *, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+    """Tell for each document whether it holds a passage of the benchmark, even with a few words replaced."""
+    return flag_contaminated(_texts(spark, data), read_input(spark, data, BENCHMARK), seeds=seeds).drop("text")
+
+
+def domain_mixture_rates(
+    spark: SparkSession, data: Data, *, domain: str = "lang", weights: Mapping[str, float] = LANGUAGE_WEIGHTS
+) -> DataFrame:
+    """Give each document the sampling rate and the number of copies that mix the corpus to ``weights``.
+
+    The column ``domain`` labels the texts from which the domains are learned.
+    """
+    docs = spread(read_input(spark, data, DOCUMENTS), "doc_id").select("doc_id", "text", "lang", "source")
+    return Mixture.fit(docs, DomainClassifier.fit(docs, domain), weights).assign(docs).drop("text")
 
 
 def repeated_passage_removal(spark: SparkSession, data: Data, *, min_bytes: int = 50) -> DataFrame:
@@ -29,11 +79,68 @@ def near_duplicate_components(
     spark: SparkSession, data: Data, *, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
     """Give each document its SimHash fingerprint and the group of near copies that it belongs to."""
-    docs = spread(read_input(spark, data, TEXTS), "doc_id")
-    groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
+    groups = near_duplicate_groups(_texts(spark, data), shingle_words=shingle_words, max_distance=max_distance)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(spark: SparkSession, data: Data, *, threshold: float = 0.5) -> DataFrame:
+    """Score each document for toxicity after undoing disguised spellings. Held-out labels are not learned from."""
+    docs = _texts(spark, data)
+    return _predictions(docs, ToxicityModel.fit(docs, training_labels(spark, data)).score(), threshold)
+
+
 def language_model_scores(spark: SparkSession, data: Data, *, order: int = 3, backoff: float = 0.4) -> DataFrame:
     """Score how well the n-grams of all other documents predict each document."""
     return backoff_scores(read_input(spark, data, TEXTS), order=order, backoff=backoff)
+
+
+def quality_scores(spark: SparkSession, data: Data, *, threshold: float = 0.3) -> DataFrame:
+    """Score each document for quality, trusting those labelled good and taking all documents as unlabelled."""
+    docs, trusted = _texts(spark, data), training_labels(spark, data).where("quality = 1")
+    return _predictions(docs, QualityModel.fit(docs, trusted).score(), threshold)
+
+
+def token_totals(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    batch: str,
+    deleted: str = "",
+    vocabularies: Sequence[str] = VOCABULARIES,
+    vocabulary_folder: str = "",
+) -> DataFrame:
+    """Book new and revised documents as one ``batch`` into the token ledger in the output folder; return its totals.
+
+    ``deleted`` is a Parquet table with the ``doc_id`` of documents to take out. A batch that is already in the
+    ledger changes nothing. The vocabulary folder defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    folder = vocabulary_folder or f"file://{os.environ['TOKENIZER_DIR']}"
+    tokenizers = [Tokenizer.load(spark, f"{folder}/{name}") for name in vocabularies]
+    counts = count_documents(spread(read_input(spark, data, DOCUMENTS), "doc_id"), tokenizers)
+    ledger = TokenLedger(spark, JobOutput(spark, "token_totals", output).path("ledger"))
+    ledger.commit(batch, counts, spark.read.parquet(deleted) if deleted else None)
+    return ledger.totals()
+
+
+def url_verdicts(
+    spark: SparkSession, data: Data, *, fixed_rules: Mapping[str, str] = FIXED_URL_RULES, min_confidence: float = 0.8
+) -> DataFrame:
+    """Allow or block each page by its URL: by the fixed rules, else by rules mined from the labelled pages.
+
+    The first number in a page's path is taken for the id of the document that it shows. A page is an example to
+    block if that document is labelled toxic or of low quality.
+    """
+    pages = read_input(spark, data, PAGES)
+    labels = read_input(spark, data, LABELS).selectExpr("doc_id", "toxic = 1 OR quality = 0 AS blocked")
+    shown = F.regexp_extract(path_of(F.col("url")), r"\d+", 0).try_cast("bigint")
+    labelled = salted_join(pages.withColumn("doc_id", shown), labels, "doc_id", ["page_id"], "inner")
+    return filter_urls(pages, mine_rules(labelled, min_confidence=min_confidence), fixed_rules).drop("url")
+
+
+def embedding_neighbours(
+    spark: SparkSession, data: Data, *, k: int = 5, query_step: int = 50, search: CollisionSearch = CollisionSearch()
+) -> DataFrame:
+    """Find among all embeddings the ``k`` nearest to each one whose id is divisible by ``query_step``."""
+    rows = read_input(spark, data, EMBEDDINGS)
+    return nearest_neighbours(rows, rows.where(F.col("vec_id") % query_step == 0), k, settings=search)

@@ -43,12 +43,6 @@ def open_row(df: DataFrame, added: Mapping[str, Column] | None = None) -> DataFr
     return df.select(*(F.col("row")[name].alias(name) for name in kept), *(c.alias(n) for n, c in added.items()))
 
 
-def add_fields(df: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of ``struct`` as columns."""
-    paired = df.select(whole_row(df), struct.alias("fields"))
-    return open_row(paired, {name: F.col("fields")[name] for name in paired.schema["fields"].dataType.names})
-
-
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure ``table`` and mark it for broadcast if it is within the limit, which spares texts a shuffle."""
     return F.broadcast(table) if fits_broadcast(table) else table

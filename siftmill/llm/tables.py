@@ -1,5 +1,9 @@
 """The inputs of the corpus jobs."""
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from siftmill.sources.inputs import Data, read_input
 from siftmill.sources.schemas import Input
 
 TEXTS = Input("documents", "doc_id bigint, text string")
@@ -8,3 +12,13 @@ LABELS = Input("labels", "doc_id bigint, quality int, toxic int")
 BENCHMARK = Input("benchmark", "item_id bigint, text string")
 PAGES = Input("pages", "page_id bigint, url string")
 EMBEDDINGS = Input("embeddings", "vec_id bigint, embedding array<double>")
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, data: Data) -> DataFrame:
+    """The labels that models may learn from."""
+    return read_input(spark, data, LABELS).where(~is_held_out())

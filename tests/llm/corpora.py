@@ -1,11 +1,14 @@
 """Small made-up corpora for the tests of the corpus operators."""
 
 import random
+import zlib
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.session import local_table
+from tests.support import read_rows
 
 SYLLABLES = ["ka", "lo", "mi", "ne", "su", "ta", "ri", "vo", "pe", "du", "gan", "fel", "hor", "bis"]
 # Names of working and result columns, which an input may well have too.
@@ -22,3 +25,12 @@ def documents(spark, rows, columns: str = "doc_id bigint, text string") -> DataF
 
 def with_clashing_columns(df: DataFrame, *more: str) -> DataFrame:
     return df.withColumns({name: F.lit("untouched") for name in [*CLASHING, *more] if name not in df.columns})
+
+
+def held_out_predictions(scored: DataFrame, folder: str, label: str) -> tuple[np.ndarray, np.ndarray]:
+    """The labels of the held-out documents and what was predicted for them, after checking every row's form."""
+    labels = {row["doc_id"]: row[label] for row in read_rows(f"{folder}/labels.parquet")}
+    rows = scored.collect()
+    assert all(0 <= row.score <= 1 and row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
+    pairs = [(labels[row.doc_id], row.predicted) for row in rows if row.held_out and labels.get(row.doc_id) is not None]
+    return tuple(np.array(pairs).T)
