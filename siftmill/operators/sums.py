@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+FAN_IN = 32
 
-def sum_over_batches(df: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
-    """The sum of ``measure``, an array of ``size`` numbers, over all batches of ``df``; zeros if it is empty.
 
-    Each task adds up its own batches and Spark adds up the tasks, so only the result is collected.
+def sum_over_tasks(
+    df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int, fan_in: int = FAN_IN
+) -> np.ndarray:
+    """The sum of the ``size`` numbers that ``work`` makes of each partition's batches; zeros without a partition.
+
+    Spark adds them in a tree, in which no process receives much more than ``fan_in`` arrays.
     """
 
-    def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((measure(batch) for batch in batches if batch.num_rows), np.zeros(size))
-        used = np.flatnonzero(total)
-        yield pa.record_batch({"place": used, "value": total[used]})
+    def as_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"numbers": [np.asarray(work(filter(len, batches)), np.float64).tobytes()]})
+
+    arrays = df.mapInArrow(as_row, "numbers binary").rdd.map(lambda row: np.frombuffer(row.numbers))
+    depth = math.ceil(math.log(max(arrays.getNumPartitions(), 2), fan_in))
+    return np.zeros(size) + arrays.treeAggregate(0.0, np.add, np.add, depth)
 
-    sums = df.mapInArrow(task_sum, "place bigint, value double").groupBy("place").agg(F.sum("value").alias("value"))
-    found = sums.coalesce(df.sparkSession.sparkContext.defaultParallelism).toArrow()
-    result = np.zeros(size)
-    result[found["place"].to_numpy()] = found["value"].to_numpy()
-    return result
+
+def sum_over_batches(df: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """The sum of ``measure``, an array of ``size`` numbers, over all batches of ``df``; zeros if it is empty."""
+    fan_in = max(FAN_IN, 2**20 // size)
+    return sum_over_tasks(df, lambda batches: sum(map(measure, batches), np.zeros(size)), size, fan_in)
