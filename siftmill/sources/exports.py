@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +12,6 @@ from siftmill.sources import files
 from siftmill.sources.csv_files import DIALECT, position_in_files
 from siftmill.sources.outputs import JobOutput
 
-log = logging.getLogger(__name__)
-
-SINGLE_FILE_LIMIT_BYTES = 2**30
 NAMES_FILE, VECTORS_FILE = "meta.tsv", "vecs.tsv"
 
 
@@ -38,18 +34,14 @@ def read_label_files(spark: SparkSession, path: str, group: str) -> DataFrame:
     return numbered.where(F.col("number") > 1).select(group, (F.col("number") - 1).alias("line_no"), "label")
 
 
-def join_pieces(output: JobOutput, name: str, file_name: str, limit_bytes: int = SINGLE_FILE_LIMIT_BYTES) -> None:
-    """Also offer the pieces in the folder ``name`` as the single file ``file_name``.
+def join_pieces(output: JobOutput, name: str, file_name: str) -> None:
+    """Also offer the pieces in the folder ``name`` as the single file ``file_name``, whatever their size.
 
-    Beyond ``limit_bytes`` no single process should copy them. The file is then left empty, so that an earlier
-    one cannot pass for current, and the pieces are the result.
+    One file has one writer, so the pieces are streamed into it one after the other through a small buffer.
     """
     folder = output.path(name)
-    sizes = {piece: size for piece, size in files.list_folder(output.spark, folder).items() if piece[0] not in "._"}
-    if sum(sizes.values()) > limit_bytes:
-        log.warning("%s is too large for one file; join the pieces in %s in name order", file_name, folder)
-        sizes = {}
-    files.concatenate(output.spark, [f"{folder}/{piece}" for piece in sizes], output.path(file_name))
+    pieces = [f"{folder}/{piece}" for piece in files.list_folder(output.spark, folder) if piece[0] not in "._"]
+    files.concatenate(output.spark, pieces, output.path(file_name))
 
 
 def write_embeddings(output: JobOutput, names: Sequence[str], vectors: Sequence[Sequence[float]]) -> None:

@@ -120,10 +120,10 @@ def test_label_pieces_form_one_ordered_file_per_group(spark, tmp_path, many_slic
 
 def test_a_rerun_replaces_the_single_file(spark, tmp_path, many_slices):
     out = JobOutput(spark, "job", tmp_path)
-    for rows, limit, expected in ((50, 999, "label\n" + "x\n" * 50), (0, 999, "label\n"), (50, 9, "")):
+    for rows in (50, 0, 1_500_000):
         exports.write_label_files(out, "pieces", spark.range(rows).withColumn("label", F.lit("x")), "id")
-        exports.join_pieces(out, "pieces", "labels.csv", limit)
-        assert (tmp_path / "labels.csv").read_text() == expected
+        exports.join_pieces(out, "pieces", "labels.csv")
+        assert (tmp_path / "labels.csv").read_text() == "label\n" + "x\n" * rows
 
 
 def test_embedding_files_are_aligned_and_replaced(spark, tmp_path):
