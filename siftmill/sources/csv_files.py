@@ -8,6 +8,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StringType, StructField, StructType
 
 from siftmill.functions.literals import quoted
@@ -35,12 +36,13 @@ def read_csv(
     types: Mapping[str, DataType] | None = None,
     other_type: DataType = StringType(),
     multi_line: bool = True,
+    reader: DataStreamReader | None = None,
 ) -> DataFrame:
     """Read a CSV file or folder, giving each header name its declared type and the others ``other_type``.
 
     A file with another header, or a record that does not fit, fails the read. Empty fields are null. An integer
     may be spelled ``1.0``, as many tools export a column with gaps. Turn ``multi_line`` off when no field holds
-    a line break: Spark can then split large files among tasks.
+    a line break: Spark can then split large files among tasks. With a ``reader`` the result is a stream.
     """
     options = {**DIALECT, "header": True, "multiLine": multi_line}
     declared = {name: (types or {}).get(name, other_type) for name in spark.read.options(**options).csv(path).columns}
@@ -50,8 +52,8 @@ def read_csv(
         if isinstance(kind, IntegralType)
     }
     fields = [StructField(name, StringType() if name in integers else kind) for name, kind in declared.items()]
-    scan = spark.read.options(**options).csv(path, schema=StructType(fields), enforceSchema=False, mode="FAILFAST")
-    return rewrite_columns(scan, integers)
+    strict = (reader or spark.read).options(**options, enforceSchema=False, mode="FAILFAST")
+    return rewrite_columns(strict.csv(path, schema=StructType(fields)), integers)
 
 
 def write_csv(output: JobOutput, name: str, df: DataFrame, quote_all: bool = True) -> None:

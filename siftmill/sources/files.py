@@ -6,7 +6,6 @@ import json
 from collections.abc import Sequence
 from contextlib import closing
 from typing import Any
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,15 +55,29 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def file_name() -> Column:
+def version_of(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size and the modification time of a file."""
+    system, target = _resolve(spark, path)
+    status = system.getFileStatus(target)
+    return {"bytes": status.getLen(), "modified": status.getModificationTime()}
+
+
+def file_name(escaped: Column | str = "_metadata.file_name") -> Column:
     """For a row of a file scan, the name of its file. Spark gives it escaped as in a URI."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def count_scanned(scan: DataFrame) -> int:
+    """How many files Spark has listed for a scan."""
+    return len(scan._jdf.inputFiles())
 
 
-def scanned_names(scan: DataFrame) -> list[str]:
-    """The names of the files that Spark has listed for a scan, fetched in one call rather than one per file."""
-    listing = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString(" ")
-    return [unquote(uri.rpartition("/")[2]) for uri in listing.split(" ") if uri]
+def scanned_names(scan: DataFrame) -> DataFrame:
+    """The ``file_name`` of each file that Spark has listed for a scan. The listing never leaves the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    listing = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    uris = spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(uris.toDF(), spark).select(file_name(F.substring_index("value", "/", -1)))
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

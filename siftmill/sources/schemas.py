@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     IntegralType,
     NullType,
     NumericType,
+    StringType,
     StructType,
     TimestampNTZType,
     TimestampType,
@@ -40,6 +41,11 @@ class Input:
     def types(self) -> dict[str, DataType]:
         return {field.name: field.dataType for field in self.schema}
 
+    @property
+    def has_text(self) -> bool:
+        """Whether a field may hold a line break, which keeps Spark from splitting a CSV file among tasks."""
+        return StringType() in self.types.values()
+
     def conform(self, df: DataFrame) -> DataFrame:
         """Return the declared columns in their declared types, then any features. Report all problems at once."""
         schema, found = self.schema, {field.name: field.dataType for field in df.schema}
@@ -77,6 +83,7 @@ TWEETS = Input("tweets", "id bigint, label int, tweet string")
 TWEET_FILES = Input("tweet_files", "file_name string, exported_at timestamp, content string")
 NEWS = Input("news", "article_id bigint, source_file string, text string, label string")
 POLICIES = Input("policies", "id bigint, target int", has_features=True)
+NEW_POLICIES = Input("policies", "id bigint", has_features=True)
 FOOD_MANIFEST = Input("food_manifest", "row_no bigint, source_file string, image_id string, class_name string")
 FOOD_IMAGES = Input("food_images", "file_name string, content binary")
 DOCUMENTS = Input("documents", "doc_id bigint, text string")
@@ -93,3 +100,4 @@ STOP_WORDS = Input("stop_words", "word string")
 LEMMAS = Input("lemmas", "form string, word_class string, lemma string")
 WORD_VECTORS = Input("word_vectors", "token string, vector array<float>")
 IMAGE_FILTERS = Input("image_filters", "filter_no bigint, bias float, weights array<float>")
+IMAGE_NETWORK = Input("image_network", "feature_layer string, content binary")

@@ -1,44 +1,66 @@
-"""Read an input as a stream with its declared schema."""
+"""Read an input as a stream with its declared schema, from where it lies."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from siftmill.sources import files
-from siftmill.sources.csv_files import whole_files
-from siftmill.sources.inputs import Data, form_of, locate, read_input
+from siftmill.sources.csv_files import read_csv, whole_files
+from siftmill.sources.inputs import CATALOG_PREFIX, NEWS_FILES, Data, form_of, locate, read_input
 from siftmill.sources.outputs import JobOutput
-from siftmill.sources.schemas import TWEET_FILES, Input
+from siftmill.sources.schemas import NEWS, TWEET_FILES, Input
 
 BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 
+class ChangedInputError(RuntimeError):
+    """A file that a stream has already read is no longer the same."""
+
+
 def open_stream(spark: SparkSession, data: Data, source: Input, output: JobOutput, batches: int = BATCHES) -> DataFrame:
-    """Stream an input, working off what is already there in about ``batches`` batches.
+    """Stream an input, working off the files that are already there in about ``batches`` batches.
 
-    A folder of Parquet files, or of raw tweet exports, is watched in place, so later runs pick up new files.
-    Any other input is a snapshot, which is cut into files once and replayed from the job's output folder.
+    Catalog tables and folders are watched, so later runs pick up the files that were added. A single file is one
+    batch, and resuming after it has changed raises ``ChangedInputError``. News files must carry their ids.
     """
-    location, table = locate(spark, data, source), read_input(spark, data, source)
-    form = form_of(spark, location)
-    is_folder = form != "catalog" and files.is_folder(spark, location)
+    location = locate(spark, data, source)
+    form, backlog = form_of(spark, location), files.count_scanned(read_input(spark, data, source))
 
-    def paced(backlog: DataFrame) -> DataStreamReader:
-        per_batch = min(max(-(-len(files.scanned_names(backlog)) // batches), 1), MAX_FILES_PER_BATCH)
+    def reader() -> DataStreamReader:
+        per_batch = min(max(-(-backlog // batches), 1), MAX_FILES_PER_BATCH)
         # By default Spark would skip a file that is a week older than the newest one.
         return spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
 
-    if is_folder and form == "parquet":
-        return source.conform(paced(table).schema(spark.read.parquet(location).schema).parquet(location))
-    if is_folder and source == TWEET_FILES:
-        return whole_files(paced(table).text(location, wholetext=True))
-
-    landing = output.path("arrivals")
-    arrivals = table.withColumn("arrival", F.pmod(F.xxhash64(table.columns[0]), F.lit(batches)))
-    if not files.is_complete(spark, landing):
-        output.table("arrivals", arrivals, partition_by=["arrival"])
-    backlog = spark.read.schema(arrivals.schema).parquet(landing)
-    return paced(backlog).schema(arrivals.schema).parquet(landing).drop("arrival")
+    def csv_stream(path: str) -> DataFrame:
+        return read_csv(spark, _watched(output, path), source.types, multi_line=source.has_text, reader=reader())
+
+    if form == "catalog":
+        stream = reader().table(location.removeprefix(CATALOG_PREFIX))
+    elif form == "parquet":
+        stream = reader().schema(spark.read.parquet(location).schema).parquet(_watched(output, location))
+    elif source == TWEET_FILES:
+        stream = whole_files(reader().text(_watched(output, location), wholetext=True))
+    elif source == NEWS and not location.endswith(".csv"):
+        parts = (csv_stream(f"{location}/{part}.csv").withColumn("source_file", F.lit(part)) for part in NEWS_FILES)
+        stream = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    else:
+        stream = csv_stream(location)
+    return source.conform(stream)
+
+
+def _watched(output: JobOutput, path: str) -> str:
+    """What a stream has to watch: a folder itself, or a pattern that matches a single, unchanged file."""
+    spark = output.spark
+    if files.is_folder(spark, path):
+        return path
+    record, version = output.path(f"read-{path.rpartition('/')[2]}.json"), files.version_of(spark, path)
+    if not files.exists(spark, record):
+        files.write_json(spark, record, version)
+    elif files.read_json(spark, record) != version:
+        raise ChangedInputError(f"{path} has changed since it was streamed; deliver new rows as new files in a folder")
+    return f"{path[:-1]}[{path[-1]}]"

@@ -14,6 +14,8 @@ from siftmill.sources import files
 from siftmill.sources.outputs import JobOutput
 
 _BEFORE_FIRST_BATCH = -1
+# In a snapshot, the place of the changes that still wait for their bucket to be rewritten.
+_WAITING = -1
 
 
 @dataclass(frozen=True)
@@ -21,9 +23,10 @@ class KeyedTable:
     """Holds one row per non-null ``keys``: that with the greatest ``precedence`` columns, and among those the latest.
 
     A batch writes only its own rows, to a folder named by its id, so its cost does not grow with the table and
-    a replay changes nothing. Readers merge the changes into the newest snapshot, and every ``compact_every``
-    batches that merge becomes the next snapshot. Folders older than the newest snapshot are no longer read;
-    removing them is left to the storage's retention rules.
+    a replay changes nothing. The stored rows lie in ``buckets`` by a hash of their key, and readers merge the
+    changes into them. Every ``compact_every`` batches, a snapshot rewrites those buckets whose changes amount to
+    ``compact_share`` of their rows, and carries the other changes on. Removing the superseded folders is left to
+    the storage's retention rules.
     """
 
     output: JobOutput
@@ -32,47 +35,72 @@ class KeyedTable:
     keys: Sequence[str]
     precedence: Sequence[str] = ()
     compact_every: int = 100
+    compact_share: float = 0.1
+    buckets: int = 16
 
     def start_from(self, rows: DataFrame) -> None:
         """Make ``rows``, which are unique by key, the initial content, unless the table has some already."""
         if not self._batches("snapshot", _BEFORE_FIRST_BATCH):
-            self._write("snapshot", _BEFORE_FIRST_BATCH, self._stamped(rows, _BEFORE_FIRST_BATCH))
+            self._write_snapshot(_BEFORE_FIRST_BATCH, self._bucketed(self._stamped(rows, _BEFORE_FIRST_BATCH)))
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Record one batch of new and changed rows. The signature is that of ``foreachBatch``."""
-        self._write("changes", batch_id, self._stamped(changes, batch_id))
+        self.output.table(f"{self.name}/changes/{batch_id}", self._stamped(changes, batch_id))
         if (batch_id + 1) % self.compact_every == 0 and not self._batches("snapshot", batch_id):
-            self._write("snapshot", batch_id, self._merged())
+            self._compact(batch_id)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._merged().drop("_batch")
-
-    def _merged(self) -> DataFrame:
-        newest = self._batches("snapshot", _BEFORE_FIRST_BATCH)[-1:]
-        snapshot = self._read("snapshot", newest)
-        changes = self._read("changes", self._batches("changes", newest[0] + 1 if newest else 0))
-        keys = list(self.keys)
-        # Only the keys that changed take part in the aggregation; the rest of the snapshot passes by it.
-        changed = changes.select(*keys).distinct()
-        rivals = changes.unionByName(snapshot.join(changed, keys, "semi"))
-        winner = F.max_by(F.struct(*snapshot.columns), F.struct(*self.precedence, "_batch"))
-        winners = rivals.groupBy(*keys).agg(winner.alias("_row")).select("_row.*")
-        return winners.unionByName(snapshot.join(changed, keys, "anti"))
+        stored, changes = self._folders()
+        return self._merged(self._read(list(stored.values())), self._read(changes)).drop("_batch")
+
+    def _compact(self, batch_id: int) -> None:
+        stored, changes = self._folders()
+        sizes, n_changes = (
+            dict(self._bucketed(self._read(folders)).groupBy("_bucket").count().collect())
+            for folders in (list(stored.values()), changes)
+        )
+        due = [bucket for bucket, count in n_changes.items() if count >= self.compact_share * sizes.get(bucket, 0)]
+        merged = self._merged(self._read([stored[bucket] for bucket in due if bucket in stored]), self._read(changes))
+        place = F.when(F.col("_bucket").isin(due), F.col("_bucket")).otherwise(_WAITING)
+        self._write_snapshot(batch_id, self._bucketed(merged).withColumn("_bucket", place))
+
+    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        row, order = F.struct(*stored.columns), [*self.precedence, "_batch"]
+        winners = changes.groupBy(*self.keys).agg(F.max_by(row, F.struct(*order)).alias("_new"))
+        old, new = (F.struct(*(F.col(side)[name].alias(name) for name in order)) for side in ("_old", "_new"))
+        current = F.when(F.isnull("_new") | (old > new), F.col("_old")).otherwise(F.col("_new"))
+        paired = stored.select(*self.keys, row.alias("_old")).join(winners, list(self.keys), "full")
+        return paired.select(current.alias("_row")).select("_row.*")
+
+    def _folders(self) -> tuple[dict[int, str], list[str]]:
+        """The newest folder of each bucket, and the folders of the changes that are not in those yet."""
+        stored, snapshots = {}, self._batches("snapshot", _BEFORE_FIRST_BATCH)
+        for batch_id in snapshots:
+            folder = self.output.path(f"{self.name}/snapshot/{batch_id}")
+            names = (name for name in files.list_folder(self.output.spark, folder) if "=" in name)
+            stored.pop(_WAITING, None)
+            stored |= {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}
+        waiting = [stored.pop(_WAITING)] if _WAITING in stored else []
+        later = self._batches("changes", snapshots[-1] + 1 if snapshots else 0)
+        return stored, waiting + [self.output.path(f"{self.name}/changes/{batch_id}") for batch_id in later]
 
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias("_batch"))
 
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
+
     def _batches(self, kind: str, first: int) -> list[int]:
         """The ids from ``first`` on whose folder of this kind is committed."""
         spark, folder = self.output.spark, self.output.path(f"{self.name}/{kind}")
         ids = sorted(int(name) for name in files.list_folder(spark, folder) if name.lstrip("-").isdigit())
         return [batch_id for batch_id in ids if batch_id >= first and files.is_complete(spark, f"{folder}/{batch_id}")]
 
-    def _write(self, kind: str, batch_id: int, rows: DataFrame) -> None:
-        self.output.table(f"{self.name}/{kind}/{batch_id}", rows)
+    def _write_snapshot(self, batch_id: int, rows: DataFrame) -> None:
+        self.output.table(f"{self.name}/snapshot/{batch_id}", rows, partition_by=["_bucket"])
 
-    def _read(self, kind: str, ids: Sequence[int]) -> DataFrame:
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         spark, schema = self.output.spark, StructType([*self.schema, StructField("_batch", LongType())])
-        folders = [self.output.path(f"{self.name}/{kind}/{batch_id}") for batch_id in ids]
-        return spark.read.schema(schema).parquet(*folders) if folders else local_table(spark, [], schema)
+        reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*folders) if folders else local_table(spark, [], schema)
