@@ -1,133 +1,78 @@
-"""Image files: reading a folder of them, and turning the bytes of a file into RGB pixels.
+"""Image files: reading a folder of them, and having Spark's image source decode them.
 
-Spark can decode images only while it reads them from a folder, not from a table column. PNG and BMP are
-simple enough to unpack here; JPEG is left to Spark and is therefore available from folders.
+Decoded photos are rows of ``file_name`` and ``image``, Spark's image struct, which is null for a file that is
+incomplete or no image.
 """
 
 from __future__ import annotations
 
-import struct
-import zlib
-
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftmill.session import local_table
+from siftmill.operators.joins import fits_broadcast
+from siftmill.session import fresh_folder, materialize
 from siftmill.sources.files import file_name, scanned_names
 
-MAX_PIXELS = 2**27
-_JPEG_NAMES = "*.[jJ][pP]{,[eE]}[gG]"
-# Marks pixels that Spark has decoded. Height and width follow as text, and on the next line the samples, blue first.
-_DECODED = b"decoded pixels "
-_PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
-# Samples per pixel of the PNG colour types: grey, RGB, palette, grey with alpha, RGB with alpha.
-_PNG_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
-_PNG_PALETTE = 3
-_NO_FILTER, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+# How PNG, BMP and JPEG files begin, and the chunk that ends a PNG.
+_PNG, _BMP, _JPEG, _PNG_END = b"\x89PNG\r\n\x1a\n", b"BM", b"\xff\xd8\xff", b"\0\0\0\0IEND\xaeB`\x82"
+# Where a PNG states its bit depth and colour type, and the values for 16-bit grey and for 8-bit grey with alpha.
+_PNG_LAYOUT_AT, _DEEP_GREY, _GREY_WITH_ALPHA = 25, b"\x10\x00", b"\x08\x04"
+_TAIL_BYTES = 2**14
 
 
-def read_image_folder(spark: SparkSession, folder: str, decode_jpeg: bool = False) -> DataFrame:
+def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file in ``folder``: ``file_name`` and its ``content``.
 
-    With ``decode_jpeg``, the content of a JPEG file is replaced by its pixels, in a form that ``decode_rgb`` reads.
     Spark's scans pass over empty files. They are added from its listing, so that they get reported too.
     """
     scan = spark.read.format("binaryFile").load(folder)
-    read = scan.select(file_name(), "content")
-    if decode_jpeg:
-        image = F.col("image")
-        header = F.format_string("%d %d\n", image.height, image.width).cast("binary")
-        jpegs = spark.read.format("image").load(folder, pathGlobFilter=_JPEG_NAMES)
-        others = read.where(~F.col("file_name").rlike(r"(?i)\.jpe?g\z"))
-        read = others.union(jpegs.select(file_name(), F.concat(F.lit(_DECODED), header, image.data)))
-    listed = local_table(spark, zip(scanned_names(scan)), "file_name string")
-    return read.union(listed.join(scan.select(file_name()), "file_name", "anti").withColumn("content", F.lit(b"")))
-
-
-def decode_rgb(content: bytes | None) -> np.ndarray | None:
-    """The pixels of an image as bytes of shape (height, width, 3), or None if it is incomplete or no image.
-
-    It reads 8-bit PNG without interlacing and uncompressed 24-bit or 32-bit BMP. Grey fills all three channels,
-    alpha is dropped, and no colour correction is applied.
+    empty = scanned_names(scan).join(scan.select(file_name()), "file_name", "anti")
+    return scan.select(file_name(), "content").union(empty.withColumn("content", F.lit(b"")))
+
+
+def decode_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The decoded photos of a folder of PNG, BMP and JPEG files, read in place."""
+    is_plain = (_is_complete() & ~_is_deep_grey()) | F.startswith("content", F.lit(_JPEG))
+    unusual = materialize(read_image_folder(spark, folder).where(~is_plain))
+    names = unusual.select("file_name")
+    images = spark.read.format("image").load(folder).select(file_name(), _valid_image())
+    plain = images.join(F.broadcast(names) if fits_broadcast(names) else names, "file_name", "anti")
+    return plain.union(decode_table(unusual))
+
+
+def decode_table(files: DataFrame) -> DataFrame:
+    """The decoded photos of a table of PNG and BMP files, with a unique ``file_name`` and their ``content``.
+
+    Spark decodes only what it reads from files, so the executors first write each image as a file into the shared
+    folder. Its name goes behind its last byte, where decoders do not look.
     """
-    try:
-        if content and content.startswith(_PNG_SIGNATURE):
-            return _decode_png(content)
-        if content and content.startswith(b"BM"):
-            return _decode_bmp(content)
-        if content and content.startswith(_DECODED):
-            return _unpack_decoded(content)
-    except (ValueError, LookupError, struct.error, zlib.error):
-        pass
-    return None
-
-
-def _unpack_decoded(content: bytes) -> np.ndarray:
-    header, _, samples = content.partition(b"\n")
-    height, width = map(int, header.removeprefix(_DECODED).split())
-    pixels = np.frombuffer(samples, np.uint8).reshape(height, width, -1)
-    return pixels[..., 2::-1] if pixels.shape[2] >= 3 else pixels.repeat(3, axis=2)
-
-
-def _decode_bmp(content: bytes) -> np.ndarray:
-    offset, header_size, width, height, _, bits, compression = struct.unpack_from("<IIiiHHI", content, 10)
-    if header_size < 40 or bits not in (24, 32) or compression or not 0 < width * abs(height) <= MAX_PIXELS:
-        raise ValueError("unsupported BMP layout")
-    row_bytes = width * bits // 8
-    padded = -(-row_bytes // 4) * 4
-    rows = np.frombuffer(content, np.uint8, abs(height) * padded, offset).reshape(-1, padded)
-    pixels = rows[:, :row_bytes].reshape(abs(height), width, -1)[..., 2::-1]
-    return pixels[::-1] if height > 0 else pixels
-
-
-def _decode_png(content: bytes) -> np.ndarray:
-    chunks: dict[bytes, bytearray] = {}
-    start = len(_PNG_SIGNATURE)
-    while b"IEND" not in chunks:
-        length, kind = struct.unpack_from(">I4s", content, start)
-        end = start + 8 + length
-        if struct.unpack_from(">I", content, end)[0] != zlib.crc32(content[start + 4 : end]):
-            raise ValueError("damaged PNG chunk")
-        chunks.setdefault(kind, bytearray()).extend(content[start + 8 : end])
-        start = end + 4
-
-    width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-    if depth != 8 or interlaced or not 0 < width * height <= MAX_PIXELS:
-        raise ValueError("unsupported PNG layout")
-    samples = _PNG_SAMPLES[colour]
-    inflated = zlib.decompressobj().decompress(chunks[b"IDAT"], height * (1 + width * samples))
-    lines = np.frombuffer(inflated, np.uint8).reshape(height, 1 + width * samples)
-    pixels = _unfilter(lines[:, 0], lines[:, 1:].reshape(height, width, samples))
-    if colour == _PNG_PALETTE:
-        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[pixels[..., 0]]
-    return pixels[..., :3] if samples >= 3 else pixels[..., :1].repeat(3, axis=2)
-
-
-def _unfilter(filters: np.ndarray, differences: np.ndarray) -> np.ndarray:
-    """PNG stores each row as differences from a prediction by the pixels to the left and above."""
-    pixels = np.concatenate([np.zeros_like(differences[:1]), differences])
-    for row, kind in enumerate(filters.tolist(), 1):
-        if kind == _SUB:
-            np.cumsum(pixels[row], axis=0, dtype=np.uint8, out=pixels[row])
-        elif kind == _UP:
-            pixels[row] += pixels[row - 1]
-        elif kind in (_AVERAGE, _PAETH):
-            channels = zip(pixels[row].T.tolist(), pixels[row - 1].T.tolist(), strict=True)
-            pixels[row].T[:] = [_restore_channel(kind, *channel) for channel in channels]
-        elif kind != _NO_FILTER:
-            raise ValueError("unknown PNG filter")
-    return pixels[1:]
-
-
-def _restore_channel(kind: int, differences: list[int], row_above: list[int]) -> list[int]:
-    restored, left, corner = [], 0, 0
-    for difference, above in zip(differences, row_above, strict=True):
-        if kind == _AVERAGE:
-            prediction = (left + above) >> 1
-        else:
-            to_left, to_above, to_corner = abs(above - corner), abs(left - corner), abs(left + above - 2 * corner)
-            prediction = left if to_above >= to_left <= to_corner else above if to_above <= to_corner else corner
-        left, corner = (difference + prediction) & 255, above
-        restored.append(left)
-    return restored
+    spark, content = files.sparkSession, F.col("content")
+    folder = fresh_folder(spark, "images")
+    # Of 16-bit grey, Spark keeps the low byte. Declared as grey with alpha, the same bytes give the high one.
+    readable = F.when(_is_deep_grey(), F.overlay(content, F.lit(_GREY_WITH_ALPHA), _PNG_LAYOUT_AT)).otherwise(content)
+    signed = F.concat(readable, F.lit(b"/"), F.hex("file_name").cast("binary")).cast("string")
+    files.where(_is_complete()).select(signed).write.option("maxRecordsPerFile", 1).text(folder, compression="none")
+
+    tail = F.decode(F.substring(content, -_TAIL_BYTES, _TAIL_BYTES), "ISO-8859-1")
+    name = F.unhex(F.regexp_extract(tail, r"/([0-9A-F]*)\n\z", 1)).cast("string").alias("file_name")
+    names = materialize(spark.read.format("binaryFile").load(folder).select(file_name().alias("staged"), name))
+    images = spark.read.format("image").load(folder).select(file_name().alias("staged"), _valid_image())
+    decoded = images.join(F.broadcast(names) if fits_broadcast(names) else names, "staged").select("file_name", "image")
+    return decoded.unionByName(files.where(~_is_complete()).select("file_name"), allowMissingColumns=True)
+
+
+def _valid_image() -> Column:
+    return F.when(F.col("image.height") > 0, F.col("image").dropFields("origin", "mode")).alias("image")
+
+
+def _is_deep_grey() -> Column:
+    return F.startswith("content", F.lit(_PNG)) & (F.substring("content", _PNG_LAYOUT_AT, 2) == F.lit(_DEEP_GREY))
+
+
+def _is_complete() -> Column:
+    """Whether ``content`` is a PNG with its closing chunk, or a BMP that is as long as its header says."""
+    content = F.col("content")
+    stated_size = F.conv(F.hex(F.concat(*(F.substring(content, place, 1) for place in (6, 5, 4, 3)))), 16, 10)
+    is_png = F.startswith(content, F.lit(_PNG)) & F.contains(content, F.lit(_PNG_END))
+    is_bmp = F.startswith(content, F.lit(_BMP)) & (stated_size.try_cast("bigint") <= F.octet_length(content))
+    return F.coalesce(is_png | is_bmp, F.lit(False))

@@ -13,9 +13,10 @@ from pyspark.sql.types import DoubleType
 
 from siftmill.functions.text import Cleaner
 from siftmill.operators.ordering import number_rows
+from siftmill.session import spread
 from siftmill.sources import files
 from siftmill.sources.csv_files import position_in_files, read_csv, whole_files
-from siftmill.sources.image_files import read_image_folder
+from siftmill.sources.image_files import decode_folder, decode_table, read_image_folder
 from siftmill.sources.schemas import FOOD_IMAGES, FOOD_MANIFEST, NEWS, STOP_WORDS, TWEET_FILES, Input, SchemaError
 
 CATALOG_PREFIX = "table:"
@@ -81,16 +82,16 @@ def read_input(spark: SparkSession, data: Data, source: Input) -> DataFrame:
     elif source.has_features:
         df = read_csv(spark, location, source.types, DoubleType(), multi_line=False)
     else:
-        df = read_csv(spark, location, source.types)
+        df = read_csv(spark, location, source.types, multi_line=source.has_text)
     return source.conform(df)
 
 
 def read_photos(spark: SparkSession, data: Data) -> DataFrame:
-    """The ``food_images`` input for jobs that need pixels. If it is a folder of files, it may hold JPEGs too."""
+    """The ``food_images`` input, decoded. If it is a folder of files, it may hold JPEGs too."""
     location = locate(spark, data, FOOD_IMAGES)
     if form_of(spark, location) == "raw":
-        return read_image_folder(spark, location, decode_jpeg=True)
-    return read_input(spark, data, FOOD_IMAGES)
+        return decode_folder(spark, location)
+    return decode_table(spread(read_input(spark, data, FOOD_IMAGES), "file_name"))
 
 
 def read_file_set(

@@ -15,9 +15,19 @@ def png(samples: np.ndarray, colour_type: int, filters=(0,), palette: np.ndarray
     predictions = [0 * left, left, above, (left + above) // 2, paeth]
     kinds = [filters[row % len(filters)] for row in range(height)]
     rows = (bytes([kind, *(samples[row] - predictions[kind][row]).ravel() % 256]) for row, kind in enumerate(kinds))
-    packed = zlib.compress(b"".join(rows))
+    return framed_png(b"".join(rows), (width, height, 8, colour_type, 0, 0, 0), palette)
 
-    chunks = [b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, colour_type, 0, 0, 0)]
+
+def interlaced_png(rgb: np.ndarray) -> bytes:
+    # The first row and column of each of the seven passes, and their steps.
+    passes = [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)]
+    rows = (b"\0" + row.tobytes() for top, left, down, right in passes for row in rgb[top::down, left::right])
+    return framed_png(b"".join(rows), (rgb.shape[1], rgb.shape[0], 8, 2, 0, 0, 1))
+
+
+def framed_png(rows: bytes, header: tuple[int, ...], palette: np.ndarray | None = None) -> bytes:
+    packed = zlib.compress(rows)
+    chunks = [b"IHDR" + struct.pack(">IIBBBBB", *header)]
     chunks += [] if palette is None else [b"PLTE" + palette.tobytes()]
     chunks += [b"IDAT" + packed[:9], b"IDAT" + packed[9:], b"IEND"]
     framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)
