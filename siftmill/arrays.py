@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -23,9 +27,26 @@ def list_lengths(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
-def find_elements(lists: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+@dataclass
+class Lookup:
+    """Distinct ``entries`` with a hash table, which a task builds at its first search and then keeps."""
+
+    entries: pa.Array
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.entries.to_numpy(zero_copy_only=False), dtype=object)
+
+    def find(self, values: pa.Array) -> np.ndarray:
+        """The place of each value among the entries, or -1."""
+        encoded = values.dictionary_encode(null_encoding="encode")
+        places = self._index.get_indexer(pd.Index(encoded.dictionary.to_numpy(zero_copy_only=False), dtype=object))
+        return places[encoded.indices.to_numpy()]
+
+
+def find_elements(lists: pa.Array, known: Lookup) -> tuple[np.ndarray, np.ndarray]:
     """For each list element that occurs in ``known``: the row it belongs to, and its index in ``known``."""
-    index = pc.index_in(lists.flatten(), known).fill_null(-1).to_numpy().astype(np.intp)
+    index = known.find(lists.flatten())
     return np.repeat(np.arange(len(lists)), list_lengths(lists))[index >= 0], index[index >= 0]
 
 

@@ -1,67 +1,16 @@
-"""Data-parallel passes for iterative fits: every shard computes a few arrays and Spark adds them up."""
+"""Lay training rows out for an iterative fit, in a way that does not depend on the cluster."""
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.session import cached
-
-FAN_IN = 32
-_MESSAGE = "shard bigint, arrays binary"
-
-Work = Callable[[int, Iterator[pa.RecordBatch]], list[np.ndarray]]
-
-
-def _message(shard: int, arrays: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch({"shard": [shard], "arrays": [pickle.dumps(arrays)]})
-
-
-def _add_up(messages: pa.Table) -> list[np.ndarray]:
-    """Adding in shard order makes the floating-point sum independent of which task finished first."""
-    parts: Iterable = (pickle.loads(cell.as_buffer()) for cell in messages.sort_by("shard")["arrays"])
-    return [sum(arrays[1:], arrays[0]) for arrays in zip(*parts, strict=True)]
-
-
-@dataclass(frozen=True)
-class Shards:
-    """Training rows, cached in ``count`` partitions."""
+_SHARDS_OF_A_SMALL_TABLE = 8
 
-    rows: DataFrame
-    count: int
 
-    def total(self, work: Work, fan_in: int = FAN_IN) -> list[np.ndarray]:
-        """Run ``work(shard number, batches)`` on every shard and return the element-wise sum of the results.
-
-        Results are merged in a tree, so no process receives more than ``fan_in`` of them.
-        """
-
-        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shard = TaskContext.get().partitionId()
-            yield _message(shard, work(shard, filter(len, batches)))
-
-        def merge(parent: tuple, children: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([_message(parent[0].as_py(), _add_up(children))])
-
-        messages, pending = self.rows.mapInArrow(visit, _MESSAGE), self.count
-        while pending > fan_in:
-            pending = -(-pending // fan_in)
-            parents = messages.withColumn("parent", F.col("shard") % pending).repartition(pending, "parent")
-            messages = parents.groupBy("parent").applyInArrow(merge, _MESSAGE)
-        return _add_up(messages.toArrow())
-
-
-def shard_count(spark: SparkSession, size: int, min_size: int, max_size: int) -> int:
-    """A shard for each core as long as it gets ``min_size`` of the work; more where one would exceed ``max_size``."""
-    return max(2, min(spark.sparkContext.defaultParallelism, size // min_size), -(-size // max_size))
+def shard_count(size: int, min_size: int, max_size: int) -> int:
+    """A few shards as long as each gets ``min_size`` of the work; more where one would exceed ``max_size``."""
+    return max(1, min(_SHARDS_OF_A_SMALL_TABLE, size // min_size), -(-size // max_size))
 
 
 def deal(df: DataFrame, count: int, *key: str) -> DataFrame:
@@ -70,11 +19,3 @@ def deal(df: DataFrame, count: int, *key: str) -> DataFrame:
     Content and order depend on the key alone, so a lost partition is rebuilt identically.
     """
     return df.repartition(count, *key).sortWithinPartitions(F.xxhash64(*key), *key)
-
-
-@contextmanager
-def sharded(df: DataFrame, key: str, n_rows: int, min_rows: int, max_rows: int) -> Iterator[Shards]:
-    """Deal ``df``, which has ``n_rows``, into shards without the ``key``, and cache them for the time of a fit."""
-    count = shard_count(df.sparkSession, n_rows, min_rows, max_rows)
-    with cached(deal(df, count, key).drop(key)) as rows:
-        yield Shards(rows, count)

@@ -1,8 +1,9 @@
-"""Epoch-wise training of small networks by parameter averaging.
+"""Data-parallel training of small networks by parameter averaging (McDonald, Hall and Mann, 2010).
 
-An epoch is one Spark job. Every shard runs mini-batch Adam over its own rows from the shared weights, and the
-results are averaged by row count (McDonald, Hall and Mann, 2010). The same job also measures the weights it
-started from on all rows, so the learning curves cost one extra pass in total.
+Rows are dealt into a fixed number of shards. In one Spark job, every shard runs mini-batch Adam over its next
+slice of rows from the shared state, and Spark averages the weights and Adam's moments. The result follows from
+the rows and the settings alone, on any cluster. The same jobs measure the weights of the epoch before on all rows,
+so the learning curves cost one extra pass in total.
 """
 
 from __future__ import annotations
@@ -10,25 +11,55 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.arrays import to_matrix
-from siftmill.models.shards import Shards
+from siftmill.operators.joins import require_broadcastable
+from siftmill.operators.sums import sum_over_tasks
+from siftmill.session import cached
 
 log = logging.getLogger(__name__)
 
 SPLITS = ("train", "val")
+_MOMENTUM, _DECAY, _EPSILON = 0.9, 0.999, 1e-7
+_FAN_IN = 8
+
+
+@dataclass(frozen=True)
+class Training:
+    """How a network is trained.
+
+    ``shards`` tasks work side by side and are averaged after about ``slice_rows`` rows each, so raise ``shards`` for
+    a large cluster. With ``epochs_per_decade``, the learning rate grows tenfold in that many epochs.
+    """
+
+    learning_rate: float
+    epochs: int
+    batch_size: int
+    shards: int
+    slice_rows: int = 10_000
+    epochs_per_decade: float | None = None
+    seed: int = 1
+
+    @property
+    def rates(self) -> list[float]:
+        """The learning rate of each epoch."""
+        return [self.learning_rate * 10 ** (n / (self.epochs_per_decade or math.inf)) for n in range(self.epochs)]
 
 
 class Network(Protocol):
     """A differentiable classifier whose weights are one flat ``float32`` array."""
 
+    tally_size: int
+
     def initial_weights(self, random: np.random.Generator) -> np.ndarray:
         """The weights that training starts from."""
 
@@ -36,7 +67,7 @@ class Network(Protocol):
         """The gradient of a mini-batch's mean loss."""
 
     def tally(self, weights: np.ndarray, x: np.ndarray, y: np.ndarray, split: np.ndarray) -> np.ndarray:
-        """Fixed-size sums over the rows, one entry per split, from which the measures follow."""
+        """``tally_size`` sums over the rows of each split, from which the measures follow."""
 
 
 class Epoch(NamedTuple):
@@ -62,59 +93,58 @@ def layers(weights: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> list[np.nd
     return views
 
 
-class _Adam:
-    MOMENTUM, DECAY, EPSILON = 0.9, 0.999, 1e-7
-
-    def __init__(self, weights: np.ndarray, rate: float) -> None:
-        self.weights, self.rate, self.steps = weights.copy(), rate, 0
-        self.mean, self.square = np.zeros_like(weights), np.zeros_like(weights)
-
-    def step(self, gradient: np.ndarray) -> None:
-        self.steps += 1
-        # The tiny offset keeps the averages of idle weights out of the subnormal range, where arithmetic is slow.
-        gradient += 1e-15
-        self.mean += (1 - self.MOMENTUM) * (gradient - self.mean)
-        self.square *= self.DECAY
-        self.square += (1 - self.DECAY) * np.square(gradient, out=gradient)
-        rate = self.rate * math.sqrt(1 - self.DECAY**self.steps) / (1 - self.MOMENTUM**self.steps)
-        self.weights -= rate * self.mean / (np.sqrt(self.square) + self.EPSILON)
+def _adam_step(state: np.ndarray, gradient: np.ndarray, rate: float, step: float) -> None:
+    """Update ``state``: the weights, and the running means of their gradients and of the squares of those."""
+    weights, mean, square = state
+    # The tiny offset keeps the averages of idle weights out of the subnormal range, where arithmetic is slow.
+    gradient += 1e-15
+    mean += (1 - _MOMENTUM) * (gradient - mean)
+    square *= _DECAY
+    square += (1 - _DECAY) * np.square(gradient, out=gradient)
+    weights -= rate * math.sqrt(1 - _DECAY**step) / (1 - _MOMENTUM**step) * mean / (np.sqrt(square) + _EPSILON)
 
 
 def _visit(
-    network: Network,
-    weights: np.ndarray,
-    rate: float | None,
-    batch_size: int,
-    seed: tuple[int, int],
-    shard: int,
-    batches: Iterator[pa.RecordBatch],
-) -> list[np.ndarray]:
-    """A shard's tally of ``weights``, its number of training rows, and its trained weights times that number."""
-    random, optimizer = np.random.default_rng([*seed, shard]), _Adam(weights, rate or 0.0)
-    tally, trained = np.zeros(()), 0
+    network: Network, batch_size: int, rate: float | None, shared: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> np.ndarray:
+    """A slice's tally, its number of training rows, and that number times the steps and the state after them."""
+    measured, state, steps, seed = shared.value
+    tally, state, order = np.zeros((len(SPLITS), network.tally_size)), state.copy(), []
     with np.errstate(over="ignore", invalid="ignore"):
-        for batch in batches:
-            x, y, split = to_matrix(batch["x"]), batch["y"].to_numpy(), batch["split"].to_numpy()
-            tally = tally + network.tally(weights, x, y, split)
+        if batches := list(batches):
+            rows = pa.concat_batches(batches)
+            x, y, split = to_matrix(rows["x"]), rows["y"].to_numpy(), rows["split"].to_numpy()
+            random = np.random.default_rng([*seed, rows["shard"][0].as_py()])
+            tally = network.tally(measured, x, y, split)
             order = random.permutation(np.flatnonzero(split == 0)) if rate is not None else []
-            for start in range(0, len(order), batch_size):
-                chosen = order[start : start + batch_size]
-                optimizer.step(network.gradient(optimizer.weights, x[chosen], y[chosen], random))
-            trained += len(order)
-        return [tally, np.array(trained), optimizer.weights * trained]
-
-
-def train_epochs(
-    shards: Shards, network: Network, learning_rates: Sequence[float], batch_size: int, seed: int
-) -> Iterator[Epoch]:
-    """Train one epoch per learning rate on sharded ``examples``. Stop iterating to stop early."""
-    weights = network.initial_weights(np.random.default_rng(seed))
-    for number, rate in enumerate([*learning_rates, None]):
-        tally, rows, weighted = shards.total(partial(_visit, network, weights, rate, batch_size, (seed, number)))
-        if number:
-            log.info("finished epoch %d of %d", number, len(learning_rates))
-            yield Epoch(number - 1, weights, tally)
-        if rate is not None:
-            if not rows:
-                raise ValueError("there are no training rows")
-            weights = weighted / np.float32(rows)
+            for first in range(0, len(order), batch_size):
+                chosen, steps = order[first : first + batch_size], steps + 1
+                _adam_step(state, network.gradient(state[0], x[chosen], y[chosen], random), rate, steps)
+        return np.append(tally, len(order) * np.append([1.0, steps], state))
+
+
+def train_epochs(rows: DataFrame, key: str, n_train: int, network: Network, training: Training) -> Iterator[Epoch]:
+    """Train on ``examples``, of which ``n_train`` are training rows. Stop iterating to stop early."""
+    spark, n_tallies = rows.sparkSession, len(SPLITS) * network.tally_size
+    weights = network.initial_weights(np.random.default_rng(training.seed))
+    state, steps = np.stack([weights, 0 * weights, 0 * weights]), 0.0
+    require_broadcastable(spark, weights.nbytes + state.nbytes, "the weights with their optimizer state")
+    n_slices = math.ceil(n_train / (training.shards * training.slice_rows))
+    places = {"shard": training.shards, "slice": n_slices}
+    placed = rows.withColumns({name: F.pmod(F.xxhash64(key, F.lit(name)), n).cast("int") for name, n in places.items()})
+
+    with cached(placed.repartitionById(training.shards, "shard").sortWithinPartitions("slice", key)) as shards:
+        for number, rate in enumerate([*training.rates, None]):
+            measured, tally = state[0], np.zeros(n_tallies)
+            for index in np.random.default_rng([training.seed, number]).permutation(n_slices).tolist():
+                shared = spark.sparkContext.broadcast((measured, state, steps, (training.seed, number, index)))
+                visit = partial(_visit, network, training.batch_size, rate, shared)
+                sums = sum_over_tasks(shards.where(f"slice = {index}"), visit, n_tallies + 2 + state.size, _FAN_IN)
+                shared.destroy()
+                tally += sums[:n_tallies]
+                if trained := sums[n_tallies]:
+                    steps = float(sums[n_tallies + 1] / trained)
+                    state = (sums[n_tallies + 2 :] / trained).astype(np.float32).reshape(state.shape)
+            if number:
+                log.info("finished epoch %d of %d", number, training.epochs)
+                yield Epoch(number - 1, measured, tally.reshape(len(SPLITS), -1))

@@ -62,12 +62,12 @@ def mark_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def cells(df: DataFrame, columns: Sequence[str], *carried: Column) -> DataFrame:
     """One row per cell: ``position``, the index of its column in ``columns``, and its ``value`` as a double.
 
     Grouping the cells by position profiles any number of columns with one small aggregate.
     """
-    return df.select(F.posexplode(feature_array(columns)).alias("position", "value"))
+    return df.select(*carried, F.posexplode(feature_array(columns)).alias("position", "value"))
 
 
 def name_at(columns: Sequence[str], position: str = "position") -> Column:

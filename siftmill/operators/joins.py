@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField
 
@@ -32,11 +32,20 @@ def _bytes_of(field: StructField) -> str:
     return f"16L + coalesce({payload}, 0)"
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def require_broadcastable(spark: SparkSession, n_bytes: int, what: str) -> None:
+    """Raise unless something that every task needs whole is within ``spark.siftmill.broadcastLimitBytes``."""
+    if n_bytes > _broadcast_limit(spark):
+        raise ValueError(f"every task needs {what}, but {n_bytes} bytes exceed {BROADCAST_LIMIT_SETTING}")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` and tell whether it is within ``spark.siftmill.broadcastLimitBytes``."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     row_bytes = " + ".join(_bytes_of(field) for field in table.schema)
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= _broadcast_limit(table.sparkSession)
 
 
 def salted_join(facts: DataFrame, table: DataFrame, key: str, row_key: Sequence[str], how: str = "left") -> DataFrame:

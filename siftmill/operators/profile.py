@@ -35,11 +35,18 @@ class Spread(NamedTuple):
 
 def summarize(df: DataFrame, numeric: Sequence[str], codes: Sequence[str] = ()) -> dict[str, ColumnSummary]:
     """Summarize columns whose gaps are nulls. Among equally frequent codes the smallest is the mode."""
+    return summarize_with_part(df, numeric, codes, F.lit(False))[0]
+
+
+def summarize_with_part(
+    df: DataFrame, numeric: Sequence[str], codes: Sequence[str], in_part: Column
+) -> tuple[dict[str, ColumnSummary], dict[str, ColumnSummary]]:
+    """From one pass, the summaries of all rows and of those ``in_part``."""
     columns = [*numeric, *codes]
     code = F.when(F.col("position") >= len(numeric), F.col("value")).alias("code")
-    groups = (
-        cells(df, columns)
-        .groupBy("position", code)
+    sides = (
+        cells(df, columns, in_part.alias("in_part"))
+        .groupBy("in_part", "position", code)
         .agg(
             F.count("*").alias("cells"),
             F.count("value").alias("n"),
@@ -48,8 +55,12 @@ def summarize(df: DataFrame, numeric: Sequence[str], codes: Sequence[str] = ())
             F.max("value").alias("high"),
         )
     )
+    merged = [F.sum(name).alias(name) for name in ("cells", "n", "total")]
+    merged += [F.min("low").alias("low"), F.max("high").alias("high")]
+    scoped = sides.withColumn("scope", F.explode(F.expr("IF(in_part, array(0, 1), array(0))")))
+    groups = scoped.groupBy("scope", "position", "code").agg(*merged)
     commonest = F.min(F.when(F.col("code").isNotNull(), F.struct((-F.col("n")).alias("rarity"), "code")))
-    summaries = groups.groupBy("position").agg(
+    summaries = groups.groupBy("scope", "position").agg(
         F.sum("cells"),
         F.sum("n"),
         F.try_divide(F.sum("total"), F.sum("n")),
@@ -58,12 +69,13 @@ def summarize(df: DataFrame, numeric: Sequence[str], codes: Sequence[str] = ())
         commonest.getField("code"),
         F.coalesce(-commonest.getField("rarity"), F.lit(0)),
     )
-    result = dict.fromkeys(columns, ColumnSummary())
-    for position, *values in summaries.collect():
+    results = dict.fromkeys(columns, ColumnSummary()), dict.fromkeys(columns, ColumnSummary())
+    for scope, position, *values in summaries.collect():
         summary = ColumnSummary(*values)
         # Summing can miss a constant by one bit; gaps filled with that mean would make the column vary.
-        result[columns[position]] = summary._replace(mean=summary.low) if summary.low == summary.high else summary
-    return result
+        is_constant = summary.low == summary.high
+        results[scope][columns[position]] = summary._replace(mean=summary.low) if is_constant else summary
+    return results
 
 
 def spreads(df: DataFrame, columns: Sequence[str]) -> dict[str, Spread]:

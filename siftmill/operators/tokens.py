@@ -6,6 +6,8 @@ With a larger table the tokens are exploded and joined, the frequent ones salted
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType
 
-from siftmill.arrays import find_elements, list_lengths, regroup, to_lists
+from siftmill.arrays import Lookup, find_elements, list_lengths, regroup, to_lists
 from siftmill.operators.joins import fits_broadcast, salted_join
 
 
@@ -28,11 +30,12 @@ def translated(spark: SparkSession, tokens: Column, dictionary: pa.Table, unknow
     shared = spark.sparkContext.broadcast([column.combine_chunks() for column in dictionary.columns])
 
     @F.arrow_udf(ArrayType(from_arrow_type(dictionary.schema.types[1])))
-    def translate(lists: pa.Array) -> pa.Array:
-        entries, values = shared.value
-        flat = lists.flatten()
-        found = values.take(pc.index_in(flat, entries))
-        return regroup(pc.coalesce(found, flat if unknown is None else pa.scalar(unknown, values.type)), lists)
+    def translate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        entries, values = Lookup(shared.value[0]), shared.value[1]
+        for lists in batches:
+            places = entries.find(flat := lists.flatten())
+            found = values.take(pa.array(places, mask=places < 0))
+            yield regroup(pc.coalesce(found, flat if unknown is None else pa.scalar(unknown, values.type)), lists)
 
     return translate(tokens)
 
@@ -103,13 +106,14 @@ def _pooled_by_broadcast(
     shared = spark.sparkContext.broadcast((entries, dimensions))
 
     @F.arrow_udf("n_known int, vector array<double>")
-    def pool(rows: pa.Array) -> pa.Array:
-        known_tokens, by_dimension = shared.value
-        owner, index = find_elements(rows, known_tokens)
-        n_known = np.bincount(owner, minlength=len(rows))
-        # One dimension at a time keeps memory proportional to the tokens, however long the texts are.
-        sums = np.stack([np.bincount(owner, values[index], len(rows)) for values in by_dimension])
-        means = (sums / np.maximum(list_lengths(rows) if count_unknown else n_known, 1)).T
-        return pa.StructArray.from_arrays([pa.array(n_known, pa.int32()), to_lists(means)], ["n_known", "vector"])
+    def pool(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known_tokens, by_dimension = Lookup(shared.value[0]), shared.value[1]
+        for rows in batches:
+            owner, index = find_elements(rows, known_tokens)
+            n_known = np.bincount(owner, minlength=len(rows))
+            # One dimension at a time keeps memory proportional to the tokens, however long the texts are.
+            sums = np.stack([np.bincount(owner, values[index], len(rows)) for values in by_dimension])
+            means = (sums / np.maximum(list_lengths(rows) if count_unknown else n_known, 1)).T
+            yield pa.StructArray.from_arrays([pa.array(n_known, pa.int32()), to_lists(means)], ["n_known", "vector"])
 
     return pool(tokens)

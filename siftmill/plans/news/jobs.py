@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from siftmill.functions.labels import binarize_label, category_flags, class_name, threshold_class
 from siftmill.functions.text import split_words
-from siftmill.models.categorizer import Categorizer
+from siftmill.models.categorizer import HASH_BITS, Categorizer
 from siftmill.operators.classes import ClassCounts
 from siftmill.operators.dedupe import keep_first
 from siftmill.operators.metrics import roc_curve, score_metrics
@@ -45,9 +45,13 @@ def _label_code() -> Column:
     return F.when(~_is_in("test"), binarize_label(F.col("label"), CLASSES[0]))
 
 
-def _fit_categorizer(articles: DataFrame, data: Data) -> Categorizer:
+def _fit_categorizer(
+    articles: DataFrame, data: Data, drop_repeats: bool = False, hash_bits: int = HASH_BITS
+) -> Categorizer:
     training = articles.where(_is_training()).withColumn("label", _label_code())
-    return Categorizer.fit(training, "text", read_cleaner(articles.sparkSession, data), CLASSES)
+    if drop_repeats:
+        training = training.select("label", "text").distinct()
+    return Categorizer.fit(training, "text", read_cleaner(articles.sparkSession, data), CLASSES, hash_bits=hash_bits)
 
 
 def _verdict() -> list[Column]:
@@ -132,19 +136,22 @@ def news_encoded_dataset(spark: SparkSession, data: Data, output: str | None = N
     return out.table("articles", encoded, partition_by=["source_file"])
 
 
-def news_submission(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def news_submission(
+    spark: SparkSession, data: Data, output: str | None = None, *, drop_repeats: bool = False, hash_bits: int = HASH_BITS
+) -> DataFrame:
     """Train a fake-news categorizer, check it on the validation file and label the test file.
 
     ``submission.csv`` has one label per test article in file order; the folder ``submission`` holds the same
     lines in pieces. Validation gives ``metrics`` and ``roc_curve``. The job also writes ``predictions``,
     ``null_profile``, ``label_shares``, ``training.json`` and the ``unusable`` training rows. ``model.json``
-    names the folder of the saved categorizer, which ``stream_news_scoring`` can take over.
+    names the folder of the saved categorizer, which ``stream_news_scoring`` can take over. With ``drop_repeats``,
+    training articles with the same text and label count once.
     """
     out = JobOutput(spark, "news_submission", output)
     articles = _articles(spark, data)
     categorizer, _ = in_parallel(
         spark,
-        lambda: _fit_categorizer(articles, data),
+        lambda: _fit_categorizer(articles, data, drop_repeats, hash_bits),
         lambda: out.tables(
             null_profile=null_profile(articles),
             label_shares=value_shares(articles, "source_file", "label"),

@@ -13,6 +13,7 @@ from siftmill.functions.labels import threshold_class
 from siftmill.models.ensembles import forest_importances
 from siftmill.models.logistic import LogisticModel
 from siftmill.operators.columns import code_columns, numeric_columns
+from siftmill.operators.dedupe import drop_copies
 from siftmill.operators.metrics import classification_report, confusion_metrics
 from siftmill.operators.preparation import Preparation, bounds_of, fill_values
 from siftmill.operators.profile import code_shares, null_profile, summarize
@@ -23,10 +24,12 @@ from siftmill.operators.selection import (
     select_by_coefficient,
     select_by_importance,
 )
+from siftmill.plans.policies.claims import ClaimModels
 from siftmill.plans.policies.table import SEED, TEST_SHARE, has_target, prepare, read_policies
 from siftmill.session import in_parallel, local_table
-from siftmill.sources.inputs import Data
-from siftmill.sources.outputs import JobOutput
+from siftmill.sources.inputs import Data, read_input
+from siftmill.sources.outputs import JobOutput, saved_model
+from siftmill.sources.schemas import NEW_POLICIES
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +62,23 @@ def _importance_table(spark: SparkSession, importances: Mapping[str, float]) ->
     return local_table(spark, rows, "feature string, importance double, place int, top_ten boolean, selected boolean")
 
 
+def _fit_stages(
+    matrix: DataFrame, features: Sequence[str], min_coefficient: float
+) -> tuple[dict[int, LogisticModel], dict[str, float]]:
+    """The three ever smaller models, and the forest importances that chose the features of the last."""
+    train = matrix.where(F.col("split") == "train")
+
+    def fit(stage: int, selected: Sequence[str], max_iterations: int) -> LogisticModel:
+        if not selected:
+            raise ValueError(f"no feature is left for stage {stage}")
+        return LogisticModel.fit(train, "id", selected, "target", max_iterations)
+
+    first = fit(1, features, 500)
+    second = fit(2, select_by_coefficient(first.coefficients, min_coefficient), 1000)
+    importances = forest_importances(train, "id", list(second.coefficients), "target")
+    return {1: first, 2: second, 3: fit(3, select_by_importance(importances), 500)}, importances
+
+
 def policy_logistic_selection(
     spark: SparkSession, data: Data, output: str | None = None, *, min_coefficient: float = MIN_COEFFICIENT
 ) -> DataFrame:
@@ -112,7 +132,8 @@ def policy_feature_reduction(
 
     The job writes ``predictions``, and for each stage and split ``metrics`` and ``class_report``. Its choices
     are in ``feature_outcomes``, ``coefficients``, ``importances`` and ``fits.json``. ``null_profile``,
-    ``value_shares`` and the ``unusable`` policies describe the input.
+    ``value_shares`` and the ``unusable`` policies describe the input. The models are saved for
+    ``score_policies_with_saved_models``.
     """
     out = JobOutput(spark, "policy_feature_reduction", output)
     policies, features = read_policies(spark, data)
@@ -125,17 +146,8 @@ def policy_feature_reduction(
             unusable=policies.where(~has_target()),
         ),
     )
-    train = matrix.where(F.col("split") == "train")
-
-    def fit(stage: int, selected: Sequence[str], max_iterations: int) -> LogisticModel:
-        if not selected:
-            raise ValueError(f"no feature is left for stage {stage}")
-        return LogisticModel.fit(train, "id", selected, "target", max_iterations)
-
-    first = fit(1, filtered.kept, 500)
-    second = fit(2, select_by_coefficient(first.coefficients, min_coefficient), 1000)
-    importances = forest_importances(train, "id", list(second.coefficients), "target")
-    stages = {1: first, 2: second, 3: fit(3, select_by_importance(importances), 500)}
+    stages, importances = _fit_stages(matrix, filtered.kept, min_coefficient)
+    out.model("models", ClaimModels(filtered.preparation, list(stages.values())))
 
     scores = (
         F.struct(F.lit(stage).alias("stage"), F.lit(len(m.coefficients)).alias("n_features"), m.score().alias("score"))
@@ -158,3 +170,40 @@ def policy_feature_reduction(
         importances=_importance_table(spark, importances),
     )
     return predictions
+
+
+def policy_claim_scoring(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    filters: FeatureFilters = FeatureFilters(),
+    min_coefficient: float = MIN_COEFFICIENT,
+) -> DataFrame:
+    """Fit and save the three claim models, then score every policy with the reloaded copy and store the ``scores``.
+
+    Policies without a target influence nothing and have the split ``new``. ``scores_before_save`` come from the
+    original models and prove that saving lost nothing.
+    """
+    out = JobOutput(spark, "policy_claim_scoring", output)
+    policies, features = read_policies(spark, data)
+    matrix, filtered = prepare(out, policies, features, test_share, seed, filters)
+    models = ClaimModels(filtered.preparation, list(_fit_stages(matrix, filtered.kept, min_coefficient)[0].values()))
+    before = models.transform(policies).select("id", F.col("scores").alias("scores_before_save"))
+    scored = ClaimModels.load(spark, out.model("models", models)).transform(policies).join(before, "id")
+    placed = scored.join(matrix.select("id", "target", "split"), "id", "left").fillna("new", ["split"])
+    columns = ["id", "target", "split", "features", "scores", "scores_before_save", "predictions"]
+    return out.table("scores", placed.select(*columns))
+
+
+def score_policies_with_saved_models(
+    spark: SparkSession, data: Data, output: str | None = None, *, models: str
+) -> DataFrame:
+    """Score raw policies, which need no target, by the output folder ``models`` of an earlier job alone."""
+    out = JobOutput(spark, "score_policies_with_saved_models", output)
+    if not (folder := saved_model(spark, models, "models")):
+        raise FileNotFoundError(f"{models} holds no saved claim models")
+    policies = drop_copies(read_input(spark, data, NEW_POLICIES), "id")
+    return out.table("scores", ClaimModels.load(spark, folder).transform(policies))

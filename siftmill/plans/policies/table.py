@@ -13,7 +13,7 @@ from siftmill.operators.columns import sentinel_to_null
 from siftmill.operators.dedupe import drop_copies
 from siftmill.operators.selection import FeatureFilters, FilterResult
 from siftmill.operators.splits import stratified_split
-from siftmill.session import materialize
+from siftmill.session import store
 from siftmill.sources.inputs import Data, read_input
 from siftmill.sources.outputs import JobOutput
 from siftmill.sources.schemas import POLICIES
@@ -38,13 +38,13 @@ def read_policies(
 ) -> tuple[DataFrame, list[str]]:
     """One row per policy with nulls for all missing values, and the names of the features that ``choose`` keeps.
 
-    A table that is ``reused`` is checkpointed, so that its copies are shuffled away only once.
+    A table that is ``reused`` is stored, so that its copies are shuffled away only once.
     """
     raw = read_input(spark, data, POLICIES)
     features = choose(features_of(raw))
     chosen = raw.selectExpr("id", "target", *map(quoted, features))
     policies = drop_copies(sentinel_to_null(chosen, ["target", *features]), "id")
-    return materialize(policies) if reused else policies, features
+    return store(policies) if reused else policies, features
 
 
 def prepare(

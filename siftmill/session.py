@@ -60,6 +60,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Compute a wide ``df`` once into a Parquet table in the shared folder, so that readers skip unneeded columns."""
+    df.write.parquet(folder := fresh_folder(df.sparkSession, "table"))
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while an iterative fit reads it. Lost blocks are recomputed."""

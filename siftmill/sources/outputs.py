@@ -31,7 +31,7 @@ class JobOutput:
     """
 
     def __init__(self, spark: SparkSession, job: str, folder: str | None = None) -> None:
-        self.spark = spark
+        self.spark, self.job = spark, job
         self.folder = str(folder).rstrip("/") if folder else fresh_folder(spark, job)
         present = files.list_folder(spark, self.folder)
         if not present:
@@ -69,5 +69,10 @@ class JobOutput:
 
     def saved_model(self, name: str) -> str | None:
         """The folder of the model that was last saved under this name, if there is one."""
-        record = self.path(f"{name}.json")
-        return self.path(files.read_json(self.spark, record)["folder"]) if files.exists(self.spark, record) else None
+        return saved_model(self.spark, self.folder, name)
+
+
+def saved_model(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The folder of the model that a job last saved under this name into its output ``folder``, if there is one."""
+    record = f"{folder}/{name}.json"
+    return f"{folder}/{files.read_json(spark, record)['folder']}" if files.exists(spark, record) else None

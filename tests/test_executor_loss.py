@@ -4,11 +4,12 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from siftmill.functions.text import Cleaner
-from siftmill.models import ensembles
+from siftmill.models import ensembles, skipgram
 from siftmill.models.subword_classifier import train_subword_epochs
+from siftmill.models.training import Training
 from siftmill.operators.metrics import roc_curve
 from siftmill.operators.splits import shuffle
-from siftmill.session import cached
+from siftmill.session import cached, materialize
 from tests.support import rows_of
 
 
@@ -20,6 +21,12 @@ def lose_executors(spark):
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
 
+def materialize_and_lose(df):
+    stored = materialize(df)
+    lose_executors(df.sparkSession)
+    return stored
+
+
 def test_the_simulated_loss_forces_recomputation(spark):
     computed = spark.sparkContext.accumulator(0)
 
@@ -46,7 +53,7 @@ def test_network_training(spark):
     texts = texts.withColumn("split", F.lit("train"))
 
     def train():
-        return train_subword_epochs(texts, "id", "text", Cleaner(), [0.01] * 3)
+        return train_subword_epochs(texts, "id", "text", Cleaner(), Training(0.01, epochs=3, batch_size=50, shards=2))
 
     for interrupted, steady in zip(train(), list(train()), strict=True):
         lose_executors(spark)
@@ -60,11 +67,14 @@ def test_boosting(spark, monkeypatch):
         model = ensembles.Boosting(trees=4, depth=2, rate=0.5, row_share=0.8).fit(rows, "x")
         return model.transform(rows, "x").agg(F.sum(F.col("id") * F.col("score"))).first()[0]
 
-    steady, advance = scores(), ensembles._advance
+    steady = scores()
+    monkeypatch.setattr(ensembles, "materialize", materialize_and_lose)
+    assert np.isclose(scores(), steady, rtol=1e-9)
 
-    def advance_after_a_loss(*arguments):
-        lose_executors(spark)
-        return advance(*arguments)
 
-    monkeypatch.setattr(ensembles, "_advance", advance_after_a_loss)
-    assert np.isclose(scores(), steady, rtol=1e-9)
+def test_skipgram(spark, monkeypatch):
+    sentences = spark.range(50).selectExpr("array(STRING(id % 7), STRING(id % 5), 'x') AS tokens")
+    settings = skipgram.SkipGram(dimensions=4, epochs=2)
+    steady = rows_of(settings.fit(sentences, "tokens"))
+    monkeypatch.setattr(skipgram, "materialize", materialize_and_lose)
+    assert rows_of(settings.fit(sentences, "tokens")) == steady

@@ -1,9 +1,12 @@
 import math
 from dataclasses import replace
+from itertools import combinations
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from siftmill.functions.text import Cleaner
@@ -12,9 +15,11 @@ from siftmill.models.ensembles import Boosting
 from siftmill.models.logistic import LogisticModel
 from siftmill.models.networks import DenseHead, Measures, SequenceNetwork
 from siftmill.models.presence_tree import PresenceTree
-from siftmill.models.shards import sharded
 from siftmill.models.skipgram import SkipGram
 from siftmill.models.subword_classifier import SubwordEpoch, keep_best_checkpoint, train_subword_epochs
+from siftmill.models.training import Training
+from siftmill.operators.joins import BROADCAST_LIMIT_SETTING
+from siftmill.operators.sums import sum_over_tasks
 from siftmill.session import local_table
 from tests.support import pairwise_auc, rows_of
 
@@ -26,15 +31,13 @@ def word_order(spark):
     return spark.range(600).selectExpr("id", "INT(id % 4 = 0) AS label", text, "IF(id < 500, 'train', 'val') AS split")
 
 
-def test_shards_are_summed_through_a_tree(spark):
-    def work(shard, batches):
-        values = [value for batch in batches for value in batch["value"].to_pylist()]
-        return [np.array([len(values), sum(values)]), np.eye(10)[shard]]
+@pytest.mark.parametrize("fan_in", [2, 32])
+def test_tasks_are_summed_through_a_tree(spark, fan_in):
+    def work(batches):
+        values = [value for batch in batches for value in batch["id"].to_pylist()]
+        return [1, len(values), sum(values)]
 
-    with sharded(spark.range(100).withColumn("value", F.col("id")), "id", 100, 1, 10) as shards:
-        for fan_in in (2, 32):
-            sums, visited = shards.total(work, fan_in)
-            assert (sums.tolist(), visited.tolist()) == ([100, 4950], [1] * 10)
+    assert sum_over_tasks(spark.range(100, numPartitions=10), work, 3, fan_in).tolist() == [10, 100, 4950]
 
 
 def test_logistic_regression_reaches_the_minimum(spark):
@@ -89,7 +92,7 @@ def test_dense_head_gradient():
     assert_gradient_matches_slopes(head.gradient(weights, x, y, random), loss, weights)
 
 
-def test_tallies_give_the_exact_measures_of_the_probabilities():
+def test_tallies_give_the_measures_of_the_unrounded_probabilities():
     random = np.random.default_rng(0)
     network = SequenceNetwork(n_ids=20)
     weights = 3 * network.initial_weights(random)
@@ -97,14 +100,17 @@ def test_tallies_give_the_exact_measures_of_the_probabilities():
     scores = network.probabilities(weights, x)
     loss, accuracy = -np.log(np.where(y, scores, 1 - scores)).mean(), ((scores > 0.5) == y).mean()
     train, val = network.tally(weights, x, y, split)
-    assert network.measures(train, balanced=False) == pytest.approx((700, loss, accuracy, pairwise_auc(y, scores)))
+    *exact, auc = network.measures(train, balanced=False)
+    assert exact == pytest.approx([700, loss, accuracy])
+    assert len(set(scores)) == 700 and auc == pytest.approx(pairwise_auc(y, scores), abs=2e-4)
     assert network.measures(val, balanced=False) == Measures(0)
-    assert network.measures(network.tally(weights * np.nan, x, y, split)[0], balanced=True) == Measures(700)
+    with np.errstate(invalid="ignore"):
+        assert network.measures(network.tally(weights * np.nan, x, y, split)[0], balanced=True) == Measures(700)
 
 
 def test_subword_classifier_sees_order_and_learns_nothing_from_other_rows(word_order):
     def last_epoch(table):
-        return list(train_subword_epochs(table, "id", "text", Cleaner(), [0.02] * 4))[-1]
+        return list(train_subword_epochs(table, "id", "text", Cleaner(), Training(0.02, 4, 50, shards=2)))[-1]
 
     epoch = last_epoch(word_order)
     assert (epoch.train.n_rows, epoch.val.n_rows, epoch.val.auc) == (500, 100, 1.0)
@@ -112,6 +118,24 @@ def test_subword_classifier_sees_order_and_learns_nothing_from_other_rows(word_o
     assert np.array_equal(last_epoch(altered.repartition(3)).classifier.weights, epoch.classifier.weights)
 
 
+def test_training_gives_the_same_model_on_any_cluster(word_order, configure, monkeypatch):
+    def weights_with(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        configure("spark.sql.shuffle.partitions", cores)
+        training = Training(0.02, epochs=2, batch_size=20, shards=3, slice_rows=60)
+        *_, epoch = train_subword_epochs(word_order.repartition(cores), "id", "text", Cleaner(), training)
+        assert (epoch.train.n_rows, epoch.val.n_rows) == (500, 100)
+        return epoch.classifier.weights
+
+    assert np.array_equal(weights_with(2), weights_with(13))
+
+
+def test_weights_beyond_the_broadcast_limit_are_refused(word_order, configure):
+    configure(BROADCAST_LIMIT_SETTING, 1000)
+    with pytest.raises(ValueError, match="every task needs the weights"):
+        next(train_subword_epochs(word_order, "id", "text", Cleaner()))
+
+
 def test_training_stops_on_auc_and_keeps_the_lowest_loss():
     saved = []
 
@@ -144,14 +168,33 @@ def test_presence_tree_grows_long_chains_and_learns_exceptions(spark):
     assert predicted.where("label <> prediction").count() == 0
 
 
-def test_boosting_grows_the_trees_asked_for_and_learns_an_interaction(spark):
+def test_presence_tree_learns_four_nested_questions_and_reports_a_lack_of_room(spark, caplog):
+    subsets = [list(words) for size in range(5) for words in combinations("abcd", size)]
+    table = local_table(spark, [(len(words) // 4, words) for words in subsets] * 40, "label int, words array<string>")
+    tree = PresenceTree.fit(table, "words")
+    assert tree.is_complete and len(tree.passes) == 4
+    assert tree.transform(table, "words").where("label <> prediction").count() == 0
+    assert not PresenceTree.fit(table, "words", max_questions=2).is_complete
+    assert "has reached its 2 questions" in caplog.text
+
+
+def test_each_boosted_tree_fits_the_errors_of_those_before_it(spark):
     x = np.random.default_rng(0).normal(size=(1500, 3)) * [1, 1000, 0]
     y = ((x[:, 0] > 0.5) & (x[:, 1] < 0)).astype(int)
     table = local_table(spark, zip(range(1500), y.tolist(), x.tolist()), "id int, label int, x array<double>")
-    model = Boosting(trees=10, depth=3, rate=0.25, feature_share=1.0).fit(table.where("id < 1000"), "x")
-    assert [forest.getNumTrees for forest, _ in model.stages] == [4, 4, 2]
-    assert max(tree.depth for forest, _ in model.stages for tree in forest.trees) <= 3
-    assert pairwise_auc(y[1000:], [score for *_, score in rows_of(model.transform(table, "x"))][1000:]) > 0.98
+    boosted = Boosting(trees=10, depth=3, rate=0.25, feature_share=1.0).fit(table.where("id < 1000"), "x")
+    trees = boosted.model.trees
+    assert len(trees) == 10 and max(tree.depth for tree in trees) <= 3
+    assert pairwise_auc(y[1000:], [score for *_, score in rows_of(boosted.transform(table, "x"))][1000:]) > 0.98
+
+    train = table.where("id < 1000").select("id", array_to_vector("x").alias("_features"))
+    signs, weights, margins = 2 * y[:1000] - 1, 1 / np.bincount(y[:1000])[y[:1000]], np.zeros(1000)
+    for number, (tree, step) in enumerate(zip(trees, boosted.model.treeWeights)):
+        outputs = np.array([row.prediction for row in tree.transform(train).sort("id").collect()])
+        errors = 4 * signs / (1 + np.exp(2 * signs * margins)) if number else signs
+        for value in set(outputs):
+            assert np.average(errors[outputs == value], weights=weights[outputs == value]) == pytest.approx(value)
+        margins += step * outputs
 
 
 def test_boosting_balances_the_labels(spark):
@@ -159,16 +202,16 @@ def test_boosting_balances_the_labels(spark):
     assert Boosting(trees=4, depth=2, rate=0.5).fit(table, "x").transform(table, "x").first().score == 0.5
 
 
-@pytest.mark.parametrize("max_trained_words", [1000, 8])
-def test_skipgram_gives_every_repeated_word_a_vector_near_its_topic(spark, max_trained_words):
+@pytest.mark.parametrize("block_words", [1000, 10])
+def test_skipgram_gives_even_the_rarest_words_vectors_near_their_topic(spark, configure, block_words):
+    configure(BROADCAST_LIMIT_SETTING, 100 * block_words)
     random = np.random.default_rng(0)
-    sentences = [[f"{topic}{n}" for n in random.integers(0, 4, 5)] for topic in "ab" * 200]
-    sentences += [["a0", "a1", "rare", "a2"]] * 30 + [["alone"], ["alone"], ["once", "b0"], [], None]
+    sentences = [[f"{topic}{n}" for n in random.integers(0, 30, 5)] for topic in "ab" * 200]
+    sentences += [["a0", "a1", "rare", "a2"]] * 2 + [["alone"], ["alone"], ["once", "b0"], [], None]
     table = local_table(spark, enumerate(sentences), "id int, tokens array<string>")
-    settings = SkipGram(dimensions=16, max_trained_words=max_trained_words)
-    learned = settings.fit(table, "id", "tokens").collect()
-    vectors = {token: np.array(vector) / math.hypot(*vector) for token, _, vector in learned}
-    assert vectors.keys() == {f"{topic}{n}" for topic in "ab" for n in range(4)} | {"rare", "alone"}
+    settings = SkipGram(dimensions=16, block_words=block_words)
+    vectors = {token: np.array(v) / math.hypot(*v) for token, _, v in settings.fit(table, "tokens").collect()}
+    assert vectors.keys() == {f"{topic}{n}" for topic in "ab" for n in range(30)} | {"rare", "alone"}
     assert np.isfinite(list(vectors.values())).all()
     assert vectors["rare"] @ vectors["a3"] > vectors["rare"] @ vectors["b3"] + 0.3
-    assert replace(settings, min_count=10_000).fit(table, "id", "tokens").count() == 0
+    assert replace(settings, min_count=10_000, epochs=1).fit(table, "tokens").count() == 0
