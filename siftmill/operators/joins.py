@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField
 
 from siftmill.functions.literals import quoted
-from siftmill.session import local_table
+from siftmill.session import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.siftmill.broadcastLimitBytes"
 ROWS_PER_KEY_SETTING = "spark.siftmill.joinRowsPerKey"
@@ -61,12 +61,11 @@ def salted_join(facts: DataFrame, table: DataFrame, key: str, row_key: Sequence[
     sizes = facts.groupBy(F.col(key).alias("_hot_key")).count()
     largest = sizes.where(F.col("count") > rows_per_key).sort(F.desc("count")).limit(MAX_HOT_KEYS)
     parts = largest.selectExpr("_hot_key", f"least(ceil(count / {rows_per_key}), {most_parts}) AS _parts")
-    hot_keys = parts.collect()
-    if not hot_keys:
+    hot = F.broadcast(materialize(parts))
+    if hot.isEmpty():
         return facts.join(table, key, how)
 
     def with_parts(side: DataFrame) -> DataFrame:
-        hot = F.broadcast(local_table(spark, hot_keys, parts.schema))
         return side.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left").fillna(1, ["_parts"])
 
     salted = with_parts(facts).select(*facts.columns, F.pmod(F.xxhash64(*row_key), F.col("_parts")).alias("_salt"))

@@ -137,7 +137,12 @@ def news_encoded_dataset(spark: SparkSession, data: Data, output: str | None = N
 
 
 def news_submission(
-    spark: SparkSession, data: Data, output: str | None = None, *, drop_repeats: bool = False, hash_bits: int = HASH_BITS
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    drop_repeats: bool = False,
+    hash_bits: int = HASH_BITS,
 ) -> DataFrame:
     """Train a fake-news categorizer, check it on the validation file and label the test file.
 

@@ -67,7 +67,8 @@ def test_precision_and_recall_step_once_per_distinct_score(spark, many_slices):
 
 def test_best_learning_rate_is_the_earliest_lowest_of_the_latest_logs(spark):
     early, late = datetime(2024, 3, 1), datetime(2024, 3, 2)
-    sweep = [(0, early, 0.1, 0.2), (0, late, 0.1, 0.9), (1, early, 0.2, 0.5), (2, early, 0.4, 0.5), (3, late, 0.8, math.nan)]
+    sweep = [(0, early, 0.1, 0.2), (0, late, 0.1, 0.9), (1, early, 0.2, 0.5), (2, early, 0.4, 0.5)]
+    sweep.append((3, late, 0.8, math.nan))
     rows = [(1, *row) for row in sweep] + [(2, 0, early, 0.1, 0.3), (2, 1, early, 0.1, 0.1)]
     logs = local_table(spark, rows, "trial_id int, epoch int, logged_at timestamp, learning_rate double, loss double")
     assert rows_of(best_learning_rates(logs)) == [(1, 3, 1, 0.2, 0.5)]

@@ -187,10 +187,11 @@ def test_each_boosted_tree_fits_the_errors_of_those_before_it(spark):
     assert len(trees) == 10 and max(tree.depth for tree in trees) <= 3
     assert pairwise_auc(y[1000:], [score for *_, score in rows_of(boosted.transform(table, "x"))][1000:]) > 0.98
 
-    train = table.where("id < 1000").select("id", array_to_vector("x").alias("_features"))
+    train = table.where("id < 1000").select("id", array_to_vector("x").alias("features"))
     signs, weights, margins = 2 * y[:1000] - 1, 1 / np.bincount(y[:1000])[y[:1000]], np.zeros(1000)
     for number, (tree, step) in enumerate(zip(trees, boosted.model.treeWeights)):
-        outputs = np.array([row.prediction for row in tree.transform(train).sort("id").collect()])
+        predicted = tree.setFeaturesCol("features").setPredictionCol("output").transform(train)
+        outputs = np.array([row.output for row in predicted.sort("id").collect()])
         errors = 4 * signs / (1 + np.exp(2 * signs * margins)) if number else signs
         for value in set(outputs):
             assert np.average(errors[outputs == value], weights=weights[outputs == value]) == pytest.approx(value)
