@@ -49,7 +49,8 @@ def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data: Data, *, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """Tell for each document whether it holds a passage of the benchmark, even with a few words replaced."""
-    return flag_contaminated(_texts(spark, data), read_input(spark, data, BENCHMARK), seeds=seeds).drop("text")
+    docs, benchmark = read_input(spark, data, TEXTS), read_input(spark, data, BENCHMARK)
+    return flag_contaminated(docs, benchmark, seeds=seeds).drop("text")
 
 
 def domain_mixture_rates(

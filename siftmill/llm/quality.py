@@ -25,7 +25,10 @@ from siftmill.operators.sums import sum_over_batches
 from siftmill.session import materialize
 
 # Small letters, capitals, digits, sentence ends, other punctuation of prose, and symbols.
-_BYTE_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".?", ",;:'\"()-", "!#$%&*+/<=>@[]^_{|}~")
+_BYTE_CLASSES = (
+    *(string.ascii_lowercase, string.ascii_uppercase, string.digits),
+    *(".?", ",;:'\"()-", "!#$%&*+/<=>@[]^_{|}~"),
+)
 _IS_IN_CLASS = np.array([[chr(byte) in members for members in _BYTE_CLASSES] for byte in range(256)], float)
 _N_STATISTICS = len(_BYTE_CLASSES) + 7
 _N_WEIGHTS = 2 * _N_STATISTICS + 1

@@ -14,9 +14,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from siftmill.llm.rows import text_of
+from siftmill.operators.joins import require_broadcastable
 from siftmill.sources import files
 
-MAX_VOCABULARY_BYTES = 64 * 2**20
 # How byte-level BPE rank files split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -61,8 +61,9 @@ class Tokenizer:
     def load(cls, spark: SparkSession, path: str) -> Tokenizer:
         """Read a ``.tiktoken``, ``.json`` (tokenizers) or ``.model`` (sentencepiece) file."""
         name, content = PurePosixPath(path), files.read_bytes(spark, path)
-        if name.suffix not in _READERS or len(content) > MAX_VOCABULARY_BYTES:
-            raise ValueError(f"{path} must end in one of {list(_READERS)} and hold at most {MAX_VOCABULARY_BYTES} bytes")
+        if name.suffix not in _READERS:
+            raise ValueError(f"{path} must end in one of {', '.join(_READERS)}")
+        require_broadcastable(spark, len(content), "the vocabulary")
         version = f"{name.stem}@{hashlib.sha256(content).hexdigest()[:8]}"
         return cls(version, name.suffix, spark.sparkContext.broadcast(content))
 

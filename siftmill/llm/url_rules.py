@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from siftmill.llm.rows import column, open_row, text_of, whole_row
 from siftmill.operators.joins import lookup_join
-from siftmill.session import local_table, materialize
+from siftmill.session import materialize
 
 RULES = "tokens array<string>, index_token string, n_blocked bigint, confidence double"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -39,7 +39,8 @@ def url_tokens(url: Column) -> Column:
         return F.transform(words, lambda word: F.concat(F.lit(f"{name}:"), word))
 
     query = F.regexp_extract(url, r"://[^?#]*\?([^#]*)", 1)
-    return F.array_distinct(F.concat(marked("host", host_of(url)), marked("path", path_of(url)), marked("query", query)))
+    words = F.concat(marked("host", host_of(url)), marked("path", path_of(url)), marked("query", query))
+    return F.array_distinct(words)
 
 
 def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def mine_rules(
     n_blocked, n_labelled = (total or 0 for total in baskets.agg(*tallies).first())
     needed = max(min_count, math.ceil(min_support * n_labelled), 1)
     if n_blocked < needed:
-        return local_table(labelled.sparkSession, [], RULES)
+        return baskets.select(F.inline(F.array().cast(f"array<struct<{RULES}>>"))).limit(0)
 
     confidence = (F.col("n_blocked") / F.col("n")).alias("confidence")
     postings = baskets.withColumn("token", F.explode("basket"))
@@ -128,7 +129,7 @@ def filter_urls(
     strongest = F.max(F.struct("confidence", "n_blocked", F.array_join("tokens", " ").alias("tokens"))).alias("mined")
     matched = _matches(baskets, rules).groupBy(F.array_join("basket", " ").alias("words")).agg(strongest)
     parts = pages.select(whole_row(pages), host_of(address), path_of(address), F.array_join(url_tokens(address), " "))
-    parts = parts.toDF("row", "host", "path", "words").withColumn("salt", F.col("row").cast("string"))
+    parts = parts.toDF("row", "host", "path", "words").withColumn("salt", F.xxhash64(F.col("row").cast("string")))
     listed = _listed(F.col("host"), F.col("path"), fixed_rules or {})
     added = {
         "host": F.col("host"),

@@ -51,7 +51,9 @@ def test_sample_has_the_target_shares_and_takes_odd_rows(spark):
     assert row.n_tokens == 100_000 and row.posteriors["small"] > 0.9
 
 
-@pytest.mark.parametrize("rows", [[], [(1, "a b", None)], [(1, None, "en"), (2, "a", "en")], [(1, "", "en"), (2, "", "x")]])
+@pytest.mark.parametrize(
+    "rows", [[], [(1, "a b", None)], [(1, None, "en"), (2, "a", "en")], [(1, "", "en"), (2, "", "x")]]
+)
 def test_tables_with_nothing_to_mix_keep_their_rows(spark, rows):
     docs = documents(spark, rows, COLUMNS)
     mixed = Mixture.fit(docs, DomainClassifier.fit(docs, "lang"), LANGUAGE_WEIGHTS).sample(docs)

@@ -43,7 +43,8 @@ def test_recall_across_shards_and_query_blocks(spark, cluster_pull):
 def test_odd_vectors_and_ties(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [0.0, 1e-300]), (2, [-1e300, 0.0]), (3, [3.0, 4.0]), (3, [4.0, 3.0])]
-    rows += [(None, [1.0, 0.0]), (4, [1.0]), *enumerate(unusable, 10), *((key, [1.0, 2.0, 2.0]) for key in range(20, 90))]
+    rows += [(None, [1.0, 0.0]), (4, [1.0]), *enumerate(unusable, 10)]
+    rows += [(key, [1.0, 2.0, 2.0]) for key in range(20, 90)]
     table = with_clashing_columns(documents(spark, rows, VECTORS), "vector", "rank")
     found = nearest_neighbours(table, table.where("vec_id IN (0, 4, 22) OR vec_id BETWEEN 10 AND 19"), shard_rows=20)
     copies = [(22, rank, key, 1.0) for rank, key in enumerate([20, 21, 23, 24, 25], 1)]

@@ -29,7 +29,8 @@ def model(spark):
 
 def test_character_ngrams_are_counted_within_words(spark):
     counts = count_character_ngrams(documents(spark, [(1, "Ab, ab b 4b"), (2, None)]))
-    assert counts == {" ": 3, " a": 2, " ab": 2, " ab ": 2, "a": 2, "ab": 2, "ab ": 2, " b": 1, " b ": 1, "b": 3, "b ": 3}
+    twice = dict.fromkeys([" a", " ab", " ab ", "a", "ab", "ab "], 2)
+    assert counts == twice | {" ": 3, " b": 1, " b ": 1, "b": 3, "b ": 3}
 
 
 @pytest.mark.parametrize(

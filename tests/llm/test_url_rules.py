@@ -20,7 +20,7 @@ LABELLED = "url string, blocked boolean"
 def test_mined_rules_match_brute_force(spark):
     rng, rows, fitting, blocked = random.Random(0), [], Counter(), Counter()
     for number in range(400):
-        site, ending, page = (rng.choice(words.split()) for words in ("pills news shop wiki", "net biz", "free buy a b"))
+        site, ending, page = map(rng.choice, map(str.split, ["pills news shop wiki", "net biz", "free buy a b"]))
         is_bad = rng.random() < (0.95 if site == "pills" or (ending, page) == ("biz", "free") else 0.1)
         rows.append((f"https://{site}.{ending}/{page}/{number}", is_bad))
         tokens = sorted([f"host:{site}", f"host:{ending}", f"path:{page}"])
