@@ -120,7 +120,8 @@ def _visit(
             for first in range(0, len(order), batch_size):
                 chosen, steps = order[first : first + batch_size], steps + 1
                 _adam_step(state, network.gradient(state[0], x[chosen], y[chosen], random), rate, steps)
-        return np.append(tally, len(order) * np.append([1.0, steps], state))
+        state *= len(order)
+        return np.concatenate([tally, len(order), len(order) * steps, state], axis=None, dtype=np.float32)
 
 
 def train_epochs(rows: DataFrame, key: str, n_train: int, network: Network, training: Training) -> Iterator[Epoch]:

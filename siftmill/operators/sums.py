@@ -17,15 +17,19 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """The sum of the ``size`` numbers that ``work`` makes of each partition's batches; zeros without a partition.
 
-    Spark adds them in a tree, in which no process receives much more than ``fan_in`` arrays.
+    Spark adds them as doubles in a tree, in which no process receives much more than ``fan_in`` arrays.
     """
 
     def as_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"numbers": [np.asarray(work(filter(len, batches)), np.float64).tobytes()]})
+        numbers = np.asarray(work(filter(len, batches)))
+        yield pa.record_batch({"numbers": [numbers.tobytes()], "kind": [numbers.dtype.str]})
 
-    arrays = df.mapInArrow(as_row, "numbers binary").rdd.map(lambda row: np.frombuffer(row.numbers))
+    def add(left: np.ndarray | None, right: np.ndarray | None) -> np.ndarray | None:
+        return right if left is None else left if right is None else np.add(left, right, dtype=np.float64)
+
+    arrays = df.mapInArrow(as_row, "numbers binary, kind string").rdd.map(lambda row: np.frombuffer(*row))
     depth = math.ceil(math.log(max(arrays.getNumPartitions(), 2), fan_in))
-    return np.zeros(size) + arrays.treeAggregate(0.0, np.add, np.add, depth)
+    return add(np.zeros(size), arrays.treeAggregate(None, add, add, depth))
 
 
 def sum_over_batches(df: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
