@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from siftmill.llm import blocks
 from siftmill.llm.blocks import Layout
-from siftmill.llm.ragged import ranges, scramble
+from siftmill.llm.ragged import run_bounds, scramble
 from siftmill.llm.rows import column, text_of
 
 
@@ -54,7 +54,7 @@ def backoff_scores(
     layout = Layout.of(*tables)
     model = _Model(order, backoff, min(layout.n_blocks, 2 ** (64 - blocks.KEY_BITS) // (order + 1)), corpus is None)
     ngrams = [layout.blocks(table).applyInArrow(lambda block: model.count(block), blocks.COUNTS) for table in tables]
-    joined = layout.blocks(tables[0]).cogroup(blocks.join_totals(layout, ngrams[0], ngrams[-1]))
+    joined = layout.blocks(tables[0]).cogroup(blocks.join_totals(layout, *ngrams))
     sums = StructType.fromDDL("n_words bigint, log_score double, n_backoffs bigint")
     schema = StructType([tables[0].schema["id"], *sums])
     scored = joined.applyInArrow(lambda block, totals: model.score(block, totals), schema)
@@ -81,44 +81,49 @@ class _Model:
     leave_own_out: bool
 
     def count(self, block: pa.Table) -> pa.Table:
-        ngrams = self._ngrams(*_hashed_words(block["text"]))
-        return pa.concat_tables(blocks.count_rows(block, addresses) for _, addresses in ngrams)
+        words, rows = _hashed_words(block["text"])
+        # The address 0 is that of the empty n-gram, which counts all words.
+        tables = [blocks.count_rows(block, np.zeros(1, np.uint64), np.array([len(words)]))]
+        for _, addresses in self._ngrams(words, rows):
+            tables.append(blocks.count_rows(block, *np.unique(addresses, return_counts=True)))
+        return pa.concat_tables(tables)
 
     def score(self, block: pa.Table, joined: pa.Table) -> pa.Table:
         words, rows = _hashed_words(block["text"])
-        counts = self._counts(words, rows, blocks.read_totals(joined))
-        (_, all_words), (_, contexts) = next(counts), next(counts)
-        scores, backed_off = np.maximum(contexts, self.backoff) / np.maximum(all_words, 1), contexts == 0
-        for ends, seen in counts:
-            backed_off[ends] = unseen = seen[ends] == 0
-            scores[ends] = np.where(unseen, self.backoff * scores[ends], seen[ends] / np.maximum(contexts[ends - 1], 1))
-            contexts = seen
-        return pa.table(
-            {
-                "id": block["id"],
-                "n_words": np.bincount(rows, minlength=len(block)),
-                "log_score": np.bincount(rows, np.log(scores), len(block)).astype(float),
-                "n_backoffs": np.bincount(rows[backed_off], minlength=len(block)),
-            }
-        )
+        n_words, orders = np.bincount(rows, minlength=len(block)), joined["part"].to_numpy() // self.parts_per_order
+        # For each word, the count of the n-gram that ends at it; so far of the empty one.
+        counts = np.repeat(blocks.read_totals(joined.filter(orders == 0)) - n_words * self.leave_own_out, n_words)
+        scores, backed_off = 1 / np.maximum(counts, 1), np.zeros(len(words), bool)
+        for n, (fits, addresses) in enumerate(self._ngrams(words, rows), 1):
+            contexts = np.roll(counts, min(n - 1, 1))
+            counts[fits] = self._counts(addresses, rows[fits], blocks.read_totals(joined.filter(orders == n)))
+            np.copyto(backed_off, counts == 0, where=fits)
+            np.multiply(scores, self.backoff, out=scores, where=fits)
+            scores = np.where(fits & ~backed_off, counts / np.maximum(contexts, 1), scores)
+        log_scores = np.bincount(rows, np.log(scores), len(block)).astype(float)
+        n_backoffs = np.bincount(rows[backed_off], minlength=len(block))
+        return pa.table({"id": block["id"], "n_words": n_words, "log_score": log_scores, "n_backoffs": n_backoffs})
 
     def _ngrams(self, words: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each order from 0, whose one n-gram counts all words: where its n-grams end, and their addresses."""
-        places, hashes = ranges(1, np.bincount(rows)), np.ones_like(words)
-        for n in range(self.order + 1):
-            ends = np.flatnonzero(places >= n)
-            yield ends, blocks.addresses_of(hashes[ends], self.parts_per_order, n * self.parts_per_order)
-            hashes = scramble(np.roll(hashes, 1) + words)
-
-    def _counts(
-        self, words: np.ndarray, rows: np.ndarray, totals: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each order from 0: where its n-grams end, and for every word the count of the one that ends there."""
-        for ends, addresses in self._ngrams(words, rows):
-            distinct, entries = np.unique(addresses, return_inverse=True)
-            counts = np.zeros(len(words), np.int64)
-            counts[ends], totals = totals[entries], totals[len(distinct) :]
-            if self.leave_own_out:
-                _, pairs, own = np.unique(rows[ends] * len(distinct) + entries, return_inverse=True, return_counts=True)
-                counts[ends] -= own[pairs]
-            yield ends, counts
+        """For each order: at which words an n-gram ends that fits into its document, and the addresses of those."""
+        hashes = words
+        for n in range(1, self.order + 1):
+            fits = np.zeros(len(words), bool)
+            fits[n - 1 :] = rows[n - 1 :] == rows[: max(len(rows) - n + 1, 0)]
+            if n > 1:
+                hashes = scramble(np.roll(hashes, 1)) + words
+            yield fits, blocks.addresses_of(hashes[fits], self.parts_per_order, n * self.parts_per_order)
+
+    def _counts(self, addresses: np.ndarray, rows: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """For every occurrence of an address its total, less those in its own row if they are left out."""
+        order = np.argsort(addresses)
+        entries = np.zeros(len(order), np.int64)
+        entries[run_bounds(addresses[order])[1:-1]] = 1
+        found = totals[np.cumsum(entries, out=entries)]
+        if self.leave_own_out:
+            order = np.sort(entries << 32 | order) & (2**32 - 1)
+            own = np.diff(run_bounds(entries, rows[order]))
+            found -= np.repeat(own, own)
+        counts = np.empty_like(found)
+        counts[order] = found
+        return counts

@@ -56,35 +56,37 @@ class Layout:
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Write integers at seven bits to the byte, the top bit ending each, and cut them into rows at ``bounds``."""
     rest = values.astype(np.uint64)
-    sizes = np.ones(len(rest), np.uint8)
-    for bits in range(7, int(rest.max(initial=0)).bit_length(), 7):
-        sizes += rest >= 1 << bits
-    offsets = bounds_of(sizes)
-    data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
-    while len(rest):
-        data[places] = rest.astype(np.uint8) & 127
-        longer = rest > 127
-        rest, places = rest[longer] >> 7, places[longer] + 1
-    data[offsets[1:] - 1] |= 128
-    return to_binary(data, offsets[bounds])
+    widest = max(math.ceil(int(rest.max(initial=0)).bit_length() / 7), 1)
+    digits, is_used = np.empty((len(rest), widest), np.uint8), np.empty((len(rest), widest), bool)
+    sizes, goes_on = np.zeros(len(rest), np.uint8), True
+    for place in range(widest):
+        is_used[:, place] = goes_on
+        sizes += goes_on
+        goes_on = rest > 127
+        digits[:, place] = rest.astype(np.uint8) & 127 | ~goes_on * np.uint8(128)
+        rest >>= 7
+    return to_binary(digits[is_used], bounds_of(sizes)[bounds])
 
 
 def unpack(rows: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The integers and the bounds that ``pack`` was given."""
     data, offsets = from_binary(rows)
-    ends = np.flatnonzero(data > 127)
-    sizes = np.diff(ends, prepend=-1)
-    values = (data[ends] & 127).astype(np.int64)
-    longer = np.flatnonzero(sizes > 1)
-    for back in range(1, sizes.max(initial=0)):
-        values[longer] = values[longer] << 7 | data[ends[longer] - back]
-        longer = longer[sizes[longer] > back + 1]
-    return values, np.searchsorted(ends, offsets)
+    starts = np.flatnonzero(np.append(True, data > 127))
+    digits = data[starts[:-1]]
+    values, longer, place = (digits & 127).astype(np.int64), np.flatnonzero(digits < 128), 1
+    while len(longer):
+        # As long as all values go on, a slice reaches them much faster than their indices do.
+        chosen = slice(len(values)) if len(longer) == len(values) else longer
+        digits = data[place:][starts[chosen]]
+        values[chosen] |= (digits & 127).astype(np.int64) << 7 * place
+        longer, place = longer[digits < 128], place + 1
+    return values, np.searchsorted(starts, offsets)
 
 
 def addresses_of(hashes: np.ndarray, n_parts: int, first_part: int = 0) -> np.ndarray:
     """Turn well-mixed hashes into addresses: a partition in the high bits, and a key within it in the low bits."""
-    return ((hashes >> KEY_BITS) % n_parts + first_part) << KEY_BITS | hashes & (2**KEY_BITS - 1)
+    parts = ((hashes >> KEY_BITS) * n_parts >> 64 - KEY_BITS) + first_part
+    return parts << KEY_BITS | hashes & (2**KEY_BITS - 1)
 
 
 def parts_of(addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,29 +110,38 @@ def unpack_keys(rows: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds)), bounds
 
 
-def count_rows(block: pa.Table, addresses: np.ndarray) -> pa.Table:
-    """Add up the occurrences of addresses in a block, as rows of the schema ``COUNTS``."""
-    distinct, counts = np.unique(addresses, return_counts=True)
-    parts, bounds = parts_of(distinct)
-    number = pa.repeat(block["block"][0], len(parts))
-    return pa.table(
-        {"part": parts, "block": number, "gaps": pack_keys(distinct, bounds), "counts": pack(counts, bounds)}
-    )
+def count_rows(block: pa.Table, addresses: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """A block's counts of distinct addresses, which must be ascending, as rows of the schema ``COUNTS``."""
+    parts, bounds = parts_of(addresses)
+    packed = {"gaps": pack_keys(addresses, bounds), "counts": pack(counts, bounds)}
+    return pa.table({"part": parts, "block": pa.repeat(block["block"][0], len(parts))} | packed)
 
 
-def _join_partition(wanted: pa.Table, counted: pa.Table) -> pa.Table:
-    table_keys, entries = np.unique(unpack_keys(counted["gaps"])[0], return_inverse=True)
-    table_counts = np.bincount(entries, unpack(counted["counts"])[0], len(table_keys) + 1).astype(np.int64)
+def _join_partition(wanted: pa.Table, counted: pa.Table | None = None) -> pa.Table:
     keys, bounds = unpack_keys(wanted["gaps"])
-    places = np.searchsorted(table_keys, keys)
-    totals = np.where(np.append(table_keys, -1)[places] == keys, table_counts[places], 0)
-    return wanted.select(["block", "part"]).append_column("totals", pack(totals, bounds))
-
-
-def join_totals(layout: Layout, wanted: DataFrame, counted: DataFrame) -> GroupedData:
-    """Sum ``counted`` into a hash-partitioned count table, left-join ``wanted`` to it, and group that by block."""
-    partitions = layout.grouped(wanted, "part").cogroup(layout.grouped(counted, "part"))
-    return layout.grouped(partitions.applyInArrow(_join_partition, _TOTALS), "block")
+    if counted is None:
+        counts = unpack(wanted["counts"])[0]
+    else:
+        counts = np.concatenate([np.zeros_like(keys), unpack(counted["counts"])[0]])
+        keys = np.concatenate([keys, unpack_keys(counted["gaps"])[0]])
+    order = np.argsort(keys)
+    runs = run_bounds(keys[order])
+    count_table = np.diff(bounds_of(counts[order])[runs])
+    counts[order] = np.repeat(count_table, np.diff(runs))
+    return wanted.select(["block", "part"]).append_column("totals", pack(counts[: bounds[-1]], bounds))
+
+
+def join_totals(layout: Layout, wanted: DataFrame, counted: DataFrame | None = None) -> GroupedData:
+    """Sum ``counted`` into a hash-partitioned count table, left-join ``wanted`` to it, and group that by block.
+
+    Without ``counted``, the table is the sum of ``wanted`` itself.
+    """
+    partitions = layout.grouped(wanted, "part")
+    if counted is None:
+        joined = partitions.applyInArrow(lambda rows: _join_partition(rows), _TOTALS)
+    else:
+        joined = partitions.cogroup(layout.grouped(counted, "part")).applyInArrow(_join_partition, _TOTALS)
+    return layout.grouped(joined, "block")
 
 
 def read_totals(joined: pa.Table) -> np.ndarray:

@@ -8,7 +8,8 @@ import pyarrow as pa
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where each sequence starts, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    bounds = np.concatenate([[0], sizes], dtype=np.int64)
+    return np.cumsum(bounds, out=bounds)
 
 
 def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:

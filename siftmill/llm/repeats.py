@@ -69,7 +69,7 @@ def remove_repeats(
     layout = Layout.of(rows)
     search = _Search(min_bytes, layout.n_blocks, crowd, whole_characters)
     anchors = layout.blocks(rows).applyInArrow(lambda block: search.count_anchors(block), blocks.COUNTS)
-    counted = layout.blocks(rows).cogroup(blocks.join_totals(layout, anchors, anchors))
+    counted = layout.blocks(rows).cogroup(blocks.join_totals(layout, anchors))
     sent = counted.applyInArrow(lambda block, totals: search.send_stretches(block, totals), _SENT)
     verdicts = layout.grouped(sent, "part").applyInArrow(lambda part: search.judge_stretches(part), _VERDICTS)
     judged = layout.blocks(rows).cogroup(layout.grouped(verdicts, "block"))
@@ -86,7 +86,7 @@ class _Search:
     whole_characters: bool
 
     def count_anchors(self, block: pa.Table) -> pa.Table:
-        return blocks.count_rows(block, self._stretches(block)[1]["anchor"])
+        return blocks.count_rows(block, *np.unique(self._stretches(block)[1]["anchor"], return_counts=True))
 
     def send_stretches(self, block: pa.Table, totals: pa.Table) -> pa.Table:
         data, stretches = self._stretches(block)
