@@ -25,6 +25,8 @@ KEY_BITS = 40
 COUNTS = "part int, block int, gaps binary, counts binary"
 _TOTALS = "block int, part int, totals binary"
 _ROW_BYTES = 64
+# A byte of text costs far more here than in an ordinary shuffle, so tasks are smaller than usual.
+_TASKS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,8 @@ class Layout:
         size = max(df.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0 for df in corpora)
         block_bytes = int(spark.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
         n_blocks = max(math.ceil(size / block_bytes), spark.sparkContext.defaultParallelism)
-        return cls(n_blocks, min(n_blocks, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        most_tasks = _TASKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return cls(n_blocks, min(n_blocks, most_tasks))
 
     def blocks(self, docs: DataFrame) -> GroupedData:
         """Deal rows with ``id`` and ``text`` into blocks. A query shuffles them once, however often it reads them."""
