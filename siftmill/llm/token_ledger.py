@@ -13,7 +13,6 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,8 +68,8 @@ class TokenLedger:
         folder = f"{self.folder}/{record['folder']}"
 
         self._bookings(counts).write.parquet(f"{folder}/entries")
-        retractions = self._retractions(commits, self._read("entries", _ENTRIES, [record]), deleted)
         if commits:
+            retractions = self._retractions(commits, self._read("entries", _ENTRIES, [record]), deleted)
             retractions.write.parquet(f"{folder}/entries", mode="append")
         signed = [F.col("sign").alias("n_docs"), (F.col("sign") * F.col("n_tokens")).alias("n_tokens")]
         changes = self._read("entries", _ENTRIES, [record]).select(*GROUPS, *signed)
@@ -95,13 +94,13 @@ class TokenLedger:
 
     def _retractions(self, commits: Sequence[dict], booked: DataFrame, deleted: DataFrame | None) -> DataFrame:
         """Entries that cancel whatever stands for the documents that a batch books anew or deletes."""
-        history = self._read("entries", _ENTRIES, commits)
-        touched = [history.join(booked, ["doc_id", "tokenizer"], "semi")]
-        if deleted is not None:
-            gone = deleted.select("doc_id").distinct()
-            touched = [touched[0].join(gone, "doc_id", "anti"), history.join(gone, "doc_id", "semi")]
-        standing = reduce(DataFrame.unionByName, touched).groupBy(*_BOOKING).agg((-F.sum("sign")).alias("sign"))
-        return standing.where("sign != 0")
+        gone = (booked.limit(0) if deleted is None else deleted).select("doc_id").distinct()
+        # Parquet's statistics then skip all earlier entries if a batch brings only new, higher ids.
+        first, last = booked.select("doc_id").union(gone).agg(F.min("doc_id"), F.max("doc_id")).first()
+        history = self._read("entries", _ENTRIES, commits).where(F.col("doc_id").between(first, last))
+        revised = history.join(booked, ["doc_id", "tokenizer"], "semi").join(gone, "doc_id", "anti")
+        standing = revised.unionByName(history.join(gone, "doc_id", "semi")).groupBy(*_BOOKING)
+        return standing.agg((-F.sum("sign")).alias("sign")).where("sign != 0")
 
     def _commits(self) -> list[dict]:
         names = files.list_folder(self.spark, f"{self.folder}/commits")
