@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,12 @@ def sum_over_tasks(
     def add(left: np.ndarray | None, right: np.ndarray | None) -> np.ndarray | None:
         return right if left is None else left if right is None else np.add(left, right, dtype=np.float64)
 
-    arrays = df.mapInArrow(as_row, "numbers binary, kind string").rdd.map(lambda row: np.frombuffer(*row))
-    depth = math.ceil(math.log(max(arrays.getNumPartitions(), 2), fan_in))
-    return add(np.zeros(size), arrays.treeAggregate(None, add, add, depth))
+    rows = df.mapInArrow(as_row, "numbers binary, kind string")
+    depth = math.ceil(math.log(max(df.rdd.getNumPartitions(), 2), fan_in))
+    if depth == 1:
+        # The same sum, without the second set of Python workers that a tree would start on every executor.
+        return reduce(add, map(np.frombuffer, *rows.toArrow().to_pydict().values()), np.zeros(size))
+    return add(np.zeros(size), rows.rdd.map(lambda row: np.frombuffer(*row)).treeAggregate(None, add, add, depth))
 
 
 def sum_over_batches(df: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
