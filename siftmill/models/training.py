@@ -31,6 +31,7 @@ log = logging.getLogger(__name__)
 SPLITS = ("train", "val")
 _MOMENTUM, _DECAY, _EPSILON = 0.9, 0.999, 1e-7
 _FAN_IN = 8
+_WEIGHTS_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
@@ -95,33 +96,38 @@ def layers(weights: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> list[np.nd
 
 def _adam_step(state: np.ndarray, gradient: np.ndarray, rate: float, step: float) -> None:
     """Update ``state``: the weights, and the running means of their gradients and of the squares of those."""
-    weights, mean, square = state
+    rate *= math.sqrt(1 - _DECAY**step) / (1 - _MOMENTUM**step)
     # The tiny offset keeps the averages of idle weights out of the subnormal range, where arithmetic is slow.
     gradient += 1e-15
-    mean += (1 - _MOMENTUM) * (gradient - mean)
-    square *= _DECAY
-    square += (1 - _DECAY) * np.square(gradient, out=gradient)
-    weights -= rate * math.sqrt(1 - _DECAY**step) / (1 - _MOMENTUM**step) * mean / (np.sqrt(square) + _EPSILON)
+    for first in range(0, len(gradient), _WEIGHTS_AT_ONCE):
+        some = slice(first, first + _WEIGHTS_AT_ONCE)
+        weights, mean, square = state[:, some]
+        mean += (1 - _MOMENTUM) * (gradient[some] - mean)
+        square += (1 - _DECAY) * (np.square(gradient[some]) - square)
+        weights -= rate * mean / (np.sqrt(square) + _EPSILON)
 
 
 def _visit(
     network: Network, batch_size: int, rate: float | None, shared: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> np.ndarray:
     """A slice's tally, its number of training rows, and that number times the steps and the state after them."""
-    measured, state, steps, seed = shared.value
-    tally, state, order = np.zeros((len(SPLITS), network.tally_size)), state.copy(), []
+    measured, start, steps, seed = shared.value
+    result = np.zeros(len(SPLITS) * network.tally_size + 2 + start.size, np.float32)
+    tally, progress, state = layers(result, [(len(SPLITS), network.tally_size), (2,), start.shape])
+    if not (batches := list(batches)):
+        return result
+    rows = pa.concat_batches(batches)
+    x, y, split = to_matrix(rows["x"]), rows["y"].to_numpy(), rows["split"].to_numpy()
+    random = np.random.default_rng([*seed, rows["shard"][0].as_py()])
     with np.errstate(over="ignore", invalid="ignore"):
-        if batches := list(batches):
-            rows = pa.concat_batches(batches)
-            x, y, split = to_matrix(rows["x"]), rows["y"].to_numpy(), rows["split"].to_numpy()
-            random = np.random.default_rng([*seed, rows["shard"][0].as_py()])
-            tally = network.tally(measured, x, y, split)
-            order = random.permutation(np.flatnonzero(split == 0)) if rate is not None else []
-            for first in range(0, len(order), batch_size):
-                chosen, steps = order[first : first + batch_size], steps + 1
-                _adam_step(state, network.gradient(state[0], x[chosen], y[chosen], random), rate, steps)
+        tally[:], state[:] = network.tally(start[0] if measured is None else measured, x, y, split), start
+        order = random.permutation(np.flatnonzero(split == 0)) if rate is not None else []
+        for first in range(0, len(order), batch_size):
+            chosen, steps = order[first : first + batch_size], steps + 1
+            _adam_step(state, network.gradient(state[0], x[chosen], y[chosen], random), rate, steps)
+        progress[:] = len(order), len(order) * steps
         state *= len(order)
-        return np.concatenate([tally, len(order), len(order) * steps, state], axis=None, dtype=np.float32)
+    return result
 
 
 def train_epochs(rows: DataFrame, key: str, n_train: int, network: Network, training: Training) -> Iterator[Epoch]:
@@ -138,14 +144,17 @@ def train_epochs(rows: DataFrame, key: str, n_train: int, network: Network, trai
         for number, rate in enumerate([*training.rates, None]):
             measured, tally = state[0], np.zeros(n_tallies)
             for index in np.random.default_rng([training.seed, number]).permutation(n_slices).tolist():
-                shared = spark.sparkContext.broadcast((measured, state, steps, (training.seed, number, index)))
-                visit = partial(_visit, network, training.batch_size, rate, shared)
-                sums = sum_over_tasks(shards.where(f"slice = {index}"), visit, n_tallies + 2 + state.size, _FAN_IN)
+                # The last pass only measures, and the first slice of an epoch starts from the measured weights.
+                start, earlier = state if rate is not None else state[:1], measured if tally.any() else None
+                shared = spark.sparkContext.broadcast((earlier, start, steps, (training.seed, number, index)))
+                visit, size = partial(_visit, network, training.batch_size, rate, shared), n_tallies + 2 + start.size
+                with np.errstate(over="ignore", invalid="ignore"):
+                    sums = sum_over_tasks(shards.where(f"slice = {index}"), visit, size, _FAN_IN, np.float32)
                 shared.destroy()
                 tally += sums[:n_tallies]
                 if trained := sums[n_tallies]:
-                    steps = float(sums[n_tallies + 1] / trained)
-                    state = (sums[n_tallies + 2 :] / trained).astype(np.float32).reshape(state.shape)
+                    sums /= trained
+                    steps, state = float(sums[n_tallies + 1]), sums[n_tallies + 2 :].reshape(state.shape)
             if number:
                 log.info("finished epoch %d of %d", number, training.epochs)
                 yield Epoch(number - 1, measured, tally.reshape(len(SPLITS), -1))

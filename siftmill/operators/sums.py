@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,26 +13,31 @@ FAN_IN = 32
 
 
 def sum_over_tasks(
-    df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int, fan_in: int = FAN_IN
+    df: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    size: int,
+    fan_in: int = FAN_IN,
+    dtype: type = np.float64,
 ) -> np.ndarray:
     """The sum of the ``size`` numbers that ``work`` makes of each partition's batches; zeros without a partition.
 
-    Spark adds them as doubles in a tree, in which no process receives much more than ``fan_in`` arrays.
+    Spark adds them in a tree, in which no process receives much more than ``fan_in`` arrays.
     """
 
     def as_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = np.asarray(work(filter(len, batches)))
-        yield pa.record_batch({"numbers": [numbers.tobytes()], "kind": [numbers.dtype.str]})
+        numbers = pa.py_buffer(np.ascontiguousarray(work(filter(len, batches)), dtype))
+        offsets = pa.py_buffer(np.array([0, numbers.size], np.int32))
+        yield pa.record_batch({"numbers": pa.Array.from_buffers(pa.binary(), 1, [None, offsets, numbers])})
 
-    def add(left: np.ndarray | None, right: np.ndarray | None) -> np.ndarray | None:
-        return right if left is None else left if right is None else np.add(left, right, dtype=np.float64)
-
-    rows = df.mapInArrow(as_row, "numbers binary, kind string")
+    rows, total = df.mapInArrow(as_row, "numbers binary"), np.zeros(size, dtype)
     depth = math.ceil(math.log(max(df.rdd.getNumPartitions(), 2), fan_in))
-    if depth == 1:
-        # The same sum, without the second set of Python workers that a tree would start on every executor.
-        return reduce(add, map(np.frombuffer, *rows.toArrow().to_pydict().values()), np.zeros(size))
-    return add(np.zeros(size), rows.rdd.map(lambda row: np.frombuffer(*row)).treeAggregate(None, add, add, depth))
+    if depth > 1:
+        arrays = rows.rdd.map(lambda row: np.frombuffer(row.numbers, dtype))
+        return total + arrays.treeAggregate(0, np.add, np.add, depth)
+    # The same sum, without the second set of Python workers that a tree would start on every executor.
+    for numbers in rows.toArrow()["numbers"]:
+        total += np.frombuffer(numbers.as_buffer(), dtype)
+    return total
 
 
 def sum_over_batches(df: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
