@@ -16,10 +16,10 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from siftmill.arrays import to_matrix
+from siftmill.arrays import list_lengths, to_matrix
 from siftmill.llm.rows import column
 from siftmill.operators.ordering import top_rows
 
@@ -31,14 +31,16 @@ class CollisionSearch:
     """The settings of a search.
 
     Windows reach ``width`` times the radius to either side. The radius starts at ``first_radius`` and grows by up
-    to ``ratio`` until it holds the k nearest vectors found. ``recall`` is the chance with which a vector right at
+    to ``ratio`` until it holds the k nearest vectors found. To learn how far it has to grow, each step also
+    verifies the ``scouts`` vectors with the most collisions. ``recall`` is the chance with which a vector right at
     the radius passes the collision threshold; nearer ones pass more often.
     """
 
     n_projections: int = 160
     width: float = 1.4
-    first_radius: float = 0.3
-    ratio: float = 1.5
+    first_radius: float = 0.5
+    ratio: float = 3.0
+    scouts: int = 50
     recall: float = 0.98
     seed: int = 0
 
@@ -64,13 +66,14 @@ class CollisionIndex:
         self.vectors, self.norms = _rescaled(vectors)
         self.directions = np.random.default_rng(settings.seed).normal(size=(settings.n_projections, vectors.shape[1]))
         self.reach = np.linalg.norm(self.directions, axis=1).max()
-        projected = self.directions @ self.vectors.T / self.norms
-        order = projected.argsort(axis=1)
-        self.ranks = np.empty(order.shape, np.min_scalar_type(len(ids)))
-        np.put_along_axis(self.ranks, order, np.arange(len(ids))[None], axis=1)
         # The arrays lie end to end, each shifted clear of the others, so that one binary search serves them all.
         self.shifts = 4 * self.reach * np.arange(settings.n_projections)
-        self.sorted = (np.take_along_axis(projected, order, axis=1) + self.shifts[:, None]).ravel()
+        arrays = self.directions @ self.vectors.T
+        self.sorted, self.ranks = arrays.ravel(), np.empty(arrays.shape, np.min_scalar_type(len(ids)))
+        for projected, ranks, shift in zip(arrays, self.ranks, self.shifts):
+            projected /= self.norms
+            order = projected.argsort()
+            projected[:], ranks[order] = projected[order] + shift, np.arange(len(ids))
 
     def collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
         """In how many of the windows around a query's projections each vector lies."""
@@ -89,7 +92,9 @@ class CollisionIndex:
         centres, radius = self.directions @ query / norm, self.settings.first_radius
         pending, ids, scores = self.ids != query_id, self.ids[:0], np.zeros(0)
         while pending.any():
-            rows = np.flatnonzero(pending & (self.collisions(centres, radius) >= self.threshold))
+            counts = self.collisions(centres, radius)
+            enough = min(self.threshold, np.sort(counts)[-self.settings.scouts :][0])
+            rows = np.flatnonzero(pending & (counts >= enough))
             pending[rows] = False
             cosines = np.einsum("id,d->i", self.vectors[rows], query) / (self.norms[rows] * norm)
             ids, scores = _best(np.append(ids, self.ids[rows]), np.append(scores, cosines), k)
@@ -110,11 +115,26 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return ids[rows], scores[rows]
 
 
+def _answer(shard: pa.Table, block: pa.Table, k: int, settings: CollisionSearch) -> pa.Table:
+    """Search a shard for a block of queries, with an index for each length of vector."""
+
+    def of_length(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
+        table = table.filter(list_lengths(table["vector"]) == length)
+        return table["id"].to_numpy(), to_matrix(table["vector"].combine_chunks())
+
+    answers = [_ANSWERS.empty_table()]
+    for length in np.intersect1d(list_lengths(shard["vector"]), list_lengths(block["vector"])):
+        index, (query_ids, vectors) = CollisionIndex(*of_length(shard, length), settings), of_length(block, length)
+        ids, scores = zip(*(index.search(*query, k) for query in zip(query_ids, *_rescaled(vectors))))
+        found = [np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)]
+        answers.append(pa.table(found, schema=_ANSWERS))
+    return pa.concat_tables(answers)
+
+
 def _usable(df: DataFrame, key: str, vector: str) -> DataFrame:
     rows = df.select(column(key).cast("bigint").alias("id"), column(vector).alias("vector"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
-    usable = rows.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
-    return usable.withColumn("n_dimensions", F.array_size("vector"))
+    return rows.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
 
 
 def nearest_neighbours(
@@ -140,25 +160,24 @@ def nearest_neighbours(
     n_shards = max(math.ceil(rows.count() / shard_rows), 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(queries.count() / block_queries), math.ceil(cores / n_shards))
+    n_tasks = min(4 * n_shards * n_blocks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    def dealt(df: DataFrame, n_own: int, own_step: int, n_other: int, other_step: int):
-        own, other = F.pmod(F.xxhash64("id"), F.lit(n_own)), F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
-        meeting = (own * own_step + F.col("other").cast("bigint") * other_step).alias("meeting")
-        return df.withColumn("other", other).select(*df.columns, meeting).repartition(n_tasks, *by).groupBy(*by)
+    def dealt(df: DataFrame, shard: Column, block: Column) -> GroupedData:
+        placed = df.withColumn("shard", shard).withColumn("block", block)
+        meeting = (F.col("shard").cast("bigint") * n_blocks + F.col("block")).alias("meeting")
+        return placed.select("id", "vector", meeting).repartition(n_tasks, "meeting").groupBy("meeting")
 
-    def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return _ANSWERS.empty_table()
-        index = CollisionIndex(shard["id"].to_numpy(), to_matrix(shard["vector"].combine_chunks()), settings)
-        query_ids, vectors = block["id"].to_numpy(), to_matrix(block["vector"].combine_chunks())
-        ids, scores = zip(*(index.search(*query, k) for query in zip(query_ids, *_rescaled(vectors))))
-        found = [np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)]
-        return pa.table(found, schema=_ANSWERS)
+    def one_of(n: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(n))
 
-    by = ("meeting", "n_dimensions")
-    n_tasks = min(4 * n_shards * n_blocks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    meetings = dealt(rows, n_shards, n_blocks, n_blocks, 1).cogroup(dealt(queries, n_blocks, 1, n_shards, n_blocks))
-    answers = meetings.applyInArrow(answer, "query_id bigint, vec_id bigint, score double")
+    def each_of(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    shards = dealt(rows, one_of(n_shards), each_of(n_blocks))
+    blocks = dealt(queries, each_of(n_shards), one_of(n_blocks))
+    answers = shards.cogroup(blocks).applyInArrow(
+        lambda shard, block: _answer(shard, block, k, settings), "query_id bigint, vec_id bigint, score double"
+    )
     distinct = answers.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = top_rows(distinct, [F.desc("score"), "vec_id"], k, ["query_id"], "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
