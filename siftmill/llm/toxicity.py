@@ -6,41 +6,56 @@ therefore enough, however much harmless text surrounds it.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.arrays import list_lengths
+from siftmill.arrays import Lookup, list_lengths
 from siftmill.llm.deobfuscation import Deobfuscator, count_character_ngrams
+from siftmill.llm.ragged import run_bounds
 from siftmill.llm.rows import broadcast_if_small, column, open_row, text_of, whole_row
 
 STEM_LENGTH = 5
-_TERMS_PER_EXAMPLE = 200
 _EM_STEPS = 200
+_BYTES_AT_ONCE = 2**21
 
 
-def _terms(restored: str) -> set[str]:
-    words = set(restored.split())
-    return words.union([word[:STEM_LENGTH] + "-" for word in words if len(word) > STEM_LENGTH])
-
-
-def _of_restored(ngrams: Broadcast, text: str, compute: Callable[[str], object], kind: str) -> Column:
-    """A column of the type ``kind`` that ``compute`` derives from each restored text."""
+def _of_restored(ngrams: Broadcast, text: str, compute: Callable[[pa.Array], pa.Array], kind: str) -> Column:
+    """A column of the type ``kind`` that ``compute`` derives from the restored texts, a few megabytes at a time."""
 
     @F.arrow_udf(kind)
-    def restored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        restore = Deobfuscator(ngrams.value).restore
+    def from_restored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Deobfuscator(ngrams.value)
         for texts in batches:
-            yield pa.array([compute(restore(value.as_py())) for value in texts])
+            cuts = run_bounds(np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE)
+            yield pa.concat_arrays([compute(decoder.restore(texts[first:end])) for first, end in pairwise(cuts)])
 
     # Or else a filter on the column would decode every text a second time.
-    return restored.asNondeterministic()(text_of(text))
+    return from_restored.asNondeterministic()(text_of(text))
+
+
+def _terms(restored: pa.Array, known: Lookup | None = None) -> pa.ListArray:
+    """The distinct words and stems of each text. Given ``known`` terms, the places of its terms among those."""
+    lists = pc.split_pattern(restored, " ")
+    words = lists.flatten().dictionary_encode()
+    stems = pc.utf8_replace_slice(words.dictionary, STEM_LENGTH, 2**31, "-")
+    has_stem = pc.greater(pc.utf8_length(words.dictionary), STEM_LENGTH)
+    terms = pa.concat_arrays([words.dictionary, pc.if_else(has_stem, stems, words.dictionary)]).dictionary_encode()
+    places = known.find(terms.dictionary) if known else np.arange(len(terms.dictionary))
+    places[pc.binary_length(terms.dictionary).to_numpy() == 0] = -1
+    found = places[terms.indices.to_numpy()].reshape(2, -1).take(words.indices.to_numpy(), axis=1)
+    pairs = np.sort((pc.list_parent_indices(lists).to_numpy() << 32 | found)[found >= 0])
+    pairs = pairs[run_bounds(pairs)[:-1]]
+    offsets, numbers = np.searchsorted(pairs, np.arange(len(restored) + 1) << 32), pairs.astype(np.int32)
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), numbers if known else terms.dictionary.take(numbers))
 
 
 def _fit_hazards(examples: pa.Array, clean_counts: np.ndarray, penalty: float) -> np.ndarray:
@@ -75,26 +90,25 @@ class ToxicityModel:
         text: str = "text",
         max_terms: int = 100_000,
         max_toxic_examples: int = 50_000,
+        terms_per_example: int = 200,
         penalty: float = 0.25,
     ) -> ToxicityModel:
         """Learn the language model from all of ``docs``, and the terms from those that ``labels`` marks 0 or 1.
 
         Terms are counted in all labelled texts. Those in at least two toxic texts and in no more clean ones are
         suspect, and the model holds the ``max_terms`` most frequent of them. Their hazards are fitted on a sample of
-        about ``max_toxic_examples`` toxic texts. Copies of a text count once, and null ids and labels are ignored.
-        Without toxic examples every score is 0.
+        about ``max_toxic_examples`` toxic texts, each with its ``terms_per_example`` most frequent suspects. Copies
+        of a text count once, and null ids and labels are ignored. Without toxic examples every score is 0.
         """
-        context = docs.sparkSession.sparkContext
-        ngrams = context.broadcast(count_character_ngrams(docs, text))
+        ngrams = docs.sparkSession.sparkContext.broadcast(count_character_ngrams(docs, text))
         marks = labels.select(column(key), column(label).cast("int") == 1).toDF("id", "toxic").dropna()
         texts = docs.select(column(key), text_of(text)).toDF("id", "text")
         examples = texts.join(broadcast_if_small(marks), "id").drop("id").distinct()
 
         # The empty term is in every text, so it counts the examples and carries the base hazard.
-        terms = _of_restored(ngrams, "text", lambda restored: " ".join(["", *_terms(restored)]), "string")
-        listed = examples.select("toxic", terms.alias("terms"))
+        listed = examples.select("toxic", _of_restored(ngrams, "text", _terms, "array<string>").alias("terms"))
         counts = (
-            listed.select("toxic", F.explode(F.split("terms", " ")).alias("term"))
+            listed.select("toxic", F.explode(F.array_prepend("terms", "")).alias("term"))
             .groupBy("term")
             .agg(F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean"))
             .where("term = '' OR n_toxic >= greatest(2, n_clean)")
@@ -104,30 +118,29 @@ class ToxicityModel:
             return cls(ngrams, {}, 0.0)
 
         share = min(max_toxic_examples / suspects["n_toxic"][0], 1.0)
-        numbers = context.broadcast({term: number for number, term in enumerate(suspects["term"])})
-
-        def most_frequent_suspects(restored: str) -> list[int]:
-            return [0, *sorted(filter(None, map(numbers.value.get, _terms(restored))))[:_TERMS_PER_EXAMPLE]]
-
+        places = _of_restored(ngrams, "text", partial(_terms, known=Lookup(pa.array(suspects["term"]))), "array<int>")
         sample = examples.where(F.col("toxic") & (F.pmod(F.xxhash64("text"), 2**32) < share * 2**32))
-        found = sample.select(_of_restored(ngrams, "text", most_frequent_suspects, "array<int>")).toArrow()
+        found = sample.select(F.array_prepend(F.slice(places, 1, terms_per_example), 0)).toArrow()
         hazards = _fit_hazards(found[0].combine_chunks(), share * np.array(suspects["n_clean"]), penalty).tolist()
         return cls(ngrams, {term: h for term, h in zip(suspects["term"], hazards) if term and h > 1e-4}, hazards[0])
 
     def restored(self, text: str = "text") -> Column:
         """The words of a text column as the model reads them."""
-        return _of_restored(self.ngrams, text, str, "string")
+        return _of_restored(self.ngrams, text, lambda restored: restored, "string")
 
     def score(self, text: str = "text") -> Column:
         """The chance that a text is toxic. A null or empty text gets the base rate of texts without suspect terms."""
-        hazards, base_hazard = self.hazards, self.base_hazard
+        known, hazards = Lookup(pa.array(self.hazards.keys(), pa.string())), np.fromiter(self.hazards.values(), float)
+        base_hazard = self.base_hazard
 
-        def chance(restored: str) -> float:
-            return 1 - math.exp(-base_hazard - math.fsum(filter(None, map(hazards.get, _terms(restored)))))
+        def chances(restored: pa.Array) -> pa.Array:
+            terms = _terms(restored, known)
+            rows, places = pc.list_parent_indices(terms).to_numpy(), terms.flatten().to_numpy()
+            return pa.array(1 - np.exp(-base_hazard - np.bincount(rows, hazards[places], len(restored))))
 
-        return _of_restored(self.ngrams, text, chance, "double")
+        return _of_restored(self.ngrams, text, chances, "double")
 
     def drop_toxic(self, docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
-        """The rows that score below ``threshold``, unchanged."""
+        """The rows that score below ``threshold``, with all their columns. Repeated rows stay or go together."""
         scored = docs.select(whole_row(docs), self.score(text).alias("score"))
         return open_row(scored.where(F.col("score") < threshold))

@@ -3,6 +3,7 @@
 import random
 from itertools import product
 
+import pyarrow as pa
 import pytest
 
 from siftmill.llm.deobfuscation import Deobfuscator, count_character_ngrams, lattice
@@ -49,7 +50,7 @@ def test_character_ngrams_are_counted_within_words(spark):
     ],
 )
 def test_disguises_are_undone(model, disguised, restored):
-    assert Deobfuscator(model.ngrams.value).restore(disguised) == restored
+    assert Deobfuscator(model.ngrams.value).restore(pa.array([disguised])).to_pylist() == [restored]
 
 
 @pytest.mark.parametrize("chunk", ["1d10t", "g00d1", "l**s", "kaa11o", "b!$5"])
