@@ -79,13 +79,17 @@ class DomainClassifier:
             model = learner.fit(examples)
         return cls(names, model.coefficientMatrix.toArray(), model.interceptVector.toArray())
 
+    def predict(self, texts: pa.Array) -> np.ndarray:
+        """For each text of a batch, the probability of each of the ``domains``."""
+        logits = np.einsum("if,df->id", _trigram_profiles(texts), self.weights) + self.intercepts
+        odds = np.exp(logits - logits.max(axis=1, keepdims=True, initial=-np.inf))
+        return odds / odds.sum(axis=1, keepdims=True)
+
     def posteriors(self, text: str = "text") -> Column:
         """The probability of each domain, in the order of ``domains``. A null text is judged as an empty one."""
 
         @F.arrow_udf("array<double>")
-        def predict(texts: pa.Array) -> pa.Array:
-            logits = np.einsum("if,df->id", _trigram_profiles(texts), self.weights) + self.intercepts
-            odds = np.exp(logits - logits.max(axis=1, keepdims=True, initial=-np.inf))
-            return to_lists(odds / odds.sum(axis=1, keepdims=True))
+        def probabilities(texts: pa.Array) -> pa.Array:
+            return to_lists(self.predict(texts))
 
-        return predict(bytes_of(text))
+        return probabilities(bytes_of(text))

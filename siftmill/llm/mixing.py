@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.arrays import to_matrix
+from siftmill.arrays import to_lists, to_matrix
 from siftmill.functions.literals import array_literal
 from siftmill.llm.domains import DomainClassifier
 from siftmill.llm.rows import bytes_of, document_key, open_row, whole_row
@@ -141,20 +141,21 @@ class Mixture:
         null text has no tokens, and so has no effect on any total.
         """
 
-        @F.arrow_udf("double")
-        def rates(posteriors: pa.Array) -> pa.Array:
-            return pa.array(self.descent.replay(to_matrix(posteriors))[0])
+        @F.arrow_udf("posteriors array<double>, rate double")
+        def rate(texts: pa.Array) -> pa.Array:
+            posteriors = self.classifier.predict(texts)
+            rates, _ = self.descent.replay(posteriors)
+            return pa.StructArray.from_arrays([to_lists(posteriors), pa.array(rates)], ["posteriors", "rate"])
 
         draw = (F.pmod(F.xxhash64(F.lit(seed), document_key(key, text)), 2**32) / 2**32).alias("draw")
-        posteriors = self.classifier.posteriors(text).alias("posteriors")
-        rated = docs.select(whole_row(docs), draw, _token_count(text, tokens), posteriors)
+        rated = docs.select(whole_row(docs), draw, _token_count(text, tokens), rate(bytes_of(text)).alias("fitted"))
         added = {
             "n_tokens": F.col("n_tokens"),
-            "posteriors": F.map_from_arrays(array_literal(self.classifier.domains, "string"), "posteriors"),
-            "rate": F.col("rate"),
-            "n_copies": F.floor(F.col("rate") + F.col("draw")).cast("int"),
+            "posteriors": F.map_from_arrays(array_literal(self.classifier.domains, "string"), "fitted.posteriors"),
+            "rate": F.col("fitted.rate"),
+            "n_copies": F.floor(F.col("fitted.rate") + F.col("draw")).cast("int"),
         }
-        return open_row(rated.withColumn("rate", rates("posteriors")), added)
+        return open_row(rated, added)
 
     def sample(self, docs: DataFrame, **options) -> DataFrame:
         """The mixed corpus: every row of ``assign`` as often as it was drawn, numbered from 1 in ``copy_no``."""
