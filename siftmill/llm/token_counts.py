@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
+from itertools import cycle
 from pathlib import PurePosixPath
 
 import pyarrow as pa
@@ -19,14 +22,25 @@ from siftmill.sources import files
 
 # How byte-level BPE rank files split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A long piece of white space, as that pattern cuts it. On one of a million characters, tiktoken's matcher overflows.
+_BLANK = r"[^\S\x1c-\x1f]"
+_LONG_BLANK = re.compile(rf"(?<!{_BLANK})({_BLANK}{{100000,}})(?={_BLANK}|\Z)")
 
 
 def _from_ranks(content: bytes) -> Callable[[str], int]:
     import tiktoken
 
     ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, content.splitlines())}
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: len(encoding.encode_ordinary(text))
+
+    @cache
+    def encoding(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def count(text: str) -> int:
+        parts = zip(_LONG_BLANK.split(text), cycle([SPLIT_PATTERN, r"\s+"]))
+        return sum(len(encoding(pattern).encode_ordinary(part)) for part, pattern in parts)
+
+    return count
 
 
 def _from_json(content: bytes) -> Callable[[str], int]:

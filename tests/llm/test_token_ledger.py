@@ -38,6 +38,14 @@ def test_every_kind_of_vocabulary_counts_whole_texts(spark):
     assert pieces[:3] == [0, 0, 2] and pieces[4] > 50_000
 
 
+def test_very_long_white_space_is_counted_exactly(spark):
+    texts = [" " * 1_100_000 + "word", "it's" + "\n \xa0" * 40_000 + "\x1c end" + "\n" * 100_001]
+    counted = Tokenizer.load(spark, vocabulary("byte_bpe_50k.tiktoken")).count()
+    same_vocabulary = tokenizers.Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    expected = [len(same_vocabulary.encode(text, add_special_tokens=False)) for text in texts]
+    assert rows_of(documents(spark, enumerate(texts)).select("doc_id", counted)) == list(enumerate(expected))
+
+
 def test_totals_follow_a_random_history(spark, tmp_path):
     rng, ledger, state = random.Random(0), TokenLedger(spark, str(tmp_path)), {}
     assert ledger.totals().count() == 0
