@@ -6,7 +6,8 @@ Everything here is built-in Spark expressions and Spark's own FP-growth.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -50,6 +51,48 @@ def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     return candidates.where(F.array_size(F.array_except("tokens", "basket")) == 0)
 
 
+def _grown_itemsets(transactions: DataFrame, size: int, needed: int, max_items: int) -> DataFrame:
+    """The sets of 2 to ``max_items`` that FP-growth finds in ``needed`` of the ``size`` transactions."""
+    n_tasks = int(transactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    growth = FPGrowth(minSupport=(needed - 0.5) / size, numPartitions=n_tasks)
+    itemsets = growth.fit(transactions).freqItemsets.where(F.array_size("items").between(2, max_items))
+    return itemsets.select(F.array_sort("items").alias("tokens"))
+
+
+def _levelwise_itemsets(transactions: DataFrame, needed: int, max_items: int) -> Iterator[DataFrame]:
+    """The same sets, a size at a time. Unlike Spark's FP-growth, this never visits those that are larger."""
+    distinct = transactions.groupBy("items").count()
+    grown = distinct.select(F.array().cast("array<string>").alias("tokens"), F.col("items").alias("rest"), "count")
+    for size in range(1, max_items + 1):
+        grown = grown.select("*", F.posexplode("rest").alias("place", "token")).select(
+            F.array_append("tokens", F.col("token")).alias("tokens"),
+            F.slice("rest", F.col("place") + 2, F.array_size("rest")).alias("rest"),
+            "count",
+        )
+        frequent = grown.groupBy("tokens").agg(F.sum("count").alias("n")).where(F.col("n") >= needed)
+        frequent = materialize(frequent.select("tokens"))
+        if size > 1:
+            yield frequent
+        if size < max_items:
+            grown = lookup_join(grown, frequent, "tokens", ["rest"], "inner")
+
+
+def _combinations(transactions: DataFrame, needed: int, max_items: int, tree_depth: int) -> Iterator[DataFrame]:
+    """Sets of 2 to ``max_items``, among which are all that ``needed`` transactions hold.
+
+    The support is shared out between the transactions that suit an FP-tree and the longer ones. A set that reaches
+    its share in neither cannot reach the sum (Savasere et al., 1995), and a few long ones need no mining at all.
+    """
+    is_long = F.array_size("items") > tree_depth
+    n_short, n_long = transactions.agg(F.count_if(~is_long), F.count_if(is_long)).first()
+    of_long = min(n_long, needed // 2) + 1
+    of_short = needed + 1 - of_long
+    if n_short >= of_short:
+        yield _grown_itemsets(transactions.where(~is_long), n_short, of_short, max_items)
+    if n_long >= of_long:
+        yield from _levelwise_itemsets(transactions.where(is_long), of_long, max_items)
+
+
 def mine_rules(
     labelled: DataFrame,
     url: str = "url",
@@ -58,39 +101,41 @@ def mine_rules(
     min_count: int = 5,
     min_confidence: float = 0.8,
     max_rule_tokens: int = 3,
-    tokens_per_url: int = 10,
+    tree_depth: int = 12,
 ) -> DataFrame:
-    """Mine rules "a URL with all these ``tokens`` is blocked" from URLs with a true or false ``label``.
+    """Mine all rules "a URL with all these ``tokens`` is blocked" from URLs with a true or false ``label``.
 
     A rule must fit ``min_count`` blocked URLs, and blocked URLs worth ``min_support`` of all labelled ones, and be
     right on ``min_confidence`` of the labelled URLs that it fits. A rule that extends another one is left out.
-    The itemsets of a URL double with each token, so only its ``tokens_per_url`` most telling ones propose rules;
-    support and confidence are then counted on all tokens. Repeated rows count once, and null labels are ignored.
+    FP-growth's work doubles with each token that URLs share, so those with more than ``tree_depth`` frequent tokens
+    are mined level by level; it does not change the result. Repeated rows count once, null labels are ignored, a
+    null URL has no tokens, and an empty table gives no rules.
     """
     rows = labelled.select(text_of(url), column(label).cast("boolean")).toDF("url", "blocked").dropna().distinct()
+    urls = rows.select("url", F.array_sort(url_tokens(F.col("url"))), F.col("blocked").cast("int"), F.lit(1))
+    urls = materialize(urls.toDF("url", "basket", "n_blocked", "n"))
     tallies = F.sum("n_blocked").alias("n_blocked"), F.sum("n").alias("n")
-    baskets = rows.select(F.array_sort(url_tokens(F.col("url"))), F.col("blocked").cast("int"), F.lit(1))
-    baskets = materialize(baskets.toDF("basket", "n_blocked", "n").groupBy("basket").agg(*tallies))
+    baskets = materialize(urls.groupBy("basket").agg(*tallies))
     n_blocked, n_labelled = (total or 0 for total in baskets.agg(*tallies).first())
     needed = max(min_count, math.ceil(min_support * n_labelled), 1)
     if n_blocked < needed:
         return baskets.select(F.inline(F.array().cast(f"array<struct<{RULES}>>"))).limit(0)
 
     confidence = (F.col("n_blocked") / F.col("n")).alias("confidence")
-    postings = baskets.withColumn("token", F.explode("basket"))
-    frequent = postings.groupBy("token").agg(*tallies).where(F.col("n_blocked") >= needed)
-    frequent = materialize(frequent.select("token", confidence, F.col("n").alias("n_urls")))
-    telling = F.slice(F.sort_array(F.collect_list(F.struct("confidence", "token")), False), 1, tokens_per_url)
+    frequent = baskets.withColumn("token", F.explode("basket")).groupBy("token").agg(*tallies)
+    frequent = frequent.where(F.col("n_blocked") >= needed).select("token", confidence, F.col("n").alias("n_urls"))
+    frequent = materialize(frequent)
+    # A token that is a rule by itself is in no longer one.
+    is_rule = F.col("confidence") >= min_confidence
+    postings = urls.where("n_blocked = 1").select(F.md5("url").alias("digest"), "basket")
+    postings = postings.select("digest", F.explode("basket").alias("token"))
     transactions = (
-        lookup_join(postings.where("n_blocked > 0"), frequent, "token", ["basket"], "inner")
-        .groupBy(F.md5(F.array_join("basket", " ")), "n_blocked")
-        .agg(telling["token"].alias("items"))
-        .select("items", F.explode(F.sequence(F.lit(1), "n_blocked")))
+        lookup_join(postings, frequent.where(~is_rule).select("token"), "token", ["digest"], "inner")
+        .groupBy("digest")
+        .agg(F.sort_array(F.collect_list("token")).alias("items"))
     )
-    n_tasks = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    growth = FPGrowth(minSupport=(needed - 0.5) / n_blocked, numPartitions=n_tasks)
-    itemsets = growth.fit(materialize(transactions.select("items"))).freqItemsets
-    proposed = itemsets.where(F.array_size("items") <= max_rule_tokens).select(F.array_sort("items").alias("tokens"))
+    longer = _combinations(materialize(transactions.select("items")), needed, max_rule_tokens, tree_depth)
+    proposed = reduce(DataFrame.union, longer, frequent.where(is_rule).select(F.array("token").alias("tokens")))
 
     # A rule is indexed under its rarest token, so that few URLs have to be checked against it.
     rarest = F.min(F.struct("n_urls", "token"))["token"].alias("index_token")

@@ -17,23 +17,45 @@ from tests.support import assert_same_rows, physical_plan, rows_of, run_sql
 LABELLED = "url string, blocked boolean"
 
 
+def brute_force_rules(baskets):
+    """Every rule of up to three tokens that ``(tokens, is_bad)`` rows support, unless it extends another."""
+    fitting, blocked = Counter(), Counter()
+    for tokens, is_bad in baskets:
+        for chosen in (chosen for size in (1, 2, 3) for chosen in combinations(sorted(tokens), size)):
+            fitting[chosen] += 1
+            blocked[chosen] += is_bad
+    strong = [rule for rule in fitting if blocked[rule] >= 5 and blocked[rule] / fitting[rule] >= 0.8]
+    general = [rule for rule in strong if not any(set(other) < set(rule) for other in strong)]
+    return sorted((list(rule), blocked[rule], blocked[rule] / fitting[rule]) for rule in general)
+
+
 def test_mined_rules_match_brute_force(spark):
-    rng, rows, fitting, blocked = random.Random(0), [], Counter(), Counter()
+    rng, rows, baskets = random.Random(0), [], []
     for number in range(400):
         site, ending, page = map(rng.choice, map(str.split, ["pills news shop wiki", "net biz", "free buy a b"]))
         is_bad = rng.random() < (0.95 if site == "pills" or (ending, page) == ("biz", "free") else 0.1)
         rows.append((f"https://{site}.{ending}/{page}/{number}", is_bad))
-        tokens = sorted([f"host:{site}", f"host:{ending}", f"path:{page}"])
-        for chosen in (chosen for size in (1, 2, 3) for chosen in combinations(tokens, size)):
-            fitting[chosen] += 1
-            blocked[chosen] += is_bad
-    strong = [rule for rule in fitting if blocked[rule] >= 5 and blocked[rule] / fitting[rule] >= 0.8]
-    general = [rule for rule in strong if not any(set(other) < set(rule) for other in strong)]
-    assert {("host:pills",), ("host:biz", "path:free")} <= set(general)
+        baskets.append(([f"host:{site}", f"host:{ending}", f"path:{page}"], is_bad))
+    expected = brute_force_rules(baskets)
+    assert {("host:pills",), ("host:biz", "path:free")} <= {tuple(tokens) for tokens, *_ in expected}
 
     labelled = documents(spark, [*rows, *rows[:50], (None, True), ("", False), (rows[0][0], None)], LABELLED)
     rules = mine_rules(with_clashing_columns(labelled, "n", "token")).select("tokens", "n_blocked", "confidence")
-    assert rows_of(rules) == sorted((list(rule), blocked[rule], blocked[rule] / fitting[rule]) for rule in general)
+    assert rows_of(rules) == expected
+
+
+@pytest.mark.parametrize(("tree_depth", "is_large"), [(13, False), (6, True)])
+def test_no_rule_is_lost_between_short_and_long_urls(spark, request, tree_depth, is_large):
+    if is_large:
+        request.getfixturevalue("nothing_fits")
+    rng, words = random.Random(1), [f"w{number}" for number in range(16)]
+    paths = [rng.sample(words, rng.randint(2, 13)) for _ in range(200)] + [words] * 2
+    labels = [{"w0", "w1", "w2"} <= set(path) or rng.random() < 0.3 for path in paths]
+    rows = [(f":///{'/'.join(path)}/{number}", is_bad) for number, (path, is_bad) in enumerate(zip(paths, labels))]
+    expected = brute_force_rules(zip(([f"path:{word}" for word in path] for path in paths), labels))
+    assert any(len(tokens) == 3 for tokens, *_ in expected)
+    rules = mine_rules(documents(spark, rows, LABELLED), tree_depth=tree_depth)
+    assert rows_of(rules.select("tokens", "n_blocked", "confidence")) == expected
 
 
 def test_long_urls_with_many_shared_tokens_are_mined(spark):
