@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftmill.operators.joins import salted_join
 from siftmill.session import materialize
 
 
@@ -12,12 +13,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For links ``(a, b)``, rows ``(node, root)`` that give each node the smallest node of its component.
 
     The roots themselves have no row. The number of steps grows with the logarithm of a component's size, and that
-    of the links never grows. A node's neighbours are only aggregated and joined, so no task has to hold them.
+    of the links never grows. A node's neighbours are only aggregated, or joined with salt, so no task gets them all.
     """
     ordered = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     edges = materialize(ordered.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges
 
 
@@ -31,11 +32,12 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours to the smallest node that it knows."""
     smallest = edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    return salted_join(edges, smallest, "root", ["node"]).select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
+    joined = salted_join(edges, smallest, "node", ["root"], "inner")
+    return joined.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()

@@ -83,7 +83,7 @@ def _grouped(docs: DataFrame, key: str, text: str, shingle_words: int, max_dista
     members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     members = materialize(members)
     groups = members.groupBy("root").agg(F.min("first")["document"].alias("first"), F.sum("size").alias("size"))
-    known = members.select("fingerprint", "root").join(groups, "root").drop("root")
+    known = salted_join(members.select("fingerprint", "root"), groups, "root", ["fingerprint"], "inner").drop("root")
     return salted_join(prints, known, "fingerprint", ["document"], "inner")
 
 
