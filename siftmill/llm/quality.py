@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from siftmill.arrays import to_lists, to_matrix
 from siftmill.llm.rows import bytes_of, column
+from siftmill.operators.joins import salted_join
 from siftmill.operators.sums import sum_over_batches
 from siftmill.session import materialize
 
@@ -92,7 +93,7 @@ class QualityModel:
 
         ids = trusted.select(column(key).alias("id"), F.lit(True).alias("trusted")).distinct()
         measured = docs.select(column(key).alias("id"), statistics(bytes_of(text)).alias("statistics"))
-        table = materialize(measured.join(ids, "id", "left").drop("id").fillna(False, ["trusted"]))
+        table = materialize(salted_join(measured, ids, "id", ["statistics"]).drop("id").fillna(False, ["trusted"]))
         moments = sum_over_batches(table, _trusted_moments, 2 + 2 * _N_STATISTICS)
         (n_all, n_trusted), (center, squares) = moments[:2], moments[2:].reshape(2, -1) / max(moments[1], 1)
         model = cls(center, np.sqrt(np.maximum(squares - center**2, 1e-4)), np.zeros(_N_WEIGHTS), 0.5)
