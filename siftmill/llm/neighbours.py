@@ -156,14 +156,14 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    rows, queries = _usable(rows, key, vector), _usable(queries, key, vector)
+    # Unusable rows are counted too, so that sizing the shards and blocks reads no vector.
     n_shards = max(math.ceil(rows.count() / shard_rows), 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(queries.count() / block_queries), math.ceil(cores / n_shards))
     n_tasks = min(4 * n_shards * n_blocks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def dealt(df: DataFrame, shard: Column, block: Column) -> GroupedData:
-        placed = df.withColumn("shard", shard).withColumn("block", block)
+        placed = _usable(df, key, vector).withColumn("shard", shard).withColumn("block", block)
         meeting = (F.col("shard").cast("bigint") * n_blocks + F.col("block")).alias("meeting")
         return placed.select("id", "vector", meeting).repartition(n_tasks, "meeting").groupBy("meeting")
 
