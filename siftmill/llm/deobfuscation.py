@@ -12,12 +12,13 @@ import re
 import string
 from collections.abc import Callable, Iterator, Mapping
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftmill.llm.ragged import bounds_of
+from siftmill.llm.ragged import bounds_of, from_binary
 from siftmill.llm.rows import text_of
 
 ORDER = 5
@@ -30,7 +31,6 @@ LOOKALIKES = {
 _LOOKALIKE, _REPEAT, _GAP, _DIGIT = -3.0, -3.0, -0.5, -5.0
 _SMOOTHING = 4.0
 _BEAM = 8
-_COMMON_LETTERS = 200
 _MEMO_SIZE = 100_000
 
 _LETTER, _SIGN = r"[^\W\d_]", r"(?:[^\W_]|[!$+@|])"
@@ -41,8 +41,7 @@ _SPELLED_OUT = re.compile(rf" [\"'(\[]?{_SIGN}(?:[ ._*-]{_SIGN}){{2,}}(?![^\W_])
 # A looser form of that pattern, which Arrow can search for in whole batches.
 _SPACE = r"[\x09-\x0d\x1c-\x1f\x85\pZ]"
 _MAYBE_SPELLED_OUT = rf"(^|{_SPACE})[\"'(\[]?\S(({_SPACE}+|[._*-])\S){{2}}([^a-zA-Z0-9]|$)"
-_DISGUISE = re.compile(rf"{_GAP_MARK}|[\d!$*+@|]{_LETTER}|{_LETTER}[\d$+@]")
-_DOUBLED = re.compile(rf"(?=(.({_LETTER})\2.))")
+_DISGUISE = re.compile(rf"{_GAP_MARK}|[\d!$*+@|]{_LETTER}|({_LETTER})(?:[\d$+@]|\1)")
 _WORD = re.compile(r"[^\W_]+")
 _PLAIN_PUNCTUATION = "".join(sorted(set(string.punctuation) - LOOKALIKES.keys()))
 
@@ -84,22 +83,19 @@ class Deobfuscator:
         self.n_characters = sum(count for gram, count in counts.items() if len(gram) == 1)
         self._log_probabilities = _Memo(lambda gram: math.log(self.probability(gram)))
         self._restored = _Memo(self._restore_chunk)
-        letters = heapq.nlargest(_COMMON_LETTERS, (g for g in counts if len(g) == 1 and g.isalpha()), key=counts.get)
-        self._doubled_letters = "|".join(2 * letter for letter in {*letters, *string.ascii_lowercase})
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The likeliest words behind each of the non-null ``texts``, in lower case and separated by spaces.
 
         Texts are cut into chunks at white space, except that letters which are spelled out stay together. The lattice
-        of a plain word has a single path, so only the other chunks are decoded, each distinct one once.
+        of a word without a doubled letter has a single path, so only other chunks are decoded, each distinct one once.
         """
-        marked = _rewritten(texts, pc.match_substring_regex(texts, _MAYBE_SPELLED_OUT), texts, _mark_gaps)
+        marked = _rewritten(texts, pc.match_substring_regex(texts, _MAYBE_SPELLED_OUT), _mark_gaps)
         lists = pc.utf8_split_whitespace(marked)
         encoded = lists.flatten().dictionary_encode()
-        chunks = pc.utf8_lower(encoded.dictionary)
-        bare = pc.utf8_trim(chunks, _PLAIN_PUNCTUATION)
-        is_suspect = pc.or_(pc.invert(pc.utf8_is_alpha(bare)), pc.match_substring_regex(bare, self._doubled_letters))
-        restored = _rewritten(bare, is_suspect, chunks, self._restored.__getitem__)
+        chunks = pc.utf8_trim(pc.utf8_lower(encoded.dictionary), _PLAIN_PUNCTUATION)
+        is_suspect = pc.or_(pc.invert(pc.utf8_is_alpha(chunks)), _has_repeat(chunks))
+        restored = _rewritten(chunks, is_suspect, self._restored.__getitem__)
         has_words = (pc.binary_length(restored).to_numpy() > 0)[encoded.indices.to_numpy()]
         offsets = pa.array(bounds_of(has_words)[lists.offsets.to_numpy()], pa.int32())
         return pc.binary_join(pa.ListArray.from_arrays(offsets, restored.take(encoded.indices.filter(has_words))), " ")
@@ -143,20 +139,20 @@ class Deobfuscator:
         return " ", 0.0 if context == " " else self._log_probabilities[context + " "]
 
     def _restore_chunk(self, chunk: str) -> str:
-        is_disguised = _DISGUISE.search(chunk) or self._is_stretched(chunk)
-        return " ".join(_WORD.findall(self.decode(chunk) if is_disguised else chunk))
+        return " ".join(_WORD.findall(self.decode(chunk) if _DISGUISE.search(chunk) else chunk))
 
-    def _is_stretched(self, chunk: str) -> bool:
-        """Whether a letter stands three times, or twice between neighbours that the model has not seen it with."""
-        return any(gram[3] == twice or not self._knows(gram) for gram, twice in _DOUBLED.findall(f" {chunk} "))
 
-    def _knows(self, gram: str) -> bool:
-        return gram in self.counts or "".join(sign if sign.isalpha() else " " for sign in gram) in self.counts
+def _has_repeat(chunks: pa.Array) -> pa.Array:
+    """Whether some character stands twice in a row in each of the ``chunks``, in any script."""
+    signs = np.frombuffer(from_binary(chunks)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
+    owners = np.repeat(np.arange(len(chunks)), pc.utf8_length(chunks).to_numpy())
+    repeating = owners[1:][(signs[1:] == signs[:-1]) & (owners[1:] == owners[:-1])]
+    return pa.array(np.bincount(repeating, minlength=len(chunks)) > 0)
 
 
-def _rewritten(values: pa.Array, chosen: pa.Array, originals: pa.Array, rewrite: Callable[[str], str]) -> pa.Array:
-    """``values``, with the ``chosen`` ones replaced by what ``rewrite`` makes of their ``originals``."""
-    replacements = map(rewrite, originals.filter(chosen).to_numpy(zero_copy_only=False))
+def _rewritten(values: pa.Array, chosen: pa.Array, rewrite: Callable[[str], str]) -> pa.Array:
+    """``values``, with the ``chosen`` ones replaced by what ``rewrite`` makes of them."""
+    replacements = map(rewrite, values.filter(chosen).to_numpy(zero_copy_only=False))
     return pc.replace_with_mask(values, chosen, pa.array(replacements, values.type))
 
 

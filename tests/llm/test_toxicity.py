@@ -78,6 +78,15 @@ def test_toxic_rows_go_and_clean_ones_stay(spark, model):
     assert docs.where("doc_id = 6").select(model.restored()).first()[0] == "you idiot"
 
 
+def test_a_doubled_letter_is_undone_although_the_corpus_holds_that_spelling(spark):
+    rng = random.Random(2)
+    rows = [(key, f"{prose(rng, 20)} a good book {rng.choice(INSULTS) * (key % 3 == 0)}") for key in range(600)]
+    labels = documents(spark, [(key, int(key % 3 == 0)) for key, _ in rows], LABELS)
+    docs = documents(spark, [*rows, *enumerate(["a good book", "stuupid", "idioot", "(losser)"], 600)])
+    kept = ToxicityModel.fit(docs, labels).drop_toxic(docs.where("doc_id >= 600"))
+    assert rows_of(kept) == [(600, "a good book")]
+
+
 def test_without_examples_every_score_is_zero(spark):
     untrained = ToxicityModel.fit(documents(spark, []), documents(spark, [], LABELS))
     assert rows_of(documents(spark, [(1, "1d10t"), (2, None)]).select(untrained.score())) == [(0.0,), (0.0,)]
