@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from siftmill.llm.ragged import bounds_of, from_binary
 from siftmill.llm.rows import text_of
+from siftmill.operators.joins import lookup_join, salted_join
+from siftmill.session import materialize
 
 ORDER = 5
 # Digits and signs, and the letters that they commonly stand for.
@@ -46,22 +48,28 @@ _WORD = re.compile(r"[^\W_]+")
 _PLAIN_PUNCTUATION = "".join(sorted(set(string.punctuation) - LOOKALIKES.keys()))
 
 
-def count_character_ngrams(docs: DataFrame, text: str = "text", model_size: int = 300_000) -> dict[str, int]:
-    """Count the character n-grams of all words of all texts, with a space on either side of a word.
-
-    The model is the ``model_size`` most frequent of them. It backs off to shorter contexts for the others.
-    """
+def character_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Each character n-gram of all words of all texts as ``(gram, n)``, with a space on either side of a word."""
     words = docs.select(F.explode(F.regexp_extract_all(F.lower(text_of(text)), F.lit(r"[\p{L}\p{N}]+"), 0)).alias("w"))
     counts = words.groupBy("w").count().select(F.concat(F.lit(" "), "w", F.lit(" ")).alias("w"), "count")
     # Words with digits are skipped, or the model would learn the disguises too.
     starts = F.when(~F.col("w").rlike(r"\p{N}"), F.regexp_extract_all("w", F.lit(f"(?=(.{{2,{ORDER}}}))."), 1))
     longest = counts.select(F.explode(starts).alias("gram"), "count").groupBy("gram").agg(F.sum("count").alias("n"))
     prefixes = longest.withColumn("size", F.explode(F.sequence(F.lit(1), F.length("gram"))))
-    totals = prefixes.groupBy(F.left("gram", "size").alias("gram")).agg(F.sum("n").alias("n"))
-    model = totals.sort(F.desc("n"), "gram").limit(model_size).toArrow()
+    return prefixes.groupBy(F.left("gram", "size").alias("gram")).agg(F.sum("n").alias("n"))
+
+
+def collect_ngrams(ngrams: DataFrame) -> dict[str, int]:
+    """The table of ``character_ngrams`` as a dictionary."""
+    model = ngrams.toArrow()
     return dict(zip(model["gram"].to_pylist(), model["n"].to_pylist()))
 
 
+def count_character_ngrams(docs: DataFrame, text: str = "text") -> dict[str, int]:
+    """All ``character_ngrams`` of a corpus whose model fits into memory."""
+    return collect_ngrams(character_ngrams(docs, text))
+
+
 class _Memo(dict):
     """Remembers the results of a function, and starts afresh when it has grown large."""
 
@@ -78,11 +86,12 @@ class _Memo(dict):
 class Deobfuscator:
     """Decodes texts under the language model given by ``count_character_ngrams``."""
 
-    def __init__(self, counts: Mapping[str, int]) -> None:
+    def __init__(self, counts: Mapping[str, int], n_characters: int | None = None) -> None:
+        """``n_characters`` is the total of the whole model, if ``counts`` is only a part of it."""
         self.counts = counts
-        self.n_characters = sum(count for gram, count in counts.items() if len(gram) == 1)
+        self.n_characters = n_characters or sum(count for gram, count in counts.items() if len(gram) == 1)
         self._log_probabilities = _Memo(lambda gram: math.log(self.probability(gram)))
-        self._restored = _Memo(self._restore_chunk)
+        self._restored = _Memo(self.restore_chunk)
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The likeliest words behind each of the non-null ``texts``, in lower case and separated by spaces.
@@ -90,15 +99,7 @@ class Deobfuscator:
         Texts are cut into chunks at white space, except that letters which are spelled out stay together. The lattice
         of a word without a doubled letter has a single path, so only other chunks are decoded, each distinct one once.
         """
-        marked = _rewritten(texts, pc.match_substring_regex(texts, _MAYBE_SPELLED_OUT), _mark_gaps)
-        lists = pc.utf8_split_whitespace(marked)
-        encoded = lists.flatten().dictionary_encode()
-        chunks = pc.utf8_trim(pc.utf8_lower(encoded.dictionary), _PLAIN_PUNCTUATION)
-        is_suspect = pc.or_(pc.invert(pc.utf8_is_alpha(chunks)), _has_repeat(chunks))
-        restored = _rewritten(chunks, is_suspect, self._restored.__getitem__)
-        has_words = (pc.binary_length(restored).to_numpy() > 0)[encoded.indices.to_numpy()]
-        offsets = pa.array(bounds_of(has_words)[lists.offsets.to_numpy()], pa.int32())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, restored.take(encoded.indices.filter(has_words))), " ")
+        return _rewrite_chunks(texts, self._restored.__getitem__)
 
     def probability(self, gram: str) -> float:
         """That of the last character of ``gram`` after the others, smoothed towards shorter contexts."""
@@ -138,10 +139,68 @@ class Deobfuscator:
             return (context + reading)[1 - ORDER :], self._log_probabilities[context + reading]
         return " ", 0.0 if context == " " else self._log_probabilities[context + " "]
 
-    def _restore_chunk(self, chunk: str) -> str:
+    def restore_chunk(self, chunk: str) -> str:
+        """The likeliest words behind one lower-case chunk."""
         return " ".join(_WORD.findall(self.decode(chunk) if _DISGUISE.search(chunk) else chunk))
 
 
+def restore_by_join(rows: DataFrame, ngrams: DataFrame) -> DataFrame:
+    """Replace the non-null column ``text`` as ``Deobfuscator.restore`` would, under a model too large to broadcast.
+
+    Each distinct disguised chunk is joined to the ``character_ngrams`` that its lattice can ask for, and decoded.
+    """
+    n_characters = ngrams.where(F.length("gram") == 1).agg(F.sum("n")).first()[0]
+
+    @F.arrow_udf("array<string>")
+    def disguised(texts: pa.Array) -> pa.Array:
+        chunks = _rewrite_chunks(texts, str).to_pylist()
+        return pa.array([list(filter(_DISGUISE.search, set(c.split(" ")))) for c in chunks], pa.list_(pa.string()))
+
+    consulted = F.udf(_consulted, "array<string>", useArrow=False)
+
+    @F.udf("string")
+    def decoded(chunk, counts):
+        return Deobfuscator(dict(map(tuple, counts)), n_characters).restore_chunk(chunk)
+
+    @F.arrow_udf("string")
+    def restored(texts: pa.Array, readings: pa.Array) -> pa.Array:
+        known = {reading["chunk"]: reading["words"] for reading in readings.flatten().to_pylist()}
+        return _rewrite_chunks(texts, lambda chunk: " ".join(_WORD.findall(known.get(chunk, chunk))))
+
+    keyed = rows.withColumn("digest", F.sha2("text", 256))
+    uses = materialize(keyed.select("digest", F.explode(disguised("text")).alias("chunk")).distinct())
+    asked = uses.select("chunk").distinct().withColumn("gram", F.explode(consulted("chunk")))
+    counts = F.collect_list(F.struct("gram", F.coalesce("n", F.lit(0)))).alias("counts")
+    models = salted_join(asked, ngrams, "gram", ["chunk"]).groupBy("chunk").agg(counts)
+    words = materialize(models.select("chunk", decoded("chunk", "counts").alias("words")))
+    readings = F.collect_list(F.struct("chunk", "words")).alias("readings")
+    by_text = lookup_join(uses, words, "chunk", ["digest"]).groupBy("digest").agg(readings)
+    return keyed.join(by_text, "digest", "left").withColumn("text", restored("text", "readings")).select(*rows.columns)
+
+
+def _consulted(chunk: str) -> list[str]:
+    """Every n-gram whose count enters the probability of some path through the lattice of ``chunk``."""
+    grams, contexts = set(), {" "}
+    for arcs in lattice(chunk):
+        steps = {context + (sign if sign.isalpha() else " ") for context in contexts for sign, _ in arcs if sign}
+        skipping = contexts if any(not sign for sign, _ in arcs) else set()
+        contexts = skipping | {" " if gram[-1] == " " else gram[1 - ORDER :] for gram in steps}
+        grams |= steps
+    return list({gram[first:end] for gram in grams for end in (len(gram) - 1, len(gram)) for first in range(end)})
+
+
+def _rewrite_chunks(texts: pa.Array, rewrite: Callable[[str], str]) -> pa.Array:
+    """The lower-case chunks of each text, separated by spaces, with ``rewrite`` applied to all but the plain words."""
+    marked = _rewritten(texts, pc.match_substring_regex(texts, _MAYBE_SPELLED_OUT), _mark_gaps)
+    lists = pc.utf8_split_whitespace(marked)
+    encoded = lists.flatten().dictionary_encode()
+    chunks = pc.utf8_trim(pc.utf8_lower(encoded.dictionary), _PLAIN_PUNCTUATION)
+    restored = _rewritten(chunks, pc.or_(pc.invert(pc.utf8_is_alpha(chunks)), _has_repeat(chunks)), rewrite)
+    has_words = (pc.binary_length(restored).to_numpy() > 0)[encoded.indices.to_numpy()]
+    offsets = pa.array(bounds_of(has_words)[lists.offsets.to_numpy()], pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, restored.take(encoded.indices.filter(has_words))), " ")
+
+
 def _has_repeat(chunks: pa.Array) -> pa.Array:
     """Whether some character stands twice in a row in each of the ``chunks``, in any script."""
     signs = np.frombuffer(from_binary(chunks)[0].tobytes().decode().encode("utf-32-le"), np.uint32)

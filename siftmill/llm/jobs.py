@@ -87,7 +87,8 @@ def near_duplicate_components(
 def toxicity_scores(spark: SparkSession, data: Data, *, threshold: float = 0.5) -> DataFrame:
     """Score each document for toxicity after undoing disguised spellings. Held-out labels are not learned from."""
     docs = _texts(spark, data)
-    return _predictions(docs, ToxicityModel.fit(docs, training_labels(spark, data)).score(), threshold)
+    scored = ToxicityModel.fit(docs, training_labels(spark, data)).with_scores(docs)
+    return _predictions(scored, F.col("score"), threshold)
 
 
 def language_model_scores(spark: SparkSession, data: Data, *, order: int = 3, backoff: float = 0.4) -> DataFrame:

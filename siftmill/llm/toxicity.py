@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -19,29 +18,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.arrays import Lookup, list_lengths
-from siftmill.llm.deobfuscation import Deobfuscator, count_character_ngrams
+from siftmill.llm.deobfuscation import Deobfuscator, character_ngrams, collect_ngrams, restore_by_join
 from siftmill.llm.ragged import run_bounds
 from siftmill.llm.rows import broadcast_if_small, column, open_row, text_of, whole_row
+from siftmill.operators.joins import fits_broadcast, lookup_join
+from siftmill.session import materialize
 
 STEM_LENGTH = 5
 _EM_STEPS = 200
 _BYTES_AT_ONCE = 2**21
 
 
-def _of_restored(ngrams: Broadcast, text: str, compute: Callable[[pa.Array], pa.Array], kind: str) -> Column:
-    """A column of the type ``kind`` that ``compute`` derives from the restored texts, a few megabytes at a time."""
+def _of_restored(ngrams: Broadcast | None, text: str, compute: Callable[[pa.Array], pa.Array], kind: str) -> Column:
+    """A column of the type ``kind`` that ``compute`` derives from the restored texts, a few megabytes at a time.
+
+    Without ``ngrams``, the texts are restored already.
+    """
+    if isinstance(ngrams, DataFrame):
+        raise ValueError("the language model is too large for a column expression; use with_scores or drop_toxic")
 
     @F.arrow_udf(kind)
     def from_restored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = Deobfuscator(ngrams.value)
+        restore = Deobfuscator(ngrams.value).restore if ngrams else lambda texts: texts
         for texts in batches:
             cuts = run_bounds(np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE)
-            yield pa.concat_arrays([compute(decoder.restore(texts[first:end])) for first, end in pairwise(cuts)])
+            yield pa.concat_arrays([compute(restore(texts[first:end])) for first, end in pairwise(cuts)])
 
     # Or else a filter on the column would decode every text a second time.
     return from_restored.asNondeterministic()(text_of(text))
 
 
+def _from_restored(
+    ngrams: Broadcast | DataFrame, rows: DataFrame, name: str, compute: Callable[[pa.Array], pa.Array], kind: str
+) -> DataFrame:
+    """``rows`` with the column ``name`` of ``_of_restored`` in place of ``text``, under a model of any size."""
+    if isinstance(ngrams, DataFrame):
+        rows, ngrams = restore_by_join(rows, ngrams), None
+    return rows.withColumn(name, _of_restored(ngrams, "text", compute, kind)).drop("text")
+
+
 def _terms(restored: pa.Array, known: Lookup | None = None) -> pa.ListArray:
     """The distinct words and stems of each text. Given ``known`` terms, the places of its terms among those."""
     lists = pc.split_pattern(restored, " ")
@@ -58,12 +73,13 @@ def _terms(restored: pa.Array, known: Lookup | None = None) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), numbers if known else terms.dictionary.take(numbers))
 
 
-def _fit_hazards(examples: pa.Array, clean_counts: np.ndarray, penalty: float) -> np.ndarray:
-    """Fit each term's ``-log(1 - chance)`` by EM, from the terms of toxic examples and their counts in clean ones.
+def _fit_hazards(holders: pa.Array, clean_counts: np.ndarray, penalty: float) -> np.ndarray:
+    """Fit each term's ``-log(1 - chance)`` by EM, from the toxic examples that hold it and its count in clean ones.
 
     Terms compete to explain an example, so those that merely stand beside an insult end up near zero.
     """
-    terms, rows = examples.flatten().to_numpy(), np.repeat(np.arange(len(examples)), list_lengths(examples))
+    examples, rows = np.unique(holders.flatten().to_numpy(), return_inverse=True)
+    terms = np.repeat(np.arange(len(holders)), list_lengths(holders))
     exposure = np.bincount(terms, minlength=len(clean_counts)) + clean_counts + penalty
     hazards = np.full(len(clean_counts), 1e-3)
     for _ in range(_EM_STEPS):
@@ -74,9 +90,12 @@ def _fit_hazards(examples: pa.Array, clean_counts: np.ndarray, penalty: float) -
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character language model, the hazard of each suspect term, and the hazard that every document has."""
+    """A character language model, the hazard of each suspect term, and the hazard that every document has.
+
+    The language model is broadcast if it is within the broadcast limit. A larger one stays a table and is joined.
+    """
 
-    ngrams: Broadcast
+    ngrams: Broadcast | DataFrame
     hazards: Mapping[str, float]
     base_hazard: float
 
@@ -88,41 +107,51 @@ class ToxicityModel:
         label: str = "toxic",
         key: str = "doc_id",
         text: str = "text",
-        max_terms: int = 100_000,
         max_toxic_examples: int = 50_000,
-        terms_per_example: int = 200,
         penalty: float = 0.25,
     ) -> ToxicityModel:
         """Learn the language model from all of ``docs``, and the terms from those that ``labels`` marks 0 or 1.
 
         Terms are counted in all labelled texts. Those in at least two toxic texts and in no more clean ones are
-        suspect, and the model holds the ``max_terms`` most frequent of them. Their hazards are fitted on a sample of
-        about ``max_toxic_examples`` toxic texts, each with its ``terms_per_example`` most frequent suspects. Copies
-        of a text count once, and null ids and labels are ignored. Without toxic examples every score is 0.
+        suspect. Their hazards are fitted on a sample of about ``max_toxic_examples`` toxic texts, each with all its
+        suspects. Copies of a text count once, and null ids and labels are ignored. Without toxic examples every
+        score is 0.
         """
-        ngrams = docs.sparkSession.sparkContext.broadcast(count_character_ngrams(docs, text))
+        ngrams = materialize(character_ngrams(docs, text))
+        if fits_broadcast(ngrams):
+            ngrams = docs.sparkSession.sparkContext.broadcast(collect_ngrams(ngrams))
         marks = labels.select(column(key), column(label).cast("int") == 1).toDF("id", "toxic").dropna()
         texts = docs.select(column(key), text_of(text)).toDF("id", "text")
         examples = texts.join(broadcast_if_small(marks), "id").drop("id").distinct()
 
         # The empty term is in every text, so it counts the examples and carries the base hazard.
-        listed = examples.select("toxic", _of_restored(ngrams, "text", _terms, "array<string>").alias("terms"))
+        listed = _from_restored(ngrams, examples, "terms", _terms, "array<string>")
         counts = (
             listed.select("toxic", F.explode(F.array_prepend("terms", "")).alias("term"))
             .groupBy("term")
             .agg(F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean"))
             .where("term = '' OR n_toxic >= greatest(2, n_clean)")
         )
-        suspects = counts.sort(F.desc("n_toxic"), "term").limit(max_terms + 1).toArrow().to_pydict()
-        if not any(suspects["n_toxic"]):
+        suspects = materialize(counts)
+        n_toxic = suspects.agg(F.max("n_toxic")).first()[0]
+        if not n_toxic:
             return cls(ngrams, {}, 0.0)
 
-        share = min(max_toxic_examples / suspects["n_toxic"][0], 1.0)
-        places = _of_restored(ngrams, "text", partial(_terms, known=Lookup(pa.array(suspects["term"]))), "array<int>")
-        sample = examples.where(F.col("toxic") & (F.pmod(F.xxhash64("text"), 2**32) < share * 2**32))
-        found = sample.select(F.array_prepend(F.slice(places, 1, terms_per_example), 0)).toArrow()
-        hazards = _fit_hazards(found[0].combine_chunks(), share * np.array(suspects["n_clean"]), penalty).tolist()
-        return cls(ngrams, {term: h for term, h in zip(suspects["term"], hazards) if term and h > 1e-4}, hazards[0])
+        share = min(max_toxic_examples / n_toxic, 1.0)
+        sample = examples.where("toxic").select(F.xxhash64("text").alias("example"), "text")
+        sample = sample.where(F.pmod("example", 2**32) < share * 2**32)
+        held = _from_restored(ngrams, sample, "terms", _terms, "array<string>")
+        held = held.select("example", F.explode(F.array_prepend("terms", "")).alias("term"))
+        found = (
+            lookup_join(held, suspects, "term", ["example"], "inner")
+            .groupBy("term", "n_clean")
+            .agg(F.sort_array(F.collect_list("example")).alias("holders"))
+            .toArrow()
+            .sort_by("term")
+        )
+        hazards = _fit_hazards(found["holders"].combine_chunks(), share * found["n_clean"].to_numpy(), penalty).tolist()
+        terms = found["term"].to_pylist()
+        return cls(ngrams, {term: h for term, h in zip(terms, hazards) if term and h > 1e-4}, hazards[0])
 
     def restored(self, text: str = "text") -> Column:
         """The words of a text column as the model reads them."""
@@ -130,6 +159,9 @@ class ToxicityModel:
 
     def score(self, text: str = "text") -> Column:
         """The chance that a text is toxic. A null or empty text gets the base rate of texts without suspect terms."""
+        return _of_restored(self.ngrams, text, self._chances(), "double")
+
+    def _chances(self) -> Callable[[pa.Array], pa.Array]:
         known, hazards = Lookup(pa.array(self.hazards.keys(), pa.string())), np.fromiter(self.hazards.values(), float)
         base_hazard = self.base_hazard
 
@@ -138,9 +170,16 @@ class ToxicityModel:
             rows, places = pc.list_parent_indices(terms).to_numpy(), terms.flatten().to_numpy()
             return pa.array(1 - np.exp(-base_hazard - np.bincount(rows, hazards[places], len(restored))))
 
-        return _of_restored(self.ngrams, text, chances, "double")
+        return chances
+
+    def _scored(self, docs: DataFrame, text: str) -> DataFrame:
+        rows = docs.select(whole_row(docs), text_of(text).alias("text"))
+        return _from_restored(self.ngrams, rows, "score", self._chances(), "double")
+
+    def with_scores(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """Add the column ``score``. Unlike the method of that name, this works with a language model of any size."""
+        return open_row(self._scored(docs, text), {"score": F.col("score")})
 
     def drop_toxic(self, docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
         """The rows that score below ``threshold``, with all their columns. Repeated rows stay or go together."""
-        scored = docs.select(whole_row(docs), self.score(text).alias("score"))
-        return open_row(scored.where(F.col("score") < threshold))
+        return open_row(self._scored(docs, text).where(F.col("score") < threshold))

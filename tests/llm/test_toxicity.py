@@ -5,10 +5,12 @@ from itertools import product
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from siftmill.llm.deobfuscation import Deobfuscator, count_character_ngrams, lattice
 from siftmill.llm.jobs import toxicity_scores
 from siftmill.llm.toxicity import ToxicityModel
+from siftmill.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.corpora import documents, held_out_predictions, prose, with_clashing_columns
 from tests.support import f1_score, rows_of
 
@@ -87,6 +89,32 @@ def test_a_doubled_letter_is_undone_although_the_corpus_holds_that_spelling(spar
     assert rows_of(kept) == [(600, "a good book")]
 
 
+def test_rare_ngrams_of_a_large_model_are_kept(spark):
+    rng, letters = random.Random(3), [chr(code) for code in range(0x4E00, 0x5E00)]
+    rows = [(key, " ".join("".join(rng.choices(letters, k=20)) for _ in range(500))) for key in range(10)]
+    counts = count_character_ngrams(documents(spark, rows))
+    assert len(counts) > 300_000 and all(word[:5] in counts for _, text in rows for word in text.split())
+
+
+def test_every_suspect_of_a_long_toxic_text_gets_a_hazard(spark):
+    words = ["".join(letters) for letters in product("bcdfghk", "aeiou", "lmnprst")]
+    docs = documents(spark, [(key, f"{' '.join(words)} {key}") for key in range(3)])
+    assert ToxicityModel.fit(docs, docs.selectExpr("doc_id", "1 AS toxic")).hazards.keys() == set(words)
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, configure):
+    spellings = [*INSULTS, *INSULTS, "1d10t", "s t u p i d", "loooser", "w*rthle$$"]
+    rng = random.Random(4)
+    rows = [(key, f"{prose(rng, 5)} a good book, {rng.choice(spellings) * (key % 2)}") for key in range(100)]
+    docs = with_clashing_columns(documents(spark, [*rows, rows[1], (100, None), (None, "")]), "digest").coalesce(1)
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS toxic")
+    expected = rows_of(docs.select("doc_id", ToxicityModel.fit(docs, labels).score()))
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    joined = ToxicityModel.fit(docs, labels)
+    assert isinstance(joined.ngrams, DataFrame)
+    assert rows_of(joined.with_scores(docs).select("doc_id", "score")) == expected
+
+
 def test_without_examples_every_score_is_zero(spark):
     untrained = ToxicityModel.fit(documents(spark, []), documents(spark, [], LABELS))
     assert rows_of(documents(spark, [(1, "1d10t"), (2, None)]).select(untrained.score())) == [(0.0,), (0.0,)]
