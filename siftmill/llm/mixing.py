@@ -43,16 +43,16 @@ class Descent:
     """The steps taken so far, from which the rate of any document follows."""
 
     start: float
-    max_rate: float
     steps: tuple[np.ndarray, ...] = ()
+    scale: float = 1.0
 
     def replay(self, posteriors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rates after all steps, and the point ahead of them at which the next gradient is taken."""
-        rates = ahead = np.full(len(posteriors), min(self.start, self.max_rate), float)
+        rates = ahead = np.full(len(posteriors), self.start, float)
         for number, gaps in enumerate(self.steps):
-            previous, rates = rates, np.clip(ahead - np.einsum("id,d->i", posteriors, gaps), 0, self.max_rate)
+            previous, rates = rates, np.maximum(ahead - np.einsum("id,d->i", posteriors, gaps), 0)
             ahead = rates + number / (number + 3) * (rates - previous)
-        return rates, ahead
+        return self.scale * rates, self.scale * ahead
 
 
 def _domain_tokens(descent: Descent, batch: pa.RecordBatch) -> np.ndarray:
@@ -60,28 +60,41 @@ def _domain_tokens(descent: Descent, batch: pa.RecordBatch) -> np.ndarray:
     return ((np.stack(descent.replay(posteriors)) * batch["n_tokens"].to_numpy()) @ posteriors).ravel()
 
 
+def _highest_rate(members: DataFrame, descent: Descent) -> float:
+    @F.arrow_udf("double")
+    def rate(posteriors: pa.Array) -> pa.Array:
+        return pa.array(descent.replay(to_matrix(posteriors))[0])
+
+    return members.agg(F.max(rate("posteriors"))).first()[0] or 0.0
+
+
 def fit_rates(
     members: DataFrame,
     shares: np.ndarray,
     total_tokens: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float | None = None,
     tolerance: float = 1e-4,
     max_steps: int = 200,
 ) -> tuple[Descent, np.ndarray, np.ndarray]:
-    """Fit rates from 0 to ``max_rate`` to rows ``(n_tokens, posteriors)``. Also returns target and expected tokens.
+    """Fit nonnegative rates to rows ``(n_tokens, posteriors)``. Also returns target and expected tokens.
 
     The descent ends when every total is within ``tolerance`` of ``total_tokens`` of its target, or when the totals
     stop moving because the targets are out of reach. The best compromise is then returned with a warning.
+
+    If a row's rate exceeds a given ``max_rate``, all rates and targets are lowered by the same factor, so the
+    mixture has fewer tokens and the same shares.
     """
+    if max_rate is not None and not max_rate > 0:
+        raise ValueError("max_rate must be positive")
 
     def totals(descent: Descent) -> np.ndarray:
         return sum_over_batches(members, partial(_domain_tokens, descent), 2 * len(shares)).reshape(2, -1)
 
-    available = totals(Descent(1.0, 1.0))[0]
+    available = totals(Descent(1.0))[0]
     budget = available.sum() if total_tokens is None else total_tokens
     targets = budget * shares
-    descent = Descent(budget / available.sum() if available.any() else 1.0, max_rate)
-    expected = ahead = available * min(descent.start, max_rate)
+    descent = Descent(budget / available.sum() if available.any() else 1.0)
+    expected = ahead = available * descent.start
     for _ in range(max_steps):
         if np.abs(expected - targets).max() <= tolerance * budget:
             break
@@ -93,7 +106,9 @@ def fit_rates(
             break
     if np.abs(expected - targets).max() > 10 * tolerance * budget:
         log.warning("the mixture is expected to hold %s tokens, not %s", expected.round(), targets.round())
-    return descent, targets, expected
+    if max_rate is not None and (highest := _highest_rate(members, descent)) > max_rate:
+        descent = replace(descent, scale=np.nextafter(max_rate / highest, 0))
+    return descent, descent.scale * targets, descent.scale * expected
 
 
 @dataclass(frozen=True)
@@ -127,7 +142,7 @@ class Mixture:
             log.warning("there are no labelled documents of %s", sorted(unknown))
         shares = np.array([weights.get(domain, 0.0) for domain in classifier.domains], float)
         if not shares.any():
-            return cls(classifier, Descent(1.0, 1.0), {}, {})
+            return cls(classifier, Descent(1.0), {}, {})
         members = materialize(docs.select(_token_count(text, tokens), classifier.posteriors(text).alias("posteriors")))
         descent, *totals = fit_rates(members, shares / shares.sum(), **options)
         return cls(classifier, descent, *(dict(zip(classifier.domains, values.tolist())) for values in totals))

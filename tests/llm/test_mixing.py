@@ -22,13 +22,28 @@ def test_soft_memberships_meet_their_targets(spark):
     rng = np.random.default_rng(0)
     tokens, posteriors = rng.integers(0, 500, 400), rng.dirichlet([0.5, 0.2, 0.2], 400)
     rates, _ = fitted(spark, tokens, posteriors, [0.2, 0.3, 0.5], tolerance=1e-3)
-    assert rates.min() == 0 and rates.max() <= 4
+    assert rates.min() == 0
     assert (rates * tokens) @ posteriors / tokens.sum() == pytest.approx([0.2, 0.3, 0.5], abs=2e-3)
+    rates, _ = fitted(spark, tokens, posteriors, [0.2, 0.3, 0.5], tolerance=1e-3, max_rate=4)
+    assert rates.min() == 0 and rates.max() <= 4
+    assert (rates * tokens) @ posteriors / (rates @ tokens) == pytest.approx([0.2, 0.3, 0.5], abs=2e-3)
 
 
-def test_targets_out_of_reach_give_the_closest_mixture(spark, caplog):
+def test_a_domain_with_two_percent_of_the_tokens_reaches_its_share(spark):
+    tokens, posteriors = np.full(100, 50), np.repeat([[0.999, 0.001], [0.02, 0.98]], [98, 2], axis=0)
+    rates, _ = fitted(spark, tokens, posteriors, [0.8, 0.2])
+    assert (rates * tokens) @ posteriors == pytest.approx([4000, 1000], abs=1)
+
+
+def test_a_highest_rate_lowers_the_budget_and_keeps_the_shares(spark, caplog):
     rates, expected = fitted(spark, np.array([90, 10]), np.eye(2), [0.5, 0.5], max_rate=3)
-    assert (rates.tolist(), expected.tolist()) == (pytest.approx([5 / 9, 3]), pytest.approx([50, 30]))
+    assert (rates.tolist(), expected.tolist()) == (pytest.approx([1 / 3, 3]), pytest.approx([30, 30]))
+    assert "expected to hold" not in caplog.text
+
+
+def test_targets_out_of_reach_give_the_closest_mixture(spark, caplog):
+    rates, expected = fitted(spark, np.array([90, 10]), np.eye(2, 3), [0.5, 0.3, 0.2])
+    assert (rates.tolist(), expected.tolist()) == (pytest.approx([5 / 9, 3]), pytest.approx([50, 30, 0]))
     assert "expected to hold" in caplog.text
 
 
