@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping
 from functools import reduce
+from itertools import count
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -51,46 +52,67 @@ def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     return candidates.where(F.array_size(F.array_except("tokens", "basket")) == 0)
 
 
-def _grown_itemsets(transactions: DataFrame, size: int, needed: int, max_items: int) -> DataFrame:
-    """The sets of 2 to ``max_items`` that FP-growth finds in ``needed`` of the ``size`` transactions."""
+def _grown_itemsets(transactions: DataFrame, size: int, needed: int) -> DataFrame:
+    """The sets of two or more items that FP-growth finds in ``needed`` of the ``size`` transactions."""
     n_tasks = int(transactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     growth = FPGrowth(minSupport=(needed - 0.5) / size, numPartitions=n_tasks)
-    itemsets = growth.fit(transactions).freqItemsets.where(F.array_size("items").between(2, max_items))
+    itemsets = growth.fit(transactions).freqItemsets.where(F.array_size("items") > 1)
     return itemsets.select(F.array_sort("items").alias("tokens"))
 
 
-def _levelwise_itemsets(transactions: DataFrame, needed: int, max_items: int) -> Iterator[DataFrame]:
-    """The same sets, a size at a time. Unlike Spark's FP-growth, this never visits those that are larger."""
-    distinct = transactions.groupBy("items").count()
-    grown = distinct.select(F.array().cast("array<string>").alias("tokens"), F.col("items").alias("rest"), "count")
-    for size in range(1, max_items + 1):
+def _levelwise_itemsets(tallied: DataFrame, needed: int, of_long: int, min_confidence: float) -> Iterator[DataFrame]:
+    """The minimal rules that ``of_long`` long blocked transactions hold, a size at a time until no set is left.
+
+    A set is extended only if it is no rule yet and each of its tokens shuts out some allowed URL. A token that does
+    not could be left out of any larger rule without loss of support or confidence, so that rule is not minimal.
+    """
+    names, nothing = ["n_blocked", "n_allowed", "n_long"], F.array().cast("array<string>").alias("tokens")
+    sums = [F.sum(name).alias(name) for name in names]
+    is_rule = F.col("n_blocked") / (F.col("n_blocked") + F.col("n_allowed")) >= min_confidence
+    subset = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
+    grown = materialize(tallied.groupBy(F.col("items").alias("rest")).agg(*sums).select(nothing, "*"))
+    weak = grown.agg(F.sum("n_allowed").alias("n_allowed")).select(nothing, "n_allowed")
+    for size in count(1):
         grown = grown.select("*", F.posexplode("rest").alias("place", "token")).select(
             F.array_append("tokens", F.col("token")).alias("tokens"),
             F.slice("rest", F.col("place") + 2, F.array_size("rest")).alias("rest"),
-            "count",
+            *names,
+        )
+        counted = grown.groupBy("tokens").agg(*sums)
+        frequent = counted.where((F.col("n_blocked") >= needed) & (F.col("n_long") >= of_long))
+        narrower = materialize(
+            frequent.withColumn("subset", subset)
+            .join(weak.toDF("subset", "n_allowed_before"), "subset")
+            .where("n_allowed < n_allowed_before")
+            .groupBy("tokens", *names)
+            .count()
+            .where(F.col("count") == size)
         )
-        frequent = grown.groupBy("tokens").agg(F.sum("count").alias("n")).where(F.col("n") >= needed)
-        frequent = materialize(frequent.select("tokens"))
-        if size > 1:
-            yield frequent
-        if size < max_items:
-            grown = lookup_join(grown, frequent, "tokens", ["rest"], "inner")
+        yield narrower.where(is_rule).select("tokens")
+        weak = narrower.where(~is_rule).select("tokens", "n_allowed")
+        if weak.isEmpty():
+            return
+        grown = materialize(lookup_join(grown, weak.select("tokens"), "tokens", ["rest"], "inner"))
 
 
-def _combinations(transactions: DataFrame, needed: int, max_items: int, tree_depth: int) -> Iterator[DataFrame]:
-    """Sets of 2 to ``max_items``, among which are all that ``needed`` transactions hold.
+def _combinations(
+    blocked: DataFrame, allowed: DataFrame, needed: int, min_confidence: float, tree_depth: int
+) -> Iterator[DataFrame]:
+    """Sets of two or more items, among which are all minimal rules that ``needed`` blocked transactions hold.
 
     The support is shared out between the transactions that suit an FP-tree and the longer ones. A set that reaches
     its share in neither cannot reach the sum (Savasere et al., 1995), and a few long ones need no mining at all.
     """
     is_long = F.array_size("items") > tree_depth
-    n_short, n_long = transactions.agg(F.count_if(~is_long), F.count_if(is_long)).first()
+    n_short, n_long = blocked.agg(F.count_if(~is_long), F.count_if(is_long)).first()
     of_long = min(n_long, needed // 2) + 1
     of_short = needed + 1 - of_long
     if n_short >= of_short:
-        yield _grown_itemsets(transactions.where(~is_long), n_short, of_short, max_items)
+        yield _grown_itemsets(blocked.where(~is_long), n_short, of_short)
     if n_long >= of_long:
-        yield from _levelwise_itemsets(transactions.where(is_long), of_long, max_items)
+        tallied = blocked.withColumns({"n_blocked": F.lit(1), "n_long": is_long.cast("int")})
+        tallied = tallied.unionByName(allowed.withColumn("n_allowed", F.lit(1)), allowMissingColumns=True).fillna(0)
+        yield from _levelwise_itemsets(tallied, needed, of_long, min_confidence)
 
 
 def mine_rules(
@@ -100,7 +122,6 @@ def mine_rules(
     min_support: float = 0.001,
     min_count: int = 5,
     min_confidence: float = 0.8,
-    max_rule_tokens: int = 3,
     tree_depth: int = 12,
 ) -> DataFrame:
     """Mine all rules "a URL with all these ``tokens`` is blocked" from URLs with a true or false ``label``.
@@ -127,14 +148,19 @@ def mine_rules(
     frequent = materialize(frequent)
     # A token that is a rule by itself is in no longer one.
     is_rule = F.col("confidence") >= min_confidence
-    postings = urls.where("n_blocked = 1").select(F.md5("url").alias("digest"), "basket")
-    postings = postings.select("digest", F.explode("basket").alias("token"))
-    transactions = (
-        lookup_join(postings, frequent.where(~is_rule).select("token"), "token", ["digest"], "inner")
-        .groupBy("digest")
-        .agg(F.sort_array(F.collect_list("token")).alias("items"))
-    )
-    longer = _combinations(materialize(transactions.select("items")), needed, max_rule_tokens, tree_depth)
+
+    def transactions(chosen: DataFrame) -> DataFrame:
+        postings = chosen.select(F.md5("url").alias("digest"), "basket")
+        postings = postings.select("digest", F.explode("basket").alias("token"))
+        return (
+            lookup_join(postings, frequent.where(~is_rule).select("token"), "token", ["digest"], "inner")
+            .groupBy("digest")
+            .agg(F.sort_array(F.collect_list("token")).alias("items"))
+            .select("items")
+        )
+
+    blocked, allowed = materialize(transactions(urls.where("n_blocked = 1"))), transactions(urls.where("n_blocked = 0"))
+    longer = _combinations(blocked, allowed, needed, min_confidence, tree_depth)
     proposed = reduce(DataFrame.union, longer, frequent.where(is_rule).select(F.array("token").alias("tokens")))
 
     # A rule is indexed under its rarest token, so that few URLs have to be checked against it.

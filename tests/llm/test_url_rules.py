@@ -18,10 +18,10 @@ LABELLED = "url string, blocked boolean"
 
 
 def brute_force_rules(baskets):
-    """Every rule of up to three tokens that ``(tokens, is_bad)`` rows support, unless it extends another."""
+    """Every rule that ``(tokens, is_bad)`` rows support, unless it extends another."""
     fitting, blocked = Counter(), Counter()
     for tokens, is_bad in baskets:
-        for chosen in (chosen for size in (1, 2, 3) for chosen in combinations(sorted(tokens), size)):
+        for chosen in (chosen for size in range(len(tokens)) for chosen in combinations(sorted(tokens), size + 1)):
             fitting[chosen] += 1
             blocked[chosen] += is_bad
     strong = [rule for rule in fitting if blocked[rule] >= 5 and blocked[rule] / fitting[rule] >= 0.8]
@@ -58,6 +58,15 @@ def test_no_rule_is_lost_between_short_and_long_urls(spark, request, tree_depth,
     assert rows_of(rules.select("tokens", "n_blocked", "confidence")) == expected
 
 
+@pytest.mark.parametrize("n_shared", [0, 40])
+def test_a_rule_may_need_five_tokens(spark, n_shared):
+    words, shared = ["a", "b", "c", "d", "e"], [f"w{number}" for number in range(n_shared)]
+    paths = [(words, True), *((some, False) for some in combinations(words, 4))]
+    rows = [(f":///{'/'.join([*path, *shared])}/{number}", is_bad) for path, is_bad in paths for number in range(6)]
+    rules = mine_rules(documents(spark, [*rows, (":///other", False)], LABELLED))
+    assert rows_of(rules.select("tokens", "n_blocked", "confidence")) == [([f"path:{word}" for word in words], 6, 1.0)]
+
+
 def test_long_urls_with_many_shared_tokens_are_mined(spark):
     path = "/".join(f"word{number}" for number in range(500))
     rows = [(f"http://spam.net/{path}/{number}", True) for number in range(6)]
