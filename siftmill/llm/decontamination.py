@@ -7,6 +7,7 @@ alignment are then compared one by one. All of it is built-in Spark expressions.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -23,6 +24,7 @@ class SpacedSeeds:
     """An overlap is ``window`` aligned words of which at most ``substitutions`` differ.
 
     The masks must be unable to miss one: wherever the substitutions fall, some mask has to fit around them.
+    A shorter item must be aligned whole. Its substitutions are in proportion to its length, rounded down.
     """
 
     masks: tuple[str, ...] = ("1111111", "1110100111", "11001110101")
@@ -43,15 +45,38 @@ class SpacedSeeds:
     def offsets(mask: str) -> list[int]:
         return [offset for offset, sign in enumerate(mask) if sign == "1"]
 
-    def explode(self, texts: DataFrame) -> DataFrame:
-        """Replace the column ``words`` by a row ``(place, seed)`` for each mask at each place where it fits."""
+    def masks_for(self, window: int) -> tuple[str, ...]:
+        """Masks that miss no overlap of ``window`` words.
+
+        A short window is cut into two more blocks than it may have substitutions, so that some two are intact.
+        """
+        if window == self.window:
+            return self.masks
+        n_blocks = window * self.substitutions // self.window + 2
+        blocks = [place * n_blocks // window for place in range(window)]
+        pairs = combinations(range(n_blocks), 2)
+        return tuple("".join("01"[block in pair] for block in blocks).strip("0") for pair in pairs)
+
+    def windows_by_mask(self, windows: Sequence[int]) -> dict[str, list[int]]:
+        """The masks that the full window and the given ones need, each with the windows that it serves."""
+        served = {}
+        for window in sorted({self.window, *windows}):
+            for mask in self.masks_for(window):
+                served.setdefault(mask, []).append(window)
+        return served
+
+    def explode(self, texts: DataFrame, masks: Mapping[str, Column]) -> DataFrame:
+        """Replace the column ``words`` by a row ``(place, seed)`` for each mask at each place where it fits.
+
+        ``masks`` tells for each mask to which rows it applies.
+        """
         others, place = [name for name in texts.columns if name != "words"], F.col("place")
         seeds = [
             F.when(
-                place + len(mask) <= F.array_size("words"),
+                applies & (place + len(mask) <= F.array_size("words")),
                 F.xxhash64(F.lit(number), *(F.get("words", place + offset) for offset in self.offsets(mask))),
             )
-            for number, mask in enumerate(self.masks)
+            for number, (mask, applies) in enumerate(masks.items())
         ]
         places = texts.withColumn("place", F.explode(F.sequence(F.lit(0), F.array_size("words"))))
         return places.select(*others, place, F.explode(F.array(*seeds)).alias("seed")).dropna(subset="seed")
@@ -80,13 +105,16 @@ def find_overlaps(
 
     ``doc_start`` and ``item_start`` count words from 0. ``n_words`` reaches from the first overlap of the alignment
     to its last, and ``n_matched`` of them agree. Words are lower-cased runs of letters and digits. An item shorter
-    than the window must occur whole and unchanged, and one shorter than every mask is never reported.
+    than the window must occur whole: by default unchanged up to 6 words, and with one substitution from 7 to 12.
     """
     items = benchmark.select(document_key(item_key, item_text).alias("item"), _hashed_words(item_text))
     items = materialize(items.distinct())
     texts = docs.select(document_key(key, text).alias("document"), column(text).alias("text"))
-    index = seeds.explode(items.withColumn("item_size", F.array_size("words"))).withColumnRenamed("place", "item_place")
-    doc_seeds = seeds.explode(texts.select("document", _hashed_words("text")))
+    sized, window = items.withColumn("item_size", F.array_size("words")), F.least("item_size", F.lit(seeds.window))
+    masks = seeds.windows_by_mask([size for (size,) in sized.select(window).distinct().collect() if size])
+    index = seeds.explode(sized, {mask: window.isin(served) for mask, served in masks.items()})
+    index = index.withColumnRenamed("place", "item_place")
+    doc_seeds = seeds.explode(texts.select("document", _hashed_words("text")), dict.fromkeys(masks, F.lit(True)))
     hits = lookup_join(doc_seeds, index, "seed", ["document", "place"], "inner")
     alignment = F.struct("item", "item_size", (F.col("place") - F.col("item_place")).alias("shift"))
     suspects = materialize(hits.groupBy("document").agg(F.collect_set(alignment).alias("alignments")))
@@ -100,8 +128,7 @@ def find_overlaps(
         .drop("words")
     )
     passage, matches, firsts = F.col("passage"), F.col("matches"), F.col("firsts")
-    window = F.least("item_size", F.lit(seeds.window))
-    needed = F.when(window < seeds.window, window).otherwise(seeds.window - seeds.substitutions)
+    needed = window - F.floor(window * seeds.substitutions / seeds.window).cast("int")
     agreeing = F.transform(passage, lambda word, i: F.when(word == F.get("words", item_from + i), i))
     # The numbers of the matches from which enough matches follow within one window.
     dense = F.transform(matches, lambda place, i: F.when(F.get(matches, i + needed - 1) - place < window, i))
