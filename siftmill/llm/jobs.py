@@ -11,12 +11,26 @@ from pyspark.sql import functions as F
 from siftmill.llm.backoff import backoff_scores
 from siftmill.llm.decontamination import SpacedSeeds, flag_contaminated
 from siftmill.llm.domains import DomainClassifier
+from siftmill.llm.frames import streamed_sha256, unframed
+from siftmill.llm.infilling import Infilling
+from siftmill.llm.minhash import MinHashDedup
 from siftmill.llm.mixing import Mixture
+from siftmill.llm.negatives import NegativeMining
 from siftmill.llm.neighbours import CollisionSearch, nearest_neighbours
 from siftmill.llm.quality import QualityModel
 from siftmill.llm.repeats import remove_repeats
 from siftmill.llm.simhash import near_duplicate_groups
-from siftmill.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES, TEXTS, is_held_out, training_labels
+from siftmill.llm.tables import (
+    BENCHMARK,
+    DOCUMENTS,
+    EMBEDDINGS,
+    LABELLED_EMBEDDINGS,
+    LABELS,
+    PAGES,
+    TEXTS,
+    is_held_out,
+    training_labels,
+)
 from siftmill.llm.token_counts import Tokenizer
 from siftmill.llm.token_ledger import TokenLedger, count_documents
 from siftmill.llm.toxicity import ToxicityModel
@@ -146,3 +160,39 @@ def embedding_neighbours(
     """Find among all embeddings the ``k`` nearest to each one whose id is divisible by ``query_step``."""
     rows = read_input(spark, data, EMBEDDINGS)
     return nearest_neighbours(rows, rows.where(F.col("vec_id") % query_step == 0), k, settings=search)
+
+
+def fill_in_middle_digests(
+    spark: SparkSession, data: Data, output: str | None = None, *, infilling: Infilling = Infilling()
+) -> DataFrame:
+    """Store the texts as compressed ``frames``, and describe the fill-in-the-middle example that each one gives.
+
+    ``restored_sha256`` is that of the text rebuilt from the example alone, and proves that nothing was lost.
+    """
+    out = JobOutput(spark, "fill_in_middle_digests", output)
+    examples = infilling.transform(out.table("frames", infilling.pack(_texts(spark, data))))
+    example = F.col("output")
+    digests = {"output_sha256": example, "restored_sha256": infilling.restored(example, F.col("form"))}
+    return examples.withColumns({name: streamed_sha256(frames) for name, frames in digests.items()}).drop("output")
+
+
+def fill_in_middle_texts(
+    spark: SparkSession, data: Data, *, frames: str, infilling: Infilling = Infilling()
+) -> DataFrame:
+    """Draw fill-in-the-middle examples as text from the table of ``frames`` that an earlier job stored."""
+    examples = infilling.transform(spark.read.parquet(frames))
+    return examples.withColumn("text", unframed(F.col("output"))).drop("output")
+
+
+def similar_document_groups(
+    spark: SparkSession, data: Data, *, dedup: MinHashDedup = MinHashDedup(shingle_words=4)
+) -> DataFrame:
+    """Group the documents that share most of their word shingles, and mark the one of each group to keep."""
+    return dedup.groups(_texts(spark, data))
+
+
+def hard_negatives(
+    spark: SparkSession, data: Data, *, anchors: str, mining: NegativeMining = NegativeMining()
+) -> DataFrame:
+    """Mine positives and hard negatives among all embeddings for those that meet the SQL condition ``anchors``."""
+    return mining.mine(read_input(spark, data, LABELLED_EMBEDDINGS), F.expr(anchors))

@@ -17,3 +17,50 @@ SELECT page_id, host, path, domain || start AS rule, verdict
 FROM parts LEFT JOIN rules ON (host = domain OR ends_with(host, '.' || domain)) AND starts_with(path, start)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || start) DESC) = 1
 """
+
+# Each document's fill-in-the-middle example under the default settings, by its lengths and digests.
+FILL_IN_MIDDLE_DIGESTS = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n, sha256('1:' || doc_id) AS digest,
+           [CAST('0x' || digest[8 * i + 1:8 * i + 8] AS BIGINT) FOR i IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+           '<P>' || substr(whole, 1, a) AS p, '<M>' || substr(whole, a + 1, b - a) AS m,
+           '<S>' || substr(whole, b + 1) AS s
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, a) AS prefix_chars, if(form = 'plain', NULL, b - a) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN p || s || m WHEN 'spm' THEN s || p || m ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+# The components of the documents that share 80% of their four-word shingles, from all pairs.
+SIMILAR_DOCUMENT_GROUPS = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered,
+           regexp_extract_all(lowered, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), runs AS (
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text, lead(word, 3) OVER text) AS shingle
+    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n - 3, 1)
+), shingles AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM runs
+), links AS MATERIALIZED (
+    SELECT x.doc_id AS a, y.doc_id AS b
+    FROM shingles x JOIN shingles y USING (shingle)
+    GROUP BY x.doc_id, y.doc_id, x.size, y.size
+    HAVING 100 * count(*) >= 80 * (x.size + y.size - count(*))
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON other = a
+)
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(other) AS component_id, doc_id = component_id AS kept
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM shingles) USING (doc_id)
+GROUP BY doc_id
+"""

@@ -12,6 +12,7 @@ LABELS = Input("labels", "doc_id bigint, quality int, toxic int")
 BENCHMARK = Input("benchmark", "item_id bigint, text string")
 PAGES = Input("pages", "page_id bigint, url string")
 EMBEDDINGS = Input("embeddings", "vec_id bigint, embedding array<double>")
+LABELLED_EMBEDDINGS = Input("embeddings", "vec_id bigint, embedding array<double>, label bigint")
 
 
 def is_held_out() -> Column:
