@@ -82,9 +82,9 @@ class NegativeMining:
         low, high = F.expr(f"({score} * {self.low_pct} + 99) DIV 100"), F.expr(f"{score} * {self.high_pct} DIV 100")
         windows = anchors.join(positives.where("positive_score >= 0"), "id").withColumns({"low": low, "high": high})
         unlike = self._search(trees, n_shards, windows, n_anchors * self.positives, self.negatives, False)
-        return unlike.join(positives, ["id", "positive_id"]).selectExpr(
-            "id AS anchor_id", "positive_id", "rank", "found AS negative_id", "positive_score", "score AS negative_score"
-        )
+        mined = unlike.join(positives, ["id", "positive_id"])
+        names = {"id": "anchor_id", "found": "negative_id", "score": "negative_score"}
+        return mined.select("id", "positive_id", "rank", "found", "positive_score", "score").withColumnsRenamed(names)
 
     def _quantized(self, df: DataFrame, is_anchor: Column, key: str, vector: str, label: str) -> DataFrame:
         """The rows that take part, as ``id``, ``label``, the integer ``vector`` and ``is_anchor``."""

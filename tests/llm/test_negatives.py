@@ -53,8 +53,8 @@ def test_levels_are_nested_covering_and_separated():
 
     assert sorted(descendants(0)) == list(range(1500)) and len(tree.centres) > 100
     for node, (centre, radius) in enumerate(zip(tree.centres, tree.radii)):
-        assert centre in descendants(node)
-        assert np.linalg.norm(points[descendants(node)] - points[centre], axis=1).max() == pytest.approx(radius, abs=1e-7)
+        assert centre in (covered := descendants(node))
+        assert np.linalg.norm(points[covered] - points[centre], axis=1).max() == pytest.approx(radius, abs=1e-7)
         below = points[tree.centres[children[node]]]
         gaps = np.linalg.norm(below[:, None] - below, axis=2)[np.triu_indices(len(below), 1)]
         assert (tree.radii[children[node]] < radius).all() and (gaps > 0.99 * radius / BASE).all()
