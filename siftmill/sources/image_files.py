@@ -1,7 +1,7 @@
-"""Image files: reading a folder of them, and having Spark's image source decode them.
+"""Image files: reading a folder of them, and decoding them in the JVM.
 
-Decoded photos are rows of ``file_name`` and ``image``, Spark's image struct, which is null for a file that is
-incomplete or no image.
+Decoded photos are rows of ``file_name`` and ``image``: its ``height``, its ``width`` and three ``rgb`` bytes per pixel,
+row by row from the top left. It is null for a file that is incomplete, is no image or has over 268 million pixels.
 """
 
 from __future__ import annotations
@@ -9,15 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftmill.operators.joins import fits_broadcast
-from siftmill.session import fresh_folder, materialize
 from siftmill.sources.files import file_name, scanned_names
+from siftmill.sources.java_functions import java_function
 
 # How PNG, BMP and JPEG files begin, and the chunk that ends a PNG.
 _PNG, _BMP, _JPEG, _PNG_END = b"\x89PNG\r\n\x1a\n", b"BM", b"\xff\xd8\xff", b"\0\0\0\0IEND\xaeB`\x82"
-# Where a PNG states its bit depth and colour type, and the values for 16-bit grey and for 8-bit grey with alpha.
-_PNG_LAYOUT_AT, _DEEP_GREY, _GREY_WITH_ALPHA = 25, b"\x10\x00", b"\x08\x04"
-_TAIL_BYTES = 2**14
 
 
 def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,41 +28,19 @@ def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The decoded photos of a folder of PNG, BMP and JPEG files, read in place."""
-    is_plain = (_is_complete() & ~_is_deep_grey()) | F.startswith("content", F.lit(_JPEG))
-    unusual = materialize(read_image_folder(spark, folder).where(~is_plain))
-    names = unusual.select("file_name")
-    images = spark.read.format("image").load(folder).select(file_name(), _valid_image())
-    plain = images.join(F.broadcast(names) if fits_broadcast(names) else names, "file_name", "anti")
-    return plain.union(decode_table(unusual))
+    return decode_table(read_image_folder(spark, folder), jpeg=True)
 
 
-def decode_table(files: DataFrame) -> DataFrame:
-    """The decoded photos of a table of PNG and BMP files, with a unique ``file_name`` and their ``content``.
+def decode_table(files: DataFrame, jpeg: bool = False) -> DataFrame:
+    """The decoded photos of a table of PNG and BMP files, with their ``file_name`` and ``content``.
 
-    Spark decodes only what it reads from files, so the executors first write each image as a file into the shared
-    folder. Its name goes behind its last byte, where decoders do not look.
+    It is a projection of the binary column, which writes and shuffles nothing. Grey is copied to all channels,
+    palettes are resolved, and alpha is dropped.
     """
-    spark, content = files.sparkSession, F.col("content")
-    folder = fresh_folder(spark, "images")
-    # Of 16-bit grey, Spark keeps the low byte. Declared as grey with alpha, the same bytes give the high one.
-    readable = F.when(_is_deep_grey(), F.overlay(content, F.lit(_GREY_WITH_ALPHA), _PNG_LAYOUT_AT)).otherwise(content)
-    signed = F.concat(readable, F.lit(b"/"), F.hex("file_name").cast("binary")).cast("string")
-    files.where(_is_complete()).select(signed).write.option("maxRecordsPerFile", 1).text(folder, compression="none")
-
-    tail = F.decode(F.substring(content, -_TAIL_BYTES, _TAIL_BYTES), "ISO-8859-1")
-    name = F.unhex(F.regexp_extract(tail, r"/([0-9A-F]*)\n\z", 1)).cast("string").alias("file_name")
-    names = materialize(spark.read.format("binaryFile").load(folder).select(file_name().alias("staged"), name))
-    images = spark.read.format("image").load(folder).select(file_name().alias("staged"), _valid_image())
-    decoded = images.join(F.broadcast(names) if fits_broadcast(names) else names, "staged").select("file_name", "image")
-    return decoded.unionByName(files.where(~_is_complete()).select("file_name"), allowMissingColumns=True)
-
-
-def _valid_image() -> Column:
-    return F.when(F.col("image.height") > 0, F.col("image").dropFields("origin", "mode")).alias("image")
-
-
-def _is_deep_grey() -> Column:
-    return F.startswith("content", F.lit(_PNG)) & (F.substring("content", _PNG_LAYOUT_AT, 2) == F.lit(_DEEP_GREY))
+    is_photo = _is_complete() | (F.lit(jpeg) & F.startswith("content", F.lit(_JPEG)))
+    content = F.when(is_photo, F.col("content"))
+    image = java_function(files.sparkSession, "DecodeImage", "height int, width int, rgb binary", content)
+    return files.select("file_name", image.alias("image"))
 
 
 def _is_complete() -> Column:
