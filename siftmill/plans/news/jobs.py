@@ -19,10 +19,11 @@ from siftmill.operators.vocabulary import Vocabulary
 from siftmill.operators.words import frequent_words
 from siftmill.session import in_parallel, spread
 from siftmill.sources.csv_files import write_csv
-from siftmill.sources.exports import join_pieces, write_label_files
+from siftmill.sources.exports import join_pieces, write_label_files, write_single_csv
 from siftmill.sources.inputs import NEWS_FILES, Data, read_cleaner, read_file_set, read_input
 from siftmill.sources.outputs import JobOutput
-from siftmill.sources.schemas import NEWS, WORD_VECTORS
+from siftmill.sources.schemas import ARTICLES, NEWS, WORD_VECTORS
+from siftmill.sources.split_csv import read_split_csv
 from siftmill.streaming.arrivals import open_stream
 from siftmill.streaming.runner import append_to_table
 
@@ -76,6 +77,26 @@ def news_csv_load(spark: SparkSession, data: Data, output: str | None = None) ->
     return read_file_set(spark, out.folder, NEWS, NEWS_FILES)
 
 
+def news_single_file_read(
+    spark: SparkSession, data: Data, output: str | None = None, *, portion_bytes: int | None = None
+) -> DataFrame:
+    """Export all articles in id order, but without ids, as the one file ``articles.csv``, and read that in parallel.
+
+    Every character survives; only an empty string comes back as null.
+    """
+    out = JobOutput(spark, "news_single_file_read", output)
+    path = write_single_csv(out, "articles", read_input(spark, data, NEWS).drop("source_file"), "article_id")
+    return read_article_file(spark, data, path=path, portion_bytes=portion_bytes)
+
+
+def read_article_file(spark: SparkSession, data: Data, *, path: str, portion_bytes: int | None = None) -> DataFrame:
+    """Read the ``text`` and ``label`` of a CSV file of any size, and number its records in file order.
+
+    Each task reads about ``portion_bytes`` of it, however many lines an article spans.
+    """
+    return ARTICLES.conform(read_split_csv(spark, path, ARTICLES.types, portion_bytes))
+
+
 def news_dedupe(spark: SparkSession, data: Data) -> DataFrame:
     """Collapse the articles of a file that have exactly the same text and label into the first, with ``n_copies``."""
     return keep_first(read_input(spark, data, NEWS), "article_id")

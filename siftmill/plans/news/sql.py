@@ -60,3 +60,8 @@ SELECT article_id, source_file, list_resize(coalesce(found, []), 25, 0)::INT[] A
             THEN count(*) OVER (PARTITION BY training) / (2 * count(*) OVER (PARTITION BY training, label))
        END AS weight
 FROM articles LEFT JOIN encoded USING (article_id)"""
+
+NUMBERED_ARTICLES = """
+SELECT row_number() OVER (ORDER BY article_id) AS record_no, nullif(text, '') AS text, nullif(label, '') AS label
+FROM news
+"""

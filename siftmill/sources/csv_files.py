@@ -30,6 +30,17 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _FIRST_LINE = r"\A[^\n]*+"
 
 
+def header_of(spark: SparkSession, path: str, multi_line: bool = True) -> list[str]:
+    """The column names of a CSV file, or of the first in a folder."""
+    return spark.read.options(**DIALECT).csv(path, header=True, multiLine=multi_line).columns
+
+
+def converted(text: str, kind: DataType) -> str:
+    """SQL that converts the string expression ``text``. An integer may be spelled ``1.0``."""
+    spelling = f"regexp_replace({text}, '[.]0+$', '')" if isinstance(kind, IntegralType) else text
+    return f"CAST({spelling} AS {kind.simpleString()})"
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -45,11 +56,9 @@ def read_csv(
     a line break: Spark can then split large files among tasks. With a ``reader`` the result is a stream.
     """
     options = {**DIALECT, "header": True, "multiLine": multi_line}
-    declared = {name: (types or {}).get(name, other_type) for name in spark.read.options(**options).csv(path).columns}
+    declared = {name: (types or {}).get(name, other_type) for name in header_of(spark, path, multi_line)}
     integers = {
-        name: f"CAST(regexp_replace({quoted(name)}, '[.]0+$', '') AS {kind.simpleString()})"
-        for name, kind in declared.items()
-        if isinstance(kind, IntegralType)
+        name: converted(quoted(name), kind) for name, kind in declared.items() if isinstance(kind, IntegralType)
     }
     fields = [StructField(name, StringType() if name in integers else kind) for name, kind in declared.items()]
     strict = (reader or spark.read).options(**options, enforceSchema=False, mode="FAILFAST")
@@ -93,6 +102,13 @@ def _field_value(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
+def record_fields(record: Column, count: int) -> Column:
+    """The values of a record as an array, with null for an empty one; null unless it has ``count`` proper fields."""
+    # Fields are cut by pattern because from_csv loses NUL and U+FFFF characters.
+    fields = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),")), _field_value)
+    return F.when(record.rlike(rf"\A{','.join([_FIELD] * count)}\z"), fields)
+
+
 def parse_records(files: DataFrame, schema: StructType, formats: Mapping[str, str]) -> DataFrame:
     """Split the CSV file in each row's ``content`` into validated records. ``files`` may be a stream.
 
@@ -104,11 +120,8 @@ def parse_records(files: DataFrame, schema: StructType, formats: Mapping[str, st
     """
     kept = [name for name in files.columns if name != "content"]
     raw_records = F.regexp_extract_all(F.regexp_replace("content", _FIRST_LINE, ""), F.lit(_RECORD), 0)
-    # Fields are cut by pattern because from_csv loses NUL and U+FFFF characters.
-    fields = F.transform(F.regexp_extract_all(F.concat("raw", F.lit(",")), F.lit(f"({_FIELD}),")), _field_value)
-    is_well_formed = F.col("raw").rlike(rf"\A{','.join([_FIELD] * len(schema))}\z")
     records = files.select(*kept, F.posexplode(raw_records).alias("record_no", "raw"))
-    records = records.repartition(*kept, "record_no").withColumn("fields", F.when(is_well_formed, fields))
+    records = records.repartition(*kept, "record_no").withColumn("fields", record_fields(F.col("raw"), len(schema)))
 
     texts = {name: F.get("fields", index) for index, name in enumerate(schema.names)}
     typed = {field.name: texts[field.name].try_cast(field.dataType) for field in schema}

@@ -1,12 +1,15 @@
-"""Files whose line order carries meaning: label-only submissions and embedding viewer input."""
+"""Files whose line order carries meaning: tables without ids, label-only submissions and embedding viewer input."""
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftmill.functions.literals import quoted
 from siftmill.operators.ordering import number_within
 from siftmill.sources import files
 from siftmill.sources.csv_files import DIALECT, position_in_files
@@ -27,6 +30,23 @@ def write_label_files(output: JobOutput, name: str, df: DataFrame, order: str, b
     lines.write.options(**DIALECT).partitionBy(*by).csv(output.path(name), mode="overwrite", nullValue='""')
 
 
+def write_single_csv(output: JobOutput, name: str, df: DataFrame, order: str) -> str:
+    """Write all columns but the non-null key ``order``, in that order, as the one file ``<name>.csv``; return its path.
+
+    Null and empty values are empty fields, and all others are quoted. Tasks sort and format the records into the
+    pieces of the folder ``name``, which are then joined.
+    """
+    names = [column for column in df.columns if column != order]
+    texts = (F.col(quoted(column)).cast("string") for column in names)
+    fields = (F.when(text != "", F.format_string('"%s"', F.replace(text, F.lit('"'), F.lit('""')))) for text in texts)
+    records = df.select(order, F.array_join(F.array(*fields), ",", "").alias("record"))
+    csv.writer(header := io.StringIO()).writerow(names)
+    lines = records.union(output.spark.range(1).select(F.lit(None), F.lit(header.getvalue().removesuffix("\r\n"))))
+    lines.sort(order).drop(order).write.mode("overwrite").text(output.path(name), compression="none")
+    join_pieces(output, name, f"{name}.csv")
+    return output.path(f"{name}.csv")
+
+
 def read_label_files(spark: SparkSession, path: str, group: str) -> DataFrame:
     """Read the label files of an integer ``group`` column back as that column, ``line_no`` from 1 and ``label``."""
     lines = spark.read.options(**DIALECT).csv(path, schema=f"label string, {group} bigint")

@@ -15,9 +15,10 @@ from siftmill.functions.text import Cleaner
 from siftmill.operators.ordering import number_rows
 from siftmill.session import spread
 from siftmill.sources import files
-from siftmill.sources.csv_files import position_in_files, read_csv, whole_files
+from siftmill.sources.csv_files import read_csv, whole_files
 from siftmill.sources.image_files import decode_folder, decode_table, read_image_folder
 from siftmill.sources.schemas import FOOD_IMAGES, FOOD_MANIFEST, NEWS, STOP_WORDS, TWEET_FILES, Input, SchemaError
+from siftmill.sources.split_csv import read_text_csv
 
 CATALOG_PREFIX = "table:"
 MAX_STOP_WORDS = 100_000
@@ -81,8 +82,10 @@ def read_input(spark: SparkSession, data: Data, source: Input) -> DataFrame:
         df = read_file_set(spark, location, FOOD_MANIFEST, MANIFEST_FILES, MANIFEST_HEADERS)
     elif source.has_features:
         df = read_csv(spark, location, source.types, DoubleType(), multi_line=False)
+    elif source.has_text:
+        df = read_text_csv(spark, location, source.types, "_position")
     else:
-        df = read_csv(spark, location, source.types, multi_line=source.has_text)
+        df = read_csv(spark, location, source.types, multi_line=False)
     return source.conform(df)
 
 
@@ -105,8 +108,8 @@ def read_file_set(
     key, _, *content, label = source.schema.names
     tables = []
     for index, part in enumerate(parts):
-        position = F.struct(F.lit(index).alias("part"), position_in_files().alias("place"))
-        table = read_csv(spark, f"{folder}/{part}.csv", source.types).withColumn("_position", position)
+        table = read_text_csv(spark, f"{folder}/{part}.csv", source.types, "_position")
+        table = table.withColumn("_position", F.struct(F.lit(index).alias("part"), "_position"))
         table = table.withColumnsRenamed(dict(renamed or {})).withColumn("source_file", F.lit(part))
         if missing := {*content, *([] if part == "test" else [label])} - set(table.columns):
             raise SchemaError(f"{source.name}: {part}.csv lacks {', '.join(sorted(missing))}")

@@ -43,7 +43,7 @@ class Input:
 
     @property
     def has_text(self) -> bool:
-        """Whether a field may hold a line break, which keeps Spark from splitting a CSV file among tasks."""
+        """Whether a field may hold a line break, so that a CSV file cannot simply be split at any of them."""
         return StringType() in self.types.values()
 
     def conform(self, df: DataFrame) -> DataFrame:
@@ -82,6 +82,7 @@ def _is_readable_as(actual: DataType, declared: DataType) -> bool:
 TWEETS = Input("tweets", "id bigint, label int, tweet string")
 TWEET_FILES = Input("tweet_files", "file_name string, exported_at timestamp, content string")
 NEWS = Input("news", "article_id bigint, source_file string, text string, label string")
+ARTICLES = Input("articles", "record_no bigint, text string, label string")
 POLICIES = Input("policies", "id bigint, target int", has_features=True)
 NEW_POLICIES = Input("policies", "id bigint", has_features=True)
 FOOD_MANIFEST = Input("food_manifest", "row_no bigint, source_file string, image_id string, class_name string")
