@@ -22,6 +22,30 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * width, pa.int32()), pa.array(matrix.ravel()))
 
 
+def pack_rows(rows: np.ndarray) -> pa.Array:
+    """The bytes of each row as a binary column, which Spark moves much faster than a column of lists."""
+    offsets = np.arange(len(rows) + 1) * (rows.nbytes // max(len(rows), 1))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))]
+    return pa.Array.from_buffers(pa.large_binary(), len(rows), buffers).cast(pa.binary())
+
+
+def unpack_rows(cells: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The values in a non-empty binary column without nulls, end to end."""
+    cells = cells.cast(pa.large_binary())
+    cells = cells.combine_chunks() if isinstance(cells, pa.ChunkedArray) else cells
+    _, offsets, data = cells.buffers()
+    first, end = np.frombuffer(offsets, np.int64)[[cells.offset, cells.offset + len(cells)]]
+    return np.frombuffer(data[first:end], dtype)
+
+
+def sum_by_key(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys`` in order, and the sum of the ``rows`` of each. It is fastest where few keys repeat."""
+    distinct, firsts, places = np.unique(keys, return_index=True, return_inverse=True)
+    sums, repeats, width = rows[firsts], np.flatnonzero(firsts[places] != np.arange(len(keys))), rows[0].size
+    np.add.at(sums.reshape(-1), (width * places[repeats, None] + np.arange(width)).ravel(), rows[repeats].ravel())
+    return distinct, sums
+
+
 def list_lengths(lists: pa.Array) -> np.ndarray:
     """The length of each list; 0 for null."""
     return pc.list_value_length(lists).fill_null(0).to_numpy()
