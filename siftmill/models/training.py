@@ -1,9 +1,9 @@
 """Data-parallel training of small networks by parameter averaging (McDonald, Hall and Mann, 2010).
 
-Rows are dealt into a fixed number of shards. In one Spark job, every shard runs mini-batch Adam over its next
-slice of rows from the shared state, and Spark averages the weights and Adam's moments. The result follows from
-the rows and the settings alone, on any cluster. The same jobs measure the weights of the epoch before on all rows,
-so the learning curves cost one extra pass in total.
+Rows are dealt into shards, whose number grows with theirs. In one Spark job, every shard runs mini-batch Adam over
+its next slice of rows from the shared state, and Spark averages the weights and Adam's moments. The result follows
+from the rows and the settings alone, on any cluster. The same jobs measure the weights of the epoch before on all
+rows, so the losses of all epochs cost one extra pass in total.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftmill.arrays import to_matrix
+from siftmill.models.shards import shard_count
 from siftmill.operators.joins import require_broadcastable
 from siftmill.operators.sums import sum_over_tasks
 from siftmill.session import cached
@@ -30,22 +31,22 @@ log = logging.getLogger(__name__)
 
 SPLITS = ("train", "val")
 _MOMENTUM, _DECAY, _EPSILON = 0.9, 0.999, 1e-7
-_FAN_IN = 8
-_WEIGHTS_AT_ONCE = 2**15
+_MIN_SHARD_ROWS = 500
+_MAX_SLICES = 5
 
 
 @dataclass(frozen=True)
 class Training:
     """How a network is trained.
 
-    ``shards`` tasks work side by side and are averaged after about ``slice_rows`` rows each, so raise ``shards`` for
-    a large cluster. With ``epochs_per_decade``, the learning rate grows tenfold in that many epochs.
+    ``shards`` tasks work side by side and are averaged after about ``slice_rows`` rows each. By default there are
+    as many as keep an epoch within five jobs. With ``epochs_per_decade``, the rate grows tenfold in that many epochs.
     """
 
     learning_rate: float
     epochs: int
     batch_size: int
-    shards: int
+    shards: int | None = None
     slice_rows: int = 10_000
     epochs_per_decade: float | None = None
     seed: int = 1
@@ -55,6 +56,20 @@ class Training:
         """The learning rate of each epoch."""
         return [self.learning_rate * 10 ** (n / (self.epochs_per_decade or math.inf)) for n in range(self.epochs)]
 
+    def layout(self, n_train: int) -> tuple[int, int]:
+        """The number of shards for so many training rows, and the number of slices of each."""
+        n_shards = self.shards or shard_count(n_train, _MIN_SHARD_ROWS, _MAX_SLICES * self.slice_rows)
+        return n_shards, math.ceil(n_train / (n_shards * self.slice_rows))
+
+
+class Measures(NamedTuple):
+    """How well a network does on some rows. A measure is None where it is undefined or training diverged."""
+
+    n_rows: int
+    loss: float | None = None
+    accuracy: float | None = None
+    auc: float | None = None
+
 
 class Network(Protocol):
     """A differentiable classifier whose weights are one flat ``float32`` array."""
@@ -99,12 +114,10 @@ def _adam_step(state: np.ndarray, gradient: np.ndarray, rate: float, step: float
     rate *= math.sqrt(1 - _DECAY**step) / (1 - _MOMENTUM**step)
     # The tiny offset keeps the averages of idle weights out of the subnormal range, where arithmetic is slow.
     gradient += 1e-15
-    for first in range(0, len(gradient), _WEIGHTS_AT_ONCE):
-        some = slice(first, first + _WEIGHTS_AT_ONCE)
-        weights, mean, square = state[:, some]
-        mean += (1 - _MOMENTUM) * (gradient[some] - mean)
-        square += (1 - _DECAY) * (np.square(gradient[some]) - square)
-        weights -= rate * mean / (np.sqrt(square) + _EPSILON)
+    weights, mean, square = state
+    mean += (1 - _MOMENTUM) * (gradient - mean)
+    square += (1 - _DECAY) * (np.square(gradient) - square)
+    weights -= rate * mean / (np.sqrt(square) + _EPSILON)
 
 
 def _visit(
@@ -112,21 +125,20 @@ def _visit(
 ) -> np.ndarray:
     """A slice's tally, its number of training rows, and that number times the steps and the state after them."""
     measured, start, steps, seed = shared.value
-    result = np.zeros(len(SPLITS) * network.tally_size + 2 + start.size, np.float32)
-    tally, progress, state = layers(result, [(len(SPLITS), network.tally_size), (2,), start.shape])
+    result = np.zeros(len(SPLITS) * network.tally_size + 2 + start.size)
+    tally, progress, weighted = layers(result, [(len(SPLITS), network.tally_size), (2,), start.shape])
     if not (batches := list(batches)):
         return result
     rows = pa.concat_batches(batches)
     x, y, split = to_matrix(rows["x"]), rows["y"].to_numpy(), rows["split"].to_numpy()
     random = np.random.default_rng([*seed, rows["shard"][0].as_py()])
     with np.errstate(over="ignore", invalid="ignore"):
-        tally[:], state[:] = network.tally(start[0] if measured is None else measured, x, y, split), start
+        tally[:], state = network.tally(start[0] if measured is None else measured, x, y, split), start.copy()
         order = random.permutation(np.flatnonzero(split == 0)) if rate is not None else []
         for first in range(0, len(order), batch_size):
             chosen, steps = order[first : first + batch_size], steps + 1
             _adam_step(state, network.gradient(state[0], x[chosen], y[chosen], random), rate, steps)
-        progress[:] = len(order), len(order) * steps
-        state *= len(order)
+        progress[:], weighted[:] = (len(order), len(order) * steps), len(order) * state
     return result
 
 
@@ -136,11 +148,11 @@ def train_epochs(rows: DataFrame, key: str, n_train: int, network: Network, trai
     weights = network.initial_weights(np.random.default_rng(training.seed))
     state, steps = np.stack([weights, 0 * weights, 0 * weights]), 0.0
     require_broadcastable(spark, weights.nbytes + state.nbytes, "the weights with their optimizer state")
-    n_slices = math.ceil(n_train / (training.shards * training.slice_rows))
-    places = {"shard": training.shards, "slice": n_slices}
+    n_shards, n_slices = training.layout(n_train)
+    places = {"shard": n_shards, "slice": n_slices}
     placed = rows.withColumns({name: F.pmod(F.xxhash64(key, F.lit(name)), n).cast("int") for name, n in places.items()})
 
-    with cached(placed.repartitionById(training.shards, "shard").sortWithinPartitions("slice", key)) as shards:
+    with cached(placed.repartitionById(n_shards, "shard").sortWithinPartitions("slice", key)) as shards:
         for number, rate in enumerate([*training.rates, None]):
             measured, tally = state[0], np.zeros(n_tallies)
             for index in np.random.default_rng([training.seed, number]).permutation(n_slices).tolist():
@@ -149,12 +161,13 @@ def train_epochs(rows: DataFrame, key: str, n_train: int, network: Network, trai
                 shared = spark.sparkContext.broadcast((earlier, start, steps, (training.seed, number, index)))
                 visit, size = partial(_visit, network, training.batch_size, rate, shared), n_tallies + 2 + start.size
                 with np.errstate(over="ignore", invalid="ignore"):
-                    sums = sum_over_tasks(shards.where(f"slice = {index}"), visit, size, _FAN_IN, np.float32)
+                    sums = sum_over_tasks(shards.where(f"slice = {index}"), visit, size)
                 shared.destroy()
                 tally += sums[:n_tallies]
                 if trained := sums[n_tallies]:
                     sums /= trained
-                    steps, state = float(sums[n_tallies + 1]), sums[n_tallies + 2 :].reshape(state.shape)
+                    steps = float(sums[n_tallies + 1])
+                    state = sums[n_tallies + 2 :].astype(np.float32).reshape(state.shape)
             if number:
                 log.info("finished epoch %d of %d", number, training.epochs)
                 yield Epoch(number - 1, measured, tally.reshape(len(SPLITS), -1))

@@ -192,6 +192,14 @@ def log_loss(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return cases.groupBy(*by).agg(F.count("*").alias("n_cases"), F.avg(cross_entropy(probability)).alias("log_loss"))
 
 
+def loss_and_auc(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``n_rows``, the ``loss`` of ``log_loss`` and the exact ROC ``auc``, from one pass over the scores."""
+    steps = running_totals(_label_counts(cases, by, F.col("score")), by, [F.desc("score")], ["pos"])
+    pos, neg, score = map(F.col, ("pos", "neg", "score"))
+    loss = F.sum(pos * cross_entropy(score) + neg * cross_entropy(1 - score)) / F.sum(pos + neg)
+    return steps.groupBy(*by).agg(F.sum(pos + neg).alias("n_rows"), loss.alias("loss"), _area_under_roc().alias("auc"))
+
+
 def multiclass_metrics(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_cases``, ``accuracy`` and ``log_loss`` over the rows whose label points into usable ``class_scores``."""
     scores, label = F.col("class_scores"), F.col("label")

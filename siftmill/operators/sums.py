@@ -8,8 +8,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructType
 
 FAN_IN = 32
+_NUMBERS = StructType().add("numbers", BinaryType())
 
 
 def sum_over_tasks(
@@ -29,7 +31,7 @@ def sum_over_tasks(
         offsets = pa.py_buffer(np.array([0, numbers.size], np.int32))
         yield pa.record_batch({"numbers": pa.Array.from_buffers(pa.binary(), 1, [None, offsets, numbers])})
 
-    rows, total = df.mapInArrow(as_row, "numbers binary"), np.zeros(size, dtype)
+    rows, total = df.mapInArrow(as_row, _NUMBERS), np.zeros(size, dtype)
     depth = math.ceil(math.log(max(df.rdd.getNumPartitions(), 2), fan_in))
     if depth > 1:
         arrays = rows.rdd.map(lambda row: np.frombuffer(row.numbers, dtype))

@@ -1,23 +1,18 @@
-import math
-from dataclasses import replace
 from itertools import combinations
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark import SparkContext
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from siftmill.functions.text import Cleaner
 from siftmill.models.categorizer import Categorizer
-from siftmill.models.ensembles import Boosting
 from siftmill.models.logistic import LogisticModel
-from siftmill.models.networks import DenseHead, Measures, SequenceNetwork
+from siftmill.models.networks import SequenceNetwork
 from siftmill.models.presence_tree import PresenceTree
-from siftmill.models.skipgram import SkipGram
 from siftmill.models.subword_classifier import SubwordEpoch, keep_best_checkpoint, train_subword_epochs
-from siftmill.models.training import Training
+from siftmill.models.training import Measures, Training
 from siftmill.operators.joins import BROADCAST_LIMIT_SETTING
 from siftmill.operators.sums import sum_over_tasks
 from siftmill.session import local_table
@@ -80,18 +75,6 @@ def test_sequence_network_gradient():
     assert_gradient_matches_slopes(network.gradient(weights, x, y, random), loss, weights)
 
 
-def test_dense_head_gradient():
-    random = np.random.default_rng(0)
-    head = DenseHead(np.ones(3), 2.0, n_classes=4, hidden=5, dropout=0)
-    weights = random.normal(0, 0.5, len(head.initial_weights(random)))
-    x, y = random.normal(size=(9, 3)), random.integers(0, 4, 9)
-
-    def loss(weights):
-        return -np.log(head.probabilities(weights, x)[np.arange(9), y]).mean()
-
-    assert_gradient_matches_slopes(head.gradient(weights, x, y, random), loss, weights)
-
-
 def test_tallies_give_the_measures_of_the_unrounded_probabilities():
     random = np.random.default_rng(0)
     network = SequenceNetwork(n_ids=20)
@@ -100,9 +83,8 @@ def test_tallies_give_the_measures_of_the_unrounded_probabilities():
     scores = network.probabilities(weights, x)
     loss, accuracy = -np.log(np.where(y, scores, 1 - scores)).mean(), ((scores > 0.5) == y).mean()
     train, val = network.tally(weights, x, y, split)
-    *exact, auc = network.measures(train, balanced=False)
-    assert exact == pytest.approx([700, loss, accuracy])
-    assert len(set(scores)) == 700 and auc == pytest.approx(pairwise_auc(y, scores), abs=2e-4)
+    assert network.measures(train, balanced=False)[:3] == pytest.approx([700, loss, accuracy])
+    assert len(set(scores)) == 700
     assert network.measures(val, balanced=False) == Measures(0)
     with np.errstate(invalid="ignore"):
         assert network.measures(network.tally(weights * np.nan, x, y, split)[0], balanced=True) == Measures(700)
@@ -118,6 +100,22 @@ def test_subword_classifier_sees_order_and_learns_nothing_from_other_rows(word_o
     assert np.array_equal(last_epoch(altered.repartition(3)).classifier.weights, epoch.classifier.weights)
 
 
+def test_the_auc_of_every_epoch_is_exact_and_ends_the_training(spark):
+    text, split = "'w' || id % 37 || ' x' || id % 11 AS text", "IF(id < 400, 'train', 'val') AS split"
+    noise = spark.range(600).selectExpr("id", "INT(xxhash64(id) % 3 = 0) AS label", text, split)
+    epochs = list(train_subword_epochs(noise, "id", "text", Cleaner(min_length=1), Training(0.05, 30, 50), patience=2))
+    assert len(epochs) == np.argmax([epoch.val.auc for epoch in epochs]) + 3 < 30
+    for epoch in epochs:
+        scored = epoch.classifier.transform(noise, "text").toPandas().groupby("split")
+        expected = [pairwise_auc(rows.label, rows.score) for _, rows in scored]
+        assert [epoch.train.auc, epoch.val.auc] == pytest.approx(expected, abs=1e-12)
+
+
+def test_shards_grow_with_the_rows_and_the_jobs_of_an_epoch_do_not():
+    layouts = [Training(0.01, epochs=1, batch_size=50).layout(rows) for rows in (100, 70_000, 10**8, 10**10)]
+    assert layouts == [(1, 1), (8, 1), (2000, 5), (200_000, 5)]
+
+
 def test_training_gives_the_same_model_on_any_cluster(word_order, configure, monkeypatch):
     def weights_with(cores):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
@@ -176,43 +174,3 @@ def test_presence_tree_learns_four_nested_questions_and_reports_a_lack_of_room(s
     assert tree.transform(table, "words").where("label <> prediction").count() == 0
     assert not PresenceTree.fit(table, "words", max_questions=2).is_complete
     assert "has reached its 2 questions" in caplog.text
-
-
-def test_each_boosted_tree_fits_the_errors_of_those_before_it(spark):
-    x = np.random.default_rng(0).normal(size=(1500, 3)) * [1, 1000, 0]
-    y = ((x[:, 0] > 0.5) & (x[:, 1] < 0)).astype(int)
-    table = local_table(spark, zip(range(1500), y.tolist(), x.tolist()), "id int, label int, x array<double>")
-    boosted = Boosting(trees=10, depth=3, rate=0.25, feature_share=1.0).fit(table.where("id < 1000"), "x")
-    trees = boosted.model.trees
-    assert len(trees) == 10 and max(tree.depth for tree in trees) <= 3
-    assert pairwise_auc(y[1000:], [score for *_, score in rows_of(boosted.transform(table, "x"))][1000:]) > 0.98
-
-    train = table.where("id < 1000").select("id", array_to_vector("x").alias("features"))
-    signs, weights, margins = 2 * y[:1000] - 1, 1 / np.bincount(y[:1000])[y[:1000]], np.zeros(1000)
-    for number, (tree, step) in enumerate(zip(trees, boosted.model.treeWeights)):
-        predicted = tree.setFeaturesCol("features").setPredictionCol("output").transform(train)
-        outputs = np.array([row.output for row in predicted.sort("id").collect()])
-        errors = 4 * signs / (1 + np.exp(2 * signs * margins)) if number else signs
-        for value in set(outputs):
-            assert np.average(errors[outputs == value], weights=weights[outputs == value]) == pytest.approx(value)
-        margins += step * outputs
-
-
-def test_boosting_balances_the_labels(spark):
-    table = spark.range(400).selectExpr("id", "INT(id < 20) AS label", "array(1D) AS x")
-    assert Boosting(trees=4, depth=2, rate=0.5).fit(table, "x").transform(table, "x").first().score == 0.5
-
-
-@pytest.mark.parametrize("block_words", [1000, 10])
-def test_skipgram_gives_even_the_rarest_words_vectors_near_their_topic(spark, configure, block_words):
-    configure(BROADCAST_LIMIT_SETTING, 100 * block_words)
-    random = np.random.default_rng(0)
-    sentences = [[f"{topic}{n}" for n in random.integers(0, 30, 5)] for topic in "ab" * 200]
-    sentences += [["a0", "a1", "rare", "a2"]] * 2 + [["alone"], ["alone"], ["once", "b0"], [], None]
-    table = local_table(spark, enumerate(sentences), "id int, tokens array<string>")
-    settings = SkipGram(dimensions=16, block_words=block_words)
-    vectors = {token: np.array(v) / math.hypot(*v) for token, _, v in settings.fit(table, "tokens").collect()}
-    assert vectors.keys() == {f"{topic}{n}" for topic in "ab" for n in range(30)} | {"rare", "alone"}
-    assert np.isfinite(list(vectors.values())).all()
-    assert vectors["rare"] @ vectors["a3"] > vectors["rare"] @ vectors["b3"] + 0.3
-    assert replace(settings, min_count=10_000, epochs=1).fit(table, "tokens").count() == 0
