@@ -17,8 +17,8 @@ from siftmill.plans.evaluation import scores, trials
 from siftmill.plans.intake import jobs as intake
 from siftmill.plans.news import jobs as news
 from siftmill.plans.photos import jobs as photos
-from siftmill.plans.policies import filters, matrices, models, profiles
-from siftmill.plans.tweets import classifiers, encoding, rows, scoring, streams, text
+from siftmill.plans.policies import filters, matrices, models, profiles, validation
+from siftmill.plans.tweets import classifiers, encoding, rows, scoring, streams, text, tuning
 from siftmill.session import build_session
 from siftmill.sources.inputs import Locations
 from siftmill.sources.outputs import JobOutput
@@ -38,8 +38,8 @@ def jobs_of(*modules: ModuleType) -> dict[str, Job]:
 
 
 JOBS = jobs_of(
-    *(intake, rows, text, encoding, classifiers, scoring, streams, news),
-    *(profiles, filters, matrices, models, photos, scores, trials),
+    *(intake, rows, text, encoding, classifiers, tuning, scoring, streams, news),
+    *(profiles, filters, matrices, models, validation, photos, scores, trials),
 )
 
 

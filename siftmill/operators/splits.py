@@ -141,6 +141,14 @@ def shuffle(df: DataFrame, key: str, *seeds: int) -> DataFrame:
     return number_rows(df, [shuffle_order(key, *seeds), key], "place")
 
 
+def stratified_folds(df: DataFrame, key: str, label: str, folds: int, seed: int) -> DataFrame:
+    """Add ``fold``, counted from 0. The folds differ by at most one row, overall and within each class."""
+    if folds < 2:
+        raise ValueError("cross-validation needs at least two folds")
+    numbered = number_rows(df, [label, shuffle_order(key, seed), key], "fold")
+    return numbered.withColumn("fold", ((F.col("fold") - 1) % folds).cast("int"))
+
+
 def holdout_split(df: DataFrame, key: str, holdout_share: float, val_share: float, seed: int) -> DataFrame:
     """Shuffle the rows and add ``place`` and ``split``.
 
