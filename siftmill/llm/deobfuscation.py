@@ -6,7 +6,6 @@ form a lattice, and Viterbi decoding finds the path that is likeliest together w
 
 from __future__ import annotations
 
-import heapq
 import math
 import re
 import string
@@ -32,7 +31,6 @@ LOOKALIKES = {
 # Log probabilities of the channel: a lookalike, an added repeat, a gap in a spelled-out word, and a real digit.
 _LOOKALIKE, _REPEAT, _GAP, _DIGIT = -3.0, -3.0, -0.5, -5.0
 _SMOOTHING = 4.0
-_BEAM = 8
 _MEMO_SIZE = 100_000
 
 _LETTER, _SIGN = r"[^\W\d_]", r"(?:[^\W_]|[!$+@|])"
@@ -90,7 +88,7 @@ class Deobfuscator:
         """``n_characters`` is the total of the whole model, if ``counts`` is only a part of it."""
         self.counts = counts
         self.n_characters = n_characters or sum(count for gram, count in counts.items() if len(gram) == 1)
-        self._log_probabilities = _Memo(lambda gram: math.log(self.probability(gram)))
+        self._steps = _Memo(self._step)
         self._restored = _Memo(self.restore_chunk)
 
     def restore(self, texts: pa.Array) -> pa.Array:
@@ -111,7 +109,7 @@ class Deobfuscator:
     def decode(self, chunk: str) -> str:
         """The best path through the lattice of ``chunk``.
 
-        A state is the context that the language model sees. Only a run of lookalikes has more than the beam holds.
+        A state is the context that the language model sees, so there are few of them and none has to be pruned.
         """
         states = {" ": (0.0, None)}
         for arcs in lattice(chunk):
@@ -122,8 +120,6 @@ class Deobfuscator:
                     total = score + channel + language
                     if after not in reached or total > reached[after][0]:
                         reached[after] = total, (path, reading)
-            if len(reached) > _BEAM:
-                reached = dict(heapq.nlargest(_BEAM, reached.items(), key=lambda state: state[1][0]))
             states = reached
         readings, path = [], states[" "][1]
         while path:
@@ -136,8 +132,15 @@ class Deobfuscator:
         if not reading:
             return context, 0.0
         if reading.isalpha():
-            return (context + reading)[1 - ORDER :], self._log_probabilities[context + reading]
-        return " ", 0.0 if context == " " else self._log_probabilities[context + " "]
+            return self._steps[context + reading]
+        return " ", 0.0 if context == " " else self._steps[context + " "][1]
+
+    def _step(self, gram: str) -> tuple[str, float]:
+        # A context that the model has never seen predicts exactly as its longest known ending does.
+        context = gram[1 - ORDER :]
+        while context and not self.counts.get(context):
+            context = context[1:]
+        return context, math.log(self.probability(gram))
 
     def restore_chunk(self, chunk: str) -> str:
         """The likeliest words behind one lower-case chunk."""
@@ -156,11 +159,14 @@ def restore_by_join(rows: DataFrame, ngrams: DataFrame) -> DataFrame:
         chunks = _rewrite_chunks(texts, str).to_pylist()
         return pa.array([list(filter(_DISGUISE.search, set(c.split(" ")))) for c in chunks], pa.list_(pa.string()))
 
-    consulted = F.udf(_consulted, "array<string>", useArrow=False)
+    @F.arrow_udf("array<string>")
+    def consulted(chunks: pa.Array) -> pa.Array:
+        return pa.array(map(_consulted, chunks.to_pylist()), pa.list_(pa.string()))
 
-    @F.udf("string")
-    def decoded(chunk, counts):
-        return Deobfuscator(dict(map(tuple, counts)), n_characters).restore_chunk(chunk)
+    @F.arrow_udf("string")
+    def decoded(chunks: pa.Array, counts: pa.Array) -> pa.Array:
+        decoder = Deobfuscator(dict(zip(*(field.to_pylist() for field in counts.flatten().flatten()))), n_characters)
+        return pa.array(map(decoder.restore_chunk, chunks.to_pylist()), pa.string())
 
     @F.arrow_udf("string")
     def restored(texts: pa.Array, readings: pa.Array) -> pa.Array:
@@ -174,8 +180,10 @@ def restore_by_join(rows: DataFrame, ngrams: DataFrame) -> DataFrame:
     models = salted_join(asked, ngrams, "gram", ["chunk"]).groupBy("chunk").agg(counts)
     words = materialize(models.select("chunk", decoded("chunk", "counts").alias("words")))
     readings = F.collect_list(F.struct("chunk", "words")).alias("readings")
-    by_text = lookup_join(uses, words, "chunk", ["digest"]).groupBy("digest").agg(readings)
-    return keyed.join(by_text, "digest", "left").withColumn("text", restored("text", "readings")).select(*rows.columns)
+    by_text = materialize(lookup_join(uses, words, "chunk", ["digest"]).groupBy("digest").agg(readings))
+    # Copies of a text may be equal in every column, so it is their partition that spreads them.
+    joined = lookup_join(keyed.withColumn("origin", F.spark_partition_id()), by_text, "digest", ["origin"])
+    return joined.withColumn("text", restored("text", "readings")).select(*rows.columns)
 
 
 def _consulted(chunk: str) -> list[str]:

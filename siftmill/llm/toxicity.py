@@ -34,8 +34,6 @@ def _of_restored(ngrams: Broadcast | None, text: str, compute: Callable[[pa.Arra
 
     Without ``ngrams``, the texts are restored already.
     """
-    if isinstance(ngrams, DataFrame):
-        raise ValueError("the language model is too large for a column expression; use with_scores or drop_toxic")
 
     @F.arrow_udf(kind)
     def from_restored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -153,14 +151,6 @@ class ToxicityModel:
         terms = found["term"].to_pylist()
         return cls(ngrams, {term: h for term, h in zip(terms, hazards) if term and h > 1e-4}, hazards[0])
 
-    def restored(self, text: str = "text") -> Column:
-        """The words of a text column as the model reads them."""
-        return _of_restored(self.ngrams, text, lambda restored: restored, "string")
-
-    def score(self, text: str = "text") -> Column:
-        """The chance that a text is toxic. A null or empty text gets the base rate of texts without suspect terms."""
-        return _of_restored(self.ngrams, text, self._chances(), "double")
-
     def _chances(self) -> Callable[[pa.Array], pa.Array]:
         known, hazards = Lookup(pa.array(self.hazards.keys(), pa.string())), np.fromiter(self.hazards.values(), float)
         base_hazard = self.base_hazard
@@ -176,8 +166,14 @@ class ToxicityModel:
         rows = docs.select(whole_row(docs), text_of(text).alias("text"))
         return _from_restored(self.ngrams, rows, "score", self._chances(), "double")
 
+    def with_restored(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """Add ``restored``, the words of each text as the model reads them."""
+        rows = docs.select(whole_row(docs), text_of(text).alias("text"))
+        read = _from_restored(self.ngrams, rows, "restored", lambda restored: restored, "string")
+        return open_row(read, {"restored": F.col("restored")})
+
     def with_scores(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Add the column ``score``. Unlike the method of that name, this works with a language model of any size."""
+        """Add ``score``, the chance that a text is toxic. A null or empty one gets that of texts without suspects."""
         return open_row(self._scored(docs, text), {"score": F.col("score")})
 
     def drop_toxic(self, docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:

@@ -1,6 +1,9 @@
 """The insults and their disguises in this file are made up for the tests."""
 
+import math
 import random
+import re
+from functools import cache
 from itertools import product
 
 import pyarrow as pa
@@ -10,9 +13,9 @@ from pyspark.sql import DataFrame
 from siftmill.llm.deobfuscation import Deobfuscator, count_character_ngrams, lattice
 from siftmill.llm.jobs import toxicity_scores
 from siftmill.llm.toxicity import ToxicityModel
-from siftmill.operators.joins import BROADCAST_LIMIT_SETTING
+from siftmill.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_KEY_SETTING
 from tests.llm.corpora import documents, held_out_predictions, prose, with_clashing_columns
-from tests.support import f1_score, rows_of
+from tests.support import f1_score, physical_plan, rows_of
 
 INSULTS = ["idiot", "stupid", "loser", "worthless"]
 LABELS = "doc_id bigint, toxic int"
@@ -42,6 +45,7 @@ def test_character_ngrams_are_counted_within_words(spark):
         ("1d10t", "idiot"),
         ("$TUP!D!", "stupid"),
         ("w0rth1e$$", "worthless"),
+        ("$t*p*d", "stupid"),
         ("st*pid l0ser", "stupid loser"),
         ("stuuuuupid looser", "stupid loser"),
         ("a i d i o t", "a idiot"),
@@ -55,7 +59,7 @@ def test_disguises_are_undone(model, disguised, restored):
     assert Deobfuscator(model.ngrams.value).restore(pa.array([disguised])).to_pylist() == [restored]
 
 
-@pytest.mark.parametrize("chunk", ["1d10t", "g00d1", "l**s", "kaa11o", "b!$5"])
+@pytest.mark.parametrize("chunk", ["1d10t", "g00d1", "l**s", "kaa11o", "b!$5", "$t*p*d", "*d**t"])
 def test_decoding_finds_the_best_of_all_paths(model, chunk):
     decoder = Deobfuscator(model.ngrams.value)
 
@@ -69,6 +73,32 @@ def test_decoding_finds_the_best_of_all_paths(model, chunk):
     assert decoder.decode(chunk) == "".join(reading for reading, _ in max(product(*lattice(chunk)), key=score))
 
 
+def test_decoding_loses_no_path_of_random_lattices(model):
+    decoder, rng = Deobfuscator(model.ngrams.value), random.Random(5)
+
+    @cache
+    def language(text):
+        words = [f" {word} " for word in re.findall(r"[^\W\d_]+", text)]
+        return sum(math.log(decoder.probability(w[max(i - 4, 0) : i + 1])) for w in words for i in range(1, len(w)))
+
+    for chunk in ("".join(rng.choices("**1!$0sttpdlç", k=rng.randint(1, 7))) for _ in range(150)):
+        best = {}
+        for path in product(*lattice(chunk)):
+            text = "".join(reading for reading, _ in path)
+            best[text] = max(best.get(text, -math.inf), language(text) + sum(channel for _, channel in path))
+        assert best[decoder.decode(chunk)] == pytest.approx(max(best.values()))
+
+
+def test_a_score_is_the_noisy_or_of_the_restored_words_and_stems(spark, model):
+    texts = ["1d10t idiot", "worthlessly $tupid", "a good book", "", "x1" * 20_000 + "*" * 2000 + ",l0ser"]
+    rows = model.with_restored(model.with_scores(documents(spark, enumerate(texts)))).collect()
+    for row in rows:
+        terms = {term for word in row.restored.split() for term in (word, word[:5] + "-" * (len(word) > 5))}
+        harmless = math.prod(math.exp(-model.hazards.get(term, 0)) for term in terms)
+        assert row.score == pytest.approx(1 - math.exp(-model.base_hazard) * harmless)
+    assert [row.score > 0.5 for row in rows] == [True, True, False, False, True]
+
+
 def test_toxic_rows_go_and_clean_ones_stay(spark, model):
     long = prose(random.Random(1), 100_000)
     toxic = ["you 1d10t", "s t u p i d", "loooooser", f"{long} worthle$$"]
@@ -77,7 +107,7 @@ def test_toxic_rows_go_and_clean_ones_stay(spark, model):
     kept = model.drop_toxic(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept.select("doc_id", "text")) == list(enumerate(clean))
-    assert docs.where("doc_id = 6").select(model.restored()).first()[0] == "you idiot"
+    assert model.with_restored(docs.where("doc_id = 6")).first().restored == "you idiot"
 
 
 def test_a_doubled_letter_is_undone_although_the_corpus_holds_that_spelling(spark):
@@ -106,18 +136,23 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, configure):
     spellings = [*INSULTS, *INSULTS, "1d10t", "s t u p i d", "loooser", "w*rthle$$"]
     rng = random.Random(4)
     rows = [(key, f"{prose(rng, 5)} a good book, {rng.choice(spellings) * (key % 2)}") for key in range(100)]
-    docs = with_clashing_columns(documents(spark, [*rows, rows[1], (100, None), (None, "")]), "digest").coalesce(1)
+    rows += [*[(101, "a v1ral l0ser")] * 50, (102, f"{prose(rng, 20_000)} b00k"), rows[1], (100, None), (None, "")]
+    docs = with_clashing_columns(documents(spark, rows), "digest").coalesce(1)
     labels = docs.selectExpr("doc_id", "doc_id % 2 AS toxic")
-    expected = rows_of(docs.select("doc_id", ToxicityModel.fit(docs, labels).score()))
+    expected = rows_of(ToxicityModel.fit(docs, labels).with_scores(docs).select("doc_id", "score"))
     configure(BROADCAST_LIMIT_SETTING, 0)
+    configure(ROWS_PER_KEY_SETTING, 20)
     joined = ToxicityModel.fit(docs, labels)
     assert isinstance(joined.ngrams, DataFrame)
-    assert rows_of(joined.with_scores(docs).select("doc_id", "score")) == expected
+    scored = joined.with_scores(docs).select("doc_id", "score")
+    assert rows_of(scored) == expected and "BatchEvalPython" not in physical_plan(scored)
+    assert joined.with_scores(docs.limit(0)).collect() == []
 
 
 def test_without_examples_every_score_is_zero(spark):
     untrained = ToxicityModel.fit(documents(spark, []), documents(spark, [], LABELS))
-    assert rows_of(documents(spark, [(1, "1d10t"), (2, None)]).select(untrained.score())) == [(0.0,), (0.0,)]
+    scored = untrained.with_scores(documents(spark, [(1, "1d10t"), (2, None)]))
+    assert rows_of(scored.select("score")) == [(0.0,), (0.0,)]
     assert untrained.drop_toxic(documents(spark, [])).count() == 0
 
 
