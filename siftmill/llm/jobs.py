@@ -72,10 +72,12 @@ def domain_mixture_rates(
 ) -> DataFrame:
     """Give each document the sampling rate and the number of copies that mix the corpus to ``weights``.
 
-    The column ``domain`` labels the texts from which the domains are learned.
+    The column ``domain`` labels the texts from which the domains are learned. ``target_gap`` is the share of all tokens
+    by which the mixture misses a weight at most; it exceeds 0.0001 only if no rates can reach them.
     """
     docs = spread(read_input(spark, data, DOCUMENTS), "doc_id").select("doc_id", "text", "lang", "source")
-    return Mixture.fit(docs, DomainClassifier.fit(docs, domain), weights).assign(docs).drop("text")
+    mixture = Mixture.fit(docs, DomainClassifier.fit(docs, domain), weights)
+    return mixture.assign(docs).drop("text").withColumn("target_gap", F.lit(mixture.target_gap))
 
 
 def repeated_passage_removal(spark: SparkSession, data: Data, *, min_bytes: int = 50) -> DataFrame:

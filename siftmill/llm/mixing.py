@@ -46,18 +46,20 @@ class Descent:
     steps: tuple[np.ndarray, ...] = ()
     scale: float = 1.0
 
-    def replay(self, posteriors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rates after all steps, and the point ahead of them at which the next gradient is taken."""
-        rates = ahead = np.full(len(posteriors), self.start, float)
+    def replay(self, posteriors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rates after all steps, the point ahead of them for the next gradient, and the last projected gradient."""
+        rates = ahead = origin = np.full(len(posteriors), self.start, float)
         for number, gaps in enumerate(self.steps):
             previous, rates = rates, np.maximum(ahead - np.einsum("id,d->i", posteriors, gaps), 0)
-            ahead = rates + number / (number + 3) * (rates - previous)
-        return self.scale * rates, self.scale * ahead
+            origin, ahead = ahead, rates + number / (number + 3) * (rates - previous)
+        return self.scale * rates, self.scale * ahead, origin - rates
 
 
-def _domain_tokens(descent: Descent, batch: pa.RecordBatch) -> np.ndarray:
-    posteriors = to_matrix(batch["posteriors"])
-    return ((np.stack(descent.replay(posteriors)) * batch["n_tokens"].to_numpy()) @ posteriors).ravel()
+def _token_sums(descent: Descent, batch: pa.RecordBatch) -> np.ndarray:
+    """The tokens of each domain at the rates and ahead of them, and then the squared projected gradient."""
+    posteriors, tokens = to_matrix(batch["posteriors"]), batch["n_tokens"].to_numpy()
+    rates, ahead, gradient = descent.replay(posteriors)
+    return np.append((np.stack([rates, ahead]) * tokens) @ posteriors, tokens @ gradient**2)
 
 
 def _highest_rate(members: DataFrame, descent: Descent) -> float:
@@ -74,12 +76,11 @@ def fit_rates(
     total_tokens: float | None = None,
     max_rate: float | None = None,
     tolerance: float = 1e-4,
-    max_steps: int = 200,
 ) -> tuple[Descent, np.ndarray, np.ndarray]:
     """Fit nonnegative rates to rows ``(n_tokens, posteriors)``. Also returns target and expected tokens.
 
-    The descent ends when every total is within ``tolerance`` of ``total_tokens`` of its target, or when the totals
-    stop moving because the targets are out of reach. The best compromise is then returned with a warning.
+    The descent ends when every total is within ``tolerance`` of ``total_tokens`` of its target, or when the
+    projected gradient vanishes. No rates can then come closer, and this compromise is returned with a warning.
 
     If a row's rate exceeds a given ``max_rate``, all rates and targets are lowered by the same factor, so the
     mixture has fewer tokens and the same shares.
@@ -87,22 +88,21 @@ def fit_rates(
     if max_rate is not None and not max_rate > 0:
         raise ValueError("max_rate must be positive")
 
-    def totals(descent: Descent) -> np.ndarray:
-        return sum_over_batches(members, partial(_domain_tokens, descent), 2 * len(shares)).reshape(2, -1)
+    def totals(descent: Descent) -> tuple[np.ndarray, np.ndarray, float]:
+        sums = sum_over_batches(members, partial(_token_sums, descent), 2 * len(shares) + 1)
+        return *sums[:-1].reshape(2, -1), sums[-1]
 
     available = totals(Descent(1.0))[0]
     budget = available.sum() if total_tokens is None else total_tokens
     targets = budget * shares
     descent = Descent(budget / available.sum() if available.any() else 1.0)
     expected = ahead = available * descent.start
-    for _ in range(max_steps):
-        if np.abs(expected - targets).max() <= tolerance * budget:
-            break
+    while np.abs(expected - targets).max() > tolerance * budget:
         # Scaled like this, the curvature is at most 1, so a whole step never overshoots.
         gaps = np.divide(ahead - targets, available, out=np.zeros_like(targets), where=available > 0)
         descent = replace(descent, steps=(*descent.steps, gaps))
-        before, (expected, ahead) = np.stack([expected, ahead]), totals(descent)
-        if np.abs(expected - before).max() <= tolerance * budget / 10:
+        expected, ahead, squared_gradient = totals(descent)
+        if squared_gradient <= available.sum() * (tolerance * descent.start / 10) ** 2:
             break
     if np.abs(expected - targets).max() > 10 * tolerance * budget:
         log.warning("the mixture is expected to hold %s tokens, not %s", expected.round(), targets.round())
@@ -147,6 +147,12 @@ class Mixture:
         descent, *totals = fit_rates(members, shares / shares.sum(), **options)
         return cls(classifier, descent, *(dict(zip(classifier.domains, values.tolist())) for values in totals))
 
+    @property
+    def target_gap(self) -> float:
+        """The most by which a domain is expected to miss its target, as a share of all tokens that were wanted."""
+        gaps = (abs(self.expected_tokens[domain] - wanted) for domain, wanted in self.target_tokens.items())
+        return max(gaps, default=0.0) / (sum(self.target_tokens.values()) or 1)
+
     def assign(
         self, docs: DataFrame, key: str = "doc_id", text: str = "text", tokens: Column | None = None, seed: int = 0
     ) -> DataFrame:
@@ -159,7 +165,7 @@ class Mixture:
         @F.arrow_udf("posteriors array<double>, rate double")
         def rate(texts: pa.Array) -> pa.Array:
             posteriors = self.classifier.predict(texts)
-            rates, _ = self.descent.replay(posteriors)
+            rates = self.descent.replay(posteriors)[0]
             return pa.StructArray.from_arrays([to_lists(posteriors), pa.array(rates)], ["posteriors", "rate"])
 
         draw = (F.pmod(F.xxhash64(F.lit(seed), document_key(key, text)), 2**32) / 2**32).alias("draw")

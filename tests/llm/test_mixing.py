@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -47,6 +48,18 @@ def test_targets_out_of_reach_give_the_closest_mixture(spark, caplog):
     assert "expected to hold" in caplog.text
 
 
+def test_the_compromise_equals_nonnegative_least_squares_by_enumeration(spark):
+    rng = np.random.default_rng(3)
+    tokens, posteriors, shares = rng.integers(50, 500, 8), rng.dirichlet([1, 1, 1], 8), np.array([0.02, 0.03, 0.95])
+    scale = (tokens @ posteriors) ** -0.5
+    matrix, wanted = (tokens[:, None] * posteriors * scale).T, tokens.sum() * shares * scale
+    subsets = (matrix[:, some] for size in (1, 2, 3) for some in combinations(range(8), size))
+    reachable = [columns @ rates for columns in subsets if (rates := np.linalg.lstsq(columns, wanted)[0]).min() >= 0]
+    closest = min(reachable, key=lambda totals: np.linalg.norm(totals - wanted)) / scale
+    assert np.abs(closest / tokens.sum() - shares).max() > 0.05
+    np.testing.assert_allclose(fitted(spark, tokens, posteriors, shares)[1], closest, atol=1e-3 * tokens.sum())
+
+
 def test_sample_has_the_target_shares_and_takes_odd_rows(spark):
     rng = random.Random(0)
     dialects = {"big": SYLLABLES[:7], "small": SYLLABLES[7:]}
@@ -78,6 +91,7 @@ def test_tables_with_nothing_to_mix_keep_their_rows(spark, rows):
 def test_job_meets_the_language_weights(spark, untidy_data):
     rows = domain_mixture_rates(spark, untidy_data).collect()
     total = sum(row.n_tokens for row in rows)
+    assert rows[0].target_gap <= 1e-4
     for lang, weight in LANGUAGE_WEIGHTS.items():
         assert sum(r.rate * r.n_tokens * r.posteriors[lang] for r in rows) / total == pytest.approx(weight, abs=1e-3)
         assert sum(r.rate * r.n_tokens for r in rows if r.lang == lang) / total == pytest.approx(weight, abs=0.03)
