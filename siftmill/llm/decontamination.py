@@ -18,6 +18,8 @@ from siftmill.llm.rows import broadcast_if_small, column, document_key, open_row
 from siftmill.operators.joins import lookup_join
 from siftmill.session import materialize
 
+MIN_ITEM_WORDS = 7
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -147,14 +149,21 @@ def find_overlaps(
         (item_from + matches[first]).alias("item_start"),
         (matches[last] - matches[first] + 1).alias("n_words"),
         (last - first + 1).alias("n_matched"),
+        "item_size",
     ).distinct()
 
 
-def _judged(docs: DataFrame, benchmark: DataFrame, key: str, text: str, **options) -> DataFrame:
-    overlaps = find_overlaps(docs, benchmark, key, text, **options)
-    totals = overlaps.groupBy("document").agg(F.count_distinct("item").alias("items"), F.max("n_matched").alias("most"))
+def _judged(
+    docs: DataFrame, benchmark: DataFrame, key: str, text: str, min_item_words: int = MIN_ITEM_WORDS, **options
+) -> DataFrame:
+    is_long = F.col("item_size") >= min_item_words
+    totals = find_overlaps(docs, benchmark, key, text, **options).groupBy("document").agg(
+        F.count_distinct(F.when(is_long, F.col("item"))).alias("items"),
+        F.max(F.when(is_long, F.col("n_matched"))).alias("most"),
+        F.count_distinct(F.when(~is_long, F.col("item"))).alias("short"),
+    )
     rows = docs.select(whole_row(docs), document_key(key, text).alias("document"))
-    return rows.join(broadcast_if_small(materialize(totals)), "document", "left").fillna(0, ["items", "most"])
+    return rows.join(broadcast_if_small(materialize(totals)), "document", "left").fillna(0, ["items", "most", "short"])
 
 
 def flag_contaminated(
@@ -162,11 +171,15 @@ def flag_contaminated(
 ) -> DataFrame:
     """Add ``contaminated``, ``n_items`` (those it overlaps) and ``n_matched_words`` (in its best alignment).
 
+    An item of fewer than ``min_item_words`` words may be a common phrase. It contaminates nothing, and is counted
+    apart in ``n_short_items``.
+
     Null and empty texts, of documents or of items, overlap nothing, so an empty benchmark leaves all documents
-    clean. Repeated items count once, and repeated documents are each flagged. ``options`` go to ``find_overlaps``.
+    clean. Repeated items count once, and repeated documents are each flagged. Other ``options`` go to
+    ``find_overlaps``.
     """
     added = {"contaminated": F.col("items") > 0, "n_items": F.col("items"), "n_matched_words": F.col("most")}
-    return open_row(_judged(docs, benchmark, key, text, **options), added)
+    return open_row(_judged(docs, benchmark, key, text, **options), added | {"n_short_items": F.col("short")})
 
 
 def drop_contaminated(
