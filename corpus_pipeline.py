@@ -43,7 +43,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 50 bytes or more that a document with a smaller id holds, and update ``n_chars``.
+    """Cut out passages of 50 bytes or more that a document with a smaller id holds, and update any ``n_chars``.
 
     A document goes if the cuts leave nothing but white space. One that loses nothing stays exactly as it was.
     """
@@ -52,7 +52,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cut = remove_repeats(rows, min_bytes=50, whole_characters=True)
     text, is_cut = F.when(F.col("has_text"), F.col("kept").cast("string")), F.array_size("removed_spans") > 0
     n_chars = F.when(is_cut, F.length(text)).otherwise(F.col("row.n_chars"))
-    row = F.col("row").withField("text", text).withField("n_chars", n_chars)
+    row = F.col("row").withField("text", text)
+    row = row.withField("n_chars", n_chars) if "n_chars" in docs.columns else row
     return open_row(cut.where(~is_cut | text.rlike(r"\S")).select(row.alias("row")))
 
 

@@ -16,8 +16,8 @@ LABELLED_EMBEDDINGS = Input("embeddings", "vec_id bigint, embedding array<double
 
 
 def is_held_out() -> Column:
-    """Whether a document is in the fifth whose labels are kept for evaluation."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    """Whether a document is in the fifth whose labels are kept for evaluation. One without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
 def training_labels(spark: SparkSession, data: Data) -> DataFrame:
