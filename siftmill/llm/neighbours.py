@@ -3,6 +3,7 @@
 The index is one sorted array for each random projection of the unit vectors. A vector collides with a query in
 every array where it lies within a window around the query's own projection, and is verified once it collides in
 enough of them. Widening the windows, called virtual rehashing, searches a larger radius with the same index.
+The counts are kept from one radius to the next, so only the entries that newly enter a window are read.
 
 Rows are dealt into shards of bounded size by their ids, which also spreads copies of one vector. Each shard
 answers the queries in blocks, and the best answers of the shards are merged.
@@ -31,16 +32,14 @@ class CollisionSearch:
     """The settings of a search.
 
     Windows reach ``width`` times the radius to either side. The radius starts at ``first_radius`` and grows by up
-    to ``ratio`` until it holds the k nearest vectors found. To learn how far it has to grow, each step also
-    verifies the ``scouts`` vectors with the most collisions. ``recall`` is the chance with which a vector right at
+    to ``ratio`` until it holds the k nearest vectors found. ``recall`` is the chance with which a vector right at
     the radius passes the collision threshold; nearer ones pass more often.
     """
 
     n_projections: int = 160
     width: float = 1.4
     first_radius: float = 0.5
-    ratio: float = 3.0
-    scouts: int = 50
+    ratio: float = 1.25
     recall: float = 0.98
     seed: int = 0
 
@@ -69,32 +68,35 @@ class CollisionIndex:
         # The arrays lie end to end, each shifted clear of the others, so that one binary search serves them all.
         self.shifts = 4 * self.reach * np.arange(settings.n_projections)
         arrays = self.directions @ self.vectors.T
-        self.sorted, self.ranks = arrays.ravel(), np.empty(arrays.shape, np.min_scalar_type(len(ids)))
-        for projected, ranks, shift in zip(arrays, self.ranks, self.shifts):
+        orders = np.empty(arrays.shape, np.min_scalar_type(len(ids)))
+        for projected, order, shift in zip(arrays, orders, self.shifts):
             projected /= self.norms
-            order = projected.argsort()
-            projected[:], ranks[order] = projected[order] + shift, np.arange(len(ids))
+            order[:] = projected.argsort()
+            projected[:] = projected[order] + shift
+        self.sorted, self.entries = arrays.ravel(), orders.ravel()
 
-    def collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
-        """In how many of the windows around a query's projections each vector lies."""
+    def windows(self, centres: np.ndarray, radius: float) -> np.ndarray:
+        """Where the windows around a query's projections begin among the entries, and where they end."""
         edges = centres + np.array([[-1], [1]]) * self.settings.width * radius
-        places = np.searchsorted(self.sorted, edges.clip(-1.5 * self.reach, 1.5 * self.reach) + self.shifts)
-        low, high = (places - len(self.ids) * np.arange(len(centres))).astype(self.ranks.dtype)[:, :, None]
-        counts = np.zeros(len(self.ids), np.uint16)
-        for first in range(0, len(centres), 32):
-            some = slice(first, first + 32)
-            # Ranks below a window wrap around to large numbers.
-            counts += (self.ranks[some] - low[some] < high[some] - low[some]).view(np.uint8).sum(0, np.uint8)
+        return np.searchsorted(self.sorted, edges.clip(-1.5 * self.reach, 1.5 * self.reach) + self.shifts)
+
+    def new_collisions(self, narrow: np.ndarray, wide: np.ndarray) -> np.ndarray:
+        """In how many of the ``wide`` windows each vector lies without lying in the ``narrow`` one."""
+        margins = zip(np.append(wide[0], narrow[1]).tolist(), np.append(narrow[0], wide[1]).tolist())
+        entering, counts = [self.entries[first:end] for first, end in margins], np.zeros(len(self.ids), np.uint16)
+        # A few margins at a time stay within the processor's cache.
+        for first in range(0, len(entering), 16):
+            np.add.at(counts, np.concatenate(entering[first : first + 16], dtype=np.intp), np.uint16(1))
         return counts
 
     def search(self, query_id: int, query: np.ndarray, norm: float, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and cosines of the ``k`` nearest vectors found, other than the query's own."""
         centres, radius = self.directions @ query / norm, self.settings.first_radius
         pending, ids, scores = self.ids != query_id, self.ids[:0], np.zeros(0)
+        windows, counts = self.windows(centres, 0), np.zeros(len(self.ids), np.uint16)
         while pending.any():
-            counts = self.collisions(centres, radius)
-            enough = min(self.threshold, np.sort(counts)[-self.settings.scouts :][0])
-            rows = np.flatnonzero(pending & (counts >= enough))
+            counts += self.new_collisions(windows, windows := self.windows(centres, radius))
+            rows = np.flatnonzero(pending & (counts >= self.threshold))
             pending[rows] = False
             cosines = np.einsum("id,d->i", self.vectors[rows], query) / (self.norms[rows] * norm)
             ids, scores = _best(np.append(ids, self.ids[rows]), np.append(scores, cosines), k)

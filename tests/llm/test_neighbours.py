@@ -25,10 +25,13 @@ def test_collisions_are_counted_as_defined_and_rule_out_most_vectors():
     vectors, settings = np.random.default_rng(0).normal(size=(256, 32)), CollisionSearch()
     index = CollisionIndex(np.arange(256), vectors, settings)
     projected = vectors @ index.directions.T / np.linalg.norm(vectors, axis=1, keepdims=True)
+    narrow, counts = index.windows(projected[0], 0), 0
     for radius in (0.1, 0.8, 50):
+        wide = index.windows(projected[0], radius)
+        narrow, counts = wide, counts + index.new_collisions(narrow, wide)
         expected = (np.abs(projected - projected[0]) <= settings.width * radius).sum(axis=1)
-        assert index.collisions(projected[0], radius).tolist() == expected.tolist()
-    assert (index.collisions(projected[0], 0.8) >= settings.threshold).mean() < 0.05
+        assert counts.tolist() == expected.tolist()
+        assert radius > 1 or (counts >= settings.threshold).mean() < 0.05
 
 
 @pytest.mark.parametrize("cluster_pull", [0, 5])
