@@ -24,13 +24,17 @@ class ClaimModels:
     preparation: Preparation
     stages: Sequence[LogisticModel]
 
-    def transform(self, policies: DataFrame) -> DataFrame:
-        """For raw policies: ``id``, the prepared ``features``, and the ``scores`` and ``predictions`` of the stages."""
+    def transform(self, policies: DataFrame, *carried: str) -> DataFrame:
+        """For raw policies: ``id``, the prepared ``features``, and the ``scores`` and ``predictions`` of the stages.
+
+        The ``carried`` columns pass through.
+        """
         needed = list(self.preparation.fills)
         if missing := [name for name in needed if name not in policies.columns]:
             raise SchemaError(f"policies: the models need {', '.join(missing)}")
         scored = self.preparation.transform(sentinel_to_null(policies, needed)).select(
             "id",
+            *carried,
             feature_array(list(self.stages[0].coefficients)).alias("features"),
             F.array(*(stage.score() for stage in self.stages)).alias("scores"),
         )

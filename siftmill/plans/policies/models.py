@@ -191,8 +191,9 @@ def policy_claim_scoring(
     policies, features = read_policies(spark, data)
     matrix, filtered = prepare(out, policies, features, test_share, seed, filters)
     models = ClaimModels(filtered.preparation, list(_fit_stages(matrix, filtered.kept, min_coefficient)[0].values()))
-    before = models.transform(policies).select("id", F.col("scores").alias("scores_before_save"))
-    scored = ClaimModels.load(spark, out.model("models", models)).transform(policies).join(before, "id")
+    before = models.transform(policies.withColumn("raw", F.struct("*")), "raw")
+    reloaded = ClaimModels.load(spark, out.model("models", models))
+    scored = reloaded.transform(before.selectExpr("raw.*", "scores AS scores_before_save"), "scores_before_save")
     placed = scored.join(matrix.select("id", "target", "split"), "id", "left").fillna("new", ["split"])
     columns = ["id", "target", "split", "features", "scores", "scores_before_save", "predictions"]
     return out.table("scores", placed.select(*columns))

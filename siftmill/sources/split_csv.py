@@ -106,9 +106,8 @@ def _session_with_portions(spark: SparkSession, portion_bytes: int) -> SparkSess
     """A session that cuts files at the same places in every scan, and leaves the caller's settings alone."""
     session = spark.newSession()
     own = {"spark.sql.files.maxPartitionBytes": portion_bytes, "spark.sql.files.minPartitionNum": 1}
-    for name, value in (spark.conf.getAll | own).items():
-        if session.conf.isModifiable(name):
-            session.conf.set(name, value)
+    for name, value in (spark.conf.getAll | own).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
     return session
 
 
