@@ -42,6 +42,8 @@ _SPELLED_OUT = re.compile(rf" [\"'(\[]?{_SIGN}(?:[ ._*-]{_SIGN}){{2,}}(?![^\W_])
 _SPACE = r"[\x09-\x0d\x1c-\x1f\x85\pZ]"
 _MAYBE_SPELLED_OUT = rf"(^|{_SPACE})[\"'(\[]?\S(({_SPACE}+|[._*-])\S){{2}}([^a-zA-Z0-9]|$)"
 _DISGUISE = re.compile(rf"{_GAP_MARK}|[\d!$*+@|]{_LETTER}|({_LETTER})(?:[\d$+@]|\1)")
+# A character with more than one reading.
+_CHOICE = re.compile(rf"[{_GAP_MARK}{re.escape(''.join(LOOKALIKES))}]|(?<=(.))\1")
 _WORD = re.compile(r"[^\W_]+")
 _PLAIN_PUNCTUATION = "".join(sorted(set(string.punctuation) - LOOKALIKES.keys()))
 
@@ -109,19 +111,37 @@ class Deobfuscator:
     def decode(self, chunk: str) -> str:
         """The best path through the lattice of ``chunk``.
 
-        A state is the context that the language model sees, so there are few of them and none has to be pruned.
+        All paths share what precedes the first choice and what follows the last out of its reach, so only the stretch
+        between is searched.
         """
-        states = {" ": (0.0, None)}
-        for arcs in lattice(chunk):
+        if not (choices := list(_CHOICE.finditer(chunk))):
+            return chunk + " "
+        first, end, context = max(choices[0].start() - 1, 0), choices[-1].end() + ORDER, " "
+        for sign in chunk[max(first + 1 - ORDER, 0) : first]:
+            context = (context + sign)[1 - ORDER :] if sign.isalpha() else " "
+        return f"{chunk[:first]}{self._viterbi(context, chunk[first:end])}{chunk[end:]} "
+
+    def _viterbi(self, start: str, stretch: str) -> str:
+        """A state is the context that the language model sees.
+
+        Scores only fall along a path, so one that is already below the whole literal reading cannot be the best.
+        """
+        columns, steps, context, literal = list(lattice(stretch)), self._steps, start, 0.0
+        for (sign, channel), *_ in columns:
+            context, language = steps[context + (sign or " ")]
+            literal = literal + channel + language
+        states = {start: (0.0, None)}
+        for arcs in columns:
             reached = {}
             for context, (score, path) in states.items():
                 for reading, channel in arcs:
-                    after, language = self.advance(context, reading)
-                    total = score + channel + language
-                    if after not in reached or total > reached[after][0]:
+                    if (total := score + channel) < literal:
+                        continue
+                    after, language = steps[context + reading] if reading else (context, 0.0)
+                    if (total := total + language) >= literal and (after not in reached or total > reached[after][0]):
                         reached[after] = total, (path, reading)
             states = reached
-        readings, path = [], states[" "][1]
+        readings, (path, _) = [], states[" "][1]
         while path:
             path, reading = path
             readings.append(reading)
@@ -129,13 +149,11 @@ class Deobfuscator:
 
     def advance(self, context: str, reading: str) -> tuple[str, float]:
         """The context after ``reading``, and its log probability. All but letters end the word."""
-        if not reading:
-            return context, 0.0
-        if reading.isalpha():
-            return self._steps[context + reading]
-        return " ", 0.0 if context == " " else self._steps[context + " "][1]
+        return self._steps[context + reading] if reading else (context, 0.0)
 
     def _step(self, gram: str) -> tuple[str, float]:
+        if not gram[-1].isalpha():
+            return " ", 0.0 if gram[:-1] == " " else math.log(self.probability(gram[:-1] + " "))
         # A context that the model has never seen predicts exactly as its longest known ending does.
         context = gram[1 - ORDER :]
         while context and not self.counts.get(context):
