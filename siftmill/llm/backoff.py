@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siftmill.llm import blocks
+from siftmill.llm import count_tables
 from siftmill.llm.blocks import Layout
 from siftmill.llm.ragged import run_bounds, scramble
 from siftmill.llm.rows import column, text_of
@@ -42,7 +42,7 @@ def backoff_scores(
 
     The counts are those of ``corpus``. Without one, each document is scored by all *other* rows of ``docs``, since
     its own n-grams would vouch for any text; repeated rows do vouch for each other. N-grams are known by their
-    hashes, so about one in a million shares its count with another.
+    whole 64-bit hashes. To keep the counts as a table, use ``ngram_model.NgramModel``.
 
     A text without words, null included, has the log score 0 and a null perplexity. Ids may be null or repeated.
     Other columns are ignored.
@@ -52,9 +52,10 @@ def backoff_scores(
     tables = [docs] if corpus is None else [docs, corpus]
     tables = [table.select(column(key).alias("id"), text_of(text).alias("text")) for table in tables]
     layout = Layout.of(*tables)
-    model = _Model(order, backoff, min(layout.n_blocks, 2 ** (64 - blocks.KEY_BITS) // (order + 1)), corpus is None)
-    ngrams = [layout.blocks(table).applyInArrow(lambda block: model.count(block), blocks.COUNTS) for table in tables]
-    joined = layout.blocks(tables[0]).cogroup(blocks.join_totals(layout, *ngrams))
+    model = _Model(order, backoff, min(layout.n_blocks, count_tables.MAX_PARTS), corpus is None)
+    dealt = map(layout.blocks, tables)
+    ngrams = [blocks.applyInArrow(lambda block: model.count(block), count_tables.ENTRIES) for blocks in dealt]
+    joined = layout.blocks(tables[0]).cogroup(count_tables.join_totals(layout, *ngrams))
     sums = StructType.fromDDL("n_words bigint, log_score double, n_backoffs bigint")
     schema = StructType([tables[0].schema["id"], *sums])
     scored = joined.applyInArrow(lambda block, totals: model.score(block, totals), schema)
@@ -82,21 +83,23 @@ class _Model:
 
     def count(self, block: pa.Table) -> pa.Table:
         words, rows = _hashed_words(block["text"])
-        # The address 0 is that of the empty n-gram, which counts all words.
-        tables = [blocks.count_rows(block, np.zeros(1, np.uint64), np.array([len(words)]))]
-        for _, addresses in self._ngrams(words, rows):
-            tables.append(blocks.count_rows(block, *np.unique(addresses, return_counts=True)))
+        number = block["block"][0]
+        # The table of order 0 holds only the empty n-gram, which counts all words.
+        tables = [count_tables.entries(number, np.zeros(1, np.uint64), np.array([len(words)]), range(1))]
+        for n, (_, hashes) in enumerate(self._ngrams(words, rows), 1):
+            parts = range(n * self.parts_per_order, (n + 1) * self.parts_per_order)
+            tables.append(count_tables.entries(number, *np.unique(hashes, return_counts=True), parts))
         return pa.concat_tables(tables)
 
     def score(self, block: pa.Table, joined: pa.Table) -> pa.Table:
         words, rows = _hashed_words(block["text"])
         n_words, orders = np.bincount(rows, minlength=len(block)), joined["part"].to_numpy() // self.parts_per_order
         # For each word, the count of the n-gram that ends at it; so far of the empty one.
-        counts = np.repeat(blocks.read_totals(joined.filter(orders == 0)) - n_words * self.leave_own_out, n_words)
+        counts = np.repeat(count_tables.read_totals(joined.filter(orders == 0)) - n_words * self.leave_own_out, n_words)
         scores, backed_off = 1 / np.maximum(counts, 1), np.zeros(len(words), bool)
-        for n, (fits, addresses) in enumerate(self._ngrams(words, rows), 1):
+        for n, (fits, hashes) in enumerate(self._ngrams(words, rows), 1):
             contexts = np.roll(counts, min(n - 1, 1))
-            counts[fits] = self._counts(addresses, rows[fits], blocks.read_totals(joined.filter(orders == n)))
+            counts[fits] = self._counts(hashes, rows[fits], count_tables.read_totals(joined.filter(orders == n)))
             np.copyto(backed_off, counts == 0, where=fits)
             np.multiply(scores, self.backoff, out=scores, where=fits)
             scores = np.where(fits & ~backed_off, counts / np.maximum(contexts, 1), scores)
@@ -105,20 +108,20 @@ class _Model:
         return pa.table({"id": block["id"], "n_words": n_words, "log_score": log_scores, "n_backoffs": n_backoffs})
 
     def _ngrams(self, words: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each order: at which words an n-gram ends that fits into its document, and the addresses of those."""
+        """For each order: at which words an n-gram ends that fits into its document, and the hashes of those."""
         hashes = words
         for n in range(1, self.order + 1):
             fits = np.zeros(len(words), bool)
             fits[n - 1 :] = rows[n - 1 :] == rows[: max(len(rows) - n + 1, 0)]
             if n > 1:
                 hashes = scramble(np.roll(hashes, 1)) + words
-            yield fits, blocks.addresses_of(hashes[fits], self.parts_per_order, n * self.parts_per_order)
+            yield fits, hashes[fits]
 
-    def _counts(self, addresses: np.ndarray, rows: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        """For every occurrence of an address its total, less those in its own row if they are left out."""
-        order = np.argsort(addresses)
+    def _counts(self, hashes: np.ndarray, rows: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """For every occurrence of a hash its total, less those in its own row if they are left out."""
+        order = np.argsort(hashes)
         entries = np.zeros(len(order), np.int64)
-        entries[run_bounds(addresses[order])[1:-1]] = 1
+        entries[run_bounds(hashes[order])[1:-1]] = 1
         found = totals[np.cumsum(entries, out=entries)]
         if self.leave_own_out:
             order = np.sort(entries << 32 | order) & (2**32 - 1)

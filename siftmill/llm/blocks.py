@@ -1,4 +1,4 @@
-"""Corpus-wide counts of things that occur at nearly every position of a text, such as n-grams.
+"""Corpus-wide counts of things that occur at nearly every position of a text, such as suffix anchors.
 
 A shuffled row for each occurrence would be many times the size of the corpus. So documents are dealt into blocks
 of a few megabytes, each block adds up its own occurrences, and all that a block has for one hash partition of the
@@ -20,7 +20,7 @@ from siftmill.llm.ragged import bounds_of, from_binary, run_bounds, to_binary
 
 BLOCK_BYTES_SETTING = "spark.siftmill.textBlockBytes"
 DEFAULT_BLOCK_BYTES = 8 * 2**20
-# A partition holds about a million keys, so about one key in a million shares these bits with another.
+# About one key in a million shares these bits with another, so they only find candidates, which are then verified.
 KEY_BITS = 40
 COUNTS = "part int, block int, gaps binary, counts binary"
 _TOTALS = "block int, part int, totals binary"
@@ -86,9 +86,9 @@ def unpack(rows: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return values, np.searchsorted(starts, offsets)
 
 
-def addresses_of(hashes: np.ndarray, n_parts: int, first_part: int = 0) -> np.ndarray:
+def addresses_of(hashes: np.ndarray, n_parts: int) -> np.ndarray:
     """Turn well-mixed hashes into addresses: a partition in the high bits, and a key within it in the low bits."""
-    parts = ((hashes >> KEY_BITS) * n_parts >> 64 - KEY_BITS) + first_part
+    parts = (hashes >> KEY_BITS) * n_parts >> 64 - KEY_BITS
     return parts << KEY_BITS | hashes & (2**KEY_BITS - 1)
 
 
@@ -120,30 +120,24 @@ def count_rows(block: pa.Table, addresses: np.ndarray, counts: np.ndarray) -> pa
     return pa.table({"part": parts, "block": pa.repeat(block["block"][0], len(parts))} | packed)
 
 
-def _join_partition(wanted: pa.Table, counted: pa.Table | None = None) -> pa.Table:
-    keys, bounds = unpack_keys(wanted["gaps"])
-    if counted is None:
-        counts = unpack(wanted["counts"])[0]
-    else:
-        counts = np.concatenate([np.zeros_like(keys), unpack(counted["counts"])[0]])
-        keys = np.concatenate([keys, unpack_keys(counted["gaps"])[0]])
+def totals_by_key(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Overwrite each of the ``counts`` with the sum of all that have its key, and return them."""
     order = np.argsort(keys)
     runs = run_bounds(keys[order])
     count_table = np.diff(bounds_of(counts[order])[runs])
     counts[order] = np.repeat(count_table, np.diff(runs))
-    return wanted.select(["block", "part"]).append_column("totals", pack(counts[: bounds[-1]], bounds))
+    return counts
 
 
-def join_totals(layout: Layout, wanted: DataFrame, counted: DataFrame | None = None) -> GroupedData:
-    """Sum ``counted`` into a hash-partitioned count table, left-join ``wanted`` to it, and group that by block.
+def _join_partition(counted: pa.Table) -> pa.Table:
+    keys, bounds = unpack_keys(counted["gaps"])
+    totals = totals_by_key(keys, unpack(counted["counts"])[0])
+    return counted.select(["block", "part"]).append_column("totals", pack(totals, bounds))
 
-    Without ``counted``, the table is the sum of ``wanted`` itself.
-    """
-    partitions = layout.grouped(wanted, "part")
-    if counted is None:
-        joined = partitions.applyInArrow(lambda rows: _join_partition(rows), _TOTALS)
-    else:
-        joined = partitions.cogroup(layout.grouped(counted, "part")).applyInArrow(_join_partition, _TOTALS)
+
+def join_totals(layout: Layout, counted: DataFrame) -> GroupedData:
+    """Sum ``counted`` into a hash-partitioned count table, and return each block the totals of its own keys."""
+    joined = layout.grouped(counted, "part").applyInArrow(lambda rows: _join_partition(rows), _TOTALS)
     return layout.grouped(joined, "block")
 
 

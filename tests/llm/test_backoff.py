@@ -3,8 +3,11 @@ import random
 import string
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from siftmill.llm import count_tables
 from siftmill.llm.backoff import backoff_scores
 from siftmill.llm.jobs import language_model_scores
 from tests.llm.corpora import SYLLABLES, documents, prose, with_clashing_columns
@@ -81,6 +84,13 @@ def test_empty_and_very_long_texts(spark):
     assert_exact(backoff_scores(documents(spark, long)), long)
 
 
+def test_hashes_that_differ_in_any_one_bit_keep_their_own_counts():
+    hashes = np.sort(np.array([2**64 - 1 - 2**bit for bit in range(64)] + [2**64 - 1], np.uint64))
+    counts, blocks = np.arange(1, 66) ** 6, pa.array([0, 1], pa.int32())
+    sent = pa.concat_tables(count_tables.entries(block, hashes, counts, range(7, 8)) for block in blocks)
+    assert count_tables.read_totals(count_tables.join_partition(sent)[:1]).tolist() == (2 * counts).tolist()
+
+
 def test_job_matches_brute_force(spark, tiny_data):
     table = [(row["doc_id"], row["text"]) for row in read_rows(f"{tiny_data}/documents.parquet")]
     assert_exact(language_model_scores(spark, tiny_data), table)
