@@ -6,12 +6,16 @@ tokenized once, and its new totals are the old totals plus its entries, so the c
 A batch writes its entries and totals into a folder of its own, and then renames one small record into the next
 free place of the commit log. Until then readers see nothing of it, and of two writers only one can get the place.
 That needs a file system with an atomic rename, such as HDFS; on others, keep to one writer at a time.
+
+Every so often a commit also holds a snapshot: the bookings that still stand, and the ids of all batches so far. Nothing
+before the latest snapshot is read again, so the cost of a batch does not grow with the length of the history.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +30,7 @@ log = logging.getLogger(__name__)
 GROUPS = ("source", "lang", "tokenizer")
 _BOOKING = ("doc_id", *GROUPS, "n_tokens")
 _ENTRIES = "doc_id bigint, source string, lang string, tokenizer string, n_tokens bigint, sign bigint"
+_BATCHES = "number bigint, batch string"
 _TOTALS = "source string, lang string, tokenizer string, n_docs bigint, n_tokens bigint"
 
 
@@ -36,19 +41,30 @@ def count_documents(docs: DataFrame, tokenizers: Sequence[Tokenizer]) -> DataFra
     return listed.select("doc_id", "source", "lang", F.inline_outer("counts"))
 
 
+def _split(commits: Sequence[dict]) -> tuple[Sequence[dict], Sequence[dict]]:
+    """Recent commits as the one with the snapshot, if any, and those after it."""
+    cut = 1 if commits and commits[0].get("has_snapshot") else 0
+    return commits[:cut], commits[cut:]
+
+
 class TokenLedger:
-    """The ledger in ``folder``, which is empty until a batch has been committed."""
+    """The ledger in ``folder``, which is empty until a batch has been committed.
+
+    It takes a snapshot after each ``snapshot_every`` commits. Writers need not agree on that number.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, folder.rstrip("/")
+    def __init__(self, spark: SparkSession, folder: str, snapshot_every: int = 16) -> None:
+        if snapshot_every < 1:
+            raise ValueError("snapshot_every must be at least 1")
+        self.spark, self.folder, self.snapshot_every = spark, folder.rstrip("/"), snapshot_every
 
     def totals(self) -> DataFrame:
         """``n_docs`` and ``n_tokens`` of every group that has documents. A null source or language is a group."""
-        return self._read("totals", _TOTALS, self._commits()[-1:])
+        return self._read("totals", _TOTALS, self._recent_commits()[-1:])
 
     def batches(self) -> list[str]:
         """The ids of the committed batches, in order."""
-        return [commit["batch"] for commit in self._commits()]
+        return [row.batch for row in self._batch_ids(self._recent_commits()).sort("number").collect()]
 
     def commit(self, batch_id: str, counts: DataFrame | None = None, deleted: DataFrame | None = None) -> bool:
         """Apply one batch and return True, or do nothing and return False if its id was committed before.
@@ -60,11 +76,12 @@ class TokenLedger:
         Of several rows for one document and tokenizer, the one with the most tokens counts, then the last by source
         and language. Rows without an id are all booked, but cannot be revised or deleted. A null count is 0.
         """
-        commits = self._commits()
-        if any(commit["batch"] == batch_id for commit in commits):
+        commits = self._recent_commits()
+        if not self._batch_ids(commits).where(F.col("batch") == batch_id).isEmpty():
             log.info("batch %s is already in %s", batch_id, self.folder)
             return False
-        record = {"batch": batch_id, "folder": f"batches/{uuid.uuid4().hex}"}
+        number = commits[-1]["number"] + 1 if commits else 0
+        record = {"number": number, "batch": batch_id, "folder": f"batches/{uuid.uuid4().hex}"}
         folder = f"{self.folder}/{record['folder']}"
 
         self._bookings(counts).write.parquet(f"{folder}/entries")
@@ -77,8 +94,11 @@ class TokenLedger:
         totals = added.agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
         totals.where("n_docs > 0").write.parquet(f"{folder}/totals")
 
+        if len(commits) >= self.snapshot_every:
+            self._write_snapshot([*commits, record], folder)
+            record["has_snapshot"] = True
         files.write_json(self.spark, f"{folder}/commit.json", record)
-        if files.claim(self.spark, f"{folder}/commit.json", f"{self.folder}/commits/{len(commits):012}.json"):
+        if files.claim(self.spark, f"{folder}/commit.json", self._place(number)):
             return True
         # Another writer came first, so the batch has to be applied on top of theirs.
         return self.commit(batch_id, counts, deleted)
@@ -97,14 +117,45 @@ class TokenLedger:
         gone = (booked.limit(0) if deleted is None else deleted).select("doc_id").distinct()
         # Parquet's statistics then skip all earlier entries if a batch brings only new, higher ids.
         first, last = booked.select("doc_id").union(gone).agg(F.min("doc_id"), F.max("doc_id")).first()
-        history = self._read("entries", _ENTRIES, commits).where(F.col("doc_id").between(first, last))
+        history = self._history(commits).where(F.col("doc_id").between(first, last))
         revised = history.join(booked, ["doc_id", "tokenizer"], "semi").join(gone, "doc_id", "anti")
         standing = revised.unionByName(history.join(gone, "doc_id", "semi")).groupBy(*_BOOKING)
         return standing.agg((-F.sum("sign")).alias("sign")).where("sign != 0")
 
-    def _commits(self) -> list[dict]:
-        names = files.list_folder(self.spark, f"{self.folder}/commits")
-        return [files.read_json(self.spark, f"{self.folder}/commits/{name}") for name in names]
+    def _write_snapshot(self, commits: Sequence[dict], folder: str) -> None:
+        """Net out the history. It is stored in the order of the ids, so that a revision skips most of its files."""
+        standing = self._history(commits).groupBy(*_BOOKING).agg(F.sum("sign").alias("sign")).where("sign != 0")
+        standing.sort("doc_id").write.parquet(f"{folder}/standing")
+        self._batch_ids(commits).coalesce(1).write.parquet(f"{folder}/batch_ids")
+
+    def _history(self, commits: Sequence[dict]) -> DataFrame:
+        """Entries that add up to all standing bookings."""
+        snapshot, later = _split(commits)
+        return self._read("standing", _ENTRIES, snapshot).union(self._read("entries", _ENTRIES, later))
+
+    def _batch_ids(self, commits: Sequence[dict]) -> DataFrame:
+        snapshot, later = _split(commits)
+        listed = local_table(self.spark, [(commit["number"], commit["batch"]) for commit in later], _BATCHES)
+        return self._read("batch_ids", _BATCHES, snapshot).union(listed)
+
+    def _place(self, number: int) -> str:
+        return f"{self.folder}/commits/{number:012}.json"
+
+    def _count_commits(self) -> int:
+        """The log has no gaps, so its end is found by doubling and bisection, without listing it."""
+        end = 1
+        while files.exists(self.spark, self._place(end)):
+            end *= 2
+        return bisect_left(range(end), True, key=lambda number: not files.exists(self.spark, self._place(number)))
+
+    def _recent_commits(self) -> list[dict]:
+        """The records from that of the latest snapshot on, or all if there is none yet."""
+        commits = []
+        for number in reversed(range(self._count_commits())):
+            commits.append(files.read_json(self.spark, self._place(number)) | {"number": number})
+            if commits[-1].get("has_snapshot"):
+                break
+        return commits[::-1]
 
     def _read(self, name: str, schema: str, commits: Sequence[dict]) -> DataFrame:
         paths = [f"{self.folder}/{commit['folder']}/{name}" for commit in commits]

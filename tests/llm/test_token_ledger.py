@@ -46,8 +46,9 @@ def test_very_long_white_space_is_counted_exactly(spark):
     assert rows_of(documents(spark, enumerate(texts)).select("doc_id", counted)) == list(enumerate(expected))
 
 
-def test_totals_follow_a_random_history(spark, tmp_path):
-    rng, ledger, state = random.Random(0), TokenLedger(spark, str(tmp_path)), {}
+@pytest.mark.parametrize("snapshot_every", [1, 16])
+def test_totals_follow_a_random_history(spark, tmp_path, snapshot_every):
+    rng, ledger, state = random.Random(0), TokenLedger(spark, str(tmp_path), snapshot_every), {}
     assert ledger.totals().count() == 0
     for batch in range(4):
         keys = rng.sample([(key, version) for key in range(12) for version in "ab"], 10)
@@ -59,6 +60,23 @@ def test_totals_follow_a_random_history(spark, tmp_path):
         assert set(rows_of(ledger.totals())) == recounted(state.values())
 
 
+def test_nothing_before_a_snapshot_is_read_again(spark, tmp_path):
+    ledger = TokenLedger(spark, str(tmp_path), snapshot_every=2)
+    for batch in range(3):
+        rows = [(1, "x", "en", "a", batch), (None, "x", "en", "a", 10)]
+        ledger.commit(str(batch), documents(spark, rows, COUNTS))
+    [standing] = tmp_path.glob("batches/*/standing")
+    assert rows_of(spark.read.parquet(str(standing))) == [(None, "x", "en", "a", 10, 3), (1, "x", "en", "a", 2, 1)]
+
+    # The earlier history is spoilt on purpose, so that reading any of it would fail.
+    for old in [*sorted(tmp_path.glob("commits/*.json"))[:2], *tmp_path.glob("batches/*/entries/*.parquet")]:
+        old.write_text("spoilt")
+    reopened, revision = TokenLedger(spark, str(tmp_path)), documents(spark, [(1, "y", "en", "a", 7)], COUNTS)
+    assert not reopened.commit("0", revision) and reopened.commit("3", revision)
+    assert reopened.batches() == ["0", "1", "2", "3"]
+    assert rows_of(reopened.totals()) == [("x", "en", "a", 3, 30), ("y", "en", "a", 1, 7)]
+
+
 def test_a_batch_counts_once_despite_replays_crashes_and_rivals(spark, tmp_path, monkeypatch):
     ledger = TokenLedger(spark, str(tmp_path))
     first = documents(spark, [(1, "x", "en", "a", 3), (1, "x", "en", "a", 7), *[(None, "x", "en", "a", 1)] * 2], COUNTS)
