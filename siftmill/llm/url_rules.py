@@ -115,6 +115,17 @@ def _combinations(
         yield from _levelwise_itemsets(tallied, needed, of_long, min_confidence)
 
 
+def _examples(labelled: DataFrame, url: str, label: str) -> DataFrame:
+    """Each distinct labelled ``url`` with its ``basket`` of tokens, ready for ``_tallies``."""
+    rows = labelled.select(text_of(url), column(label).cast("boolean")).toDF("url", "blocked").dropna().distinct()
+    urls = rows.select("url", F.array_sort(url_tokens(F.col("url"))), F.col("blocked").cast("int"), F.lit(1))
+    return urls.toDF("url", "basket", "n_blocked", "n")
+
+
+def _tallies() -> tuple[Column, Column]:
+    return F.sum("n_blocked").alias("n_blocked"), F.sum("n").alias("n")
+
+
 def mine_rules(
     labelled: DataFrame,
     url: str = "url",
@@ -132,10 +143,7 @@ def mine_rules(
     are mined level by level; it does not change the result. Repeated rows count once, null labels are ignored, a
     null URL has no tokens, and an empty table gives no rules.
     """
-    rows = labelled.select(text_of(url), column(label).cast("boolean")).toDF("url", "blocked").dropna().distinct()
-    urls = rows.select("url", F.array_sort(url_tokens(F.col("url"))), F.col("blocked").cast("int"), F.lit(1))
-    urls = materialize(urls.toDF("url", "basket", "n_blocked", "n"))
-    tallies = F.sum("n_blocked").alias("n_blocked"), F.sum("n").alias("n")
+    urls, tallies = materialize(_examples(labelled, url, label)), _tallies()
     baskets = materialize(urls.groupBy("basket").agg(*tallies))
     n_blocked, n_labelled = (total or 0 for total in baskets.agg(*tallies).first())
     needed = max(min_count, math.ceil(min_support * n_labelled), 1)
@@ -173,6 +181,26 @@ def mine_rules(
     return materialize(strong.join(extending.select(F.col("basket").alias("tokens")), "tokens", "anti"))
 
 
+def confirm_rules(
+    rules: DataFrame,
+    held_out: DataFrame,
+    url: str = "url",
+    label: str = "blocked",
+    min_count: int = 2,
+    min_confidence: float = 0.8,
+) -> DataFrame:
+    """The ``rules`` that also hold on labelled URLs from which they were not mined.
+
+    Among many token combinations some look confident by chance. A rule stays if it fits ``min_count`` blocked URLs of
+    ``held_out`` and is right on ``min_confidence`` of those that it fits. Rows count as in ``mine_rules``, and without
+    any no rule stays.
+    """
+    baskets = materialize(_examples(held_out, url, label).groupBy("basket").agg(*_tallies()))
+    counted = _matches(baskets, rules.select("tokens", "index_token")).groupBy("tokens").agg(*_tallies())
+    holding = counted.where((F.col("n_blocked") >= min_count) & (F.col("n_blocked") / F.col("n") >= min_confidence))
+    return materialize(rules.join(holding, "tokens", "semi"))
+
+
 def _listed(host: Column, path: Column, fixed_rules: Mapping[str, str]) -> Column:
     """The longest of the fixed rules that fits, the first in the alphabet among equals, as ``(rule, verdict)``."""
     choices = []
@@ -185,6 +213,11 @@ def _listed(host: Column, path: Column, fixed_rules: Mapping[str, str]) -> Colum
     return F.coalesce(*choices, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
+def fixed_verdict(url: Column, fixed_rules: Mapping[str, str]) -> Column:
+    """The verdict of the fixed rule that decides ``url`` in ``filter_urls``, or null if none fits."""
+    return _listed(host_of(url), path_of(url), fixed_rules)["verdict"]
+
+
 def filter_urls(
     pages: DataFrame, rules: DataFrame, fixed_rules: Mapping[str, str] | None = None, url: str = "url"
 ) -> DataFrame:
