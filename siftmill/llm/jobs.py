@@ -17,6 +17,7 @@ from siftmill.llm.minhash import MinHashDedup
 from siftmill.llm.mixing import Mixture
 from siftmill.llm.negatives import NegativeMining
 from siftmill.llm.neighbours import CollisionSearch, nearest_neighbours
+from siftmill.llm.ngram_model import NgramModel
 from siftmill.llm.quality import QualityModel
 from siftmill.llm.repeats import remove_repeats
 from siftmill.llm.simhash import near_duplicate_groups
@@ -34,11 +35,11 @@ from siftmill.llm.tables import (
 from siftmill.llm.token_counts import Tokenizer
 from siftmill.llm.token_ledger import TokenLedger, count_documents
 from siftmill.llm.toxicity import ToxicityModel
-from siftmill.llm.url_rules import filter_urls, mine_rules, path_of
+from siftmill.llm.url_rules import confirm_rules, filter_urls, fixed_verdict, mine_rules, path_of
 from siftmill.operators.joins import salted_join
-from siftmill.session import spread
+from siftmill.session import materialize, spread
 from siftmill.sources.inputs import Data, read_input
-from siftmill.sources.outputs import JobOutput
+from siftmill.sources.outputs import JobOutput, saved_model
 
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 VOCABULARIES = ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")
@@ -112,6 +113,19 @@ def language_model_scores(spark: SparkSession, data: Data, *, order: int = 3, ba
     return backoff_scores(read_input(spark, data, TEXTS), order=order, backoff=backoff)
 
 
+def language_model_counts(spark: SparkSession, data: Data, output: str | None = None, *, order: int = 3) -> DataFrame:
+    """Count the n-grams of all documents, save them as a language model, and return its table."""
+    out = JobOutput(spark, "language_model_counts", output)
+    return NgramModel.load(spark, out.model("model", NgramModel.fit(_texts(spark, data), order=order))).table
+
+
+def score_with_saved_language_model(spark: SparkSession, data: Data, *, model: str, backoff: float = 0.4) -> DataFrame:
+    """Score each document under the counts in ``model``, the output folder of ``language_model_counts``."""
+    if not (folder := saved_model(spark, model, "model")):
+        raise FileNotFoundError(f"{model} holds no saved language model")
+    return NgramModel.load(spark, folder).score(_texts(spark, data), backoff=backoff)
+
+
 def quality_scores(spark: SparkSession, data: Data, *, threshold: float = 0.3) -> DataFrame:
     """Score each document for quality, trusting those labelled good and taking all documents as unlabelled."""
     docs, trusted = _texts(spark, data), training_labels(spark, data).where("quality = 1")
@@ -146,14 +160,19 @@ def url_verdicts(
 ) -> DataFrame:
     """Allow or block each page by its URL: by the fixed rules, else by rules mined from the labelled pages.
 
-    The first number in a page's path is taken for the id of the document that it shows. A page is an example to
-    block if that document is labelled toxic or of low quality.
+    A page is labelled by the fixed rule that fits it. Failing that, the first number in its path is taken for the id of
+    the document that it shows, and it is an example to block if that is labelled toxic or of low quality. A fifth of
+    the labelled URLs is held out from mining, and only the rules that hold on those too are used.
     """
-    pages = read_input(spark, data, PAGES)
-    labels = read_input(spark, data, LABELS).selectExpr("doc_id", "toxic = 1 OR quality = 0 AS blocked")
+    pages, labels = read_input(spark, data, PAGES), read_input(spark, data, LABELS)
+    labels = labels.groupBy("doc_id").agg(F.expr("bool_or(toxic = 1 OR quality = 0) AS is_bad"))
     shown = F.regexp_extract(path_of(F.col("url")), r"\d+", 0).try_cast("bigint")
-    labelled = salted_join(pages.withColumn("doc_id", shown), labels, "doc_id", ["page_id"], "inner")
-    return filter_urls(pages, mine_rules(labelled, min_confidence=min_confidence), fixed_rules).drop("url")
+    blocked = F.coalesce(fixed_verdict(F.col("url"), fixed_rules) == "block", "is_bad").alias("blocked")
+    labelled = salted_join(pages.withColumn("doc_id", shown), labels, "doc_id", ["page_id"]).select("url", blocked)
+    labelled, is_spared = materialize(labelled.dropna()), F.crc32("url") % 5 == 0
+    mined = mine_rules(labelled.where(~is_spared), min_confidence=min_confidence)
+    rules = confirm_rules(mined, labelled.where(is_spared), min_confidence=min_confidence)
+    return filter_urls(pages, rules, fixed_rules).drop("url")
 
 
 def embedding_neighbours(

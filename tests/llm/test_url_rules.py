@@ -2,17 +2,19 @@
 
 import random
 import re
+import zlib
 from collections import Counter
 from itertools import combinations
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from siftmill.llm.jobs import FIXED_URL_RULES, url_verdicts
 from siftmill.llm.sql import FIXED_RULE_VERDICTS
-from siftmill.llm.url_rules import RULES, filter_urls, mine_rules
+from siftmill.llm.url_rules import RULES, confirm_rules, filter_urls, mine_rules
 from tests.llm.corpora import documents, with_clashing_columns
-from tests.support import assert_same_rows, physical_plan, rows_of, run_sql
+from tests.support import assert_same_rows, physical_plan, read_rows, rows_of, run_sql
 
 LABELLED = "url string, blocked boolean"
 
@@ -106,3 +108,44 @@ def test_job_follows_the_fixed_rules(spark, untidy_data):
     judged = url_verdicts(spark, untidy_data)
     fixed = judged.select(*judged.columns[:4], F.when(F.isnotnull("rule"), F.col("verdict")).alias("verdict"))
     assert_same_rows(fixed.toArrow(), run_sql(untidy_data, FIXED_RULE_VERDICTS))
+
+
+def test_only_rules_that_hold_on_held_out_urls_stay(spark):
+    mined = documents(spark, [([f"host:{site}"], f"host:{site}", 9, 1.0) for site in ("pills", "luck", "rare")], RULES)
+    outcomes = {"pills": [True] * 4 + [False], "luck": [True, True, False], "rare": [True, None]}
+    rows = [(f"http://{site}.net/{n}", is_bad) for site, labels in outcomes.items() for n, is_bad in enumerate(labels)]
+    held_out = with_clashing_columns(documents(spark, [*rows, *rows, (None, True)], LABELLED), "tokens", "n")
+    assert rows_of(confirm_rules(mined, held_out)) == [(["host:pills"], "host:pills", 9, 1.0)]
+    assert confirm_rules(mined, held_out.limit(0)).count() == 0
+
+
+def tokens_of(url):
+    parts = zip(["host", "path", "query"], urlsplit(url.lower())[1:4])
+    return {f"{name}:{word}" for name, part in parts for word in re.findall(r"[^\W\d_][^\W_]*", part)}
+
+
+def test_the_mined_verdicts_of_the_job_match_brute_force(spark, large_data):
+    urls = {row["page_id"]: row["url"] for row in read_rows(f"{large_data}/pages.parquet")}
+    labels = read_rows(f"{large_data}/labels.parquet")
+    is_bad, examples = {row["doc_id"]: row["toxic"] == 1 or row["quality"] == 0 for row in labels}, {}
+    fixed = run_sql(large_data, FIXED_RULE_VERDICTS).to_pylist()
+    for page in fixed:
+        shown = re.search(r"\d+", page["path"])
+        label = page["verdict"] == "block" if page["rule"] else shown and is_bad.get(int(shown[0]))
+        if label is not None:
+            examples[urls[page["page_id"]]] = label
+    held_out = {url for url in examples if zlib.crc32(url.encode()) % 5 == 0}
+
+    def holds(rule):
+        outcomes = [examples[url] for url in held_out if rule <= tokens_of(url)]
+        return sum(outcomes) >= 2 and sum(outcomes) / len(outcomes) >= 0.8
+
+    mined = brute_force_rules((tokens_of(url), label) for url, label in examples.items() if url not in held_out)
+    rules = [set(tokens) for tokens, *_ in mined if holds(set(tokens))]
+    assert 0 < len(rules) < len(mined)
+    expected = []
+    for page in fixed:
+        is_hit = any(rule <= tokens_of(urls[page["page_id"]] or "") for rule in rules)
+        expected.append((page["page_id"], is_hit, page["verdict"] or ("block" if is_hit else "allow")))
+    judged = url_verdicts(spark, large_data).select("page_id", F.isnotnull("mined_rule"), "verdict")
+    assert rows_of(judged) == sorted(expected)
