@@ -10,6 +10,7 @@ import math
 import re
 import string
 from collections.abc import Callable, Iterator, Mapping
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ LOOKALIKES = {
 # Log probabilities of the channel: a lookalike, an added repeat, a gap in a spelled-out word, and a real digit.
 _LOOKALIKE, _REPEAT, _GAP, _DIGIT = -3.0, -3.0, -0.5, -5.0
 _SMOOTHING = 4.0
+_NEAR_TIE = 1e-9
 _MEMO_SIZE = 100_000
 
 _LETTER, _SIGN = r"[^\W\d_]", r"(?:[^\W_]|[!$+@|])"
@@ -44,6 +46,9 @@ _MAYBE_SPELLED_OUT = rf"(^|{_SPACE})[\"'(\[]?\S(({_SPACE}+|[._*-])\S){{2}}([^a-z
 _DISGUISE = re.compile(rf"{_GAP_MARK}|[\d!$*+@|]{_LETTER}|({_LETTER})(?:[\d$+@]|\1)")
 # A character with more than one reading.
 _CHOICE = re.compile(rf"[{_GAP_MARK}{re.escape(''.join(LOOKALIKES))}]|(?<=(.))\1")
+_DOUBLED = re.compile(r"(.)(?=\1)")
+# The n-grams around a doubled letter in which the paths that keep and drop its second half differ.
+_KEEPING, _DROPPING = (itemgetter(*(slice(at, at + ORDER) for at in range(n))) for n in (ORDER - 1, ORDER - 2))
 _WORD = re.compile(r"[^\W_]+")
 _PLAIN_PUNCTUATION = "".join(sorted(set(string.punctuation) - LOOKALIKES.keys()))
 
@@ -91,6 +96,7 @@ class Deobfuscator:
         self.counts = counts
         self.n_characters = n_characters or sum(count for gram, count in counts.items() if len(gram) == 1)
         self._steps = _Memo(self._step)
+        self._logs = _Memo(lambda gram: self._step(gram[max(gram.rfind(" ", 0, -1), 0) :])[1])
         self._restored = _Memo(self.restore_chunk)
 
     def restore(self, texts: pa.Array) -> pa.Array:
@@ -160,8 +166,27 @@ class Deobfuscator:
             context = context[1:]
         return context, math.log(self.probability(gram))
 
+    def reads_literally(self, word: str) -> bool:
+        """Whether a word of letters is surely the best path through its own lattice, as nearly all are.
+
+        The two paths that part at a doubled letter soon meet in one state again. So doubles that are out of each
+        other's reach are settled one by one, each by a comparison of a few n-grams.
+        """
+        margin, log_of, reach = " " * (ORDER - 1), self._logs.__getitem__, 0
+        padded = margin + word + margin
+        for double in _DOUBLED.finditer(word):
+            if (second := double.end()) < reach:
+                return False
+            reach, around = second + ORDER - 1, padded[second : second + 2 * (ORDER - 1)]
+            dropping = _REPEAT + sum(map(log_of, _DROPPING(around[: ORDER - 1] + around[ORDER:])))
+            if dropping + _NEAR_TIE > sum(map(log_of, _KEEPING(around))):
+                return False
+        return True
+
     def restore_chunk(self, chunk: str) -> str:
         """The likeliest words behind one lower-case chunk."""
+        if chunk.isalpha() and self.reads_literally(chunk):
+            return chunk
         return " ".join(_WORD.findall(self.decode(chunk) if _DISGUISE.search(chunk) else chunk))
 
 
