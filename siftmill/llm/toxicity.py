@@ -71,6 +71,23 @@ def _terms(restored: pa.Array, known: Lookup | None = None) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), numbers if known else terms.dictionary.take(numbers))
 
 
+def _distinct_examples(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """Each labelled ``text`` once for each of its labels, with its digest as ``example``.
+
+    The row that stands for the copies of a text is chosen by digests and ids. Texts are compared only where that row
+    is itself repeated.
+    """
+    digested = texts.withColumn("example", F.xxhash64("text"))
+    rows = digested.select("id", "example").join(marks.distinct(), "id").groupBy("id", "example", "toxic").count()
+    firsts = rows.groupBy("example", "toxic").agg(F.min(F.struct("count", "id")).alias("first"))
+    firsts = materialize(firsts.select("example", "toxic", "first.*"))
+    single, repeated = (
+        digested.join(broadcast_if_small(firsts.where(condition)), ["id", "example"]).select("example", "text", "toxic")
+        for condition in ("count = 1", "count > 1")
+    )
+    return single if firsts.where("count > 1").isEmpty() else single.union(repeated.distinct())
+
+
 def _fit_hazards(holders: pa.Array, clean_counts: np.ndarray, penalty: float) -> np.ndarray:
     """Fit each term's ``-log(1 - chance)`` by EM, from the toxic examples that hold it and its count in clean ones.
 
@@ -120,7 +137,7 @@ class ToxicityModel:
             ngrams = docs.sparkSession.sparkContext.broadcast(collect_ngrams(ngrams))
         marks = labels.select(column(key), column(label).cast("int") == 1).toDF("id", "toxic").dropna()
         texts = docs.select(column(key), text_of(text)).toDF("id", "text")
-        examples = texts.join(broadcast_if_small(marks), "id").drop("id").distinct()
+        examples = _distinct_examples(texts, marks)
 
         # The empty term is in every text, so it counts the examples and carries the base hazard.
         listed = _from_restored(ngrams, examples, "terms", _terms, "array<string>")
@@ -136,7 +153,7 @@ class ToxicityModel:
             return cls(ngrams, {}, 0.0)
 
         share = min(max_toxic_examples / n_toxic, 1.0)
-        sample = examples.where("toxic").select(F.xxhash64("text").alias("example"), "text")
+        sample = examples.where("toxic").select("example", "text")
         sample = sample.where(F.pmod("example", 2**32) < share * 2**32)
         held = _from_restored(ngrams, sample, "terms", _terms, "array<string>")
         held = held.select("example", F.explode(F.array_prepend("terms", "")).alias("term"))

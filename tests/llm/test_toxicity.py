@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import Counter
 from functools import cache
 from itertools import product
 
@@ -158,3 +159,27 @@ def test_without_examples_every_score_is_zero(spark):
 
 def test_job_finds_held_out_toxic_documents(spark, large_data):
     assert f1_score(*held_out_predictions(toxicity_scores(spark, large_data), large_data, "toxic")) > 0.9
+
+
+def test_words_that_read_literally_are_what_the_full_search_finds():
+    rng, counts = random.Random(3), Counter()
+    for _ in range(300):
+        word = f" {''.join(rng.choices(['ab', 'ca', 'bé', 'cc', 'a'], k=rng.randint(1, 4)))} "
+        counts.update({word[at : at + size]: 40 for at in range(len(word) - 1) for size in range(1, 6)})
+    decoder = Deobfuscator(counts)
+    words = {"".join(rng.choices("abcé", k=rng.randint(1, 14))) for _ in range(5000)}
+    assert {word: decoder.restore_chunk(word) for word in words} == {w: decoder.decode(w).strip() for w in words}
+    doubled_once = [word for word in words if sum(map(str.__eq__, word, word[1:])) == 1]
+    assert {decoder.reads_literally(word) for word in doubled_once} == {True, False}
+
+
+def test_copies_of_a_labelled_text_count_once(spark):
+    rows = [(1, "you clown"), (2, "what a clown"), (3, "you there"), (4, "one moron")]
+    marks = [(1, 1), (2, 1), (3, 0), (4, 1)]
+    copies, their_marks = [rows[3], rows[2], (5, rows[0][1]), (None, rows[3][1])], [marks[1], (5, 1), (None, 1)]
+    plain, copied = (
+        ToxicityModel.fit(documents(spark, texts), documents(spark, labels, "doc_id bigint, toxic int"))
+        for texts, labels in [(rows, marks), (rows + copies, marks + their_marks)]
+    )
+    assert "moron" not in copied.hazards
+    assert (copied.hazards, copied.base_hazard) == (plain.hazards, plain.base_hazard)
