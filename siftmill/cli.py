@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from siftmill.plans.evaluation import scores, trials
 from siftmill.plans.intake import jobs as intake
 from siftmill.plans.news import jobs as news
+from siftmill.plans.news import validation as news_validation
 from siftmill.plans.photos import jobs as photos
 from siftmill.plans.policies import filters, matrices, models, profiles, validation
 from siftmill.plans.tweets import classifiers, encoding, rows, scoring, streams, text, tuning
@@ -38,7 +39,7 @@ def jobs_of(*modules: ModuleType) -> dict[str, Job]:
 
 
 JOBS = jobs_of(
-    *(intake, rows, text, encoding, classifiers, tuning, scoring, streams, news),
+    *(intake, rows, text, encoding, classifiers, tuning, scoring, streams, news, news_validation),
     *(profiles, filters, matrices, models, validation, photos, scores, trials),
 )
 

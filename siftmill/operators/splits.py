@@ -136,6 +136,17 @@ def stable_split(df: DataFrame, key: str, test_share: float, seed: int) -> DataF
     return df.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
+def grouped_folds(df: DataFrame, group: str, folds: int, seed: int) -> DataFrame:
+    """Add ``fold``, counted from 0, so that rows equal in ``group`` share one; null is a group too.
+
+    Folds get about equally many groups. Nothing is shuffled, so a group may be of any size, and it keeps its fold as
+    the table grows.
+    """
+    if folds < 2:
+        raise ValueError("at least two folds are needed")
+    return df.withColumn("fold", F.pmod(shuffle_order(group, seed), F.lit(folds)).cast("int"))
+
+
 def shuffle(df: DataFrame, key: str, *seeds: int) -> DataFrame:
     """Add ``place``, a pseudo-random permutation of 1 to n, and sort the rows by it."""
     return number_rows(df, [shuffle_order(key, *seeds), key], "place")
