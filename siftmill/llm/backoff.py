@@ -52,6 +52,8 @@ def backoff_scores(
     tables = [docs] if corpus is None else [docs, corpus]
     tables = [table.select(column(key).alias("id"), text_of(text).alias("text")) for table in tables]
     layout = Layout.of(*tables)
+    shrunk = F.arrow_udf(lambda texts: count_tables.compressed(texts), "binary")(F.col("text").cast("binary"))
+    tables = [table.withColumn("text", shrunk) for table in tables]
     model = _Model(order, backoff, min(layout.n_blocks, count_tables.MAX_PARTS), corpus is None)
     dealt = map(layout.blocks, tables)
     ngrams = [blocks.applyInArrow(lambda block: model.count(block), count_tables.ENTRIES) for blocks in dealt]
@@ -64,8 +66,8 @@ def backoff_scores(
 
 
 def _hashed_words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of the texts, and the row that it is in."""
-    lists = pc.utf8_split_whitespace(texts.combine_chunks())
+    """The hash of every word of the compressed texts, and the row that it is in."""
+    lists = pc.utf8_split_whitespace(count_tables.decompressed(texts).cast(pa.string()))
     spelled = lists.flatten().dictionary_encode()
     forms = pc.utf8_trim(pc.utf8_lower(spelled.dictionary), string.punctuation)
     hashes = map(xxhash.xxh3_64_intdigest, forms.cast(pa.binary()).to_numpy(zero_copy_only=False))

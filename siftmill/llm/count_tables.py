@@ -21,11 +21,13 @@ _TAIL_BITS = 8 * _TAIL_BYTES
 MAX_PARTS = 2 ** (64 - _TAIL_BITS)
 
 
-def _compressed(rows: pa.Array) -> pa.Array:
+def compressed(rows: pa.Array) -> pa.Array:
+    """Each byte string as a Zstandard frame, whose entropy coding saves what a shuffle's own codec cannot."""
     return pa.array(map(zstandard.ZstdCompressor(level=1).compress, rows.to_pylist()), pa.binary())
 
 
-def _decompressed(rows: pa.ChunkedArray) -> pa.Array:
+def decompressed(rows: pa.ChunkedArray) -> pa.Array:
+    """The byte strings that ``compressed`` was given."""
     return pa.array(map(zstandard.ZstdDecompressor().decompress, rows.to_pylist()), pa.binary())
 
 
@@ -40,16 +42,16 @@ def entries(block: pa.Scalar, hashes: np.ndarray, counts: np.ndarray, parts: ran
     places = (heads * len(parts) // MAX_PARTS).astype(np.int32) + parts.start
     bounds = run_bounds(places)
     packed = {
-        "heads": _compressed(pack_keys(heads, bounds)),
+        "heads": compressed(pack_keys(heads, bounds)),
         "tails": to_binary(_tails(hashes.astype("<u8", copy=False)).ravel(), _TAIL_BYTES * bounds),
-        "counts": _compressed(pack(counts, bounds)),
+        "counts": compressed(pack(counts, bounds)),
     }
     return pa.table({"part": places[bounds[:-1]], "block": pa.repeat(block, len(bounds) - 1)} | packed)
 
 
 def _hashes_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The hashes in rows of ``ENTRIES``, and the bounds between the rows."""
-    heads, bounds = unpack_keys(_decompressed(rows["heads"]))
+    heads, bounds = unpack_keys(decompressed(rows["heads"]))
     hashes = (heads << _TAIL_BITS).astype("<u8")
     _tails(hashes)[:] = from_binary(rows["tails"])[0].reshape(-1, _TAIL_BYTES)
     return hashes, bounds
@@ -58,12 +60,12 @@ def _hashes_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def join_partition(wanted: pa.Table, counted: pa.Table | None = None) -> pa.Table:
     """For each row of one partition's ``wanted`` entries, the totals of its hashes in ``counted``, or in ``wanted``."""
     hashes, bounds = _hashes_of(wanted)
-    counts = unpack(_decompressed((wanted if counted is None else counted)["counts"]))[0]
+    counts = unpack(decompressed((wanted if counted is None else counted)["counts"]))[0]
     if counted is not None:
         counts = np.concatenate([np.zeros(len(hashes), np.int64), counts])
         hashes = np.concatenate([hashes, _hashes_of(counted)[0]])
     totals = pack(totals_by_key(hashes, counts)[: bounds[-1]], bounds)
-    return wanted.select(["block", "part"]).append_column("totals", _compressed(totals))
+    return wanted.select(["block", "part"]).append_column("totals", compressed(totals))
 
 
 def join_totals(layout: Layout, wanted: DataFrame, counted: DataFrame | None = None) -> GroupedData:
@@ -81,4 +83,4 @@ def join_totals(layout: Layout, wanted: DataFrame, counted: DataFrame | None = N
 
 def read_totals(joined: pa.Table) -> np.ndarray:
     """One block's rows from ``join_totals`` as a total for each of its distinct hashes, in ascending order."""
-    return unpack(_decompressed(joined.sort_by("part")["totals"]))[0]
+    return unpack(decompressed(joined.sort_by("part")["totals"]))[0]
