@@ -9,24 +9,17 @@ This shuffles a row per n-gram. To score a corpus just once, ``backoff.backoff_s
 from __future__ import annotations
 
 import math
-import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftmill.llm.rows import document_key, text_of
+from siftmill.llm.rows import document_key
+from siftmill.models.ngram_counts import NgramCounting, read_ngrams, words_of
 from siftmill.operators.joins import salted_join
-from siftmill.session import store
+from siftmill.session import fresh_folder, store
 from siftmill.sources import files
 
-_WORD = r"[^\x09-\x0d\x1c-\x1f\x85\p{Z}]+"
-
-
-def _words(text: str) -> Column:
-    spelled = F.regexp_extract_all(F.lower(text_of(text)), F.lit(_WORD), 0)
-    return F.array_remove(F.transform(spelled, lambda word: F.btrim(word, F.lit(string.punctuation))), "")
-
 
 def _exploded(rows: DataFrame, order: int, *kept: str) -> DataFrame:
     """Each ``ngram`` of the column ``words`` with its length ``n``, and whether it ``is_longest`` at its last word."""
@@ -41,13 +34,6 @@ def _exploded(rows: DataFrame, order: int, *kept: str) -> DataFrame:
     return rows.select(*kept, F.inline(F.concat(*(of_length(n) for n in range(1, order + 1)))))
 
 
-def _with_value_of(table: DataFrame, shorter: Column, value: str) -> DataFrame:
-    """Give each n-gram of two words or more the ``value`` of a ``shorter`` one, as ``of_shorter``."""
-    values = table.select(F.col("ngram").alias("shorter"), F.col(value).alias("of_shorter"))
-    longer = salted_join(table.where("n > 1").withColumn("shorter", shorter), values, "shorter", ["ngram"])
-    return table.where("n = 1").unionByName(longer.drop("shorter"), allowMissingColumns=True)
-
-
 @dataclass(frozen=True)
 class NgramModel:
     """The n-grams of up to ``order`` words in a corpus of ``n_words``.
@@ -63,17 +49,9 @@ class NgramModel:
     @classmethod
     def fit(cls, corpus: DataFrame, text: str = "text", order: int = 3) -> NgramModel:
         """Count all n-grams of all rows, repeated ones too. Words are those of ``backoff_scores``; null has none."""
-        if order < 1:
-            raise ValueError("order must be at least 1")
-        counts = store(_exploded(corpus.select(_words(text).alias("words")), order).groupBy("ngram", "n").count())
-        n_words = counts.where("n = 1").agg(F.sum("count")).first()[0] or 0
-        total = max(n_words, 1)
-
-        context, ending = F.expr("substring_index(ngram, ' ', n - 1)"), F.expr("substring_index(ngram, ' ', 1 - n)")
-        share = (F.col("count") / F.coalesce("of_shorter", F.lit(total))).alias("share")
-        shares = store(_with_value_of(counts, context, "count").select(*counts.columns, share))
-        gain = F.log(F.col("share") / F.coalesce("of_shorter", F.lit(1 / total))).alias("gain")
-        return cls(store(_with_value_of(shares, ending, "share").select(*counts.columns, gain)), order, n_words)
+        spark = corpus.sparkSession
+        NgramCounting(corpus, text, order).save(spark, folder := fresh_folder(spark, "ngrams"))
+        return cls.load(spark, folder)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into a new ``folder``, with the table partitioned by the hash of the n-gram."""
@@ -83,7 +61,7 @@ class NgramModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NgramModel:
         """The model that ``save`` wrote."""
-        return cls(spark.read.parquet(f"{folder}/ngrams"), **files.read_json(spark, f"{folder}/model.json"))
+        return cls(read_ngrams(spark, folder), **files.read_json(spark, f"{folder}/model.json"))
 
     def score(self, docs: DataFrame, key: str = "doc_id", text: str = "text", backoff: float = 0.4) -> DataFrame:
         """The rows of ``backoff_scores`` for ``docs`` under this model's corpus.
@@ -92,7 +70,7 @@ class NgramModel:
         """
         if not 0 < backoff <= 1:
             raise ValueError("backoff must be above 0 and at most 1")
-        rows = docs.select(document_key(key, text).alias("doc"), _words(text).alias("words"))
+        rows = docs.select(document_key(key, text).alias("doc"), words_of(text).alias("words"))
         tallies = F.count("*").alias("n_uses"), F.count_if("is_longest").alias("n_longest")
         uses = store(_exploded(rows, self.order, "doc").groupBy("doc", "ngram").agg(*tallies))
         joined = salted_join(uses, self.table.select("ngram", "gain"), "ngram", ["doc"])

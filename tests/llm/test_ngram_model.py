@@ -6,9 +6,10 @@ import pytest
 
 from siftmill.llm.jobs import language_model_counts, score_with_saved_language_model
 from siftmill.llm.ngram_model import NgramModel
+from siftmill.models import ngram_counts
 from tests.llm.corpora import SYLLABLES, documents, prose, with_clashing_columns
 from tests.llm.test_backoff import assert_exact, ngrams_of
-from tests.support import physical_plan, read_rows, rows_of
+from tests.support import physical_plan, read_rows, rows_of, shuffle_files, shuffle_files_left
 
 ODD = [(90, None), (91, ""), (92, " ?! "), (93, "KA,  Lo!\nÉé"), (None, "ka"), (None, "ka"), (None, "new words")]
 
@@ -45,3 +46,13 @@ def test_jobs_count_once_and_score_later(spark, tiny_data, tmp_path):
     table = [(row["doc_id"], row["text"]) for row in read_rows(f"{tiny_data}/documents.parquet")]
     language_model_counts(spark, tiny_data, str(tmp_path))
     assert_exact(score_with_saved_language_model(spark, tiny_data, model=str(tmp_path)), table, table)
+
+
+def test_counting_in_passes_is_exact_and_leaves_no_shuffled_ngrams(spark, rows, monkeypatch):
+    monkeypatch.setattr(ngram_counts, "_MIN_PASS_WORDS", 700)
+    assert_exact(NgramModel.fit(documents(spark, rows)).score(documents(spark, rows)), rows, rows)
+
+    monkeypatch.undo()
+    before = shuffle_files(spark)
+    NgramModel.fit(spark.range(1).selectExpr("array_join(transform(sequence(1, 60000), n -> hash(n) % 99), ' ') text"))
+    assert not shuffle_files_left(spark, before, min_bytes=20_000)

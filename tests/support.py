@@ -1,5 +1,7 @@
 """Helpers shared by the tests: DuckDB over the data folder, row comparison and brute-force measures."""
 
+import time
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
@@ -70,3 +72,19 @@ def f1_score(labels, predictions) -> float:
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffle_files(spark):
+    """The size of each shuffle file of a local session."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    sizes = {}
+    for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
+        with suppress(FileNotFoundError):
+            sizes[path] = path.stat().st_size
+    return sizes
+
+
+def shuffle_files_left(spark, before, min_bytes=0):
+    """The shuffle files that are new since ``before``, once Spark has had a moment to remove the released ones."""
+    time.sleep(2)
+    return [path for path, size in shuffle_files(spark).items() if path not in before and size >= min_bytes]
