@@ -1,6 +1,7 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+from siftmill.models import skipgram
 from siftmill.session import discard, materialize, shared_folder
 from tests.support import rows_of, shuffle_files, shuffle_files_left
 
@@ -16,3 +17,12 @@ def test_a_checkpoint_outlives_its_shuffles_and_its_predecessor(spark):
     discard(first)
     assert not shuffle_files_left(spark, files) and len(checkpoints(spark) - folders) == 1
     assert rows_of(second) == rows_of(source)
+
+
+def test_skipgram_in_waves_gives_the_same_vectors_and_keeps_no_earlier_epoch(spark, monkeypatch):
+    sentences = spark.range(200).selectExpr("array('the', STRING(id % 31), STRING(id % 7)) AS tokens")
+    settings = skipgram.SkipGram(dimensions=4, epochs=2, part_pairs=12)
+    at_once, before = rows_of(settings.fit(sentences, "tokens")), checkpoints(spark)
+    monkeypatch.setattr(skipgram, "_MIN_WAVE_VECTORS", 1)
+    assert rows_of(settings.fit(sentences, "tokens")) == at_once
+    assert len(checkpoints(spark) - before) <= 5
