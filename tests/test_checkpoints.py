@@ -1,7 +1,9 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
-from siftmill.models import skipgram
+import numpy as np
+
+from siftmill.models import boosting, skipgram
 from siftmill.session import discard, materialize, shared_folder
 from tests.support import rows_of, shuffle_files, shuffle_files_left
 
@@ -26,3 +28,15 @@ def test_skipgram_in_waves_gives_the_same_vectors_and_keeps_no_earlier_epoch(spa
     monkeypatch.setattr(skipgram, "_MIN_WAVE_VECTORS", 1)
     assert rows_of(settings.fit(sentences, "tokens")) == at_once
     assert len(checkpoints(spark) - before) <= 5
+
+
+def test_boosting_on_many_rows_checkpoints_sooner_and_keeps_only_the_latest(spark, monkeypatch):
+    rows = spark.range(300).selectExpr("INT(id % 7 < 2) AS label", "array(id % 7 + sin(id), cos(id)) AS x")
+    settings, made = boosting.Boosting(trees=6, depth=2, rate=0.5), []
+    steady, before = settings.fit(rows, "x").trees, checkpoints(spark)
+    monkeypatch.setattr(boosting, "_MANY_ROWS", 300)
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT_OF_MANY_ROWS", 2)
+    monkeypatch.setattr(boosting, "materialize", lambda df: made.append(materialize(df)) or made[-1])
+    for tree, expected in zip(settings.fit(rows, "x").trees, steady, strict=True):
+        assert all(map(np.array_equal, tree, expected))
+    assert (len(made), len(checkpoints(spark) - before)) == (5, 2)
