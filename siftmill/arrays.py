@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_HASHED_AT_ONCE = 2**15
+
 
 def to_matrix(lists: pa.Array) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix with one row per list. Null elements become NaN."""
@@ -51,20 +52,48 @@ def list_lengths(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
+def _objects(values: pa.Array) -> np.ndarray:
+    return values.to_numpy(zero_copy_only=False).astype(object, copy=False)
+
+
+def _hashes(objects: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(hash, objects), np.int64, len(objects))
+
+
 @dataclass
 class Lookup:
-    """Distinct ``entries`` with a hash table, which a task builds at its first search and then keeps."""
+    """Distinct ``entries`` with their sorted hashes, which a task computes at its first search and then keeps.
+
+    The entries stay in Arrow, as a Python object for each would take several times their size.
+    """
 
     entries: pa.Array
 
+    def __getstate__(self) -> dict:
+        """Hashes differ between processes, so they stay behind."""
+        return {"entries": self.entries}
+
     @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.entries.to_numpy(zero_copy_only=False), dtype=object)
+    def _index(self) -> tuple[np.ndarray, np.ndarray]:
+        hashes = np.empty(len(self.entries), np.int64)
+        for first in range(0, len(hashes), _HASHED_AT_ONCE):
+            hashes[first : first + _HASHED_AT_ONCE] = _hashes(_objects(self.entries.slice(first, _HASHED_AT_ONCE)))
+        order = np.argsort(hashes)
+        hashes.sort()
+        return hashes, order
 
     def find(self, values: pa.Array) -> np.ndarray:
-        """The place of each value among the entries, or -1."""
-        encoded = values.dictionary_encode(null_encoding="encode")
-        places = self._index.get_indexer(pd.Index(encoded.dictionary.to_numpy(zero_copy_only=False), dtype=object))
+        """The place of each value among the entries, or -1. Entries with its hash are compared with it in turn."""
+        (hashes, order), encoded = self._index, values.dictionary_encode(null_encoding="encode")
+        own = _hashes(wanted := _objects(encoded.dictionary))
+        pending, places = np.argsort(own), np.full(len(own), -1)
+        at = hashes.searchsorted(own[pending])
+        while len(pending) and len(hashes):
+            is_candidate = (at < len(hashes)) & (hashes.take(at, mode="clip") == own[pending])
+            pending, at = pending[is_candidate], at[is_candidate]
+            is_equal = _objects(self.entries.take(order[at])) == wanted[pending]
+            places[pending[is_equal]] = order[at[is_equal]]
+            pending, at = pending[~is_equal], at[~is_equal] + 1
         return places[encoded.indices.to_numpy()]
 
 
