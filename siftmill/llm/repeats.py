@@ -38,7 +38,8 @@ _CUT = "kept binary, n_bytes bigint, removed_spans array<struct<start: bigint, l
 _REPEAT = -1
 _STRETCH = np.dtype([("anchor", "u8"), ("doc", "i8"), ("block", "i4"), ("start", "i8"), ("count", "i8"), ("at", "i8")])
 _HASHED_BYTES = 2**15
-_SORTED_STRETCHES = 2**15
+_ANCHORED_BYTES = 2**18
+_SORTED_STRETCHES = 2**13
 
 
 def remove_repeats(
@@ -94,9 +95,11 @@ class _Search:
         occurrences = np.repeat(blocks.read_totals(totals), np.diff(run_bounds(stretches["anchor"])))
         plain, plain_copies = self._distinct(data, stretches[(occurrences > 1) & (occurrences <= self.crowd)])
         crowded, crowded_copies = self._distinct(data, stretches[occurrences > max(self.crowd, 1)])
+        del stretches, occurrences
         windows, window_copies = self._distinct(data, self._as_windows(data, crowded))
 
         sent = np.concatenate([plain, windows])
+        del plain, windows
         sent = sent[np.argsort(sent["anchor"])]
         parts, bounds = blocks.parts_of(sent["anchor"])
         text, offsets = self._gather(data, sent)
@@ -165,8 +168,9 @@ class _Search:
         block = _in_fixed_order(block)
         data, bounds = from_binary(block["text"])
         seed = self.length // 2
-        anchors, is_edge = _smallest_hashes(data, seed, self.length), np.zeros(len(data) + 1, bool)
-        is_edge[1 : len(anchors)] = anchors[1:] != anchors[:-1]
+        changes, anchors = _anchor_runs(data, seed, self.length)
+        is_edge = np.zeros(len(data) + 1, bool)
+        is_edge[changes] = True
         window_ends = np.maximum(bounds[1:] - self.length + 1, bounds[:-1])
         is_edge[bounds] = is_edge[window_ends] = True
         # Periodic text keeps one anchor for long, and is cut into stretches no longer than those of other text.
@@ -178,8 +182,10 @@ class _Search:
         rows = np.searchsorted(bounds, edges[:-1], "right") - 1
         fits = edges[:-1] < window_ends[rows]
         starts = edges[:-1][fits]
+        anchors = addresses_of(scramble(anchors[np.searchsorted(changes, starts, "right") - 1]), self.n_parts)
+        del changes, is_edge, extra
         stretches = np.empty(len(starts), _STRETCH)
-        stretches["anchor"] = addresses_of(scramble(anchors[starts]), self.n_parts)
+        stretches["anchor"] = anchors
         stretches["doc"], stretches["block"] = block["id"].to_numpy()[rows[fits]], block["block"][0].as_py()
         stretches["start"], stretches["count"], stretches["at"] = starts, np.diff(edges)[fits], starts
         return data, stretches
@@ -187,9 +193,12 @@ class _Search:
     def _gather(self, data: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of the stretches end to end, and their bounds."""
         sizes = stretches["count"] + self.length - 1
-        steps = (slice(first, first + 1024) for first in range(0, len(sizes), 1024))
-        pieces = (data[ranges(stretches["at"][step], sizes[step])] for step in steps)
-        return np.concatenate([data[:0], *pieces]), bounds_of(sizes)
+        bounds = bounds_of(sizes)
+        gathered = np.empty(bounds[-1], np.uint8)
+        for first in range(0, len(sizes), 1024):
+            piece = data[ranges(stretches["at"][first : first + 1024], sizes[first : first + 1024])]
+            gathered[bounds[first] : bounds[first] + len(piece)] = piece
+        return gathered, bounds
 
     def _sorted_batches(
         self, data: np.ndarray, stretches: np.ndarray
@@ -259,6 +268,18 @@ def _smallest_hashes(data: np.ndarray, seed: int, length: int) -> np.ndarray:
     return smallest
 
 
+def _anchor_runs(data: np.ndarray, seed: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal ``_smallest_hashes`` starts, and its hash. All of them would take 8 times the text."""
+    starts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for first in range(0, len(data) - length + 1, _ANCHORED_BYTES):
+        # Each piece ends with the first window of the next, which therefore starts no run by itself.
+        hashes = _smallest_hashes(data[first : first + _ANCHORED_BYTES + length], seed, length)
+        changes = run_bounds(hashes)[1 if first else 0 : -1]
+        starts.append(first + changes)
+        anchors.append(hashes[changes])
+    return np.concatenate(starts), np.concatenate(anchors)
+
+
 def _single_windows(stretches: np.ndarray, shifts: np.ndarray) -> np.ndarray:
     stretches["start"] += shifts
     stretches["at"] += shifts

@@ -1,12 +1,15 @@
 import hashlib
 import random
+import tracemalloc
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from siftmill.llm import repeats
 from siftmill.llm.blocks import pack, unpack
 from siftmill.llm.jobs import repeated_passage_removal
 from siftmill.llm.repeats import remove_repeats
@@ -117,3 +120,18 @@ def test_job_matches_brute_force_and_shuffles_the_texts_once(spark, untidy_data)
     result = repeated_passage_removal(spark, untidy_data)
     assert rows_of(result) == sorted(expected)
     assert physical_plan(result).partition("Initial Plan")[0].count("FileScan") == 1
+
+
+def test_a_block_is_anchored_piecewise_in_little_memory(monkeypatch):
+    text = random.Random(0).randbytes(2**22) + b"ab" * 5000
+    block, search = pa.table({"id": [1], "text": [text], "block": [0]}), repeats._Search(50, 4, 100, False)
+    tracemalloc.start()
+    try:
+        stretches = search._stretches(block)[1]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 9 * len(text)
+    for piece in (1001, len(text)):
+        monkeypatch.setattr(repeats, "_ANCHORED_BYTES", piece)
+        assert np.array_equal(search._stretches(block)[1], stretches)
