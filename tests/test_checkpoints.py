@@ -36,7 +36,7 @@ def test_boosting_on_many_rows_checkpoints_sooner_and_keeps_only_the_latest(spar
     steady, before = settings.fit(rows, "x").trees, checkpoints(spark)
     monkeypatch.setattr(boosting, "_MANY_ROWS", 300)
     monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT_OF_MANY_ROWS", 2)
-    monkeypatch.setattr(boosting, "materialize", lambda df: made.append(materialize(df)) or made[-1])
+    monkeypatch.setattr(boosting, "materialize", lambda df: made.append(df.columns) or materialize(df))
     for tree, expected in zip(settings.fit(rows, "x").trees, steady, strict=True):
         assert all(map(np.array_equal, tree, expected))
     assert (len(made), len(checkpoints(spark) - before)) == (5, 2)
