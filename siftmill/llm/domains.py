@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from siftmill.arrays import to_lists
 from siftmill.llm.rows import bytes_of, column, document_key
+from siftmill.memory import lean
 from siftmill.session import cached, local_table
 
 MAX_DOMAINS = 1000
@@ -69,7 +70,7 @@ class DomainClassifier:
 
         @F.arrow_udf("array<float>")
         def profiles(texts: pa.Array) -> pa.Array:
-            return to_lists(_trigram_profiles(texts))
+            return to_lists(lean(_trigram_profiles, texts))
 
         label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(names)}})
         learner = LogisticRegression(
@@ -90,6 +91,6 @@ class DomainClassifier:
 
         @F.arrow_udf("array<double>")
         def probabilities(texts: pa.Array) -> pa.Array:
-            return to_lists(self.predict(texts))
+            return to_lists(lean(self.predict, texts))
 
         return probabilities(bytes_of(text))

@@ -24,8 +24,9 @@ from siftmill.arrays import to_lists, to_matrix
 from siftmill.functions.literals import array_literal
 from siftmill.llm.domains import DomainClassifier
 from siftmill.llm.rows import bytes_of, document_key, open_row, whole_row
+from siftmill.memory import lean
 from siftmill.operators.sums import sum_over_batches
-from siftmill.session import materialize
+from siftmill.session import materialize, small_batches
 
 log = logging.getLogger(__name__)
 
@@ -143,7 +144,9 @@ class Mixture:
         shares = np.array([weights.get(domain, 0.0) for domain in classifier.domains], float)
         if not shares.any():
             return cls(classifier, Descent(1.0), {}, {})
-        members = materialize(docs.select(_token_count(text, tokens), classifier.posteriors(text).alias("posteriors")))
+        columns = _token_count(text, tokens), classifier.posteriors(text).alias("posteriors")
+        with small_batches(docs.sparkSession):
+            members = materialize(docs.select(*columns))
         descent, *totals = fit_rates(members, shares / shares.sum(), **options)
         return cls(classifier, descent, *(dict(zip(classifier.domains, values.tolist())) for values in totals))
 
@@ -164,7 +167,7 @@ class Mixture:
 
         @F.arrow_udf("posteriors array<double>, rate double")
         def rate(texts: pa.Array) -> pa.Array:
-            posteriors = self.classifier.predict(texts)
+            posteriors = lean(self.classifier.predict, texts)
             rates = self.descent.replay(posteriors)[0]
             return pa.StructArray.from_arrays([to_lists(posteriors), pa.array(rates)], ["posteriors", "rate"])
 

@@ -14,7 +14,7 @@ from siftmill.functions.literals import array_literal
 from siftmill.llm.components import connected_components
 from siftmill.llm.rows import broadcast_if_small, bytes_of, document_key, open_row, whole_row
 from siftmill.operators.joins import salted_join
-from siftmill.session import materialize
+from siftmill.session import materialize, small_batches
 
 SEED = 42
 # At this distance a fingerprint already has 43,745 variants.
@@ -71,9 +71,9 @@ def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 def _grouped(docs: DataFrame, key: str, text: str, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``document`` and ``fingerprint``, with the ``first`` document and the ``size`` of its group."""
-    prints = materialize(
-        docs.select(document_key(key, text).alias("document"), fingerprint(text, shingle_words).alias("fingerprint"))
-    )
+    columns = document_key(key, text).alias("document"), fingerprint(text, shingle_words).alias("fingerprint")
+    with small_batches(docs.sparkSession):
+        prints = materialize(docs.select(*columns))
     nulls_last = F.struct(F.col("document.id").isNull(), "document")
     distinct = prints.groupBy("fingerprint").agg(F.min(nulls_last).alias("first"), F.count("*").alias("size"))
     # The rows are few and small here, but each is about to become a ball of variants.

@@ -6,6 +6,7 @@ therefore enough, however much harmless text surrounds it.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
@@ -21,8 +22,9 @@ from siftmill.arrays import Lookup, list_lengths
 from siftmill.llm.deobfuscation import Deobfuscator, character_ngrams, collect_ngrams, restore_by_join
 from siftmill.llm.ragged import run_bounds
 from siftmill.llm.rows import broadcast_if_small, column, open_row, text_of, whole_row
+from siftmill.memory import release_memory
 from siftmill.operators.joins import fits_broadcast, lookup_join
-from siftmill.session import materialize
+from siftmill.session import materialize, small_batches
 
 STEM_LENGTH = 5
 _EM_STEPS = 200
@@ -41,6 +43,10 @@ def _of_restored(ngrams: Broadcast | None, text: str, compute: Callable[[pa.Arra
         for texts in batches:
             cuts = run_bounds(np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE)
             yield pa.concat_arrays([compute(restore(texts[first:end])) for first, end in pairwise(cuts)])
+        # The decoder and its memos refer to each other, so only a collection frees them.
+        restore = texts = None
+        gc.collect()
+        release_memory()
 
     # Or else a filter on the column would decode every text a second time.
     return from_restored.asNondeterministic()(text_of(text))
@@ -147,7 +153,8 @@ class ToxicityModel:
             .agg(F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean"))
             .where("term = '' OR n_toxic >= greatest(2, n_clean)")
         )
-        suspects = materialize(counts)
+        with small_batches(docs.sparkSession):
+            suspects = materialize(counts)
         n_toxic = suspects.agg(F.max("n_toxic")).first()[0]
         if not n_toxic:
             return cls(ngrams, {}, 0.0)
