@@ -1,10 +1,12 @@
 import math
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from siftmill.arrays import sum_by_key
+from siftmill.models import skipgram
 from siftmill.models.skipgram import SkipGram
 from siftmill.operators.joins import BROADCAST_LIMIT_SETTING
 from siftmill.session import local_table
@@ -78,3 +80,44 @@ def test_a_word_whose_changes_span_batches_is_combined_alike(spark, configure):
     whole = [vector for *_, vector in rows_of(settings.fit(sentences, "tokens"))]
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     np.testing.assert_allclose([vector for *_, vector in rows_of(settings.fit(sentences, "tokens"))], whole, atol=1e-5)
+
+
+def test_python_gets_one_summed_change_per_word_however_many_parts_made_them(spark, monkeypatch, tmp_path):
+    combine = SkipGram._combine
+
+    def recording(self, batches):
+        batches = list(batches)
+        with open(tmp_path / "ids", "a") as ids:
+            ids.write("".join(f"{word} " for batch in batches for word in batch["id"].to_pylist()))
+        return combine(self, iter(batches))
+
+    monkeypatch.setattr(SkipGram, "_combine", recording)
+    sentences = spark.range(200).selectExpr("array('the', STRING(id % 31), STRING(id % 7)) AS tokens")
+    vectors = SkipGram(dimensions=4, epochs=1, part_pairs=40).fit(sentences, "tokens")
+    assert list(Counter((tmp_path / "ids").read_text().split()).values()) == [2] * vectors.count()
+
+
+def test_changes_are_summed_in_their_order_and_states_pass_unchanged(spark):
+    changes = [(None, 1, 7), (0, 1, 1e8), (1, 1, 1), (2, 1, -1e8), (3, 1, 3), (None, 2, 5), (None, 3, 6), (4, 3, 2)]
+    rows = [(part, word, np.float32([value, -value]).tobytes()) for part, word, value in changes]
+    by_word = local_table(spark, rows, skipgram._ROWS).repartition(1).sortWithinPartitions("id", "part")
+    sums = [(*row[:2], *np.frombuffer(row.numbers, np.float32)) for row in skipgram._added_up(by_word).collect()]
+    assert sums == [(None, 1, 7, -7), (-1, 1, 3, -3), (None, 2, 5, -5), (None, 3, 6, -6), (-1, 3, 2, -2)]
+
+
+@pytest.mark.parametrize(("negatives", "part_pairs"), [(10, 100_000), (3, 150)])
+def test_the_jvm_takes_the_same_steps_on_many_pairs(spark, monkeypatch, negatives, part_pairs):
+    sentences = spark.range(600).selectExpr("array('the', STRING(id % 131), STRING(id % 7), 'the') AS tokens")
+    settings = SkipGram(dimensions=16, epochs=2, negatives=negatives, part_pairs=part_pairs)
+    expected = [vector for *_, vector in rows_of(settings.fit(sentences, "tokens"))]
+    monkeypatch.setattr(skipgram, "_MIN_COMPILED_PAIRS", 100)
+    monkeypatch.setattr(skipgram, "_MIN_WAVE_VECTORS", 1)
+    monkeypatch.setattr(SkipGram, "_train", None)
+    np.testing.assert_allclose([v for *_, v in rows_of(settings.fit(sentences, "tokens"))], expected, atol=1e-4)
+
+
+def test_a_part_that_would_crowd_the_heap_stays_in_python(spark, monkeypatch):
+    routes = spark.range(1000).selectExpr("INT(id % 2) AS part", "id")
+    assert SkipGram()._suits_the_jvm(routes) and not SkipGram(dimensions=100)._suits_the_jvm(routes)
+    monkeypatch.setattr(skipgram, "heap_per_task", lambda _: 2**20)
+    assert not SkipGram()._suits_the_jvm(routes)
